@@ -1,0 +1,84 @@
+"""Many k-means models in the same passes: one per starting set, or one per group of points."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from catchment import settings
+from catchment.errors import CentroidError
+from catchment.functions.geometry import XY
+from catchment.operators.clustering.centroids import Centroids
+from catchment.operators.clustering.grid import CELL, CandidateGrid
+from catchment.operators.clustering.lloyd import DEFAULT_STEPS, Step, cluster_means
+from catchment.operators.clustering.nearest import nearest_among
+from catchment.plans.joins import colocated
+from catchment.plans.local import collect_at_most, local_frame
+from catchment.plans.scratch import cached, materialize
+
+# Starts whose error is within this factor of the lowest count as equally good.
+_SAME_ERROR = 1.000001
+
+
+def assign_to_each(points: DataFrame, models: Sequence[Centroids]) -> DataFrame:
+    """One row per point and model, with the `model` index and that model's `cid` and `distance`."""
+    grids, first_cell = [], 0
+    for model in models:
+        grids.append(CandidateGrid(model.cids, model.positions, first_cell=first_cell))
+        first_cell += grids[-1].cell_count
+    candidates = points.sparkSession.createDataFrame(pa.concat_tables(grid.candidates for grid in grids))
+    located = points.select("*", F.posexplode(F.array(*(grid.cell() for grid in grids))).alias("model", CELL))
+    return nearest_among(located, F.broadcast(candidates), [CELL]).drop(CELL)
+
+
+def fit_each(points: DataFrame, starts: Sequence[Centroids], steps: int = DEFAULT_STEPS) -> list[Step]:
+    """The last step of k-means from every start, at the price of one pass over the points per step."""
+    before = after = list(starts)
+    with cached(points.select(*XY)) as positions:
+        for _ in range(steps):
+            means = cluster_means(assign_to_each(positions, after), by=["model"])
+            rows = means.collect()
+            before, after = after, [
+                Centroids(means.sparkSession, [row for row in rows if row.model == index], means.schema)
+                for index in range(len(starts))
+            ]
+    return [Step(steps, old, new, "sqrt") for old, new in zip(before, after)]
+
+
+def compare_starts(points: DataFrame, start_sets: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """Per `set_name` of `start_sets`: `k_start`, `k_final`, final `sse`, and whether it is `best` for its k."""
+    spark = points.sparkSession
+    rows = collect_at_most(start_sets, settings.LOCAL_CENTROIDS.of(spark), "starting centroids in all sets")
+    if not rows:
+        raise CentroidError("there is no starting set")
+    names = sorted({row.set_name for row in rows})
+    starts = [Centroids(spark, [row for row in rows if row.set_name == name], start_sets.schema) for name in names]
+    finals = [step.after for step in fit_each(points, starts, steps)]
+
+    sizes = local_frame(
+        spark,
+        zip(range(len(names)), names, map(len, starts), map(len, finals)),
+        "model int, set_name string, k_start bigint, k_final bigint",
+    )
+    errors = assign_to_each(points.select(*XY), finals).groupBy("model").agg(F.expr("sum(distance * distance) AS sse"))
+    lowest = F.min("sse").over(Window.partitionBy("k_start"))
+    return errors.join(F.broadcast(sizes), "model").select(
+        "set_name", "k_start", "k_final", "sse", (F.col("sse") <= _SAME_ERROR * lowest).alias("best")
+    )
+
+
+def kmeans_per_group(points: DataFrame, centroids: DataFrame, group: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """A separate model for every non-null value of `group`, all from the same start.
+
+    The models stay in a table, as their number grows with the data. The points are laid out by group
+    once, large groups over many tasks, and in each step only the models and partial sums move.
+    """
+    start = Centroids.collect(centroids)
+    with colocated(points.select(group, *XY).where(F.isnotnull(group)), group) as members:
+        models = materialize(cluster_means(start.assign(members.rows), by=[group]))
+        for _ in range(steps - 1):
+            candidates = members.salting.repeat(models.selectExpr(group, "cid", "x AS centre_x", "y AS centre_y"))
+            assigned = nearest_among(members.rows, candidates, members.salting.keys)
+            models = materialize(cluster_means(assigned, by=[group]), replacing=models)
+    return models

@@ -1,0 +1,78 @@
+"""Clusters summarised as weight, mean and covariance, which is enough to split, pool and compare them."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from catchment.operators.clustering.centroids import Centroids
+
+
+@dataclass(frozen=True)
+class Shapes:
+    """One row per cluster, with the columns named in `COLUMNS`. Covariances are those of the population."""
+
+    values: np.ndarray
+
+    COLUMNS = ("weight", "x", "y", "var_x", "var_y", "cov_xy")
+
+    @classmethod
+    def of_rows(cls, rows: list[Row]) -> "Shapes":
+        values = [[row[name] for name in cls.COLUMNS] for row in rows]
+        return cls(np.array(values, dtype=float).reshape(-1, len(cls.COLUMNS)))
+
+    @classmethod
+    def measure(cls, points: DataFrame, centroids: Centroids) -> tuple[np.ndarray, "Shapes"]:
+        """The cids that get points, in order, and the shapes of their clusters."""
+        clusters = centroids.assign(points).groupBy("cid").agg(
+            F.count("*").alias("weight"),
+            F.var_pop("x").alias("var_x"),
+            F.var_pop("y").alias("var_y"),
+            F.covar_pop("x", "y").alias("cov_xy"),
+            F.avg("x").alias("x"),
+            F.avg("y").alias("y"),
+        )
+        rows = sorted(clusters.collect())
+        return np.array([row.cid for row in rows], dtype=np.int64), cls.of_rows(rows)
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def __getitem__(self, selection) -> "Shapes":
+        return Shapes(self.values[selection].reshape(-1, len(self.COLUMNS)))
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.values[:, 0]
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.values[:, 1:3]
+
+    @property
+    def covariances(self) -> np.ndarray:
+        return self.values[:, [3, 5, 5, 4]].reshape(-1, 2, 2)
+
+    @property
+    def spreads(self) -> np.ndarray:
+        """Mean squared distance of each cluster's points from its mean."""
+        return self.values[:, 3] + self.values[:, 4]
+
+    def areas(self, blur: float | np.ndarray) -> np.ndarray:
+        """Product of each cluster's two standard deviations, after adding `blur` to both variances."""
+        var_x, var_y, cov_xy = self.values[:, 3:].T
+        return np.sqrt(np.maximum((var_x + blur) * (var_y + blur) - cov_xy**2, blur * blur))
+
+    def faded(self, factor: float) -> "Shapes":
+        """The same shapes with their weights multiplied."""
+        return Shapes(np.column_stack([self.weights * factor, self.values[:, 1:]]))
+
+    def pooled_with(self, other: "Shapes") -> "Shapes":
+        """Row by row, the shape of both clusters' points together; a single shape is pooled with each row."""
+        weights = self.weights + other.weights
+        share = other.weights / weights
+        mixed = self.values + share[:, None] * (other.values - self.values)
+        dx, dy = (other.means - self.means).T
+        between = np.column_stack([dx * dx, dy * dy, dx * dy]) * (share * (1 - share))[:, None]
+        return Shapes(np.column_stack([weights, mixed[:, 1:3], mixed[:, 3:] + between]))
