@@ -10,6 +10,9 @@ Position = tuple[Coordinate, Coordinate]
 
 XY: Position = ("x", "y")
 
+# An SQL expression that is null for a finite position and fails the job for any other.
+REQUIRE_POSITION = "assert_true(x - x = 0 AND y - y = 0, 'points need finite x and y')"
+
 
 def _column(value: Coordinate) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)

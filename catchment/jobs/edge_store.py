@@ -27,8 +27,8 @@ class EdgeStore:
     def initialise(self, edges: DataFrame) -> None:
         """Store the distinct complete edges as batch 0, unless the store already exists."""
         if self.table.last_batch() is None:
-            untouched = ("true AS present", "false AS is_new", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id")
-            self.table.upsert(complete_edges(edges).distinct().selectExpr(*_EDGE, *untouched), 0)
+            rows = complete_edges(edges).distinct().selectExpr(*_EDGE, "true AS present", "false AS is_new")
+            self.table.upsert(rows.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"), 0)
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Apply edits as the given batch, numbered from 1. Invalid edits are quarantined, each only once."""

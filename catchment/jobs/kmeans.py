@@ -69,8 +69,10 @@ def run_chain(
 
     points = None
     for source, target in zip(files[done:], files[done + 1 :]):
-        quarantine = bad_lines.table_path(output_path, "centroids") if source == centroids_path else None
-        centroids = centroid_set(read_centroids(spark, source, quarantine))
+        if source == centroids_path:
+            centroids = centroid_set(read_centroids(spark, source, bad_lines.table_path(output_path, "centroids")))
+        else:
+            centroids = centroid_set(read_centroids(spark, source), allow_empty=True)
         if points is None:
             points = read_points(spark, points_path, bad_lines.table_path(output_path, "points"))
         # The text file is written last, as it marks the run complete; it has no room for the counts.

@@ -28,7 +28,7 @@ def run_breadth_first(
     bad_lines: BadLines = BadLines(),
     rounds: int = BREADTH_FIRST.rounds,
     roots_per_file: int = BREADTH_FIRST.roots_per_file,
-    split_lines: int | None = None,
+    split_bytes: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Give each vertex to its nearest root and write `label<tab>size` lines by ascending label.
@@ -37,7 +37,7 @@ def run_breadth_first(
     path. Returns `label`, `size`, `out_pos`, `out_line`.
     """
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
-    roots = first_line_roots(lines, roots_per_file, split_lines)
+    roots = first_line_roots(lines, roots_per_file, split_bytes)
     state = run_saved_rounds(Graph.from_lists(lines), roots, intermediate_path, rounds, resume)
     sizes = with_rank(labels.partition_sizes(state), ["label"], "out_pos").withColumn(
         "out_line", delimited_line("label", "size", separator="\t")
@@ -71,21 +71,21 @@ def run_max_label(
     bad_lines: BadLines = BadLines(),
     rounds: int = MAX_LABEL.rounds,
     roots_per_file: int = MAX_LABEL.roots_per_file,
-    split_lines: int | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Spread the largest label and write `(label,size)` lines. Returns `label`, `size`, `out_line`."""
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
     rule = replace(MAX_LABEL, rounds=rounds, roots_per_file=roots_per_file)
     # An id without a line has no out-edges, so ignoring it just means leaving it out at the end.
-    state = Graph.from_lists(lines).vertices.join(reach_from_first_lines(lines, rule, split_lines), "vertex_id", "left")
+    state = Graph.from_lists(lines).vertices.join(reach_from_first_lines(lines, rule, split_bytes), "vertex_id", "left")
     sizes = materialize(labels.partition_sizes(state).withColumn("out_line", tuple_line("label", "size")))
     write_lines(sizes, "out_line", output_path)
     return sizes
 
 
-def reach_from_first_lines(lines: DataFrame, rule: Rule, split_lines: int | None = None) -> DataFrame:
+def reach_from_first_lines(lines: DataFrame, rule: Rule, split_bytes: int | None = None) -> DataFrame:
     """The stored state of all ids that the roots on the first lines of each file reach, with a line or not."""
-    seeds = labels.root_labels(first_line_roots(lines, rule.roots_per_file, split_lines))
+    seeds = labels.root_labels(first_line_roots(lines, rule.roots_per_file, split_bytes))
     return labels.spread_labels(seeds, Graph.from_lists(lines).edges, rule.rounds, rule.tie_break)
 
 

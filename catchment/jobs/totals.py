@@ -34,8 +34,8 @@ class ClusterTotals(BatchTable):
             raise BatchOrderError(f"batch {batch} comes after batch {newest}")
         arriving = sums.selectExpr("cid", "n AS added", *_SUMS)
         stored = self.last().selectExpr("cid", "0L AS added", *_SUMS)
-        totals = arriving.unionByName(stored).groupBy("cid").agg(*(F.sum(name).alias(name) for name in ("added", *_SUMS)))
-        self.write(with_means(totals), batch)
+        totals = (F.sum(name).alias(name) for name in ("added", *_SUMS))
+        self.write(with_means(arriving.unionByName(stored).groupBy("cid").agg(*totals)), batch)
         return True
 
 

@@ -32,7 +32,6 @@ def bisect(points: DataFrame, levels: int = 4, refinements: int = 2) -> DataFram
             parents = {node: row for node, row in level.items() if row.divisible}
             if not parents:
                 break
-            members = members.where(f"node IN ({', '.join(map(str, parents))})")
             child = _cut_at_mean(parents)
             for _ in range(refinements):
                 child = _nearer_child(parents, _summarise(members.withColumn("node", child)))
@@ -50,11 +49,12 @@ def _summarise(members: DataFrame) -> Nodes:
         *(F.var_pop(axis).alias(f"var_{axis}") for axis in XY),
         *(F.avg(axis).alias(axis) for axis in XY),
     )
-    return {row.node: row for row in nodes.collect()}
+    return {row.node: row for row in nodes.collect() if row.node is not None}
 
 
 def _by_node(values: dict[int, float]) -> Column:
-    return literal_array(float(values.get(node, 0)) for node in range(max(values) + 1))[F.col("node")]
+    """The value for each point's node. It is null for a node that is not split, whose points thus drop out."""
+    return F.get(literal_array(values.get(node) for node in range(max(values) + 1)), "node")
 
 
 def _child(goes_right: Column) -> Column:

@@ -12,14 +12,13 @@ from pyspark.sql.types import StructType
 from catchment import settings
 from catchment.errors import CentroidError
 from catchment.functions.geometry import XY, distance, has_position
-from catchment.operators.clustering.grid import CELL, CandidateGrid
-from catchment.operators.clustering.nearest import CENTRE, nearest_among
+from catchment.operators.clustering.grid import CandidateGrid
+from catchment.operators.clustering.nearest import CENTRE
 from catchment.operators.clustering.tiles import assign_by_tiles
 from catchment.plans.joins import lookup
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
 
-_NO_CENTROID = "there is no centroid"
 _MALFORMED = "centroids need distinct cids and finite x and y"
 
 
@@ -91,7 +90,7 @@ class Centroids(CentroidSet):
         return np.searchsorted(self.cids, cids)
 
     def assign(self, points: DataFrame, method: str = "sqrt") -> DataFrame:
-        return self._search(points, self._grid, method)
+        return self._grid.search(points, method)
 
     def assign_other(self, points: DataFrame, than: str, handicaps: np.ndarray | None = None) -> DataFrame:
         """Add `cid` and `distance` of the nearest centroid except the one named in column `than`.
@@ -100,7 +99,7 @@ class Centroids(CentroidSet):
         to go to are left out.
         """
         grid = CandidateGrid(self.cids, self.positions, places=2, handicaps=handicaps)
-        return self._search(points, grid, other_than=than)
+        return grid.search(points, other_than=than)
 
     def successor(self, table: DataFrame) -> "Centroids":
         return Centroids(self.spark, table.collect(), table.schema)
@@ -116,12 +115,6 @@ class Centroids(CentroidSet):
     def _grid(self) -> CandidateGrid:
         return CandidateGrid(self.cids, self.positions)
 
-    def _search(
-        self, points: DataFrame, grid: CandidateGrid, method: str = "sqrt", other_than: str | None = None
-    ) -> DataFrame:
-        candidates = F.broadcast(self.spark.createDataFrame(grid.candidates))
-        return nearest_among(points.withColumn(CELL, grid.cell()), candidates, [CELL], method, other_than).drop(CELL)
-
 
 class StoredCentroids(CentroidSet):
     """A set of any size, which is neither collected nor broadcast."""
@@ -143,15 +136,15 @@ class StoredCentroids(CentroidSet):
         return moves.agg(F.max(distance(XY, CENTRE, "hypot"))).first()[0] or 0.0
 
 
-def centroid_set(centroids: DataFrame | CentroidSet) -> CentroidSet:
+def centroid_set(centroids: DataFrame | CentroidSet, allow_empty: bool = False) -> CentroidSet:
     """Check a centroid table and hold it in the way that suits its size."""
     if isinstance(centroids, CentroidSet):
         return centroids
     table = centroids.selectExpr("bigint(cid) AS cid", "double(x) AS x", "double(y) AS y")
     limit = settings.LOCAL_CENTROIDS.of(table.sparkSession)
     rows = table.orderBy("cid").limit(limit + 1).collect()
-    if not rows:
-        raise CentroidError(_NO_CENTROID)
+    if not rows and not allow_empty:
+        raise CentroidError("there is no centroid")
     if len(rows) <= limit:
         return Centroids(table.sparkSession, rows, table.schema)
     total, sound = table.agg(F.count("*"), F.count_distinct(F.when(has_position(), F.col("cid")))).first()

@@ -1,6 +1,6 @@
 """A grid over the plane that lists, for each cell, the few centroids that can be nearest there.
 
-It turns the search over k centroids into an equi-join with about two candidates per point. The cells are
+It turns the search over k centroids into an equi-join with two or three candidates per point. The cells are
 finest around the middle of the centroids and widen outwards, so that outliers still land in one.
 """
 
@@ -8,12 +8,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.clustering.nearest import PRUNING_SLACK
-
-CELL = "_cell"
+from catchment.functions.geometry import REQUIRE_POSITION
+from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
 
 # The grid ends this many interquartile ranges from its middle; beyond, all centroids are candidates.
 _REACH = 1024.0
@@ -23,7 +22,11 @@ _QUADRANTS = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
 
 
 class CandidateGrid:
-    """The candidates for the first `places` ranks by distance. Cells are numbered from `first_cell`."""
+    """The candidates for the first `places` ranks by distance.
+
+    `handicaps` are added to the centroids' squared distances. `models` numbers, from 0, the set that each
+    centroid belongs to; sets share the cells but do not compete with each other.
+    """
 
     def __init__(
         self,
@@ -31,19 +34,21 @@ class CandidateGrid:
         positions: np.ndarray,
         places: int = 1,
         handicaps: np.ndarray | None = None,
-        first_cell: int = 0,
+        models: np.ndarray | None = None,
     ):
-        self._first_cell = first_cell
+        self._by_model = models is not None
+        models = np.zeros(len(cids), dtype=np.int64) if models is None else models
         with np.errstate(all="ignore"):
-            self._middle, self._scale = _frame(positions)
-            scaled = np.zeros(len(cids)) if handicaps is None else handicaps / self._scale / self._scale
-            self._side, cells, slots = _refine((positions - self._middle) / self._scale, scaled, places)
-        self.cell_count = self._side**2 + 1
+            self._middle, self._zoom = _frame(positions)
+            offsets = (positions - self._middle) * self._zoom
+            scaled = np.zeros(len(cids)) if handicaps is None else handicaps * self._zoom * self._zoom
+            self._side, cells, slots = _refine(offsets, scaled, models, places)
 
-        cells = np.concatenate([cells, np.full(len(cids), self._side**2)])
+        self._beyond = self._side**2
+        cells = np.concatenate([cells, np.full(len(cids), self._beyond)])
         slots = np.concatenate([slots, np.arange(len(cids))])
         columns = {
-            CELL: cells + first_cell,
+            "_cell": models[slots] * (self._beyond + 1) + cells,
             "cid": cids[slots],
             "centre_x": positions[slots, 0],
             "centre_y": positions[slots, 1],
@@ -53,38 +58,42 @@ class CandidateGrid:
         table = pa.table(columns)
         self.candidates = table.cast(pa.schema(field.with_nullable(False) for field in table.schema))
 
-    def cell(self) -> Column:
-        """The cell of (`x`, `y`). It fails the job on a null or non-finite coordinate."""
-        u, v = (f"(({axis} - {middle!r}D) / {self._scale!r}D)" for axis, middle in zip("xy", self._middle.tolist()))
-        row, column = (f"floor(({t} / (1 + abs({t})) + 1) * {self._side / 2}D)" for t in (u, v))
-        return F.expr(
-            f"""{self._first_cell} + coalesce(
-                CASE WHEN abs({u}) < {_REACH}D AND abs({v}) < {_REACH}D THEN {row} * {self._side} + {column}
-                     WHEN x - x = 0 AND y - y = 0 THEN NULL
-                     ELSE raise_error('points need finite x and y') END,
-                {self._side**2})"""
-        )
+    def search(self, points: DataFrame, method: str = "sqrt", other_than: str | None = None) -> DataFrame:
+        """`nearest_among` the candidates of each point's cell. With several sets, points name their `model`."""
+        candidates = F.broadcast(points.sparkSession.createDataFrame(self.candidates))
+        return nearest_among(self._with_cell(points), candidates, ["_cell"], method, other_than).drop("_cell")
+
+    def _with_cell(self, points: DataFrame) -> DataFrame:
+        zoomed = (f"({axis} - {at!r}D) * {self._zoom!r}D AS _{axis}" for axis, at in zip("xy", self._middle.tolist()))
+        row, column = (f"floor(({t} / (1 + abs({t})) + 1) * {self._side / 2}D)" for t in ("_x", "_y"))
+        inside = f"abs(_x) < {_REACH}D AND abs(_y) < {_REACH}D"
+        cell = f"coalesce(if({inside}, {row} * {self._side} + {column}, {REQUIRE_POSITION}), {self._beyond})"
+        if self._by_model:
+            cell += f" + model * {self._beyond + 1}L"
+        return points.selectExpr("*", *zoomed).selectExpr("* EXCEPT (_x, _y)", f"{cell} AS _cell")
 
 
 def _frame(positions: np.ndarray) -> tuple[np.ndarray, float]:
-    """Middle and scale of the grid, rounded so that successive steps can reuse Spark's compiled code."""
+    """Middle and zoom of the grid, rounded so that successive steps can reuse Spark's compiled code."""
     if not len(positions):
         return np.zeros(2), 1.0
     low, middle, high = np.quantile(positions, [0.25, 0.5, 0.75], axis=0, method="nearest")
     spread = (high - low).max() or np.ptp(positions, axis=0).max() or 1.0
     scale = 2.0 ** math.ceil(math.log2(np.clip(spread, 1e-150, 1e300)))
-    return middle - np.mod(middle, scale / 4) + scale / 8, scale
+    return middle - np.mod(middle, scale / 4) + scale / 8, 1 / scale
 
 
-def _refine(offsets: np.ndarray, handicaps: np.ndarray, places: int) -> tuple[int, np.ndarray, np.ndarray]:
+def _refine(
+    offsets: np.ndarray, handicaps: np.ndarray, models: np.ndarray, places: int
+) -> tuple[int, np.ndarray, np.ndarray]:
     """Halve the cells repeatedly. Returns the cells per side and the surviving (cell, centroid) pairs.
 
     The difference between two squared distances is linear in the position, so a centroid that loses to an
     anchor at the most favourable corner of a cell loses throughout the cell.
     """
-    count = len(offsets)
+    count, largest_set = len(offsets), np.bincount(models).max(initial=0)
     side, cells, slots = 1, np.zeros((count, 2), dtype=np.int64), np.arange(count)
-    while side < 4 * math.sqrt(count) + 8 and 4 * len(slots) <= _MOST_CANDIDATES:
+    while side < 4 * math.sqrt(largest_set) + 8 and 4 * len(slots) <= _MOST_CANDIDATES:
         side *= 2
         cells, slots = (2 * cells[:, None] + _QUADRANTS).reshape(-1, 2), np.repeat(slots, 4)
         squashed = np.linspace(-1, 1, 2 * side + 1)
@@ -92,13 +101,13 @@ def _refine(offsets: np.ndarray, handicaps: np.ndarray, places: int) -> tuple[in
         low, centre, high = (
             (marks[2 * cells + step] - offsets[slots]) ** 2 + handicaps[slots, None] / 2 for step in range(3)
         )
-        numbers = cells @ [side, 1]
-        by_distance = np.lexsort((centre.sum(axis=1), numbers))
-        cell_starts = np.searchsorted(numbers[by_distance], numbers)
+        contests = models[slots] * side**2 + cells @ [side, 1]
+        by_distance = np.lexsort((centre.sum(axis=1), contests))
+        contest_starts = np.searchsorted(contests[by_distance], contests)
 
-        beaten = np.full(len(slots), count > places)
+        beaten = np.full(len(slots), True)
         for place in range(min(places, count)):
-            anchor = by_distance[cell_starts + place]
+            anchor = by_distance[contest_starts + place]
             lag = np.minimum(low - low[anchor], high - high[anchor]).sum(axis=1)
             beaten &= lag > PRUNING_SLACK * np.maximum(low, high).sum(axis=1)[anchor]
         cells, slots = cells[~beaten], slots[~beaten]

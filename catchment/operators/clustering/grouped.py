@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from catchment import settings
 from catchment.errors import CentroidError
 from catchment.functions.geometry import XY
 from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.grid import CELL, CandidateGrid
+from catchment.operators.clustering.grid import CandidateGrid
 from catchment.operators.clustering.lloyd import DEFAULT_STEPS, Step, cluster_means
 from catchment.operators.clustering.nearest import nearest_among
 from catchment.plans.joins import colocated
@@ -23,13 +23,12 @@ _SAME_ERROR = 1.000001
 
 def assign_to_each(points: DataFrame, models: Sequence[Centroids]) -> DataFrame:
     """One row per point and model, with the `model` index and that model's `cid` and `distance`."""
-    grids, first_cell = [], 0
-    for model in models:
-        grids.append(CandidateGrid(model.cids, model.positions, first_cell=first_cell))
-        first_cell += grids[-1].cell_count
-    candidates = points.sparkSession.createDataFrame(pa.concat_tables(grid.candidates for grid in grids))
-    located = points.select("*", F.posexplode(F.array(*(grid.cell() for grid in grids))).alias("model", CELL))
-    return nearest_among(located, F.broadcast(candidates), [CELL]).drop(CELL)
+    grid = CandidateGrid(
+        np.concatenate([model.cids for model in models]),
+        np.concatenate([model.positions for model in models]),
+        models=np.repeat(np.arange(len(models)), [len(model) for model in models]),
+    )
+    return grid.search(points.withColumn("model", F.expr(f"explode(sequence(0, {len(models) - 1}))")))
 
 
 def fit_each(points: DataFrame, starts: Sequence[Centroids], steps: int = DEFAULT_STEPS) -> list[Step]:

@@ -7,7 +7,7 @@ without points is dropped for good, and the others keep their cids.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, distance
@@ -29,9 +29,12 @@ def cluster_means(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def cluster_sums(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n`, `sum_x` and `sum_y` per cluster and `by` columns. Unlike means, such sums can be merged later."""
-    return assigned.groupBy(*by, "cid").agg(
-        F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")
-    )
+    return assigned.groupBy(*by, "cid").agg(*sum_columns())
+
+
+def sum_columns() -> list[Column]:
+    """The aggregates `n`, `sum_x` and `sum_y`."""
+    return [F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")]
 
 
 def merge_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -65,8 +65,7 @@ def self_started(points: DataFrame, count: int, steps: int = 3, seed: int = 0) -
         if len(candidates) <= count:
             return candidates
         intake = Intake.measure(positions, candidates)
-        means, weights = intake.blend(candidates.positions, np.zeros(len(candidates)))
-        start = _cluster_summary(means, weights, count, np.random.default_rng(seed))
+        start = _cluster_summary(intake.means(candidates.positions), intake.counts, count, np.random.default_rng(seed))
         fitted = refill_empty(positions, Centroids.at(spark, start), steps).select(*XY).collect()
     return Centroids.at(spark, np.unique(np.array(fitted), axis=0))
 
@@ -107,5 +106,5 @@ def _cluster_summary(means: np.ndarray, weights: np.ndarray, count: int, random:
     for _ in range(_SUMMARY_STEPS):
         nearest = squared_gaps(centres).argmin(axis=0)
         sums = np.stack([np.bincount(nearest, weights * axis, count) for axis in means.T], axis=1)
-        centres, _ = Intake(np.bincount(nearest, weights, count), sums).blend(centres, np.zeros(count))
+        centres = Intake(np.bincount(nearest, weights, count), sums).means(centres)
     return centres

@@ -19,11 +19,12 @@ _SMALLEST_DIVISIBLE = 16
 # Either half of a normal distribution has its mean 0.8 standard deviations from the middle.
 _QUARTERS = 0.8 * np.array([[-1, -1], [-1, 1], [1, -1], [1, 1]])
 
-# A cluster is background noise if it is this much thinner than the one a typical point lies in, or has
-# only a handful of points, and in either case holds less than this share of all points.
-_BACKGROUND_DENSITY = 1 / 50
+# A cluster's prominence is its density times its weight, each as a share of a typical cluster's. Noise is thin, and
+# the fringe of a cloud is thin and light. A cluster is background if it lacks prominence or has only a handful of
+# points, unless it holds a fair share of all points.
+_LEAST_PROMINENCE = 0.01
 _HANDFUL = 5
-_BACKGROUND_SHARE = 0.05
+_FAIR_SHARE = 0.05
 
 
 def choose_centroids(points: DataFrame, most_pieces: int = 1024) -> Centroids:
@@ -113,7 +114,10 @@ def _grain(pieces: Shapes) -> float:
 
 
 def _is_background(clusters: Shapes, grain: float) -> np.ndarray:
-    densities = clusters.weights / clusters.areas(grain / 2)
-    typical = np.quantile(densities, 0.25, weights=clusters.weights, method="inverted_cdf")
-    thin = (densities < _BACKGROUND_DENSITY * typical) | (clusters.weights < min(_HANDFUL, clusters.weights.max()))
-    return thin & (clusters.weights < _BACKGROUND_SHARE * clusters.weights.sum())
+    def share_of_typical(measure: np.ndarray) -> np.ndarray:
+        return np.minimum(1, measure / np.quantile(measure, 0.25, weights=weights, method="inverted_cdf"))
+
+    weights = clusters.weights
+    prominence = share_of_typical(weights / clusters.areas(grain / 2)) * share_of_typical(weights)
+    faint = (prominence < _LEAST_PROMINENCE) | (weights < min(_HANDFUL, weights.max()))
+    return faint & (weights < _FAIR_SHARE * weights.sum())

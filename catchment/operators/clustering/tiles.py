@@ -11,11 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment.functions.geometry import REQUIRE_POSITION
 from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
 from catchment.plans.joins import fits_broadcast, join_sides, lookup
 from catchment.plans.scratch import materialize
 
-_CUTS = 16
+# A crowded tile is cut into about one child per four candidates, but into no more than 16 by 16.
+_CUTS = "int(least(16, 1 + sqrt(count) / 2)) AS cuts"
 _BOX = ["low_x", "high_x", "low_y", "high_y"]
 
 
@@ -24,28 +26,27 @@ def assign_by_tiles(
 ) -> DataFrame:
     """Add `cid` and `distance` of each point's nearest centroid. `leaf_candidates` affects speed only."""
     spark = points.sparkSession
-    tiled = points.withColumn(
-        "_tile", F.expr("if(x - x = 0 AND y - y = 0, 0L, raise_error('points need finite x and y'))")
-    )
+    tiled = points.withColumn("_tile", F.expr(f"coalesce({REQUIRE_POSITION}, 0L)"))
     # Of several centroids at one position only the first can win, and no cut could ever part them.
     distinct = centroids.groupBy("x", "y").agg(F.min("cid").alias("cid"))
     candidates = distinct.selectExpr("0L AS _tile", "cid", "x AS centre_x", "y AS centre_y")
-    crowded = materialize(tiled.groupBy("_tile").agg(*_bounding_box()))
+    root = centroids.agg(F.count("*").alias("count"), *_bounding_box())
+    crowded = materialize(root.selectExpr("0L AS _tile", *_BOX, _CUTS))
     leaves = [candidates.limit(0)]
 
     while not crowded.isEmpty():
         descending = lookup(tiled, crowded, "_tile", "left").withColumn("_child", _child_tile(len(leaves)))
         children = descending.where("_child IS NOT NULL").groupBy("_tile", "_child").agg(*_bounding_box())
-        tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child", *_BOX)
+        tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child", "cuts", *_BOX)
 
-        # Every candidate is about to meet up to 256 child tiles, so even a small table needs all cores.
+        # Every candidate is about to meet hundreds of child tiles, so even a small table needs all cores.
         spread = candidates.repartition(spark.sparkContext.defaultParallelism, "cid")
         candidates = materialize(_inherit(spread, materialize(children)))
         crowded = materialize(
             candidates.groupBy("_tile", *_BOX)
             .count()
             .where(f"count > {leaf_candidates} AND (low_x < high_x OR low_y < high_y)")
-            .drop("count")
+            .selectExpr("_tile", *_BOX, _CUTS)
         )
         candidates = candidates.drop(*_BOX)
         leaves.append(candidates.join(crowded, "_tile", "left_anti"))
@@ -61,13 +62,9 @@ def _bounding_box() -> list[Column]:
 def _child_tile(level: int) -> Column:
     """The part of its crowded tile that a point falls in; null if its tile is not crowded.
 
-    The points on a box's upper edge always part from the rest, so every cut makes progress.
+    The points on a box's upper edge get a bucket of their own, so every cut makes progress.
     """
-    row, column = (
-        f"""if({axis} = high_{axis}, {_CUTS}, least({_CUTS - 1}, coalesce(floor(
-            try_divide({axis} / 2 - low_{axis} / 2, high_{axis} / 2 - low_{axis} / 2) * {_CUTS}), 0)))"""
-        for axis in "xy"
-    )
+    row, column = (f"width_bucket({axis}, low_{axis}, high_{axis}, cuts)" for axis in "xy")
     return F.expr(f"if(low_x IS NULL, NULL, xxhash64({level}, _tile, {row}, {column}))")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, cell_of
 from catchment.operators.clustering.centroids import Centroids, centroid_set
-from catchment.operators.clustering.lloyd import DEFAULT_STEPS, cluster_sums, fit, merge_sums, with_means
+from catchment.operators.clustering.lloyd import DEFAULT_STEPS, cluster_sums, fit, merge_sums, sum_columns, with_means
 from catchment.plans.local import local_frame
 from catchment.plans.medians import exact_medians
 from catchment.plans.scratch import cached, materialize, temporary_tables
@@ -93,24 +93,25 @@ def _worst_served(assigned: DataFrame, count: int, radii: list[float]) -> list[t
 
 def median_centres(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
     """K-means whose centroids move to the exact median x and median y, which outliers cannot drag."""
-    start = Centroids.collect(centroids)
-
-    def medians(assigned: DataFrame) -> DataFrame:
-        with cached(assigned.select("cid", *XY)) as members:
-            values = members.select("cid", F.posexplode(F.array(*XY)).alias("axis", "value"))
-            by_axis = exact_medians(values, ["cid", "axis"], "value", most_groups=2 * len(start))
-        return by_axis.groupBy("cid").agg(
-            F.min_by("median", "axis").alias("x"), F.max_by("median", "axis").alias("y"), F.max("n").alias("n")
-        )
-
-    return fit(points, start, steps, update=medians).after.table
+    current = Centroids.collect(centroids)
+    with cached(points.select(*XY)) as positions:
+        for _ in range(steps):
+            members = current.attach(current.assign(positions), current.centres())
+            by_axis = exact_medians(
+                members.withColumn("is_x", F.expr("explode(array(true, false))")),
+                ["cid", "is_x"],
+                value="if(is_x, x, y)",
+                guess="if(is_x, centre_x, centre_y)",
+                most_groups=2 * len(current),
+            )
+            measures = ("max_by(median, is_x) AS x", "min_by(median, is_x) AS y", "max(n) AS n")
+            current = current.successor(by_axis.groupBy("cid").agg(*map(F.expr, measures)))
+    return current.table
 
 
 def condense(points: DataFrame, side: float) -> DataFrame:
     """`n`, `sum_x` and `sum_y` per occupied square cell: a mergeable stand-in for the points."""
-    return points.groupBy(*cell_of(side)).agg(
-        F.count("*").alias("n"), F.sum("x").alias("sum_x"), F.sum("y").alias("sum_y")
-    )
+    return points.groupBy(*cell_of(side)).agg(*sum_columns())
 
 
 def weighted_cells(cells: DataFrame, centroids: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
@@ -145,6 +146,10 @@ class Intake:
     def __add__(self, other: "Intake") -> "Intake":
         return Intake(self.counts + other.counts, self.sums + other.sums)
 
+    def means(self, positions: np.ndarray) -> np.ndarray:
+        """The mean of each centroid's points, or its old position if it received none."""
+        return self.blend(positions, np.zeros(len(positions)))[0]
+
     def blend(self, positions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """New positions and weights, where each old position counts as much as `weights` points."""
         moved, total, fed = positions.copy(), weights + self.counts, self.counts > 0
@@ -153,28 +158,22 @@ class Intake:
 
 
 def minibatch(
-    points: DataFrame,
-    centroids: DataFrame,
-    batches: int = 6,
-    points_per_centroid: int = 200,
-    memory: float = 0.25,
-    seed: int = 0,
+    points: DataFrame, centroids: DataFrame, batches: int = 6, points_per_centroid: int = 200, seed: int = 0
 ) -> DataFrame:
     """Train on random batches whose size does not grow with the data: `cid`, `x`, `y`, `n`.
 
-    All batches come from one sampling pass. Before each, the weight of the earlier ones is multiplied by
-    `memory`, since they were assigned to worse centroids. `n` counts all points, not only sampled ones.
+    Each batch is one step, in which idle centroids stay put. Earlier batches are not averaged in, as they would
+    hold back a centroid that still has far to go. All batches come from one sampling pass, and `n` counts all
+    points, not only the sampled ones.
     """
     current = Centroids.collect(centroids)
     positions = points.select(*XY)
     share = min(1.0, points_per_centroid * len(current) / max(positions.count(), 1))
     pool_share = min(1.0, share * batches)
-    weights = np.zeros(len(current))
     with temporary_tables(), cached(materialize(positions.sample(pool_share, seed))) as pool:
         for batch_seed in np.random.default_rng(seed).integers(2**31, size=batches).tolist():
             intake = Intake.measure(pool.sample(share / pool_share, batch_seed), current)
-            moved, weights = intake.blend(current.positions, weights * memory)
-            current = Centroids.at(current.spark, moved, current.cids)
+            current = Centroids.at(current.spark, intake.means(current.positions), current.cids)
     sizes = Intake.measure(positions, current).counts.tolist()
     rows = ((*row, n) for row, n in zip(current.rows, sizes))
     return local_frame(current.spark, rows, "cid bigint, x double, y double, n bigint")

@@ -39,13 +39,13 @@ def balanced_partition(
     """
     if slack < 1 or not 1 <= parts <= _MOST_PARTS:
         raise ValueError(f"slack must be at least 1 and parts between 1 and {_MOST_PARTS}")
-    graph = graph.among_declared().simple().undirected()
+    graph = graph.among_declared().without_loops().undirected()
     limit = math.ceil(Fraction(str(slack)) * graph.vertices.count() / parts)
     shuffled = with_rank(graph.vertices, [random_order(seed, "vertex_id"), "vertex_id"], "rank")
     state = shuffled.selectExpr("vertex_id", f"int(rank % {parts}) AS label")
 
     requests, kept_before = None, -math.inf
-    with colocated(graph.edges, "src") as edges:
+    with colocated(graph.edges, "src", distinct=True) as edges:
         for round_no in range(most_rounds):
             requests = materialize(_requests(state, edges, seed + 2 * round_no + 1), replacing=requests)
             groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"), F.sum("links"))

@@ -4,14 +4,13 @@ In round r the vertices labelled in round r - 1 offer their label to their out-n
 label takes the best one offered and never changes it. Older vertices have nothing new to offer.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.messages import run_rounds, with_messages
+from catchment.operators.graph.messages import ROUNDS_PER_SAVE, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated, lookup
 from catchment.plans.scratch import materialize
@@ -50,26 +49,38 @@ def with_unreached(graph: Graph, reached: DataFrame) -> DataFrame:
     return graph.vertices.join(reached, "vertex_id", "full")
 
 
-def label_round(
-    state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min", lanes: Sequence[str] = ("",)
-) -> DataFrame:
-    """The state after round `round_no`, with a new row for any id that gets its first offer.
-
-    A state can hold several independent partitionings, or lanes, in columns `label<lane>` and `depth<lane>`.
-    """
-    columns, outcomes = {}, []
-    for lane in lanes:
-        label, depth = f"label{lane}", f"depth{lane}"
-        columns |= {f"held{lane}": (label, "NULL"), f"offered{lane}": ("NULL", label), depth: (depth, f"{depth} + 1")}
-        outcomes += [f"coalesce(min(held{lane}), {tie_break}(offered{lane})) AS {label}", f"min({depth}) AS {depth}"]
-    frontier = " OR ".join(f"depth{lane} = {round_no - 1}" for lane in lanes)
-    return with_messages(state, edges, frontier, **columns).groupBy("vertex_id").agg(*map(F.expr, outcomes))
+def label_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min") -> DataFrame:
+    """The state after round `round_no`, with a new row for any id that gets its first offer."""
+    rows = with_messages(
+        state,
+        edges,
+        f"depth = {round_no - 1}",
+        held=("label", "NULL"),
+        offered=("NULL", "label"),
+        depth=("depth", "depth + 1"),
+    )
+    return rows.groupBy("vertex_id").agg(
+        F.expr(f"coalesce(min(held), {tie_break}(offered)) AS label"), F.expr("min(depth) AS depth")
+    )
 
 
 def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None, tie_break: str = "min") -> DataFrame:
-    """The stored state of every id within `rounds` hops of the seeds, a state at depth 0."""
-    with colocated(edges, "src") as links:
-        return run_rounds(seeds, links, partial(label_round, tie_break=tie_break), rounds)
+    """The stored state of every id within `rounds` hops of the seeds, a state at depth 0.
+
+    A long run goes in legs. After each, the labelled vertices and the edges into them are set aside, so the
+    many rounds that follow a few thin chains do not pay for the whole graph.
+    """
+    one_round = partial(label_round, tie_break=tie_break)
+    settled, done = [], 0
+    while True:
+        until = done + ROUNDS_PER_SAVE if rounds is None else min(done + ROUNDS_PER_SAVE, rounds)
+        with colocated(edges, "src") as links:
+            state = run_rounds(seeds, links, one_round, until, first_round=done + 1)
+        seeds, done = state.where(f"depth = {until}"), until
+        if done == rounds or seeds.isEmpty():
+            return materialize(reduce(DataFrame.unionByName, settled, state)) if settled else state
+        settled.append(state.where(f"depth < {until}"))
+        edges = materialize(lookup(edges, state.selectExpr("vertex_id AS dst"), "dst", "left_anti"))
 
 
 def reach(graph: Graph, roots: DataFrame, rule: Rule = BREADTH_FIRST) -> DataFrame:

@@ -12,7 +12,7 @@ from catchment.plans.scratch import materialize
 Round = Callable[[DataFrame, Colocated, int], DataFrame]
 
 # Rounds chained into one Spark query before the state is stored, which bounds the work after a failure.
-_ROUNDS_PER_SAVE = 8
+ROUNDS_PER_SAVE = 8
 
 
 def with_messages(state: DataFrame, edges: Colocated, senders: str, **columns: tuple[str, str]) -> DataFrame:
@@ -27,29 +27,20 @@ def with_messages(state: DataFrame, edges: Colocated, senders: str, **columns: t
     """
     holders = edges.salting.repeat(state.withColumnRenamed("vertex_id", "src")).alias("holder")
     along = " AND ".join([*(f"holder.{key} = edge.{key}" for key in edges.salting.keys), f"({senders})"])
-    kept, sent = (", ".join(values) for values in zip(*columns.values()))
+    values = {"vertex_id": ("holder.src", "edge.dst"), **columns}
     return (
         holders.join(edges.rows.alias("edge"), F.expr(along), "left")
-        .selectExpr(f"stack(2, holder.src, {kept}, edge.dst, {sent}) AS (vertex_id, {', '.join(columns)})")
-        .where("vertex_id IS NOT NULL")
+        .selectExpr("*", "explode(array(false, true)) AS is_message")
+        .where("NOT is_message OR edge.dst IS NOT NULL")
+        .selectExpr(*(f"if(is_message, {sent}, {kept}) AS {name}" for name, (kept, sent) in values.items()))
     )
 
 
-def run_rounds(
-    state: DataFrame, edges: Colocated, one_round: Round, rounds: int | None, first_round: int = 1
-) -> DataFrame:
-    """Run the rounds from `first_round` to `rounds`, or without limit, and return the stored final state.
-
-    Columns whose name starts with `depth` say in which round a vertex was reached. The run ends early if,
-    when the state is stored, the latest round has reached no vertex.
-    """
-    stored, done = None, first_round - 1
-    while True:
-        until = done + _ROUNDS_PER_SAVE if rounds is None else min(done + _ROUNDS_PER_SAVE, rounds)
-        for round_no in range(done + 1, until + 1):
-            state = one_round(state, edges, round_no)
-        state = stored = materialize(state, replacing=stored)
-        done = until
-        frontier = " OR ".join(f"{name} = {done}" for name in state.columns if name.startswith("depth"))
-        if done == rounds or state.where(frontier or "true").isEmpty():
-            return state
+def run_rounds(state: DataFrame, edges: Colocated, one_round: Round, rounds: int, first_round: int = 1) -> DataFrame:
+    """Run the rounds from `first_round` to `rounds` and return the stored final state."""
+    stored = None
+    for chained, round_no in enumerate(range(first_round, rounds + 1)):
+        if chained and chained % ROUNDS_PER_SAVE == 0:
+            state = stored = materialize(state, replacing=stored)
+        state = one_round(state, edges, round_no)
+    return materialize(state, replacing=stored)

@@ -45,9 +45,9 @@ class Graph:
         """With every edge in both directions."""
         return Graph(self.vertices, both_ways(self.edges))
 
-    def simple(self) -> "Graph":
-        """Without repeated edges and self-loops."""
-        return Graph(self.vertices, self.edges.where("src <> dst").distinct())
+    def without_loops(self) -> "Graph":
+        """Without the edges from a vertex to itself."""
+        return Graph(self.vertices, self.edges.where("src <> dst"))
 
     def among_declared(self) -> "Graph":
         """Without the edges that have an undeclared end."""

@@ -18,7 +18,7 @@ from catchment.plans.scratch import materialize
 
 def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[DataFrame]:
     """Yield `vertex_id`, `declared` and `reach` for hops 1 to `hops`; each table replaces the one before."""
-    with colocated(graph.simple().edges, "dst") as edges:
+    with colocated(graph.without_loops().edges, "dst", distinct=True) as edges:
         selves = graph.all_ids().selectExpr("vertex_id", "declared", "vertex_id AS member")
         neighbours = edges.rows.selectExpr("src AS vertex_id", "false AS declared", "dst AS member")
         merged = (

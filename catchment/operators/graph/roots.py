@@ -8,15 +8,16 @@ from catchment.operators.graph.model import Graph
 from catchment.plans.ordering import first_per_group
 
 
-def first_line_roots(lines: DataFrame, count: int, split_lines: int | None = None) -> DataFrame:
+def first_line_roots(lines: DataFrame, count: int, split_bytes: int | None = None) -> DataFrame:
     """The vertices on the first `count` lines of each file, by `file_name` and `line_no`.
 
-    With `split_lines`, a file is taken as splits of that many lines, and each split gives `count` roots.
-    Roots thus depend on the data alone, never on how Spark happens to divide a file.
+    With `split_bytes`, a file is taken as splits of that size by `byte_offset`, and each split gives `count`
+    roots; a line that starts exactly on a boundary belongs to the earlier split. Roots thus depend on the data
+    alone, never on how Spark happens to divide a file.
     """
-    split = ["file_name"] if split_lines is None else ["file_name", F.expr(f"line_no DIV {split_lines}")]
-    heads = first_per_group(lines.select("file_name", "line_no", "vertex_id"), split, ["line_no"], count, "place")
-    return heads.select("vertex_id").distinct()
+    split = "0" if split_bytes is None else f"greatest(byte_offset - 1, 0) DIV {split_bytes}"
+    placed = lines.selectExpr("file_name", f"{split} AS split", "line_no", "vertex_id")
+    return first_per_group(placed, ["file_name", "split"], ["line_no"], count, "place").select("vertex_id").distinct()
 
 
 def random_roots(graph: Graph, count: int, seed: int = 0) -> DataFrame:
@@ -26,6 +27,7 @@ def random_roots(graph: Graph, count: int, seed: int = 0) -> DataFrame:
 
 def top_degree_roots(graph: Graph, count: int) -> DataFrame:
     """The declared vertices that link to the most distinct other ids (ties: smallest id), with that `degree`."""
-    degrees = graph.simple().edges.groupBy(F.col("src").alias("vertex_id")).agg(F.count("*").alias("degree"))
+    links = graph.without_loops().edges.distinct()
+    degrees = links.groupBy(F.col("src").alias("vertex_id")).agg(F.count("*").alias("degree"))
     ranked = graph.vertices.join(degrees, "vertex_id", "left").fillna(0, "degree")
     return ranked.orderBy(F.desc("degree"), "vertex_id").limit(count)

@@ -1,66 +1,91 @@
-"""Several breadth-first partitionings of one graph in the same traversal, each in its own lane of the state."""
+"""Several breadth-first partitionings of one graph in the same traversal, each in its own lane of the state.
+
+A lane is one number per vertex: its depth times the number of roots, plus the rank of its root among them. The
+least such score is thus the nearest root, and the smallest of equally near ones.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment.operators.graph.cuts import with_end_labels
-from catchment.operators.graph.labels import BREADTH_FIRST, label_round
-from catchment.operators.graph.messages import run_rounds
+from catchment.operators.graph.labels import BREADTH_FIRST
+from catchment.operators.graph.messages import run_rounds, with_messages
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import colocated
-from catchment.plans.local import collect_at_most, local_frame
+from catchment.plans.joins import Colocated, colocated
+from catchment.plans.local import collect_at_most, literal_array, local_frame
 from catchment.plans.scratch import materialize
 
 # Wider states would no longer fit Spark's generated code, so further lanes take another traversal.
-_LANES_PER_TRAVERSAL = 16
-_MOST_LANES = 4096
+_LANES_PER_TRAVERSAL = 12
+_MOST_ROOTS = 10_000
 
 
 @dataclass(frozen=True)
 class _Traversal:
     lanes: Sequence[int]
+    root_ids: Sequence[int]
     state: DataFrame
 
     def rows(self) -> DataFrame:
         """One row of `vertex_id`, `lane`, `label`, `depth` for each lane that reached a vertex."""
-        cells = ", ".join(f"{lane}, label{lane}, depth{lane}" for lane in self.lanes)
-        unpivoted = self.state.selectExpr("vertex_id", f"stack({len(self.lanes)}, {cells}) AS (lane, label, depth)")
-        return unpivoted.where("depth IS NOT NULL")
+        scores = F.posexplode(F.array(*(f"lane{lane}" for lane in self.lanes))).alias("position", "score")
+        return (
+            self.state.select("vertex_id", scores)
+            .where("score IS NOT NULL")
+            .select(
+                "vertex_id",
+                F.expr(f"position + {self.lanes[0]} AS lane"),
+                literal_array(self.root_ids, "bigint")[F.expr(f"int(score % {self._hop})")].alias("label"),
+                F.expr(f"int(score DIV {self._hop}) AS depth"),
+            )
+        )
 
     def cut_edges(self, edges: DataFrame) -> DataFrame:
         """`cut_edges` per `lane`, from one pass over the edges."""
-        ends = with_end_labels(edges, self.state, [f"label{lane}" for lane in self.lanes])
-        counts = ", ".join(f"count_if(src_label{lane} <> dst_label{lane})" for lane in self.lanes)
-        by_position = ends.agg(F.expr(f"array({counts}) AS counts")).select(F.posexplode("counts"))
-        return by_position.selectExpr(f"pos + {self.lanes[0]} AS lane", "col AS cut_edges")
+        ranks = self.state.selectExpr("vertex_id", *(f"lane{lane} % {self._hop} AS root{lane}" for lane in self.lanes))
+        counts = ", ".join(f"count_if(src_root{lane} <> dst_root{lane})" for lane in self.lanes)
+        totals = with_end_labels(edges, ranks, ranks.columns[1:]).agg(F.expr(f"array({counts}) AS counts"))
+        return totals.select(F.posexplode("counts")).selectExpr(f"pos + {self.lanes[0]} AS lane", "col AS cut_edges")
 
+    @property
+    def _hop(self) -> int:
+        return max(len(self.root_ids), 1)
 
-def _traverse(graph: Graph, roots: DataFrame, lane_count: int, rounds: int) -> list[_Traversal]:
-    """Partition once for each `lane` of `roots`; there is always at least one traversal."""
-    every_lane, traversals = range(max(lane_count, 1)), []
+
+def _traverse(graph: Graph, root_lists: Sequence[set[int]], rounds: int) -> list[_Traversal]:
+    """Partition once per list of roots, the list's index being its lane. Returns at least one traversal."""
+    root_lists = root_lists or [set()]
+    traversals = []
     with colocated(graph.edges, "src") as edges:
-        for first in every_lane[::_LANES_PER_TRAVERSAL]:
-            lanes = every_lane[first : first + _LANES_PER_TRAVERSAL]
-            cells = (
-                F.expr(f"min(if(lane = {lane}, {value}, NULL)) AS {name}{lane}")
-                for lane in lanes
-                for name, value in (("label", "vertex_id"), ("depth", "0"))
+        for first in range(0, len(root_lists), _LANES_PER_TRAVERSAL):
+            lanes = range(len(root_lists))[first : first + _LANES_PER_TRAVERSAL]
+            root_ids = sorted(set().union(*(root_lists[lane] for lane in lanes)))
+            scores = (
+                [root, *(rank if root in root_lists[lane] else None for lane in lanes)]
+                for rank, root in enumerate(root_ids)
             )
-            start = roots.where(F.col("lane").between(lanes[0], lanes[-1])).groupBy("vertex_id").agg(*cells)
-            one_round = partial(label_round, lanes=[str(lane) for lane in lanes])
-            traversals.append(_Traversal(lanes, run_rounds(start, edges, one_round, rounds)))
+            schema = ", ".join(["vertex_id bigint", *(f"lane{lane} bigint" for lane in lanes)])
+            start = local_frame(graph.edges.sparkSession, scores, schema)
+            state = run_rounds(start, edges, partial(_lane_round, hop=len(root_ids)), rounds)
+            traversals.append(_Traversal(lanes, root_ids, state))
     return traversals
 
 
+def _lane_round(state: DataFrame, edges: Colocated, round_no: int, hop: int) -> DataFrame:
+    lanes = state.columns[1:]
+    newly_reached = f"greatest(-1, {', '.join(lanes)}) >= {(round_no - 1) * hop}"
+    rows = with_messages(state, edges, newly_reached, step=("0", str(hop)), **{lane: (lane, lane) for lane in lanes})
+    return rows.groupBy("vertex_id").agg(*(F.expr(f"min({lane} + step) AS {lane}") for lane in lanes))
+
+
 def root_distances(graph: Graph, roots: DataFrame, rounds: int = BREADTH_FIRST.rounds) -> DataFrame:
     """`root_id`, `vertex_id` and the fewest `hops` between them, for every pair within `rounds` hops."""
-    ids = [row.vertex_id for row in collect_at_most(graph.declared(roots), _MOST_LANES, "roots")]
-    laned = local_frame(roots.sparkSession, enumerate(ids), "lane int, vertex_id bigint")
-    rows = reduce(DataFrame.unionByName, (part.rows() for part in _traverse(graph, laned, len(ids), rounds)))
+    lone_roots = [{root} for (root,) in collect_at_most(graph.declared(roots), _MOST_ROOTS, "roots")]
+    rows = reduce(DataFrame.unionByName, (part.rows() for part in _traverse(graph, lone_roots, rounds)))
     return rows.selectExpr("label AS root_id", "vertex_id", "depth AS hops")
 
 
@@ -90,15 +115,15 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
 
     Vertex counts cover declared vertices. A set without usable roots still gets its row.
     """
-    names = collect_at_most(root_sets.select("set_name").distinct(), _MOST_LANES, "root sets")
-    lanes = local_frame(
-        root_sets.sparkSession, enumerate(row.set_name for row in names), "lane int, set_name string"
-    )
     vertices = materialize(graph.vertices)
-    roots = vertices.join(root_sets.distinct(), "vertex_id").join(F.broadcast(lanes), "set_name")
-    traversals = _traverse(graph, roots, len(names), rounds)
-
-    declared = (_Traversal(part.lanes, part.state.join(vertices, "vertex_id")).rows() for part in traversals)
+    listed = root_sets.join(vertices.selectExpr("vertex_id", "vertex_id AS root"), "vertex_id", "left")
+    root_lists: dict[str, set[int]] = {}
+    for name, root in collect_at_most(listed.select("set_name", "root").distinct(), _MOST_ROOTS, "roots"):
+        root_lists.setdefault(name, set()).update([] if root is None else [root])
+    lanes = local_frame(root_sets.sparkSession, enumerate(root_lists), "lane int, set_name string")
+    traversals = _traverse(graph, list(root_lists.values()), rounds)
+
+    declared = (replace(part, state=part.state.join(vertices, "vertex_id")).rows() for part in traversals)
     coverage = (
         reduce(DataFrame.unionByName, declared)
         .groupBy("lane", "label")
@@ -113,6 +138,5 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
     )
     cuts = reduce(DataFrame.unionByName, (part.cut_edges(graph.edges) for part in traversals))
     report = lanes.join(cuts, "lane").join(coverage, "lane", "left").fillna(0, ["roots", "reached", "largest"])
-    return report.selectExpr(
-        "set_name", "roots", "reached", f"{vertices.count()} - reached AS unreached", "largest", "mean_depth", "cut_edges"
-    )
+    unreached = f"{vertices.count()} - reached AS unreached"
+    return report.selectExpr("set_name", "roots", "reached", unreached, "largest", "mean_depth", "cut_edges")

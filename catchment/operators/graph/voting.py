@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from catchment.operators.graph.messages import run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated
+from catchment.plans.scratch import materialize
 
 
 def tally_labels(state: DataFrame, edges: Colocated) -> DataFrame:
     """Per `vertex_id` and `label`: the `votes` of the edges leading to it, and whether the label is its `own`."""
-    rows = with_messages(state, edges, "true", label=("label", "label"), own=("true", "false"))
+    votes = edges.join(state.withColumnRenamed("vertex_id", "src")).selectExpr("dst", "label", "false")
+    rows = state.selectExpr("vertex_id", "label", "true AS own").union(votes)
     return rows.groupBy("vertex_id", "label").agg(F.expr("count_if(NOT own) AS votes"), F.expr("max(own) AS own"))
 
 
@@ -20,13 +22,15 @@ def refine_by_majority(graph: Graph, reached: DataFrame, rounds: int) -> DataFra
     In each round every labelled id but the roots takes the most frequent label among itself and its distinct
     neighbours in either direction. On a tie it prefers its own label, then the smallest.
     """
-    with colocated(graph.undirected().simple().edges, "src") as edges:
-        refined = run_rounds(reached.select("vertex_id", "label"), edges, _majority_round, rounds)
+    refined = reached.select("vertex_id", "label")
+    with colocated(graph.without_loops().undirected().edges, "src", distinct=True) as edges:
+        for _ in range(rounds):
+            refined = materialize(_majority_round(refined, edges), replacing=refined)
     first = reached.selectExpr("vertex_id", "label AS first_label")
     return graph.vertices.join(first, "vertex_id", "left").join(refined, "vertex_id", "left")
 
 
-def _majority_round(state: DataFrame, edges: Colocated, _: int) -> DataFrame:
+def _majority_round(state: DataFrame, edges: Colocated) -> DataFrame:
     is_root = "own AND label = vertex_id"
     preference = f"struct({is_root}, votes + int(own), own, -label)"
     return (
@@ -46,7 +50,7 @@ def spread_categories(vertices: DataFrame, edges: DataFrame, rounds: int) -> Dat
     """
     known = vertices.select("vertex_id", "category").distinct()
     start = known.where("category IS NOT NULL").selectExpr("*", "0 AS depth", "1D AS confidence")
-    with colocated(Graph.from_tables(vertices, edges).among_declared().simple().edges, "src") as links:
+    with colocated(Graph.from_tables(vertices, edges).among_declared().edges, "src", distinct=True) as links:
         state = run_rounds(start, links, _category_round, rounds)
     predictions = state.selectExpr("vertex_id", "category AS predicted", "depth AS round_no", "confidence")
     return known.where("category IS NULL").drop("category").join(predictions, "vertex_id", "left")

@@ -109,9 +109,17 @@ class Colocated:
 
 
 @contextmanager
-def colocated(rows: DataFrame, key: str) -> Iterator[Colocated]:
-    """Shuffle a table once, so that a loop can join it again and again without moving it."""
+def colocated(rows: DataFrame, key: str, distinct: bool = False) -> Iterator[Colocated]:
+    """Shuffle a table once, so that a loop can join it again and again without moving it.
+
+    With `distinct`, repeated rows are dropped; unless there are hot keys, in the same shuffle.
+    """
     salting = Salting.detect(rows, key)
-    laid_out = salting.split(rows).repartition(*salting.keys).sortWithinPartitions(*salting.keys)
-    with cached(laid_out):
+    if salting.shard_counts is None:
+        placed = rows.repartition(key).distinct() if distinct else rows.repartition(key)
+    else:
+        placed = salting.split(rows.distinct() if distinct else rows).repartition(*salting.keys)
+    with cached(placed.sortWithinPartitions(*salting.keys)) as laid_out:
+        # Filling the cache now keeps the joins of a chained query from all trying to fill it at once.
+        laid_out.count()
         yield Colocated(laid_out, salting)

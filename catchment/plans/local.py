@@ -27,6 +27,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def literal_array(values: Iterable[float], element_type: str = "double") -> Column:
+def literal_array(values: Iterable[float | None], element_type: str = "double") -> Column:
     """A constant array of numbers, sent to Spark in one call instead of one call per element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast(f"array<{element_type}>")

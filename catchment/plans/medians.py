@@ -12,56 +12,67 @@ from pyspark.sql import functions as F
 from catchment import settings
 from catchment.plans.local import collect_at_most, local_frame
 
-_BINS = 1024
+_BINS = 2048
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str, most_groups: int) -> DataFrame:
-    """One row per group: `median` of its finite values and `n`, their number.
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, guess: str, most_groups: int) -> DataFrame:
+    """One row per group: the `median` of its finite values and `n`, their number.
 
-    For an even `n` the median is the mean of the two middle values. One interval per group is kept in
-    the client, so the caller states how many groups there can be.
+    For an even `n` the median is the mean of the two middle values. `guess` is constant within a group and
+    affects speed only: the nearer it is to the median, the fewer passes are needed. One interval per group
+    is kept in the client, so the caller states how many groups there can be.
     """
     spark = rows.sparkSession
-    values = rows.select(*group, F.col(value).alias("value"))
-    intervals = values.groupBy(*group).agg(
-        F.count("*").alias("n"),
-        F.lit(0).cast("bigint").alias("below"),
-        F.count("*").alias("inside"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    values = rows.selectExpr(*group, f"{value} AS value", f"greatest(-1e290, least(1e290, {value} - {guess})) AS gap")
+    # Veltkamp's splitting rounds the gap to six significant bits, which gives bins that need no bounds and
+    # are finest around the guess.
+    spread_out = f"gap * {2.0**47 + 1}D"
+    first_bins = values.selectExpr(
+        *group, "value", "bigint(NULL) AS n", "0L AS below", f"{spread_out} - ({spread_out} - gap) AS bin"
     )
+    intervals = _middle_bin(first_bins, group)
+
     settled, pending = [], collect_at_most(intervals, most_groups, "groups")
     while True:
         settled += [row for row in pending if row.inside <= 2 or row.low == row.high]
         pending = [row for row in pending if row.inside > 2 and row.low < row.high]
         if not pending:
             break
-        pending = _narrow(values, group, local_frame(spark, pending, intervals.schema)).collect()
-    return local_frame(spark, settled, intervals.schema).selectExpr(
-        *group, "if(low = high, low, low / 2 + high / 2) AS median", "n"
-    )
+        inside = values.join(F.broadcast(local_frame(spark, pending, intervals.schema)), list(group))
+        pending = _middle_bin(_with_even_bins(inside.where("value BETWEEN low AND high")), group).collect()
+    median = "CASE WHEN n % 2 = 0 AND low < high THEN low / 2 + high / 2 WHEN below = n DIV 2 THEN low ELSE high END"
+    return local_frame(spark, settled, intervals.schema).selectExpr(*group, f"{median} AS median", "n")
+
+
+def _with_even_bins(inside: DataFrame) -> DataFrame:
+    """Cut each interval into equal bins or, once it holds few enough values, give every value its own."""
+    few = settings.LOCAL_ROWS.of(inside.sparkSession)
+    return inside.withColumn("bin", F.expr(f"if(inside <= {few}, value, width_bucket(value, low, high, {_BINS}))"))
 
 
-def _narrow(values: DataFrame, group: Sequence[str], intervals: DataFrame) -> DataFrame:
-    """Shrink each interval to the bin with both middle values, or to just these two if bins part them."""
-    few = settings.LOCAL_ROWS.of(values.sparkSession)
-    # Dividing by the largest magnitude first keeps the width of an interval from overflowing.
-    scale = "greatest(abs(low), abs(high))"
-    share = f"(value / {scale} - low / {scale}) / (high / {scale} - low / {scale})"
+def _middle_bin(binned: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's next interval: the bin with both middle values, or just these two if bins part them.
+
+    An interval runs from `low` to `high`, holds `inside` of the group's `n` values, and has `below` beneath it.
+    """
+    whole_group = Window.partitionBy(*group)
     bins = (
-        values.join(F.broadcast(intervals), list(group))
-        .where("value BETWEEN low AND high")
-        .withColumn("bin", F.expr(f"if(inside <= {few}, value, floor({share} * {_BINS}))"))
-        .groupBy(*group, "n", "below", "bin")
+        binned.groupBy(*group, "n", "below", "bin")
         .agg(F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns(
+            {
+                "n": F.coalesce("n", F.sum("inside").over(whole_group)),
+                "below": F.expr("below - inside") + F.sum("inside").over(whole_group.orderBy("bin")),
+            }
+        )
     )
-    upto = F.sum("inside").over(Window.partitionBy(*group).orderBy("bin"))
-    middle = bins.withColumn("below", F.col("below") + upto - F.col("inside")).where(
-        "below <= n DIV 2 AND below + inside >= (n + 1) DIV 2"
-    )
-    return middle.groupBy(*group, "n").agg(
-        F.min("below").alias("below"),
-        F.expr("if(count(*) = 1, min(inside), 2) AS inside"),
-        F.expr("if(count(*) = 1, min(low), min(high)) AS low"),
-        F.expr("if(count(*) = 1, max(high), max(low)) AS high"),
+    return (
+        bins.where("below <= n DIV 2 AND below + inside >= (n + 1) DIV 2")
+        .groupBy(*group, "n")
+        .agg(
+            F.expr("min(below) AS below"),
+            F.expr("if(count(*) = 1, min(inside), 2) AS inside"),
+            F.expr("if(count(*) = 1, min(low), min(high)) AS low"),
+            F.expr("if(count(*) = 1, max(high), max(low)) AS high"),
+        )
     )

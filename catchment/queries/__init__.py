@@ -4,3 +4,22 @@ Every query takes a session and that folder, `sf_dir`, and returns a DataFrame.
 goes to a new subfolder of the session's `spark.checkpoint.dir`. Beside each module, a `_sql` module states the
 same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from catchment.queries import clusters, files, graphs, streams, training
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (files, training, clusters, graphs, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

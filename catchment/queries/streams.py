@@ -13,7 +13,8 @@ from catchment.sources.tables import Tables
 from catchment.streaming.feeds import replay_files, replay_table
 from catchment.streaming.graphs import AdjacencyUpserts, NearestRoots, PartitionTraffic
 from catchment.streaming.models import DecayingKMeans, EvolvingClusters
-from catchment.streaming.points import ClusterTransitions, FileMeans, HourlyClusters, PointAssignments
+from catchment.streaming.points import FileMeans, HourlyClusters, PointAssignments
+from catchment.streaming.transitions import ClusterTransitions
 
 
 def stream_point_files(spark: SparkSession, sf_dir: str) -> DataFrame:

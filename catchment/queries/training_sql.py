@@ -57,7 +57,7 @@ KMEANS_STEP_HISTORY = sql.statement(
     sql.start_set("rough"),
     sql.kmeans_steps(5),
     _moves(5),
-    "trail AS ({})".format(" UNION ALL ".join(f"SELECT {step} AS step_no, * FROM assigned{step}" for step in range(1, 6))),
+    f"trail AS ({' UNION ALL '.join(f'SELECT {step} AS step_no, * FROM assigned{step}' for step in range(1, 6))})",
     """SELECT step_no, count(DISTINCT cid) AS clusters, sum(distance * distance) AS sse,
               (SELECT max(shift) FROM moves WHERE moves.step_no = tracked.step_no) AS max_shift,
               sum((cid <> old_cid)::INT)::BIGINT AS reassigned

@@ -20,12 +20,13 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """Read adjacency files as `file_name`, `line_no`, `vertex_id`, `adjacent`, one row per good line.
+    """Read adjacency files as one row per good line: its place, `vertex_id` and `adjacent`.
 
-    Repeated neighbours and self-loops are kept. Bad lines raise unless they can be quarantined.
+    The place is `file_name`, `line_no` and `byte_offset`. Repeated neighbours and self-loops are kept. Bad lines
+    raise unless they can be quarantined.
     """
     lines = read_lines(spark, path, parse_adjacency)
-    return screen(lines, quarantine_path).select("file_name", "line_no", "vertex_id", "adjacent")
+    return screen(lines, quarantine_path).select("file_name", "line_no", "byte_offset", "vertex_id", "adjacent")
 
 
 def write_adjacency(lists: DataFrame, path: str) -> None:

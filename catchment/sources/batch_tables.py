@@ -80,6 +80,7 @@ class UpsertTable(BatchTable):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._values = [name for name in self.columns if name not in self.keys]
         self._snapshot_every = snapshot_every
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
@@ -89,6 +90,13 @@ class UpsertTable(BatchTable):
             changed = self._overlay(self.current(before=batch), materialize(changed))
         self.write(changed, batch)
 
+    def add(self, increments: DataFrame, batch: int) -> None:
+        """Upsert running totals: add the increments' values to those stored under the same keys."""
+        increments = materialize(increments.select(*self.columns))
+        earlier = self.current(before=batch).join(increments, self.keys, "left_semi")
+        sums = (F.sum(name).alias(name) for name in self._values)
+        self.upsert(earlier.unionByName(increments).groupBy(*self.keys).agg(*sums), batch)
+
     def current(self, before: int | None = None) -> DataFrame:
         """The newest row of every key."""
         batches = []
@@ -101,8 +109,7 @@ class UpsertTable(BatchTable):
             return base
         changed = self._read(later)
         if len(later) > 1:
-            values = (F.max_by(name, "batch").alias(name) for name in self.columns if name not in self.keys)
-            changed = changed.groupBy(*self.keys).agg(*values)
+            changed = changed.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in self._values))
         return self._overlay(base, changed.select(*self.columns))
 
     def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:

@@ -50,24 +50,38 @@ def locate_lines(scan: DataFrame, file_name: Column) -> DataFrame:
 
 
 def number_lines(located: DataFrame, parse: Parser) -> DataFrame:
-    """Return `file_name`, 0-based `line_no`, the parsed fields, `status`, and `raw_line` of bad lines.
+    """Return `file_name`, `line_no` and `byte_offset` from 0, the parsed fields, `status`, and bad `raw_line`s.
 
-    The text is parsed once, split by split, and stored. Line numbers follow from the sizes of the splits,
-    so no file has to pass through one task, and the optimizer drops that join if `line_no` goes unused.
+    The text is parsed once, split by split, and stored. Positions follow from the sizes of the splits, so no
+    file has to pass through one task, and the optimizer drops that work wherever they go unused. Offsets count
+    one byte per line end.
     """
-    parsed = parse(located.withColumn("_index", F.monotonically_increasing_id()))
-    lines = materialize(parsed.withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line"))))
+    parsed = parse(located.selectExpr("*", "monotonically_increasing_id() AS _index"))
+    lines = materialize(
+        parsed.withColumns(
+            {
+                "_bytes": F.expr("octet_length(raw_line) + 1"),
+                "raw_line": F.when(F.col("status") != OK, F.col("raw_line")),
+            }
+        )
+    )
 
     split = ["file_name", "_part", "_split"]
-    in_file_order = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
-    lines_before = F.sum("_lines").over(in_file_order) - F.col("_lines")
-    shifts = (
+    splits_so_far = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
+    starts = (
         lines.groupBy(*split)
-        .agg(F.count("*").alias("_lines"), F.min("_index").alias("_first"))
-        .select(*split, (lines_before - F.col("_first")).alias("_shift"))
+        .agg(F.expr("count(*) AS lines"), F.expr("sum(_bytes) AS bytes"), F.expr("min(_index) AS first_index"))
+        .select(
+            *split,
+            (F.sum("lines").over(splits_so_far) - F.expr("lines + first_index")).alias("_line_shift"),
+            (F.sum("bytes").over(splits_so_far) - F.col("bytes")).alias("_byte_shift"),
+        )
+    )
+    bytes_so_far = F.sum("_bytes").over(Window.partitionBy(*split).orderBy("_index"))
+    numbered = lines.join(starts, split, "left").withColumns(
+        {"line_no": F.expr("_index + _line_shift"), "byte_offset": bytes_so_far + F.expr("_byte_shift - _bytes")}
     )
-    numbered = lines.join(shifts, split, "left").withColumn("line_no", F.expr("_index + _shift"))
-    return numbered.drop("_part", "_split", "_index", "_shift")
+    return numbered.select(*(name for name in numbered.columns if not name.startswith("_")))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

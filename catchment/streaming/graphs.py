@@ -15,7 +15,9 @@ from catchment.operators.graph.model import Graph
 from catchment.plans.joins import lookup
 from catchment.plans.scratch import cached, materialize, temporary_tables
 from catchment.sources.batch_tables import BatchTable, UpsertTable
+from catchment.sources.tables import SCHEMAS
 from catchment.streaming.job import StreamJob
+from catchment.streaming.repeats import FirstDeliveries
 
 
 class AdjacencyUpserts(StreamJob):
@@ -51,28 +53,24 @@ class AdjacencyUpserts(StreamJob):
 class PartitionTraffic(StreamJob):
     """Counts edits per UTC day and pair of partitions, each edit once, under a fixed stored vertex state."""
 
-    _KEYS = ["utc_day", "src_label", "dst_label"]
-
     def __init__(self, spark: SparkSession, folder: str, state: DataFrame):
         super().__init__(spark, folder)
         self._state = state
+        self._changes = FirstDeliveries(spark, f"{folder}/changes", SCHEMAS["edge_changes"], "change_id")
         schema = "utc_day date, src_label bigint, dst_label bigint, adds bigint, removes bigint"
-        self.traffic = UpsertTable(spark, f"{folder}/traffic", schema, keys=self._KEYS)
+        self.traffic = UpsertTable(spark, f"{folder}/traffic", schema, keys=["utc_day", "src_label", "dst_label"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        changes = feed.where(is_valid_change()).dropDuplicates(["change_id"])
-        return changes.select(utc_day("changed_at").alias("utc_day"), "src", "dst", "op")
+        return feed.where(is_valid_change())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            arrived = materialize(
-                with_end_labels(rows, self._state)
-                .groupBy(*self._KEYS)
-                .agg(F.expr("count_if(op = 'add') AS adds"), F.expr("count_if(op = 'remove') AS removes"))
-            )
-        earlier = self.traffic.current(before=batch).join(arrived, self._KEYS, "left_semi")
-        totals = earlier.unionByName(arrived).groupBy(*self._KEYS)
-        self.traffic.upsert(totals.agg(F.sum("adds").alias("adds"), F.sum("removes").alias("removes")), batch)
+        changes = self._changes.admit(rows, batch).withColumn("utc_day", utc_day("changed_at"))
+        increments = (
+            with_end_labels(changes, self._state)
+            .groupBy(*self.traffic.keys)
+            .agg(F.expr("count_if(op = 'add') AS adds"), F.expr("count_if(op = 'remove') AS removes"))
+        )
+        self.traffic.add(increments, batch)
 
     def result(self) -> DataFrame:
         return self.traffic.current()

@@ -1,24 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from catchment.plans.scratch import temporary_tables
 
-# Jobs that must recognise a repeat however late it comes keep more state than an executor's heap can hold.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = Lock()
-
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in one folder.
@@ -26,16 +14,17 @@ class StreamJob(ABC):
     Micro-batches are numbered from 1, leaving 0 for a job's starting state. After a failure Spark repeats
     the last micro-batch under the same number, so `apply` may read only what earlier batches wrote and write
     only under its own number.
-    """
 
-    output_mode = "append"
+    State is kept in those tables rather than in the executors. It thus needs no watermark, and a row is
+    handled exactly however late it comes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any state that Spark keeps for it."""
+        """Filters and projections of the feed, which Spark pushes down to the files."""
         return feed
 
     @abstractmethod
@@ -48,14 +37,8 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the stream. Keyword arguments are those of `DataStreamWriter.trigger`."""
-        writer = (
-            self.prepare(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._run_batch)
-        )
-        with _session_defaults(feed.sparkSession, _STATE_ON_DISK):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.prepare(feed).writeStream.foreachBatch(self._run_batch)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -64,17 +47,3 @@ class StreamJob(ABC):
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self.apply(rows, batch_id + 1)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings just long enough for a starting stream to copy them."""
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

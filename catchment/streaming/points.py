@@ -1,24 +1,19 @@
-"""Streams of points that are assigned to fixed centroids.
+"""Streams of points that are assigned to fixed centroids."""
 
-None of these jobs sets a watermark: a late point or a late repeat is handled exactly, whatever its delay.
-"""
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, has_position
-from catchment.functions.time import HOUR_MICROS, utc_day, utc_hour
+from catchment.functions.time import HOUR_MICROS, utc_hour
 from catchment.jobs.totals import ClusterTotals
-from catchment.operators.clustering.centroids import Centroids, centroid_set
-from catchment.operators.clustering.lloyd import cluster_sums
-from catchment.plans.joins import lookup
-from catchment.plans.ordering import with_previous, with_rank
-from catchment.plans.scratch import cached, materialize
+from catchment.operators.clustering.centroids import centroid_set
+from catchment.operators.clustering.lloyd import cluster_sums, sum_columns, with_means
 from catchment.sources.batch_tables import BatchTable, UpsertTable
 from catchment.sources.lines import QUARANTINE_SCHEMA, bad_lines, good_lines, number_lines
 from catchment.sources.points import parse_points
 from catchment.sources.tables import SCHEMAS
 from catchment.streaming.job import StreamJob
+from catchment.streaming.repeats import FirstDeliveries
 
 
 class FileMeans(StreamJob):
@@ -45,103 +40,47 @@ class PointAssignments(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
         super().__init__(spark, folder)
         self._centroids = centroid_set(centroids)
+        self._readings = FirstDeliveries(spark, f"{folder}/readings", SCHEMAS["point_feed"], "point_id")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["point_feed"])
         schema = "point_id bigint, source_id bigint, cid bigint, distance double"
         self.assignments = BatchTable(spark, f"{folder}/assignments", schema)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["point_feed"])
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates(["point_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.quarantine.write(rows.where(~has_position()), batch)
-            self.assignments.write(self._centroids.assign(rows.where(has_position())), batch)
+        readings = self._readings.admit(rows, batch)
+        self.quarantine.write(readings.where(~has_position()), batch)
+        self.assignments.write(self._centroids.assign(readings.where(has_position())), batch)
 
     def result(self) -> DataFrame:
         return self.assignments.rows()
 
 
 class HourlyClusters(StreamJob):
-    """Keeps size and mean per cluster and UTC hour of observation; a late point corrects its own hour."""
-
-    output_mode = "update"
+    """Keeps size and mean per cluster and UTC hour of observation; a late point corrects its own hour.
 
-    def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
-        super().__init__(spark, folder)
-        self._centroids = Centroids.collect(centroids)
-        schema = "cid bigint, hour_start timestamp, n bigint, x double, y double, late_n bigint"
-        self.hours = UpsertTable(spark, f"{folder}/hours", schema, keys=["cid", "hour_start"])
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        points = feed.where(has_position() & F.isnotnull("observed_at")).dropDuplicates(["point_id"])
-        late = F.unix_micros("arrived_at") - F.unix_micros("observed_at") > HOUR_MICROS
-        return (
-            self._centroids.assign(points)
-            .groupBy("cid", utc_hour("observed_at").alias("hour_start"))
-            .agg(F.count("*").alias("n"), F.avg("x").alias("x"), F.avg("y").alias("y"), F.count_if(late).alias("late_n"))
-        )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.hours.upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.hours.current()
-
-
-class ClusterTransitions(StreamJob):
-    """Follows each source from cluster to cluster, in order of observation rather than of arrival.
-
-    A *track* is one source's points on one UTC day, summarised as its first and last cluster and its moves.
-    A batch recomputes only the tracks that it touches; moves between tracks are added when reading.
+    A point is late if it arrives more than an hour after it was observed.
     """
 
-    _TRACK = "track struct<source_id: bigint, utc_day: date>"
-    _TRACK_ORDER = ["track.source_id", "track.utc_day"]
-    _ORDER = ["observed_at", "point_id"]
+    _POINTS = "point_id bigint, x double, y double, observed_at timestamp, arrived_at timestamp"
+    _HOURS = "cid bigint, hour_start timestamp, n bigint, sum_x double, sum_y double, late_n bigint"
 
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
         super().__init__(spark, folder)
         self._centroids = centroid_set(centroids)
-        self.visits = BatchTable(
-            spark, f"{folder}/visits", f"{self._TRACK}, observed_at timestamp, point_id bigint, cid bigint"
-        )
-        moves = "moves array<struct<from_cid: bigint, to_cid: bigint, moves: bigint>>"
-        self.tracks = UpsertTable(
-            spark, f"{folder}/tracks", f"{self._TRACK}, first_cid bigint, last_cid bigint, {moves}", keys=["track"]
-        )
+        self._points = FirstDeliveries(spark, f"{folder}/points", self._POINTS, "point_id")
+        self.hours = UpsertTable(spark, f"{folder}/hours", self._HOURS, keys=["cid", "hour_start"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        points = feed.where(has_position() & F.isnotnull("source_id") & F.isnotnull("observed_at"))
-        track = F.struct("source_id", utc_day("observed_at").alias("utc_day")).alias("track")
-        return points.select(track, *self._ORDER, *XY)
+        points = feed.where(has_position() & F.isnotnull("observed_at"))
+        return points.select("point_id", *XY, "observed_at", "arrived_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # A repeat in a later batch sorts right beside its original, so it makes no move and may stay.
-        arrived = self.visits.write(self._centroids.assign(rows).select(*self.visits.columns).distinct(), batch)
-        touched = materialize(arrived.select("track").distinct())
-        first_day = touched.agg(F.min("track.utc_day")).first()[0]
-        recent = self.visits.rows(before=batch + 1).where(F.col("track.utc_day") >= F.lit(first_day))
-        visits = with_rank(lookup(recent, touched, "track", "left_semi"), [*self._TRACK_ORDER, *self._ORDER], "position")
-        self.tracks.upsert(self._summarise(with_previous(visits, "track", "position", from_cid="cid")), batch)
-
-    def result(self) -> DataFrame:
-        overnight = F.lag("last_cid").over(Window.partitionBy("track.source_id").orderBy("track.utc_day"))
-        entry = F.struct(overnight.alias("from_cid"), F.col("first_cid").alias("to_cid"), F.expr("1L AS moves"))
-        return (
-            self.tracks.current()
-            .select("track.source_id", F.array_append("moves", entry).alias("moves"))
-            .select("source_id", F.inline("moves"))
-            .where("from_cid <> to_cid")
-            .groupBy("from_cid", "to_cid")
-            .agg(F.sum("moves").alias("moves"), F.count_distinct("source_id").alias("sources"))
+        late = F.unix_micros("arrived_at") - F.unix_micros("observed_at") > HOUR_MICROS
+        increments = (
+            self._centroids.assign(self._points.admit(rows, batch))
+            .groupBy("cid", utc_hour("observed_at").alias("hour_start"))
+            .agg(*sum_columns(), F.count_if(late).alias("late_n"))
         )
+        self.hours.add(increments, batch)
 
-    def _summarise(self, visits: DataFrame) -> DataFrame:
-        steps = visits.groupBy("track", "from_cid", F.col("cid").alias("to_cid")).agg(
-            F.count("*").alias("moves"), F.max("position").alias("latest")
-        )
-        return steps.groupBy("track").agg(
-            F.expr("max(if(from_cid IS NULL, to_cid, NULL)) AS first_cid"),
-            F.expr("max_by(to_cid, latest) AS last_cid"),
-            F.expr("collect_list(if(from_cid <> to_cid, struct(from_cid, to_cid, moves), NULL)) AS moves"),
-        )
+    def result(self) -> DataFrame:
+        return with_means(self.hours.current()).select("cid", "hour_start", "n", *XY, "late_n")
