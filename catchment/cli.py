@@ -12,6 +12,7 @@ from catchment.jobs import kmeans, loading, partitioning
 from catchment.jobs.options import BadLines
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL
 from catchment.plans.scratch import materialize, temporary_tables
+from catchment.session import session_builder
 from catchment.sources.adjacency import parse_adjacency
 from catchment.sources.lines import read_lines
 from catchment.sources.points import parse_points
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = options.pop("run")
     if "strict" in options:
         options["bad_lines"] = BadLines(options.pop("strict"), options.pop("quarantine"))
-    spark = SparkSession.builder.appName("catchment").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         with temporary_tables():
             run(spark, **{name: value for name, value in options.items() if value is not None}).show(truncate=60)

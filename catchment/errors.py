@@ -21,5 +21,9 @@ class BatchOrderError(CatchmentError):
     """A new batch is older than one that has already been merged."""
 
 
+class OverlappingPathsError(CatchmentError):
+    """A job's input lies in the folder that its output would replace."""
+
+
 class SharedFolderError(CatchmentError):
     """A cluster session names no folder that all executors can reach."""

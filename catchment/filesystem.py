@@ -25,6 +25,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether the path is the folder itself or lies beneath it."""
+    resolved = (_resolve(spark, each) for each in (folder, path))
+    outer, inner = (system.makeQualified(location).toString().rstrip("/") + "/" for system, location in resolved)
+    return inner.startswith(outer)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sorted names of the folder's entries that start with the prefix; none if the folder is absent."""
     system, location = _resolve(spark, folder)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def random_order(seed: int, *identity: str) -> Column:
     """A bigint that shuffles rows by their identity; equal identities get the same value."""
-    return F.xxhash64(F.lit(seed), *identity)
+    # Spark compiles a number into its generated code but not a string, so a loop's seeds share one compilation.
+    return F.xxhash64(F.lit(str(seed)), *identity)
 
 
 def uniform(seed: int, *identity: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment import filesystem
 from catchment.functions.text import tuple_line
-from catchment.jobs.options import BadLines, beside
+from catchment.jobs.options import BadLines, beside, require_outside
 from catchment.operators.clustering import lloyd
 from catchment.operators.clustering.centroids import CentroidSet, centroid_set
 from catchment.sources.lines import write_lines
@@ -85,6 +85,7 @@ def _read_inputs(
     spark: SparkSession, points_path: str, centroids_path: str, output_path: str, bad_lines: BadLines
 ) -> tuple[DataFrame, CentroidSet]:
     """The centroids come first, so that a job without any fails before it reads the points."""
+    require_outside(spark, output_path, points_path, centroids_path)
     centroids = centroid_set(read_centroids(spark, centroids_path, bad_lines.table_path(output_path, "centroids")))
     return read_points(spark, points_path, bad_lines.table_path(output_path, "points")), centroids
 

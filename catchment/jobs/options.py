@@ -1,7 +1,12 @@
-"""Options that all file jobs share."""
+"""Options and checks that all file jobs share."""
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+from catchment import filesystem
+from catchment.errors import OverlappingPathsError
+
 
 @dataclass(frozen=True)
 class BadLines:
@@ -23,3 +28,10 @@ class BadLines:
 def beside(output_path: str, suffix: str) -> str:
     """A path next to an output folder, for by-products that must not mix with the output's lines."""
     return f"{output_path.rstrip('/')}.{suffix}"
+
+
+def require_outside(spark: SparkSession, output_path: str, *kept_paths: str) -> None:
+    """Refuse an output folder whose replacement would destroy one of the other paths."""
+    for path in kept_paths:
+        if filesystem.contains(spark, output_path, path):
+            raise OverlappingPathsError(f"{path} lies inside the output folder {output_path}")

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.functions.text import delimited_line, tuple_line
-from catchment.jobs.options import BadLines
+from catchment.jobs.options import BadLines, require_outside
 from catchment.operators.graph import labels
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL, UNREACHED, Rule
 from catchment.operators.graph.model import Graph
@@ -36,6 +36,7 @@ def run_breadth_first(
     The roots are the vertices on the first lines of each file. Every round is saved under the intermediate
     path. Returns `label`, `size`, `out_pos`, `out_line`.
     """
+    require_outside(spark, output_path, graph_path, intermediate_path)
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
     roots = first_line_roots(lines, roots_per_file, split_bytes)
     state = run_saved_rounds(Graph.from_lists(lines), roots, intermediate_path, rounds, resume)
@@ -74,6 +75,7 @@ def run_max_label(
     split_bytes: int | None = None,
 ) -> DataFrame:
     """Spread the largest label and write `(label,size)` lines. Returns `label`, `size`, `out_line`."""
+    require_outside(spark, output_path, graph_path)
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
     rule = replace(MAX_LABEL, rounds=rounds, roots_per_file=roots_per_file)
     # An id without a line has no out-edges, so ignoring it just means leaving it out at the end.

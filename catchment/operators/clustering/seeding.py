@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY
 from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.variants import Intake, refill_empty
+from catchment.operators.clustering.variants import Intake
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import cached
 
@@ -52,7 +52,7 @@ def _certain_picks(shortlist: np.ndarray, wanted: int) -> list[tuple[float, floa
     return picks
 
 
-def self_started(points: DataFrame, count: int, steps: int = 3, seed: int = 0) -> Centroids:
+def self_started(points: DataFrame, count: int, steps: int = 2, seed: int = 0) -> Centroids:
     """Learn `count` distinct centroids, or one per position if there are fewer, numbered by x, then y.
 
     This is k-means|| (Bahmani et al., 2012): a few passes draw several times `count` candidates, favouring
@@ -61,13 +61,13 @@ def self_started(points: DataFrame, count: int, steps: int = 3, seed: int = 0) -
     """
     spark = points.sparkSession
     with cached(points.select(*XY)) as positions:
-        candidates = Centroids.at(spark, _oversample(positions, count, seed))
-        if len(candidates) <= count:
-            return candidates
-        intake = Intake.measure(positions, candidates)
-        start = _cluster_summary(intake.means(candidates.positions), intake.counts, count, np.random.default_rng(seed))
-        fitted = refill_empty(positions, Centroids.at(spark, start), steps).select(*XY).collect()
-    return Centroids.at(spark, np.unique(np.array(fitted), axis=0))
+        centres = _oversample(positions, count, seed)
+        if len(centres) > count:
+            intake = Intake.measure(positions, Centroids.at(spark, centres))
+            centres = _cluster_summary(intake.means(centres), intake.counts, count, np.random.default_rng(seed))
+        for _ in range(steps):
+            centres = Intake.measure(positions, Centroids.at(spark, centres)).means(centres)
+    return Centroids.at(spark, np.unique(centres, axis=0))
 
 
 def _oversample(positions: DataFrame, count: int, seed: int) -> np.ndarray:

@@ -16,42 +16,40 @@ from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
 from catchment.plans.joins import fits_broadcast, join_sides, lookup
 from catchment.plans.scratch import materialize
 
+# Another level is run while some tile has more than the first number of candidates. As a level costs a scan of the
+# points anyway, it then cuts every tile with more than the second.
+_MOST_CANDIDATES = 64
+_CROWDED = 16
 # A crowded tile is cut into about one child per four candidates, but into no more than 16 by 16.
-_CUTS = "int(least(16, 1 + sqrt(count) / 2)) AS cuts"
+_CUTS = "int(least(16, 1 + sqrt(_candidates) / 2)) AS _cuts"
 _BOX = ["low_x", "high_x", "low_y", "high_y"]
 
 
-def assign_by_tiles(
-    points: DataFrame, centroids: DataFrame, method: str = "sqrt", leaf_candidates: int = 64
-) -> DataFrame:
-    """Add `cid` and `distance` of each point's nearest centroid. `leaf_candidates` affects speed only."""
-    spark = points.sparkSession
+def assign_by_tiles(points: DataFrame, centroids: DataFrame, method: str = "sqrt") -> DataFrame:
+    """Add `cid` and `distance` of each point's nearest centroid."""
     tiled = points.withColumn("_tile", F.expr(f"coalesce({REQUIRE_POSITION}, 0L)"))
     # Of several centroids at one position only the first can win, and no cut could ever part them.
     distinct = centroids.groupBy("x", "y").agg(F.min("cid").alias("cid"))
     candidates = distinct.selectExpr("0L AS _tile", "cid", "x AS centre_x", "y AS centre_y")
-    root = centroids.agg(F.count("*").alias("count"), *_bounding_box())
-    crowded = materialize(root.selectExpr("0L AS _tile", *_BOX, _CUTS))
-    leaves = [candidates.limit(0)]
-
-    while not crowded.isEmpty():
-        descending = lookup(tiled, crowded, "_tile", "left").withColumn("_child", _child_tile(len(leaves)))
-        children = descending.where("_child IS NOT NULL").groupBy("_tile", "_child").agg(*_bounding_box())
-        tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child", "cuts", *_BOX)
-
-        # Every candidate is about to meet hundreds of child tiles, so even a small table needs all cores.
-        spread = candidates.repartition(spark.sparkContext.defaultParallelism, "cid")
-        candidates = materialize(_inherit(spread, materialize(children)))
+    crowded = materialize(centroids.agg(F.expr("0L AS _tile"), *_bounding_box(), F.count("*").alias("_candidates")))
+    leaves = []
+
+    while not leaves or not crowded.where(f"_candidates > {_MOST_CANDIDATES}").isEmpty():
+        leaves.append(candidates.join(crowded, "_tile", "left_anti") if leaves else candidates.limit(0))
+        descending = lookup(tiled, crowded.selectExpr("_tile", *_BOX, _CUTS), "_tile", "left")
+        descending = descending.withColumn("_child", _child_tile(level=len(leaves))).drop("_cuts", *_BOX)
+        children = descending.groupBy("_tile", "_child").agg(*_bounding_box()).where("_child IS NOT NULL")
+        tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child")
+
+        inherited = materialize(_inherit(candidates, materialize(children)))
+        candidates = inherited.drop(*_BOX)
         crowded = materialize(
-            candidates.groupBy("_tile", *_BOX)
-            .count()
-            .where(f"count > {leaf_candidates} AND (low_x < high_x OR low_y < high_y)")
-            .selectExpr("_tile", *_BOX, _CUTS)
+            inherited.groupBy("_tile", *_BOX)
+            .agg(F.count("*").alias("_candidates"))
+            .where(f"_candidates > {_CROWDED} AND (low_x < high_x OR low_y < high_y)")
         )
-        candidates = candidates.drop(*_BOX)
-        leaves.append(candidates.join(crowded, "_tile", "left_anti"))
 
-    tiled, leaf_table, keys = join_sides(tiled, materialize(reduce(DataFrame.unionByName, leaves)), "_tile")
+    tiled, leaf_table, keys = join_sides(tiled, materialize(reduce(DataFrame.union, leaves, candidates)), "_tile")
     return nearest_among(tiled, leaf_table, keys, method).drop(*keys)
 
 
@@ -64,12 +62,14 @@ def _child_tile(level: int) -> Column:
 
     The points on a box's upper edge get a bucket of their own, so every cut makes progress.
     """
-    row, column = (f"width_bucket({axis}, low_{axis}, high_{axis}, cuts)" for axis in "xy")
+    row, column = (f"width_bucket({axis}, low_{axis}, high_{axis}, _cuts)" for axis in "xy")
     return F.expr(f"if(low_x IS NULL, NULL, xxhash64({level}, _tile, {row}, {column}))")
 
 
 def _inherit(candidates: DataFrame, children: DataFrame) -> DataFrame:
     """Pass candidates down to the child tiles in which the one nearest to the tile's centre can be beaten."""
+    # Every candidate is about to meet hundreds of child tiles, so even a small table needs all cores.
+    candidates = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism, "cid")
     small = fits_broadcast(children)
     off_centre = " + ".join(_square(f"low_{axis} / 2 + high_{axis} / 2 - centre_{axis}") for axis in "xy")
     anchored = (

@@ -3,10 +3,12 @@
 Vertices start evenly spread and in each round ask to move where most of their neighbours are. Spark counts
 the requests by origin, target and priority. That table's size depends only on the number of partitions, and
 from it the client sets the priority a move needs so that no partition overflows (after Ugander and
-Backstrom, 2013).
+Backstrom, 2013). Each vertex keeps a count of its neighbours per partition, so only those that have just moved
+send messages.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -15,13 +17,12 @@ from pyspark.sql import functions as F
 
 from catchment.functions.draws import random_order, uniform
 from catchment.operators.graph.model import Graph
-from catchment.operators.graph.voting import tally_labels
 from catchment.plans.joins import Colocated, colocated
 from catchment.plans.local import literal_array
 from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import materialize
 
-_MOST_PARTS = 256
+_MOST_PARTS = 128
 # Some vertices sit out each round, or neighbours would keep swapping places.
 _ACTIVE_SHARE = 0.85
 # A priority is the gain in kept links, up to a cap, refined by a random lot so that quotas can be met closely.
@@ -30,7 +31,7 @@ _LOTS = 8
 
 
 def balanced_partition(
-    graph: Graph, parts: int, slack: float = 1.1, most_rounds: int = 20, least_progress: float = 0.03, seed: int = 0
+    graph: Graph, parts: int, slack: float = 1.1, most_rounds: int = 20, least_progress: float = 0.02, seed: int = 0
 ) -> DataFrame:
     """A `label` from 0 to `parts` - 1 for every declared vertex.
 
@@ -42,46 +43,59 @@ def balanced_partition(
     graph = graph.among_declared().without_loops().undirected()
     limit = math.ceil(Fraction(str(slack)) * graph.vertices.count() / parts)
     shuffled = with_rank(graph.vertices, [random_order(seed, "vertex_id"), "vertex_id"], "rank")
-    state = shuffled.selectExpr("vertex_id", f"int(rank % {parts}) AS label")
+    tallies = [f"in_{part}" for part in range(parts)]
+    state = shuffled.selectExpr(
+        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", *(f"0L AS {tally}" for tally in tallies)
+    )
 
     requests, kept_before = None, -math.inf
     with colocated(graph.edges, "src", distinct=True) as edges:
         for round_no in range(most_rounds):
-            requests = materialize(_requests(state, edges, seed + 2 * round_no + 1), replacing=requests)
+            informed = _tell_neighbours(state, edges, tallies)
+            requests = materialize(_with_requests(informed, tallies, seed + 2 * round_no + 1), replacing=requests)
             groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"), F.sum("links"))
             *moves, kept, links = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
+
             needed = literal_array(_needed_priorities(*moves, parts, limit).ravel().tolist(), "int")
             granted = F.col("priority") >= needed[F.expr(f"label * {parts} + target")]
-            state = requests.select(
-                "vertex_id", F.when(granted, F.col("target")).otherwise(F.col("label")).alias("label")
-            )
+            label = F.when(granted, F.col("target")).otherwise(F.col("label"))
+            state = requests.select("vertex_id", label.alias("label"), F.col("label").alias("former"), *tallies)
             if kept.sum() - kept_before <= least_progress * links.sum():
                 break
             kept_before = kept.sum()
-    return state
+    return state.select("vertex_id", "label")
 
 
-def _requests(state: DataFrame, edges: Colocated, seed: int) -> DataFrame:
-    """Per vertex: `label`, wished-for `target` and `priority`, its `links`, and how many are `kept` now."""
-    appeal = F.col("votes") + uniform(seed, "vertex_id", "label")
-    wishes = (
-        tally_labels(state, edges)
+def _tell_neighbours(state: DataFrame, edges: Colocated, tallies: Sequence[str]) -> DataFrame:
+    """Bring every vertex's tallies up to date with the moves from `former` to `label`."""
+    movers = state.where("label <> former").selectExpr("vertex_id AS src", "label", "former")
+    changes = (f"bigint(label = {part}) - bigint(former = {part}) AS {tally}" for part, tally in enumerate(tallies))
+    return (
+        state.drop("former")
+        .unionByName(edges.join(movers).selectExpr("dst AS vertex_id", "NULL AS label", *changes))
         .groupBy("vertex_id")
-        .agg(
-            F.expr("max(if(own, label, NULL)) AS label"),
-            F.expr("max(if(own, votes, NULL)) AS kept"),
-            F.expr("max(votes) AS attainable"),
-            F.expr("sum(votes) AS links"),
-            F.max_by("label", appeal).alias("favourite"),
-        )
+        .agg(F.max("label").alias("label"), *(F.expr(f"sum({tally}) AS {tally}") for tally in tallies))
+    )
+
+
+def _with_requests(state: DataFrame, tallies: Sequence[str], seed: int) -> DataFrame:
+    """Add the wished-for `target` and its `priority`, the vertex's `links`, and how many are `kept` now."""
+    parts = len(tallies)
+    drawn = state.withColumns(
+        {
+            "counts": F.array(*tallies),
+            "turn": F.pmod(random_order(seed, "vertex_id"), parts).cast("int"),
+            "draw": uniform(seed + 1, "vertex_id") / _ACTIVE_SHARE,
+        }
     )
-    return wishes.withColumn("draw", uniform(seed + 1, "vertex_id") / _ACTIVE_SHARE).selectExpr(
-        "vertex_id",
-        "label",
-        "if(draw < 1, favourite, label) AS target",
-        f"int((least(attainable - kept, {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
-        "kept",
-        "links",
+    # The search for the largest tally starts at a random partition, so that ties favour none.
+    favourite = f"(turn + array_position(slice(counts || counts, turn + 1, {parts}), array_max(counts)) - 1) % {parts}"
+    return drawn.selectExpr(
+        *state.columns,
+        f"int(if(draw < 1, {favourite}, label)) AS target",
+        f"int((least(array_max(counts) - counts[label], {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
+        "counts[label] AS kept",
+        f"{' + '.join(tallies)} AS links",
     )
 
 

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment import settings
 from catchment.operators.graph.messages import ROUNDS_PER_SAVE, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated, lookup
@@ -122,44 +123,22 @@ def first_offers(graph: Graph, roots: DataFrame) -> DataFrame:
 def relabel_after_additions(reached: DataFrame, added: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
     """The rows of a breadth-first state that change, or are new, because of the `added` edges.
 
-    `edges` are all edges, the added ones included. New edges can only bring a vertex a nearer or smaller
-    root, so only vertices that have improved send offers.
+    `reached` is stored, and `edges` include the added ones. New edges can only bring a vertex a nearer or a
+    smaller root, so only vertices that have just improved send offers. While these are few they are broadcast,
+    and the edges are scanned but not shuffled.
     """
-    senders = reached.where(F.col("depth") < rounds).withColumnRenamed("vertex_id", "src")
-    improved = materialize(
-        lookup(added, senders, "src")
-        .groupBy(F.col("dst").alias("vertex_id"))
-        .agg(F.expr("min(struct(depth + 1 AS depth, label)) AS offer"))
-        .join(reached, "vertex_id", "left")
-        .where("label IS NULL OR offer < struct(depth, label)")
-        .select("vertex_id", "offer.label", "offer.depth")
-    )
-    shallowest = improved.agg(F.min("depth")).first()[0]
-    if shallowest is None or shallowest == rounds:
-        return improved
-
-    unchanged = reached.join(improved, "vertex_id", "left_anti").withColumn("changed", F.lit(False))
-    start = unchanged.unionByName(improved.withColumn("changed", F.lit(True)))
-    with colocated(edges, "src") as links:
-        state = run_rounds(start, links, _improvement_round, rounds, first_round=shallowest + 1)
-    return state.where("changed").drop("changed")
-
-
-def _improvement_round(state: DataFrame, edges: Colocated, round_no: int) -> DataFrame:
-    rows = with_messages(
-        state,
-        edges,
-        f"changed AND depth = {round_no - 1}",
-        label=("label", "NULL"),
-        depth=("depth", "NULL"),
-        changed=("changed", "NULL"),
-        offered=("NULL", "label"),
-    )
-    merged = rows.groupBy("vertex_id").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))
-    wins = f"offered IS NOT NULL AND coalesce({round_no} < depth OR ({round_no} = depth AND offered < label), true)"
-    return merged.selectExpr(
-        "vertex_id",
-        f"if({wins}, offered, label) AS label",
-        f"if({wins}, {round_no}, depth) AS depth",
-        f"({wins}) OR changed AS changed",
-    )
+    newest, along, improvements = reached, added, []
+    while sender_count := (senders := newest.where(f"depth < {rounds}")).count():
+        small = sender_count <= settings.BROADCAST_ROWS.of(reached.sparkSession)
+        sent = lookup(along, senders.withColumnRenamed("vertex_id", "src"), "src", small=small)
+        offers = _best_states(sent.selectExpr("dst AS vertex_id", "label", "depth + 1 AS depth")).alias("offer")
+        held = reduce(DataFrame.unionByName, improvements, reached).alias("held")
+        no_gain = "held.vertex_id = offer.vertex_id AND (held.depth, held.label) <= (offer.depth, offer.label)"
+        newest, along = materialize(offers.join(held, F.expr(no_gain), "left_anti")), edges
+        improvements.append(newest)
+    return _best_states(reduce(DataFrame.unionByName, improvements, reached.limit(0)))
+
+
+def _best_states(states: DataFrame) -> DataFrame:
+    best = states.groupBy("vertex_id").agg(F.expr("min(struct(depth, label)) AS best"))
+    return best.select("vertex_id", "best.label", "best.depth")

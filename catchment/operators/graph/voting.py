@@ -9,13 +9,6 @@ from catchment.plans.joins import Colocated, colocated
 from catchment.plans.scratch import materialize
 
 
-def tally_labels(state: DataFrame, edges: Colocated) -> DataFrame:
-    """Per `vertex_id` and `label`: the `votes` of the edges leading to it, and whether the label is its `own`."""
-    votes = edges.join(state.withColumnRenamed("vertex_id", "src")).selectExpr("dst", "label", "false")
-    rows = state.selectExpr("vertex_id", "label", "true AS own").union(votes)
-    return rows.groupBy("vertex_id", "label").agg(F.expr("count_if(NOT own) AS votes"), F.expr("max(own) AS own"))
-
-
 def refine_by_majority(graph: Graph, reached: DataFrame, rounds: int) -> DataFrame:
     """Smooth a partitioning: each declared vertex with its `first_label` and its `label` after the rounds.
 
@@ -31,15 +24,16 @@ def refine_by_majority(graph: Graph, reached: DataFrame, rounds: int) -> DataFra
 
 
 def _majority_round(state: DataFrame, edges: Colocated) -> DataFrame:
-    is_root = "own AND label = vertex_id"
-    preference = f"struct({is_root}, votes + int(own), own, -label)"
-    return (
-        tally_labels(state, edges)
-        .groupBy("vertex_id")
-        .agg(F.expr(f"max_by(label, {preference}) AS label"), F.expr("max(own) AS labelled"))
-        .where("labelled")
-        .drop("labelled")
+    sent = edges.join(state.withColumnRenamed("vertex_id", "src")).selectExpr("dst", "label", "false")
+    tallies = (
+        state.selectExpr("vertex_id", "label", "true AS own")
+        .union(sent)
+        .groupBy("vertex_id", "label")
+        .agg(F.expr("count(*) AS votes"), F.expr("max(own) AS own"))
     )
+    is_root = "own AND label = vertex_id"
+    winner = F.expr(f"max_by(label, struct({is_root}, votes, own, -label)) AS label")
+    return tallies.groupBy("vertex_id").agg(winner, F.expr("max(own) AS labelled")).where("labelled").drop("labelled")
 
 
 def spread_categories(vertices: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:

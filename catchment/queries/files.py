@@ -11,9 +11,9 @@ from catchment.operators.graph import cuts, labels
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL, UNREACHED
 from catchment.operators.graph.model import Graph
 from catchment.operators.graph.roots import first_line_roots
-from catchment.plans.scratch import materialize, new_folder
+from catchment.plans.scratch import new_folder
 from catchment.sources.adjacency import parse_adjacency
-from catchment.sources.lines import good_lines, restore_file, restore_files
+from catchment.sources.lines import good_lines, parse_once, restore_file, restore_files
 from catchment.sources.points import parse_points
 from catchment.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def bfs_resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_point_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the point files into a typed table and a quarantine; returns every line with its status."""
     store = loading.PointStore(spark, new_folder(spark, "point-store"))
-    store.load(materialize(parse_points(Tables(spark, sf_dir).read("point_lines"))))
+    store.load(parse_once(Tables(spark, sf_dir).read("point_lines"), parse_points))
     return store.lines()
 
 
@@ -80,7 +80,7 @@ def load_centroid_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_graph_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the adjacency files into a table with one sorted neighbour list per vertex."""
     folder = new_folder(spark, "adjacency")
-    parsed = materialize(parse_adjacency(Tables(spark, sf_dir).read("graph_lines")))
+    parsed = parse_once(Tables(spark, sf_dir).read("graph_lines"), parse_adjacency)
     return loading.load_adjacency(parsed, f"{folder}/adjacency", f"{folder}/quarantine")
 
 
@@ -133,4 +133,4 @@ def _kmeans_paths(tables: Tables, centroid_file: str) -> tuple[str, str, str]:
 
 
 def _adjacency_lines(tables: Tables) -> DataFrame:
-    return good_lines(materialize(parse_adjacency(tables.read("graph_lines")).drop("raw_line")))
+    return good_lines(parse_once(tables.read("graph_lines"), parse_adjacency))

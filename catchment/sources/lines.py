@@ -56,15 +56,8 @@ def number_lines(located: DataFrame, parse: Parser) -> DataFrame:
     file has to pass through one task, and the optimizer drops that work wherever they go unused. Offsets count
     one byte per line end.
     """
-    parsed = parse(located.selectExpr("*", "monotonically_increasing_id() AS _index"))
-    lines = materialize(
-        parsed.withColumns(
-            {
-                "_bytes": F.expr("octet_length(raw_line) + 1"),
-                "raw_line": F.when(F.col("status") != OK, F.col("raw_line")),
-            }
-        )
-    )
+    indexed = located.selectExpr("*", "monotonically_increasing_id() AS _index", "octet_length(raw_line) + 1 AS _bytes")
+    lines = parse_once(indexed, parse)
 
     split = ["file_name", "_part", "_split"]
     splits_so_far = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
@@ -84,6 +77,11 @@ def number_lines(located: DataFrame, parse: Parser) -> DataFrame:
     return numbered.select(*(name for name in numbered.columns if not name.startswith("_")))
 
 
+def parse_once(lines: DataFrame, parse: Parser) -> DataFrame:
+    """Parse rows with `raw_line` and store the outcome. Only bad lines keep their text."""
+    return materialize(parse(lines).withColumn("raw_line", F.when(F.col("status") != OK, F.col("raw_line"))))
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The readable lines, without their text."""
     return parsed.where(F.col("status") == OK).drop("raw_line", "status")

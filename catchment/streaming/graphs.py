@@ -101,9 +101,9 @@ class NearestRoots(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         added = self.added.write(rows, batch)
-        edges = self._starting_edges.unionByName(self.added.rows(before=batch + 1))
         reached = materialize(self.assignment.current(before=batch).where("label IS NOT NULL"))
-        self.assignment.upsert(labels.relabel_after_additions(reached, added, edges, self._rounds), batch)
+        with cached(self._starting_edges.unionByName(self.added.rows(before=batch + 1))) as edges:
+            self.assignment.upsert(labels.relabel_after_additions(reached, added, edges, self._rounds), batch)
 
     def result(self) -> DataFrame:
         return self.assignment.current()

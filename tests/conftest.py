@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from catchment.session import session_builder
 from tests.awkward_tables import write_tables
 from tests.support import LARGE_DATA_PLANS, DataFolder, session_with
 
@@ -13,7 +14,8 @@ from tests.support import LARGE_DATA_PLANS, DataFolder, session_with
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -22,10 +24,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # A zone that is not a whole number of hours from UTC shows up any reliance on the session's clock.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        # Tiny jobs spend their time on planning and compiling, which these settings shorten.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

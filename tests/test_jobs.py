@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from catchment import cli
-from catchment.errors import BadLineError, BatchOrderError, CentroidError
+from catchment.errors import BadLineError, BatchOrderError, CentroidError, OverlappingPathsError
 from catchment.jobs import assignment, kmeans, partitioning
 from catchment.jobs.edge_store import EdgeStore
 from catchment.jobs.loading import PointStore
@@ -50,6 +50,13 @@ def test_a_job_fails_before_writing_if_strict_or_without_centroids(spark, paths,
     assert not Path(paths[2]).exists()
 
 
+def test_a_job_refuses_to_replace_its_own_input(spark, paths, tmp_path):
+    with pytest.raises(OverlappingPathsError):
+        kmeans.run_step(spark, paths[0], paths[1], f"file://{tmp_path}/points/..")
+    with pytest.raises(OverlappingPathsError):
+        partitioning.run_max_label(spark, paths[0], paths[0])
+
+
 def test_repeated_steps_survive_overflowing_squares(spark, tmp_path):
     points = write_text(tmp_path / "points.txt", ["3e200,0", "-3e200,0"])
     centroids = write_text(tmp_path / "centroids.txt", ["-1e200,0", "1e200,0"])
