@@ -2,7 +2,15 @@
 
 from catchment.operators.clustering.centroids import assign_nearest
 from catchment.operators.clustering.lloyd import cluster_means, cluster_sums, fit, kmeans, kmeans_step, merge_sums
-from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL, Rule, partition, partition_sizes
+from catchment.operators.graph.labels import (
+    BREADTH_FIRST,
+    MAX_LABEL,
+    Rule,
+    advance,
+    initial_labels,
+    partition,
+    partition_sizes,
+)
 from catchment.operators.graph.model import Graph
 from catchment.operators.graph.roots import first_line_roots, random_roots, top_degree_roots
 from catchment.sources.adjacency import read_adjacency, write_adjacency
@@ -13,11 +21,13 @@ __all__ = [
     "MAX_LABEL",
     "Graph",
     "Rule",
+    "advance",
     "assign_nearest",
     "cluster_means",
     "cluster_sums",
     "first_line_roots",
     "fit",
+    "initial_labels",
     "kmeans",
     "kmeans_step",
     "merge_sums",

@@ -55,7 +55,7 @@ def run_saved_rounds(graph: Graph, roots: DataFrame, folder: str, rounds: int, r
     snapshots = RoundSnapshots(roots.sparkSession, folder)
     done = snapshots.last_complete() if resume else None
     if done is None:
-        snapshots.write(labels.with_unreached(graph, labels.root_labels(graph.declared(roots))), 0)
+        snapshots.write(labels.initial_labels(graph, roots), 0)
         done = 0
     if done < rounds:
         with colocated(graph.edges, "src") as edges:

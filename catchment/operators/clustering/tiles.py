@@ -7,12 +7,13 @@ shuffled only where a level's tables outgrow the broadcast limit.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.geometry import REQUIRE_POSITION
-from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
+from catchment.functions.geometry import REQUIRE_POSITION, distance
+from catchment.operators.clustering.nearest import CENTRE, PRUNING_SLACK, nearest_among
 from catchment.plans.joins import fits_broadcast, join_sides, lookup
 from catchment.plans.scratch import materialize
 
@@ -23,6 +24,7 @@ _CROWDED = 16
 # A crowded tile is cut into about one child per four candidates, but into no more than 16 by 16.
 _CUTS = "int(least(16, 1 + sqrt(_candidates) / 2)) AS _cuts"
 _BOX = ["low_x", "high_x", "low_y", "high_y"]
+_HAS_EXTENT = "(low_x < high_x OR low_y < high_y)"
 
 
 def assign_by_tiles(points: DataFrame, centroids: DataFrame, method: str = "sqrt") -> DataFrame:
@@ -34,23 +36,23 @@ def assign_by_tiles(points: DataFrame, centroids: DataFrame, method: str = "sqrt
     crowded = materialize(centroids.agg(F.expr("0L AS _tile"), *_bounding_box(), F.count("*").alias("_candidates")))
     leaves = []
 
-    while not leaves or not crowded.where(f"_candidates > {_MOST_CANDIDATES}").isEmpty():
-        leaves.append(candidates.join(crowded, "_tile", "left_anti") if leaves else candidates.limit(0))
+    for level in count():
         descending = lookup(tiled, crowded.selectExpr("_tile", *_BOX, _CUTS), "_tile", "left")
-        descending = descending.withColumn("_child", _child_tile(level=len(leaves))).drop("_cuts", *_BOX)
+        descending = descending.withColumn("_child", _child_tile(level)).drop("_cuts", *_BOX)
         children = descending.groupBy("_tile", "_child").agg(*_bounding_box()).where("_child IS NOT NULL")
         tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child")
 
         inherited = materialize(_inherit(candidates, materialize(children)))
+        sizes = inherited.where(_HAS_EXTENT).groupBy("_tile", *_BOX).agg(F.count("*").alias("_candidates"))
+        crowded = materialize(sizes.where(f"_candidates > {_CROWDED}"))
+        if crowded.where(f"_candidates > {_MOST_CANDIDATES}").isEmpty():
+            break
+        leaves.append(inherited.join(crowded, "_tile", "left_anti"))
         candidates = inherited.drop(*_BOX)
-        crowded = materialize(
-            inherited.groupBy("_tile", *_BOX)
-            .agg(F.count("*").alias("_candidates"))
-            .where(f"_candidates > {_CROWDED} AND (low_x < high_x OR low_y < high_y)")
-        )
 
-    tiled, leaf_table, keys = join_sides(tiled, materialize(reduce(DataFrame.union, leaves, candidates)), "_tile")
-    return nearest_among(tiled, leaf_table, keys, method).drop(*keys)
+    finalists = materialize(_settle_single_positions(reduce(DataFrame.unionByName, leaves, inherited), method))
+    tiled, finalists, keys = join_sides(tiled, finalists, "_tile")
+    return nearest_among(tiled, finalists, keys, method).drop(*keys)
 
 
 def _bounding_box() -> list[Column]:
@@ -87,6 +89,14 @@ def _inherit(candidates: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
+def _settle_single_positions(leaves: DataFrame, method: str) -> DataFrame:
+    """A tile whose points all coincide cannot be cut, however many candidates tie there, so keep its winner."""
+    ranking = F.struct(distance(("low_x", "low_y"), CENTRE, method), "cid", *CENTRE)
+    winners = leaves.where(f"NOT {_HAS_EXTENT}").groupBy("_tile").agg(F.min(ranking).alias("winner"))
+    others = leaves.where(_HAS_EXTENT).drop(*_BOX)
+    return others.unionByName(winners.select("_tile", "winner.*").select(*others.columns))
+
+
 def _lag_at(end: str, axis: str) -> str:
     return f"{_square(f'{end}_{axis} - centre_{axis}')} - {_square(f'{end}_{axis} - anchor_{axis}')}"
 

@@ -34,6 +34,10 @@ class Rule:
     adopts_undeclared: bool
     roots_per_file: int
 
+    def usable_edges(self, graph: Graph) -> DataFrame:
+        """The edges that labels may travel along."""
+        return graph.edges if self.adopts_undeclared else graph.among_declared().edges
+
 
 BREADTH_FIRST = Rule(tie_break="min", rounds=8, adopts_undeclared=True, roots_per_file=10)
 MAX_LABEL = Rule(tie_break="max", rounds=6, adopts_undeclared=False, roots_per_file=5)
@@ -50,6 +54,17 @@ def with_unreached(graph: Graph, reached: DataFrame) -> DataFrame:
     return graph.vertices.join(reached, "vertex_id", "full")
 
 
+def initial_labels(graph: Graph, roots: DataFrame) -> DataFrame:
+    """The state before round 1: declared roots hold their own id, and all other vertices no label."""
+    return with_unreached(graph, root_labels(graph.declared(roots)))
+
+
+def advance(graph: Graph, state: DataFrame, round_no: int, rule: Rule = BREADTH_FIRST) -> DataFrame:
+    """The stored state after one more round, for stepping through a partitioning by hand."""
+    with colocated(rule.usable_edges(graph), "src") as edges:
+        return materialize(label_round(state, edges, round_no, rule.tie_break))
+
+
 def label_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min") -> DataFrame:
     """The state after round `round_no`, with a new row for any id that gets its first offer."""
     rows = with_messages(
@@ -86,9 +101,7 @@ def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None, tie_br
 
 def reach(graph: Graph, roots: DataFrame, rule: Rule = BREADTH_FIRST) -> DataFrame:
     """The stored state of the vertices that get a label. Roots that are not declared are ignored."""
-    if not rule.adopts_undeclared:
-        graph = graph.among_declared()
-    return spread_labels(root_labels(graph.declared(roots)), graph.edges, rule.rounds, rule.tie_break)
+    return spread_labels(root_labels(graph.declared(roots)), rule.usable_edges(graph), rule.rounds, rule.tie_break)
 
 
 def partition(graph: Graph, roots: DataFrame, rule: Rule = BREADTH_FIRST) -> DataFrame:

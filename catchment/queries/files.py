@@ -54,6 +54,13 @@ def max_label_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return partitioning.run_max_label(spark, graph_path, f"{folder}/output")
 
 
+def split_roots_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The largest-label job with five roots for every 16 KiB of a file, so that more data gets more partitions."""
+    folder = new_folder(spark, "split-roots")
+    graph_path = restore_files(Tables(spark, sf_dir).read("graph_lines"), f"{folder}/graph")
+    return partitioning.run_max_label(spark, graph_path, f"{folder}/output", split_bytes=16 * 1024)
+
+
 def bfs_resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vertex's final state from a breadth-first run that stops after round 4 and is resumed."""
     lines = _adjacency_lines(Tables(spark, sf_dir))

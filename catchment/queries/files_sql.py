@@ -46,6 +46,20 @@ MAX_LABEL_PARTITION_JOB = sql.statement(
     "SELECT *, '(' || label || ',' || size || ')' AS out_line FROM sizes",
 )
 
+SPLIT_ROOTS_PARTITION_JOB = sql.statement(
+    sql.FILE_GRAPH,
+    """splits AS (
+        SELECT file_name, line_no, greatest(
+            sum(bytes) OVER (PARTITION BY file_name ORDER BY line_no) - bytes - 1, 0) // 16384 AS split
+        FROM (SELECT *, coalesce(strlen(raw_line), 0) + 1 AS bytes FROM graph_lines))""",
+    """split_roots AS (
+        SELECT DISTINCT vertex_id FROM lists JOIN splits USING (file_name, line_no)
+        QUALIFY row_number() OVER (PARTITION BY file_name, split ORDER BY line_no) <= 5)""",
+    sql.reached(roots="split_roots", hops=6, tie="DESC"),
+    sql.sizes(sql.DECLARED_STATE),
+    "SELECT *, '(' || label || ',' || size || ')' AS out_line FROM sizes",
+)
+
 BFS_RESUME_JOB = sql.statement(sql.FILE_GRAPH, sql.reached(), sql.FULL_STATE)
 
 LOAD_POINT_FILES = sql.statement(

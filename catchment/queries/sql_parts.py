@@ -84,7 +84,7 @@ FILE_GRAPH = """parsed_lists AS MATERIALIZED (
               lambda field: CASE WHEN regexp_full_match(field, '[0-9]+') THEN TRY_CAST(field AS BIGINT) END) AS ids
           FROM graph_lines)),
 lists AS MATERIALIZED (
-    SELECT ids[1] AS vertex_id, ids[2:] AS adjacent,
+    SELECT file_name, line_no, ids[1] AS vertex_id, ids[2:] AS adjacent,
            row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place
     FROM parsed_lists WHERE good),
 vertices AS (SELECT DISTINCT vertex_id FROM lists),

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from catchment import BREADTH_FIRST, MAX_LABEL, partition, partition_sizes
+from catchment import BREADTH_FIRST, MAX_LABEL, advance, initial_labels, partition, partition_sizes
 from catchment.operators.graph.components import connected_components
 from catchment.operators.graph.labels import label_round, relabel_after_additions, root_labels
 from catchment.operators.graph.side_by_side import root_distances
@@ -44,6 +44,18 @@ def test_the_rules_differ_in_ties_limits_and_undeclared_ids(spark, rule, sizes):
     assert rows_of(partition_sizes(state)) == sizes
 
 
+@pytest.mark.parametrize(
+    ("rule", "expected"),
+    [(BREADTH_FIRST, [(3, 1, 1), (4, 2, 1), (5, 1, 2), (99, 2, 2)]), (MAX_LABEL, [(3, 2, 1), (4, 2, 1), (5, 2, 2)])],
+)
+def test_a_partitioning_can_be_advanced_by_hand(spark, rule, expected):
+    graph = graph_of(spark, VERTICES, EDGES)
+    state = initial_labels(graph, ids_frame(spark, [1, 2]))
+    for round_no in (1, 2):
+        state = advance(graph, state, round_no, rule)
+    assert rows_of(state.where("depth > 0")) == expected and state.where("label IS NULL").count() == 8
+
+
 def test_zero_is_an_ordinary_root_and_negative_ones_fail(spark):
     graph, rule = graph_of(spark, [-1, 0, 1], [(0, 1)]), replace(BREADTH_FIRST, rounds=1)
     assert rows_of(partition(graph, ids_frame(spark, [0]), rule)) == [(-1, None, None), (0, 0, 0), (1, 0, 1)]

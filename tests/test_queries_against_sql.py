@@ -6,6 +6,7 @@ from importlib import import_module
 import pytest
 
 from catchment.queries import catalogue
+from catchment.sources.tables import Tables
 from tests.awkward_tables import write_tables
 from tests.support import LARGE_DATA_PLANS, assert_same_rows, duckdb_over, rows_of, session_with
 
@@ -31,7 +32,7 @@ def outcomes(request, spark, data_dir, tmp_path_factory):
         result = QUERIES[name](spark, str(folder))
         return result.columns, rows_of(result)
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
     with ThreadPoolExecutor(6) as pool:
         yield folder, {name: pool.submit(run, name) for name in selected}
@@ -46,3 +47,13 @@ def test_query_equals_its_statement(outcomes, name):
         expected = connection.execute(STATEMENTS[name])
         assert columns == [column[0] for column in expected.description]
         assert_same_rows(rows, expected.fetchall())
+
+
+def test_queries_without_a_statement_accept_empty_tables(spark, tmp_path):
+    folder, names = str(write_tables(tmp_path, empty=True)), sorted(QUERIES.keys() - STATEMENTS.keys())
+    with ThreadPoolExecutor(6) as pool:
+        results = dict(zip(names, pool.map(lambda name: rows_of(QUERIES[name](spark, folder)), names)))
+    assert results.pop("approx_hop_plot") == [(hops, 0) for hops in range(9)]
+    start = rows_of(Tables(spark, folder).centroids("grid"))
+    assert results.pop("kmeans_minibatch") == [(*centroid, 0) for centroid in start]
+    assert results == dict.fromkeys(results, [])
