@@ -14,8 +14,8 @@ from catchment.errors import CentroidError
 from catchment.functions.geometry import XY, distance, has_position
 from catchment.operators.clustering.grid import CandidateGrid
 from catchment.operators.clustering.nearest import CENTRE
-from catchment.operators.clustering.tiles import assign_by_tiles
-from catchment.plans.joins import lookup
+from catchment.operators.clustering.tiles import assign_by_broadcast, assign_by_tiles
+from catchment.plans.joins import fits_broadcast, lookup
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
 
@@ -117,13 +117,14 @@ class Centroids(CentroidSet):
 
 
 class StoredCentroids(CentroidSet):
-    """A set of any size, which is neither collected nor broadcast."""
+    """A set of any size, which stays in a table from step to step."""
 
     def __init__(self, table: DataFrame):
         self.table = table
 
     def assign(self, points: DataFrame, method: str = "sqrt") -> DataFrame:
-        return assign_by_tiles(points, self.table, method)
+        search = assign_by_broadcast if fits_broadcast(self.table) else assign_by_tiles
+        return search(points, self.table, method)
 
     def successor(self, table: DataFrame) -> "StoredCentroids":
         return StoredCentroids(materialize(table))

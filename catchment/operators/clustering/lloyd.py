@@ -4,7 +4,8 @@ A step gives each point to its nearest centroid and moves each centroid to the m
 without points is dropped for good, and the others keep their cids.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from catchment.operators.clustering.nearest import CENTRE
 from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import cached
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_STEPS = 5
 
 # Turns points that carry a `cid` into one row of `cid`, `x`, `y` and further measures per cluster.
@@ -79,19 +82,6 @@ class Step:
         return centred.withColumn("distance", distance(XY, CENTRE, self.method))
 
 
-def run_steps(
-    points: DataFrame, start: CentroidSet, steps: int, method: str = "sqrt", update: Update = cluster_means
-) -> Iterator[Step]:
-    """Run one step for each item taken from the iterator, up to `steps`."""
-    if steps < 1:
-        raise ValueError("steps must be at least 1")
-    before = start
-    for number in range(1, steps + 1):
-        after = before.successor(update(before.assign(points, method)))
-        yield Step(number, before, after, method)
-        before = after
-
-
 def fit(
     points: DataFrame,
     centroids: DataFrame | CentroidSet,
@@ -106,11 +96,16 @@ def fit(
     It stops once no centroid moves farther than `tolerance`; at the default of 0, further steps could
     change nothing. `carry` names the columns besides `x` and `y` that `update` reads.
     """
-    start = centroid_set(centroids)
+    if steps < 1:
+        raise ValueError("steps must be at least 1")
+    before = centroid_set(centroids)
     with cached(points.select(*XY, *carry)) as positions:
-        for step in run_steps(positions, start, steps, method, update):
-            if step.number < steps and step.shift() <= tolerance:
+        for number in range(1, steps + 1):
+            step = Step(number, before, before.successor(update(before.assign(positions, method))), method)
+            _log.info("finished k-means step %d of at most %d", number, steps)
+            if number < steps and step.shift() <= tolerance:
                 break
+            before = step.after
     return step
 
 

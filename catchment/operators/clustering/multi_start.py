@@ -1,4 +1,4 @@
-"""Many k-means models in the same passes: one per starting set, or one per group of points."""
+"""K-means from several starting sets at once, all sharing the same passes over the points."""
 
 from collections.abc import Sequence
 
@@ -12,10 +12,8 @@ from catchment.functions.geometry import XY
 from catchment.operators.clustering.centroids import Centroids
 from catchment.operators.clustering.grid import CandidateGrid
 from catchment.operators.clustering.lloyd import DEFAULT_STEPS, Step, cluster_means
-from catchment.operators.clustering.nearest import nearest_among
-from catchment.plans.joins import colocated
 from catchment.plans.local import collect_at_most, local_frame
-from catchment.plans.scratch import cached, materialize
+from catchment.plans.scratch import cached
 
 # Starts whose error is within this factor of the lowest count as equally good.
 _SAME_ERROR = 1.000001
@@ -65,19 +63,3 @@ def compare_starts(points: DataFrame, start_sets: DataFrame, steps: int = DEFAUL
     return errors.join(F.broadcast(sizes), "model").select(
         "set_name", "k_start", "k_final", "sse", (F.col("sse") <= _SAME_ERROR * lowest).alias("best")
     )
-
-
-def kmeans_per_group(points: DataFrame, centroids: DataFrame, group: str, steps: int = DEFAULT_STEPS) -> DataFrame:
-    """A separate model for every non-null value of `group`, all from the same start.
-
-    The models stay in a table, as their number grows with the data. The points are laid out by group
-    once, large groups over many tasks, and in each step only the models and partial sums move.
-    """
-    start = Centroids.collect(centroids)
-    with colocated(points.select(group, *XY).where(F.isnotnull(group)), group) as members:
-        models = materialize(cluster_means(start.assign(members.rows), by=[group]))
-        for _ in range(steps - 1):
-            candidates = members.salting.repeat(models.selectExpr(group, "cid", "x AS centre_x", "y AS centre_y"))
-            assigned = nearest_among(members.rows, candidates, members.salting.keys)
-            models = materialize(cluster_means(assigned, by=[group]), replacing=models)
-    return models

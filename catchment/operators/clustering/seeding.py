@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from catchment.functions.geometry import XY
 from catchment.operators.clustering.centroids import Centroids
 from catchment.operators.clustering.variants import Intake
-from catchment.plans.local import local_frame
+from catchment.plans.local import collect_first, local_frame
 from catchment.plans.scratch import cached
 
 # Farthest points fetched per pass. Any number gives the same centroids; more means fewer passes.
-_SHORTLIST = 2000
+_SHORTLIST = 500
 
 _OVERSAMPLING_PASSES = 4
 _GREEDY_TRIALS = 8
@@ -26,11 +26,11 @@ def farthest_first(points: DataFrame, count: int) -> DataFrame:
     """
     spark = points.sparkSession
     with cached(points.select(*XY)) as positions:
-        chosen = [(row.x, row.y, None) for row in positions.orderBy(*XY).limit(min(count, 1)).collect()]
+        chosen = [(row.x, row.y, None) for row in collect_first(positions, XY, min(count, 1))]
         while 0 < len(chosen) < count:
             gaps = Centroids.at(spark, np.array([pick[:2] for pick in chosen])).assign(positions)
-            farthest = gaps.where("distance > 0").select(*XY, "distance").orderBy(F.desc("distance"), *XY)
-            shortlist = farthest.limit(_SHORTLIST).collect()
+            unchosen = gaps.where("distance > 0").select(*XY, "distance")
+            shortlist = collect_first(unchosen, [F.desc("distance"), *XY], _SHORTLIST)
             if not shortlist:
                 break
             chosen += _certain_picks(np.array(shortlist), count - len(chosen))
@@ -72,14 +72,14 @@ def self_started(points: DataFrame, count: int, steps: int = 2, seed: int = 0) -
 
 def _oversample(positions: DataFrame, count: int, seed: int) -> np.ndarray:
     """Distinct positions, each pass drawing in proportion to the squared distance from the earlier ones."""
-    found = np.array(positions.orderBy(*XY).limit(1).collect()).reshape(-1, 2)
+    found = np.array(collect_first(positions, XY, 1)).reshape(-1, 2)
     seeds = np.random.default_rng(seed)
     passes = 0
     while len(found) and (passes < _OVERSAMPLING_PASSES or len(found) < count):
         unserved = Centroids.at(positions.sparkSession, found).assign(positions).where("distance > 0")
         # The smallest exponential waiting times form a weighted sample without replacement.
         wait = F.expr(f"-ln(1 - rand({seeds.integers(2**31)})) / distance / distance")
-        drawn = unserved.select(*XY, wait.alias("wait")).orderBy("wait").limit(2 * count).collect()
+        drawn = collect_first(unserved.select(*XY, wait.alias("wait")), ["wait"], 2 * count)
         if not drawn:
             break
         found = np.unique(np.vstack([found, np.array(drawn)[:, :2]]), axis=0)

@@ -1,58 +1,99 @@
-"""Exact nearest centroids when the centroids are too many to broadcast.
+"""Exact nearest centroids for sets that are too large for a candidate grid.
 
-The points are cut into tiles, level by level. A tile inherits its parent's candidates and drops those that
-cannot be nearest anywhere in the bounding box of its points; it is cut again until few remain. Only tiles
-that hold points exist, so empty space and far outliers cost nothing. Points are scanned once per level and
-shuffled only where a level's tables outgrow the broadcast limit.
+A set within the broadcast limit is copied to every executor, and the points stay where they are. Beyond it,
+Spark cuts the points into tiles, level by level. A tile inherits its parent's candidates and drops those that
+cannot be nearest anywhere in the bounding box of its points, until they fit in a task. Only tiles that hold points
+exist, so empty space and far outliers cost nothing. Points and candidates then meet in one shuffle.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from catchment import settings
 from catchment.functions.geometry import REQUIRE_POSITION, distance
-from catchment.operators.clustering.nearest import CENTRE, PRUNING_SLACK, nearest_among
-from catchment.plans.joins import fits_broadcast, join_sides, lookup
+from catchment.operators.clustering import box_search
+from catchment.operators.clustering.nearest import CENTRE, PRUNING_SLACK
+from catchment.plans.joins import fits_broadcast, lookup
 from catchment.plans.scratch import materialize
 
-# Another level is run while some tile has more than the first number of candidates. As a level costs a scan of the
-# points anyway, it then cuts every tile with more than the second.
-_MOST_CANDIDATES = 64
-_CROWDED = 16
-# A crowded tile is cut into about one child per four candidates, but into no more than 16 by 16.
-_CUTS = "int(least(16, 1 + sqrt(_candidates) / 2)) AS _cuts"
+cloudpickle.register_pickle_by_value(box_search)
+
+_POINTS_PER_BLOCK = 1_000_000
+_CUTS = 16
 _BOX = ["low_x", "high_x", "low_y", "high_y"]
 _HAS_EXTENT = "(low_x < high_x OR low_y < high_y)"
 
 
+def assign_by_broadcast(points: DataFrame, centroids: DataFrame, method: str = "sqrt") -> DataFrame:
+    """Add `cid` and `distance` of each point's nearest centroid, for a set that `fits_broadcast`."""
+    points = points.drop("cid", "distance").where(f"{REQUIRE_POSITION} IS NULL")
+    shared = points.sparkSession.sparkContext.broadcast(_candidates(centroids).toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in box_search.in_blocks(batches, _POINTS_PER_BLOCK):
+            yield from box_search.with_nearest(block, shared.value, method, PRUNING_SLACK).to_batches()
+
+    return points.mapInArrow(search, _assigned_schema(points))
+
+
 def assign_by_tiles(points: DataFrame, centroids: DataFrame, method: str = "sqrt") -> DataFrame:
-    """Add `cid` and `distance` of each point's nearest centroid."""
-    tiled = points.withColumn("_tile", F.expr(f"coalesce({REQUIRE_POSITION}, 0L)"))
-    # Of several centroids at one position only the first can win, and no cut could ever part them.
-    distinct = centroids.groupBy("x", "y").agg(F.min("cid").alias("cid"))
-    candidates = distinct.selectExpr("0L AS _tile", "cid", "x AS centre_x", "y AS centre_y")
-    crowded = materialize(centroids.agg(F.expr("0L AS _tile"), *_bounding_box(), F.count("*").alias("_candidates")))
-    leaves = []
+    """Add `cid` and `distance` of each point's nearest centroid, for a set of any size."""
+    points = points.drop("cid", "distance")
+    tiled, candidates = _cut_into_tiles(points, centroids, method)
+
+    # A tile with many points is searched in several shards. The input partition is part of the salt so that
+    # even copies of one position are spread.
+    candidates = candidates.withColumn("_shards", F.ceil(F.col("_points") / _POINTS_PER_BLOCK))
+    sharded_points = lookup(tiled, materialize(candidates.select("_tile", "_shards").distinct()), "_tile").selectExpr(
+        "* EXCEPT (_shards)", "pmod(xxhash64(x, y, spark_partition_id()), _shards) AS _shard"
+    )
+    sharded_candidates = candidates.selectExpr("_tile", "explode(sequence(0, _shards - 1)) AS _shard", "cid", *CENTRE)
+    keys, schema = ["_tile", "_shard"], _assigned_schema(points)
+
+    def search(block: pa.Table, rivals: pa.Table) -> pa.Table:
+        assigned = box_search.with_nearest(block.drop_columns(keys), rivals, method, PRUNING_SLACK)
+        # Timestamps arrive in the session's zone but must leave in UTC.
+        return assigned.cast(to_arrow_schema(schema))
 
+    return sharded_points.groupBy(*keys).cogroup(sharded_candidates.groupBy(*keys)).applyInArrow(search, schema)
+
+
+def _candidates(centroids: DataFrame) -> DataFrame:
+    """Of several centroids at one position only the first can win, and no cut could ever part them."""
+    return centroids.groupBy("x", "y").agg(F.min("cid")).toDF(*CENTRE, "cid")
+
+
+def _assigned_schema(points: DataFrame) -> StructType:
+    return StructType([*points.schema, *StructType.fromDDL("cid bigint, distance double")])
+
+
+def _cut_into_tiles(points: DataFrame, centroids: DataFrame, method: str) -> tuple[DataFrame, DataFrame]:
+    """The points with their final `_tile`, and each such tile's candidates along with its number of `_points`."""
+    most_candidates = max(1, settings.TILE_CANDIDATES.of(points.sparkSession))
+    tiled = points.selectExpr("*", f"coalesce({REQUIRE_POSITION}, 0L) AS _tile")
+    candidates = materialize(_candidates(centroids).withColumn("_tile", F.expr("0L")))
+    crowded = materialize(centroids.agg(F.expr("0L AS _tile"), *_bounding_box()))
+    leaves = []
     for level in count():
-        descending = lookup(tiled, crowded.selectExpr("_tile", *_BOX, _CUTS), "_tile", "left")
-        descending = descending.withColumn("_child", _child_tile(level)).drop("_cuts", *_BOX)
-        children = descending.groupBy("_tile", "_child").agg(*_bounding_box()).where("_child IS NOT NULL")
+        descending = lookup(tiled, crowded, "_tile", "left").withColumn("_child", _child_tile(level)).drop(*_BOX)
+        children = descending.groupBy("_tile", "_child").agg(*_bounding_box(), F.count("*").alias("_points"))
         tiled = descending.withColumn("_tile", F.coalesce("_child", "_tile")).drop("_child")
 
-        inherited = materialize(_inherit(candidates, materialize(children)))
-        sizes = inherited.where(_HAS_EXTENT).groupBy("_tile", *_BOX).agg(F.count("*").alias("_candidates"))
-        crowded = materialize(sizes.where(f"_candidates > {_CROWDED}"))
-        if crowded.where(f"_candidates > {_MOST_CANDIDATES}").isEmpty():
+        candidates = materialize(_inherit(candidates, materialize(children.where("_child IS NOT NULL"))))
+        sizes = candidates.where(_HAS_EXTENT).groupBy("_tile", *_BOX).count()
+        crowded = materialize(sizes.where(f"count > {most_candidates}").drop("count"))
+        leaves.append(candidates.join(crowded, "_tile", "left_anti"))
+        if crowded.isEmpty():
             break
-        leaves.append(inherited.join(crowded, "_tile", "left_anti"))
-        candidates = inherited.drop(*_BOX)
-
-    finalists = materialize(_settle_single_positions(reduce(DataFrame.unionByName, leaves, inherited), method))
-    tiled, finalists, keys = join_sides(tiled, finalists, "_tile")
-    return nearest_among(tiled, finalists, keys, method).drop(*keys)
+    return tiled, _settle_single_positions(reduce(DataFrame.unionByName, leaves), method)
 
 
 def _bounding_box() -> list[Column]:
@@ -64,20 +105,21 @@ def _child_tile(level: int) -> Column:
 
     The points on a box's upper edge get a bucket of their own, so every cut makes progress.
     """
-    row, column = (f"width_bucket({axis}, low_{axis}, high_{axis}, _cuts)" for axis in "xy")
+    row, column = (f"width_bucket({axis}, low_{axis}, high_{axis}, {_CUTS})" for axis in "xy")
     return F.expr(f"if(low_x IS NULL, NULL, xxhash64({level}, _tile, {row}, {column}))")
 
 
 def _inherit(candidates: DataFrame, children: DataFrame) -> DataFrame:
-    """Pass candidates down to the child tiles in which the one nearest to the tile's centre can be beaten."""
+    """Pass candidates down to the child tiles in which the one nearest to the tile's middle can be beaten."""
     # Every candidate is about to meet hundreds of child tiles, so even a small table needs all cores.
-    candidates = candidates.repartition(candidates.sparkSession.sparkContext.defaultParallelism, "cid")
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    candidates = candidates.select("_tile", "cid", *CENTRE).repartition(cores, "cid")
     small = fits_broadcast(children)
-    off_centre = " + ".join(_square(f"low_{axis} / 2 + high_{axis} / 2 - centre_{axis}") for axis in "xy")
+    off_middle = " + ".join(_square(f"low_{axis} / 2 + high_{axis} / 2 - centre_{axis}") for axis in "xy")
     anchored = (
         lookup(candidates, children, "_tile", small=small)
         .groupBy("_child")
-        .agg(*(F.expr(f"min_by(centre_{axis}, {off_centre}) AS anchor_{axis}") for axis in "xy"))
+        .agg(*(F.expr(f"min_by(centre_{axis}, {off_middle}) AS anchor_{axis}") for axis in "xy"))
         .join(children, "_child")
     )
     lag = " + ".join(f"least({_lag_at('low', axis)}, {_lag_at('high', axis)})" for axis in "xy")
@@ -85,16 +127,16 @@ def _inherit(candidates: DataFrame, children: DataFrame) -> DataFrame:
     return (
         lookup(candidates, anchored, "_tile", small=small)
         .where(f"nanvl({lag}, 0) <= {PRUNING_SLACK}D * ({extent})")
-        .selectExpr("_child AS _tile", "cid", "centre_x", "centre_y", *_BOX)
+        .selectExpr("_child AS _tile", "_points", "cid", *CENTRE, *_BOX)
     )
 
 
 def _settle_single_positions(leaves: DataFrame, method: str) -> DataFrame:
     """A tile whose points all coincide cannot be cut, however many candidates tie there, so keep its winner."""
     ranking = F.struct(distance(("low_x", "low_y"), CENTRE, method), "cid", *CENTRE)
-    winners = leaves.where(f"NOT {_HAS_EXTENT}").groupBy("_tile").agg(F.min(ranking).alias("winner"))
+    winners = leaves.where(f"NOT {_HAS_EXTENT}").groupBy("_tile", "_points").agg(F.min(ranking).alias("winner"))
     others = leaves.where(_HAS_EXTENT).drop(*_BOX)
-    return others.unionByName(winners.select("_tile", "winner.*").select(*others.columns))
+    return others.unionByName(winners.select("_tile", "_points", "winner.*").select(*others.columns))
 
 
 def _lag_at(end: str, axis: str) -> str:

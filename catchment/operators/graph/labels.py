@@ -4,6 +4,7 @@ In round r the vertices labelled in round r - 1 offer their label to their out-n
 label takes the best one offered and never changes it. Older vertices have nothing new to offer.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,6 +17,8 @@ from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated, lookup
 from catchment.plans.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # Stands for "no label" wherever a label is a grouping key.
 UNREACHED = -1
 
@@ -93,6 +96,7 @@ def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None, tie_br
         with colocated(edges, "src") as links:
             state = run_rounds(seeds, links, one_round, until, first_round=done + 1)
         seeds, done = state.where(f"depth = {until}"), until
+        _log.info("labels have spread for %d hops", done)
         if done == rounds or seeds.isEmpty():
             return materialize(reduce(DataFrame.unionByName, settled, state)) if settled else state
         settled.append(state.where(f"depth < {until}"))

@@ -1,5 +1,6 @@
 """Joins between a large table, where one key may hold much of the data, and a table with few rows per key."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from catchment import settings
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import cached
 
+_log = logging.getLogger(__name__)
+
 SHARD = "_shard"
 _SHARD_COUNT = "_shard_count"
 
@@ -44,6 +47,7 @@ class Salting:
             .selectExpr(key, f"{shards} AS {_SHARD_COUNT}")
         )
         found = hot.orderBy(F.desc(_SHARD_COUNT)).limit(_MOST_HOT_KEYS).collect()
+        _log.info("found %d hot values of %s", len(found), key)
         return cls(key, local_frame(spark, found, hot.schema) if found else None)
 
     @property

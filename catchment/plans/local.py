@@ -10,6 +10,16 @@ from pyspark.sql.types import StructType
 
 from catchment.errors import TooManyRowsError
 
+_MOST_FETCHED_ROWS = 4_000_000
+
+
+def collect_first(rows: DataFrame, order: Sequence[Column | str], count: int) -> list[Row]:
+    """The first `count` rows in the given order.
+
+    Every task sends its own first rows to the client, so over a huge table the number of tasks is bounded.
+    """
+    return rows.coalesce(1 + _MOST_FETCHED_ROWS // max(count, 100)).orderBy(*order).limit(count).collect()
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows, sorted; raises instead of fetching more than `limit`."""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from catchment.jobs import assignment, totals
 from catchment.operators.clustering import (
     bisecting,
-    grouped,
     lloyd,
     mixture,
+    multi_start,
+    per_group,
     quality,
     seeding,
     split_merge,
@@ -19,6 +20,7 @@ from catchment.operators.clustering import (
     vectors,
 )
 from catchment.operators.clustering.centroids import assign_nearest
+from catchment.plans.local import collect_first
 from catchment.plans.scratch import new_folder
 from catchment.sources.points import write_centroids
 from catchment.sources.tables import Tables, save_table
@@ -85,13 +87,13 @@ def kmeans_step_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_compare_starts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error after five steps from every starting set, marking the best start of each size."""
     tables = Tables(spark, sf_dir)
-    return grouped.compare_starts(tables.points(), tables.read("start_centroids"))
+    return multi_start.compare_starts(tables.points(), tables.read("start_centroids"))
 
 
 def kmeans_per_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A five-step model from `rough` for every known source, fitted to that source's points alone."""
     tables = Tables(spark, sf_dir)
-    return grouped.kmeans_per_group(tables.points(), tables.centroids("rough"), "source_id")
+    return per_group.kmeans_per_group(tables.points(), tables.centroids("rough"), "source_id")
 
 
 def kmeans_step_many_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def kmeans_minibatch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five steps on the 64-dimensional `embeddings`, starting from the ten usable vectors with the lowest ids."""
     usable = Tables(spark, sf_dir).read("embeddings").where(vectors.is_usable_vector("embedding", 64))
-    start = np.array([row.embedding for row in usable.orderBy("vec_id").limit(10).collect()])
+    start = np.array([row.embedding for row in collect_first(usable, ["vec_id"], 10)])
     return vectors.kmeans_vectors(usable, "embedding", start)
 
 

@@ -22,11 +22,14 @@ class Limit:
 # Most rows of a narrow lookup table that is broadcast; larger ones are shuffled.
 BROADCAST_ROWS = Limit("spark.catchment.broadcastRows", 1_000_000)
 
-# Rows from which one join key counts as hot and is spread over several tasks.
+# Rows from which one join key or group counts as hot and is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.catchment.hotKeyRows", 500_000)
 
 # Most centroids held in the client process; larger sets stay in a table.
 LOCAL_CENTROIDS = Limit("spark.catchment.localCentroids", 4096)
 
+# Most candidate centroids that one task searches when a set is too large to broadcast.
+TILE_CANDIDATES = Limit("spark.catchment.tileCandidates", 250_000)
+
 # Most rows that one task or the client finishes alone, once Spark has narrowed a problem down.
 LOCAL_ROWS = Limit("spark.catchment.localRows", 50_000)

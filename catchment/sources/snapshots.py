@@ -1,11 +1,14 @@
 """The vertex state of a partitioning run, saved after every round so that the run can be resumed."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment import filesystem
 
+_log = logging.getLogger(__name__)
+
 STATE_SCHEMA = "vertex_id bigint, label bigint, depth int"
 _RUN_MARKER = "_RUN"
 
@@ -31,6 +34,7 @@ class RoundSnapshots:
             raise ValueError("round 0 must be saved first")
         state.write.options(**filesystem.MARK_SUCCESS).parquet(self.path(round_no), mode="overwrite")
         filesystem.touch(self.spark, f"{self.path(round_no)}/{marker}")
+        _log.info("saved the vertex state in %s", self.path(round_no))
         return self.read(round_no)
 
     def read(self, round_no: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catchment.plans.scratch import temporary_tables
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in one folder.
@@ -47,3 +50,4 @@ class StreamJob(ABC):
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         with temporary_tables():
             self.apply(rows, batch_id + 1)
+        _log.info("applied batch %d to %s", batch_id + 1, self.folder)

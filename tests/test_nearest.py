@@ -1,17 +1,29 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from catchment import assign_nearest
 from catchment.errors import CentroidError
+from catchment.operators.clustering import box_search, tiles
 from catchment.operators.clustering.centroids import Centroids, StoredCentroids, centroid_set
 from catchment.operators.clustering.grid import CandidateGrid
-from catchment.operators.clustering.tiles import assign_by_tiles
+from catchment.operators.clustering.nearest import PRUNING_SLACK
+from catchment.operators.clustering.tiles import assign_by_broadcast, assign_by_tiles
 from catchment.plans.local import local_frame
 from catchment.queries.training import kmeans_step
-from catchment.settings import LOCAL_CENTROIDS
-from tests.support import all_distances, centroids_frame, clouds, physical_plan, points_frame, rows_of, session_with
+from catchment.settings import LOCAL_CENTROIDS, TILE_CANDIDATES
+from tests.support import (
+    LARGE_DATA_PLANS,
+    all_distances,
+    centroids_frame,
+    clouds,
+    physical_plan,
+    points_frame,
+    rows_of,
+    session_with,
+)
 
 RANDOM = np.random.default_rng(5)
 LATTICE = np.array([(x, y) for x in range(12) for y in range(12)], dtype=float)
@@ -36,25 +48,43 @@ def outcome(assigned) -> list[tuple]:
     return rows_of(assigned.select("point_id", "cid", "distance"))
 
 
+@pytest.mark.parametrize("search", [assign_nearest, assign_by_broadcast])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_grid_search_equals_brute_force(spark, layout):
-    assigned = assign_nearest(points_frame(spark, POINTS), centroids_frame(spark, LAYOUTS[layout]))
+def test_searches_without_a_shuffle_equal_brute_force(spark, search, layout):
+    assigned = search(points_frame(spark, POINTS), centroids_frame(spark, LAYOUTS[layout]))
     assert outcome(assigned) == expected_nearest(POINTS, LAYOUTS[layout])
 
 
-def test_tile_search_equals_brute_force(either_spark):
-    centres = np.vstack(list(LAYOUTS.values()))
-    assigned = assign_by_tiles(points_frame(either_spark, POINTS), centroids_frame(either_spark, centres))
-    assert assigned.columns == ["point_id", "x", "y", "cid", "distance"]
-    assert outcome(assigned) == expected_nearest(POINTS, centres)
+@pytest.mark.parametrize("plans", [{}, LARGE_DATA_PLANS], ids=["small", "large"])
+def test_tile_search_equals_brute_force(spark, plans, monkeypatch):
+    monkeypatch.setattr(tiles, "_POINTS_PER_BLOCK", 50)
+    spark, centres = session_with(spark, plans | {TILE_CANDIDATES.key: 64}), np.vstack(list(LAYOUTS.values()))
+    points = points_frame(spark, POINTS).selectExpr("*", "timestamp_seconds(point_id) AS seen", "'a' AS note")
+    assigned = assign_by_tiles(points, centroids_frame(spark, centres))
+    assert assigned.columns == [*points.columns, "cid", "distance"]
+    assert outcome(assigned.where("unix_seconds(seen) = point_id")) == expected_nearest(POINTS, centres)
 
 
 def test_tile_search_ends_where_many_centroids_tie(spark):
-    points, centres = np.zeros((3, 2)), LAYOUTS["circle"]
+    spark, points, centres = session_with(spark, {TILE_CANDIDATES.key: 64}), np.zeros((3, 2)), LAYOUTS["circle"]
     assigned = assign_by_tiles(points_frame(spark, points), centroids_frame(spark, centres))
     assert outcome(assigned) == expected_nearest(points, centres)
 
 
+def test_box_search_equals_brute_force_after_many_halvings():
+    random = np.random.default_rng(3)
+    centres = np.vstack([*LAYOUTS.values(), random.normal(0, 5, (1500, 2))])
+    neighbouring_doubles = [(1.0, 1.0), (np.nextafter(1, 2), 1.0)] * 10
+    points = np.vstack([POINTS, random.integers(0, 48, (8000, 2)) / 4, neighbouring_doubles, [(1e100, 0)]])
+    found = box_search.with_nearest(
+        pa.table({"point_id": range(len(points)), "x": points[:, 0], "y": points[:, 1]}),
+        pa.table({"cid": range(len(centres)), "centre_x": centres[:, 0], "centre_y": centres[:, 1]})[::-1],
+        "sqrt",
+        PRUNING_SLACK,
+    )
+    assert list(zip(*found.drop_columns(["x", "y"]).to_pydict().values())) == expected_nearest(points, centres)
+
+
 coordinates = st.one_of(st.integers(-4, 4).map(float), st.floats(-1e12, 1e12))
 positions = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=40).map(np.array)
 
@@ -98,11 +128,12 @@ def test_unusable_centroids_are_refused(spark, limit, rows):
         centroid_set(local_frame(limited, rows, "cid bigint, x double, y double"))
 
 
+@pytest.mark.parametrize("search", [assign_nearest, assign_by_broadcast, assign_by_tiles])
 @pytest.mark.parametrize("x", [None, float("nan"), float("inf")])
-def test_a_point_without_a_position_fails_the_job(spark, x):
+def test_a_point_without_a_position_fails_the_job(spark, search, x):
     points = local_frame(spark, [(x, 1.0)], "x double, y double")
     with pytest.raises(Exception, match="points need finite x and y"):
-        assign_nearest(points, centroids_frame(spark, [(0, 0), (1, 1)])).collect()
+        search(points, centroids_frame(spark, [(0, 0), (1, 1)])).collect()
 
 
 def test_a_step_prunes_its_scan_stays_in_the_jvm_and_shuffles_only_sums(spark, data_dir):
