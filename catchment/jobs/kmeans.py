@@ -7,8 +7,8 @@ from catchment.functions.text import tuple_line
 from catchment.jobs.options import BadLines, beside, require_outside
 from catchment.operators.clustering import lloyd
 from catchment.operators.clustering.centroids import CentroidSet, centroid_set
-from catchment.sources.lines import write_lines
-from catchment.sources.points import read_centroids, read_points, write_centroids
+from catchment.sources.lines import scan_lines, screen, tally_lines, write_lines
+from catchment.sources.points import parse_points, read_centroids, read_points, write_centroids
 from catchment.sources.tables import save_table
 
 
@@ -16,8 +16,9 @@ def run_step(
     spark: SparkSession, points_path: str, centroids_path: str, output_path: str, bad_lines: BadLines = BadLines()
 ) -> DataFrame:
     """One step. Writes `x,y` lines ordered by the old positions; returns `cid`, `x`, `y`, `n`, `out_pos`."""
-    points, centroids = _read_inputs(spark, points_path, centroids_path, output_path, bad_lines)
-    return _write_in_old_order(lloyd.kmeans_step(points, centroids), centroids, output_path)
+    centroids = _read_start(spark, points_path, centroids_path, output_path, bad_lines)
+    sums = screen(sum_lines(scan_lines(spark, points_path), centroids), bad_lines.table_path(output_path, "points"))
+    return _write_in_old_order(lloyd.merge_sums(sums).select("cid", "x", "y", "n"), centroids, output_path)
 
 
 def run_partial_sums(
@@ -27,9 +28,11 @@ def run_partial_sums(
 
     From that table the centroids of any selection of files follow without reading their points again.
     """
-    points, centroids = _read_inputs(spark, points_path, centroids_path, output_path, bad_lines)
-    sums = save_table(lloyd.cluster_sums(centroids.assign(points), by=["file_name"]), beside(output_path, "sums"))
-    return _write_in_old_order(lloyd.merge_sums(sums).withColumnRenamed("parts", "files"), centroids, output_path)
+    centroids = _read_start(spark, points_path, centroids_path, output_path, bad_lines)
+    sums = screen(sum_lines(scan_lines(spark, points_path), centroids), bad_lines.table_path(output_path, "points"))
+    per_file = lloyd.merge_sums(sums, by=["file_name"]).select("file_name", "cid", "n", "sum_x", "sum_y")
+    totals = lloyd.merge_sums(save_table(per_file, beside(output_path, "sums")))
+    return _write_in_old_order(totals.withColumnRenamed("parts", "files"), centroids, output_path)
 
 
 def run_steps(
@@ -41,7 +44,8 @@ def run_steps(
     steps: int = lloyd.DEFAULT_STEPS,
 ) -> DataFrame:
     """Several steps with overflow-safe distances. Writes `(x,y)` lines; returns `cid`, `x`, `y`, `n`."""
-    points, centroids = _read_inputs(spark, points_path, centroids_path, output_path, bad_lines)
+    centroids = _read_start(spark, points_path, centroids_path, output_path, bad_lines)
+    points = read_points(spark, points_path, bad_lines.table_path(output_path, "points"))
     final = lloyd.kmeans(points, centroids, steps, method="hypot")
     write_lines(final, tuple_line("x", "y"), output_path, order=["cid"])
     return final
@@ -81,13 +85,22 @@ def run_chain(
     return spark.read.parquet(beside(files[-1], "clusters"))
 
 
-def _read_inputs(
+def sum_lines(located: DataFrame, centroids: CentroidSet) -> DataFrame:
+    """Parse, assign and add up point lines in one scan; `tally_lines` with `cid`, `n`, `sum_x` and `sum_y`."""
+
+    def parse_and_assign(lines: DataFrame) -> DataFrame:
+        # Bad lines ride along at the origin. They are tallied apart and never reach a cluster's sums.
+        return centroids.assign(parse_points(lines).fillna(0.0, ["x", "y"]))
+
+    return tally_lines(located, parse_and_assign, ["cid"], lloyd.sum_columns())
+
+
+def _read_start(
     spark: SparkSession, points_path: str, centroids_path: str, output_path: str, bad_lines: BadLines
-) -> tuple[DataFrame, CentroidSet]:
-    """The centroids come first, so that a job without any fails before it reads the points."""
+) -> CentroidSet:
+    """Check the paths and read the centroids, so that a hopeless job fails before it reads the points."""
     require_outside(spark, output_path, points_path, centroids_path)
-    centroids = centroid_set(read_centroids(spark, centroids_path, bad_lines.table_path(output_path, "centroids")))
-    return read_points(spark, points_path, bad_lines.table_path(output_path, "points")), centroids
+    return centroid_set(read_centroids(spark, centroids_path, bad_lines.table_path(output_path, "centroids")))
 
 
 def _write_in_old_order(moved: DataFrame, old: CentroidSet, output_path: str) -> DataFrame:

@@ -19,14 +19,33 @@ Parser = Callable[[DataFrame], DataFrame]
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string, status string"
 
+_SPLIT = ["file_name", "_part", "_split"]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, path: str, parse: Parser, as_one_file: bool = False) -> DataFrame:
-    """Parse the text under a path; see `number_lines` for the columns.
+    """Return `file_name`, `line_no` and `byte_offset` from 0, the parsed fields, `status`, and bad `raw_line`s.
+
+    The text is parsed once and stored, so the result is cheap to use many times. With `as_one_file`, all files
+    under the path are parts of one, as in the output folder of a job.
+    """
+    stored = parse_once(_with_index(scan_lines(spark, path, as_one_file)), parse)
+    return _with_positions(stored.withColumn("_lines", F.lit(1)))
 
-    With `as_one_file`, all files under the path are parts of one, as in the output folder of a job.
+
+def tally_lines(located: DataFrame, parse: Parser, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """Like `read_lines`, for a job that needs only totals: a single scan that stores no copy of the input.
+
+    Good lines come aggregated into `measures`, in one row per split and `keys`. Bad lines keep a row each.
     """
+    if_bad = (f"if(status = '{OK}', NULL, _index) AS _bad", f"if(status = '{OK}', NULL, raw_line) AS raw_line")
+    extent = ("min(_index) AS _index", "count(*) AS _lines", "sum(_bytes) AS _bytes")
+    groups = parse(_with_index(located)).groupBy(*_SPLIT, "status", *keys, *map(F.expr, if_bad))
+    return _with_positions(materialize(groups.agg(*measures, *map(F.expr, extent)))).drop("byte_offset")
+
+
+def scan_lines(spark: SparkSession, path: str, as_one_file: bool = False) -> DataFrame:
+    """The unparsed lines under a path, as `locate_lines` gives them."""
     scan = spark.read.text(path)
     if as_one_file:
         name = F.lit(path.rstrip("/").rpartition("/")[2])
@@ -36,7 +55,7 @@ def read_lines(spark: SparkSession, path: str, parse: Parser, as_one_file: bool
         name = F.coalesce("file_name", F.lit(""))
     else:
         name = F.col("_metadata.file_name")
-    return number_lines(locate_lines(scan, name), parse)
+    return locate_lines(scan, name)
 
 
 def locate_lines(scan: DataFrame, file_name: Column) -> DataFrame:
@@ -49,29 +68,29 @@ def locate_lines(scan: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame, parse: Parser) -> DataFrame:
-    """Return `file_name`, `line_no` and `byte_offset` from 0, the parsed fields, `status`, and bad `raw_line`s.
+def _with_index(located: DataFrame) -> DataFrame:
+    """Add an `_index` that is consecutive within a split, and the line's `_bytes` with one for its end."""
+    return located.selectExpr("*", "monotonically_increasing_id() AS _index", "octet_length(raw_line) + 1 AS _bytes")
 
-    The text is parsed once, split by split, and stored. Positions follow from the sizes of the splits, so no
-    file has to pass through one task, and the optimizer drops that work wherever they go unused. Offsets count
-    one byte per line end.
-    """
-    indexed = located.selectExpr("*", "monotonically_increasing_id() AS _index", "octet_length(raw_line) + 1 AS _bytes")
-    lines = parse_once(indexed, parse)
 
-    split = ["file_name", "_part", "_split"]
+def _with_positions(stored: DataFrame) -> DataFrame:
+    """Replace the working columns by `line_no` and `byte_offset`.
+
+    Positions follow from the sizes of the splits, so no file has to pass through one task, and the optimizer
+    drops this work wherever they go unused.
+    """
     splits_so_far = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
     starts = (
-        lines.groupBy(*split)
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(_bytes) AS bytes"), F.expr("min(_index) AS first_index"))
+        stored.groupBy(*_SPLIT)
+        .agg(F.expr("sum(_lines) AS lines"), F.expr("sum(_bytes) AS bytes"), F.expr("min(_index) AS first_index"))
         .select(
-            *split,
+            *_SPLIT,
             (F.sum("lines").over(splits_so_far) - F.expr("lines + first_index")).alias("_line_shift"),
             (F.sum("bytes").over(splits_so_far) - F.col("bytes")).alias("_byte_shift"),
         )
     )
-    bytes_so_far = F.sum("_bytes").over(Window.partitionBy(*split).orderBy("_index"))
-    numbered = lines.join(starts, split, "left").withColumns(
+    bytes_so_far = F.sum("_bytes").over(Window.partitionBy(*_SPLIT).orderBy("_index"))
+    numbered = stored.join(starts, _SPLIT, "left").withColumns(
         {"line_no": F.expr("_index + _line_shift"), "byte_offset": bytes_so_far + F.expr("_byte_shift - _bytes")}
     )
     return numbered.select(*(name for name in numbered.columns if not name.startswith("_")))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, has_position
 from catchment.functions.time import HOUR_MICROS, utc_hour
+from catchment.jobs.kmeans import sum_lines
 from catchment.jobs.totals import ClusterTotals
 from catchment.operators.clustering.centroids import centroid_set
-from catchment.operators.clustering.lloyd import cluster_sums, sum_columns, with_means
+from catchment.operators.clustering.lloyd import sum_columns, with_means
 from catchment.sources.batch_tables import BatchTable, UpsertTable
-from catchment.sources.lines import QUARANTINE_SCHEMA, bad_lines, good_lines, number_lines
-from catchment.sources.points import parse_points
+from catchment.sources.lines import QUARANTINE_SCHEMA, bad_lines, good_lines
 from catchment.sources.tables import SCHEMAS
 from catchment.streaming.job import StreamJob
 from catchment.streaming.repeats import FirstDeliveries
@@ -26,9 +26,9 @@ class FileMeans(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        lines = number_lines(rows, parse_points)
+        lines = sum_lines(rows, self._centroids)
         self.quarantine.write(bad_lines(lines), batch)
-        self.totals.merge(cluster_sums(self._centroids.assign(good_lines(lines))), batch)
+        self.totals.merge(good_lines(lines), batch)
 
     def result(self) -> DataFrame:
         return self.totals.last().select("cid", "n", *XY)

@@ -10,9 +10,10 @@ from catchment.jobs.loading import PointStore
 from catchment.jobs.options import BadLines
 from catchment.jobs.totals import ClusterTotals
 from catchment.plans.local import local_frame
+from catchment.settings import BROADCAST_ROWS, LOCAL_CENTROIDS
 from catchment.sources.snapshots import STATE_SCHEMA
 from catchment.sources.tables import SCHEMAS
-from tests.support import at_hour, centroids_frame, graph_of, output_lines, rows_of, write_text
+from tests.support import at_hour, centroids_frame, graph_of, output_lines, rows_of, session_with, write_text
 
 # The bad lines in this module are made up for the tests.
 POINT_LINES = ["0,0", "0,2", "2,1", "x,y", "4,0", "4,2", "4,2"]
@@ -42,6 +43,14 @@ def test_a_step_replaces_its_output_with_lines_in_old_order(spark, paths, job):
         assert rows_of(spark.read.parquet(f"{paths[2]}.sums")) == sums
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "tiles"])
+def test_a_step_takes_centroid_files_of_any_size_and_point_files_in_splits(spark, paths, broadcast_rows):
+    limits = {LOCAL_CENTROIDS.key: 0, BROADCAST_ROWS.key: broadcast_rows, "spark.sql.files.maxPartitionBytes": 6}
+    kmeans.run_step(session_with(spark, limits), *paths)
+    assert output_lines(paths[2]) == ["0.0,1.0", "3.5,1.25"]
+    assert rows_of(spark.read.parquet(f"{paths[2]}.quarantine/points")) == [("a.txt", 3, "x,y", "bad_number")]
+
+
 def test_a_job_fails_before_writing_if_strict_or_without_centroids(spark, paths, tmp_path):
     with pytest.raises(BadLineError):
         kmeans.run_step(spark, *paths, BadLines(strict=True))
