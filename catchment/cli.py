@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment import queries
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_tables():
             run(spark, **{name: value for name, value in options.items() if value is not None}).show(truncate=60)
-    except CatchmentError as error:
+    except (CatchmentError, AnalysisException) as error:
         print(f"catchment: {error}", file=sys.stderr)
         return 1
     return 0

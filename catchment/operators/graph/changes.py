@@ -1,8 +1,12 @@
-"""Feeds of edge edits: `change_id`, `src`, `dst`, `op` and `changed_at`."""
+"""What edits do to a graph and to its partitioning. An edit has `change_id`, `src`, `dst`, `op` and `changed_at`."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catchment import settings
+from catchment.plans.joins import lookup
 from catchment.plans.scratch import materialize
 
 
@@ -28,3 +32,31 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     decided = materialize(deciding_changes(changes))
     untouched = edges.distinct().join(decided, ["src", "dst"], "left_anti")
     return untouched.unionByName(decided.where("present").select("src", "dst"))
+
+
+def relabel_after_additions(reached: DataFrame, added: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
+    """The rows of a breadth-first state that change, or are new, because of the `added` edges.
+
+    `reached` is stored, and `edges` include the added ones. New edges can only bring a vertex a nearer or a
+    smaller root, so only vertices that have just improved send offers. While these are few they are broadcast,
+    and the edges are scanned but not shuffled.
+    """
+    newest, along, improvements = reached, added, []
+    while True:
+        senders = newest.where(f"depth < {rounds}").withColumnRenamed("vertex_id", "src")
+        sender_count = senders.count()
+        if not sender_count:
+            break
+        small = sender_count <= settings.BROADCAST_ROWS.of(reached.sparkSession)
+        sent = lookup(along, senders, "src", small=small)
+        offers = _best_states(sent.selectExpr("dst AS vertex_id", "label", "depth + 1 AS depth")).alias("offer")
+        held = reduce(DataFrame.unionByName, improvements, reached).alias("held")
+        no_gain = "held.vertex_id = offer.vertex_id AND (held.depth, held.label) <= (offer.depth, offer.label)"
+        newest, along = materialize(offers.join(held, F.expr(no_gain), "left_anti")), edges
+        improvements.append(newest)
+    return _best_states(reduce(DataFrame.unionByName, improvements, reached.limit(0)))
+
+
+def _best_states(states: DataFrame) -> DataFrame:
+    best = states.groupBy("vertex_id").agg(F.expr("min(struct(depth, label)) AS best"))
+    return best.select("vertex_id", "best.label", "best.depth")

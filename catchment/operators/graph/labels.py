@@ -11,7 +11,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment import settings
 from catchment.operators.graph.messages import ROUNDS_PER_SAVE, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated, lookup
@@ -90,7 +89,7 @@ def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None, tie_br
     many rounds that follow a few thin chains do not pay for the whole graph.
     """
     one_round = partial(label_round, tie_break=tie_break)
-    settled, done = [], 0
+    settled, remaining, done = [], None, 0
     while True:
         until = done + ROUNDS_PER_SAVE if rounds is None else min(done + ROUNDS_PER_SAVE, rounds)
         with colocated(edges, "src") as links:
@@ -100,7 +99,8 @@ def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None, tie_br
         if done == rounds or seeds.isEmpty():
             return materialize(reduce(DataFrame.unionByName, settled, state)) if settled else state
         settled.append(state.where(f"depth < {until}"))
-        edges = materialize(lookup(edges, state.selectExpr("vertex_id AS dst"), "dst", "left_anti"))
+        onward = lookup(edges, state.selectExpr("vertex_id AS dst"), "dst", "left_anti")
+        edges = remaining = materialize(onward, replacing=remaining)
 
 
 def reach(graph: Graph, roots: DataFrame, rule: Rule = BREADTH_FIRST) -> DataFrame:
@@ -135,27 +135,3 @@ def first_offers(graph: Graph, roots: DataFrame) -> DataFrame:
         "coalesce(label, smallest_offer) AS bfs_label",
         "coalesce(label, if(declared, largest_offer, NULL)) AS max_label",
     )
-
-
-def relabel_after_additions(reached: DataFrame, added: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
-    """The rows of a breadth-first state that change, or are new, because of the `added` edges.
-
-    `reached` is stored, and `edges` include the added ones. New edges can only bring a vertex a nearer or a
-    smaller root, so only vertices that have just improved send offers. While these are few they are broadcast,
-    and the edges are scanned but not shuffled.
-    """
-    newest, along, improvements = reached, added, []
-    while sender_count := (senders := newest.where(f"depth < {rounds}")).count():
-        small = sender_count <= settings.BROADCAST_ROWS.of(reached.sparkSession)
-        sent = lookup(along, senders.withColumnRenamed("vertex_id", "src"), "src", small=small)
-        offers = _best_states(sent.selectExpr("dst AS vertex_id", "label", "depth + 1 AS depth")).alias("offer")
-        held = reduce(DataFrame.unionByName, improvements, reached).alias("held")
-        no_gain = "held.vertex_id = offer.vertex_id AND (held.depth, held.label) <= (offer.depth, offer.label)"
-        newest, along = materialize(offers.join(held, F.expr(no_gain), "left_anti")), edges
-        improvements.append(newest)
-    return _best_states(reduce(DataFrame.unionByName, improvements, reached.limit(0)))
-
-
-def _best_states(states: DataFrame) -> DataFrame:
-    best = states.groupBy("vertex_id").agg(F.expr("min(struct(depth, label)) AS best"))
-    return best.select("vertex_id", "best.label", "best.depth")

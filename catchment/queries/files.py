@@ -13,7 +13,8 @@ from catchment.operators.graph.model import Graph
 from catchment.operators.graph.roots import first_line_roots
 from catchment.plans.scratch import new_folder
 from catchment.sources.adjacency import parse_adjacency
-from catchment.sources.lines import good_lines, parse_once, restore_file, restore_files
+from catchment.sources.archives import restore_file, restore_files
+from catchment.sources.lines import good_lines, parse_once
 from catchment.sources.points import parse_points
 from catchment.sources.tables import Tables
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.operators.graph import labels
 from catchment.plans.scratch import new_folder
-from catchment.sources.lines import restore_file
+from catchment.sources.archives import restore_file
 from catchment.sources.points import read_centroids
-from catchment.sources.tables import Tables
+from catchment.sources.tables import Tables, save_table
 from catchment.streaming.feeds import replay_files, replay_table
 from catchment.streaming.graphs import AdjacencyUpserts, NearestRoots, PartitionTraffic
 from catchment.streaming.models import DecayingKMeans, EvolvingClusters
@@ -70,7 +70,7 @@ def stream_adjacency_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_partition_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily additions and removals within and between the partitions around the `main` roots."""
     tables = Tables(spark, sf_dir)
-    state = labels.reach(tables.graph(), tables.root_list("main"))
+    state = save_table(labels.reach(tables.graph(), tables.root_list("main")), new_folder(spark, "assignment"))
     return replay_table(PartitionTraffic(spark, new_folder(spark, "traffic"), state), tables.read("edge_changes"))
 
 

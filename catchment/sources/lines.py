@@ -20,7 +20,6 @@ Parser = Callable[[DataFrame], DataFrame]
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string, status string"
 
 _SPLIT = ["file_name", "_part", "_split"]
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, path: str, parse: Parser, as_one_file: bool = False) -> DataFrame:
@@ -131,26 +130,3 @@ def write_lines(rows: DataFrame, line: Column | str, path: str, order: Sequence[
     """Replace the folder with one line per row. With an order, its parts are sorted and follow each other."""
     ordered = rows.orderBy(*order) if order else rows
     ordered.select(line).write.mode("overwrite").options(**MARK_SUCCESS).text(path)
-
-
-def restore_files(archive: DataFrame, folder: str) -> str:
-    """Write a table of `file_name`, `line_no`, `raw_line` back as text files, large ones in several parts.
-
-    Lines keep their order. One that could not be decoded (null) becomes a blank line.
-    """
-    # Readers skip one byte order mark at the start of a part, which must not make a bad line good.
-    text = F.col("raw_line")
-    line = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    ordered = archive.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", line.alias("value")).write.partitionBy("file_name").text(folder)
-    return folder
-
-
-def restore_file(archive: DataFrame, file_name: str, folder: str) -> str:
-    """Write one archived file into the folder with every line at its own number; gaps become blank lines."""
-    lines = archive.where(F.col("file_name") == file_name)
-    length = lines.agg(F.expr("coalesce(max(line_no) + 1, 0)")).first()[0]
-    numbers = archive.sparkSession.range(length).toDF("line_no")
-    path = f"{folder}/{file_name}"
-    write_lines(numbers.join(lines, "line_no", "left"), "raw_line", path, order=["line_no"])
-    return path

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catchment import filesystem
-from catchment.sources.lines import locate_lines, restore_files
+from catchment.sources.archives import restore_files
+from catchment.sources.lines import locate_lines
 from catchment.streaming.job import StreamJob
 
 # Files in subfolders count, and so do files whose modification time is long past when they arrive.

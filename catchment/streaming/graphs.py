@@ -9,7 +9,7 @@ from catchment.functions.time import utc_day
 from catchment.jobs.edge_store import EdgeStore
 from catchment.jobs.partitioning import StoredAssignment
 from catchment.operators.graph import labels
-from catchment.operators.graph.changes import is_valid_change
+from catchment.operators.graph.changes import is_valid_change, relabel_after_additions
 from catchment.operators.graph.cuts import with_end_labels
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import lookup
@@ -103,7 +103,7 @@ class NearestRoots(StreamJob):
         added = self.added.write(rows, batch)
         reached = materialize(self.assignment.current(before=batch).where("label IS NOT NULL"))
         with cached(self._starting_edges.unionByName(self.added.rows(before=batch + 1))) as edges:
-            self.assignment.upsert(labels.relabel_after_additions(reached, added, edges, self._rounds), batch)
+            self.assignment.upsert(relabel_after_additions(reached, added, edges, self._rounds), batch)
 
     def result(self) -> DataFrame:
         return self.assignment.current()

@@ -161,6 +161,7 @@ def test_the_command_line_reports_bad_input_by_its_exit_status(spark, paths, cap
     assert cli.main(["kmeans", *paths, "--strict"]) == 1
     assert "a.txt, line 3" in capsys.readouterr().err
     assert cli.main(["validate", "--kind", "points", paths[0]]) == 1
+    assert cli.main(["validate", "--kind", "points", f"{paths[0]}/absent"]) == 1
     assert cli.main(["validate", "--kind", "centroids", paths[1]]) == 0
     assert cli.main(["kmeans", *paths, "--steps", "1"]) == 0
     assert output_lines(paths[2]) == ["(3.5,1.25)", "(0.0,1.0)"]

@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 
 from catchment import BREADTH_FIRST, MAX_LABEL, advance, initial_labels, partition, partition_sizes
+from catchment.operators.graph.changes import relabel_after_additions
 from catchment.operators.graph.components import connected_components
-from catchment.operators.graph.labels import label_round, relabel_after_additions, root_labels
+from catchment.operators.graph.labels import label_round, root_labels
 from catchment.operators.graph.side_by_side import root_distances
 from catchment.plans.joins import colocated
 from catchment.plans.local import local_frame

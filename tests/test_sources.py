@@ -8,8 +8,9 @@ from catchment import read_adjacency, read_centroids, read_points, write_adjacen
 from catchment.errors import BadLineError
 from catchment.plans.local import local_frame
 from catchment.sources.adjacency import parse_adjacency
+from catchment.sources.archives import restore_files
 from catchment.sources.batch_tables import BatchTable, UpsertTable
-from catchment.sources.lines import read_lines, restore_files
+from catchment.sources.lines import read_lines
 from catchment.sources.snapshots import STATE_SCHEMA, RoundSnapshots
 from catchment.sources.tables import SCHEMAS, save_table
 from tests.support import centroids_frame, graph_of, physical_plan, rows_of, session_with, write_text
