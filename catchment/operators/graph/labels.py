@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.messages import ROUNDS_PER_SAVE, run_rounds, with_messages
+from catchment.operators.graph.messages import ROUNDS_PER_SAVE, reached_before, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated, lookup
 from catchment.plans.scratch import materialize
@@ -72,7 +72,7 @@ def label_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: st
     rows = with_messages(
         state,
         edges,
-        f"depth = {round_no - 1}",
+        reached_before(round_no),
         held=("label", "NULL"),
         offered=("NULL", "label"),
         depth=("depth", "depth + 1"),

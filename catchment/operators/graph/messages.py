@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.plans.joins import Colocated
 from catchment.plans.scratch import materialize
+from catchment.session import sharing_compiled_code
 
 # Takes the state, the edges and the round's number, and returns the next state.
 Round = Callable[[DataFrame, Colocated, int], DataFrame]
@@ -36,11 +37,20 @@ def with_messages(state: DataFrame, edges: Colocated, senders: str, **columns: t
     )
 
 
+def reached_before(round_no: int, depth: str = "depth") -> str:
+    """The condition that a vertex was reached in the round just before this one.
+
+    Spark compiles a number into its generated code but not an array, so this way all rounds share their code.
+    """
+    return f"array_contains(array({round_no - 1}), {depth})"
+
+
 def run_rounds(state: DataFrame, edges: Colocated, one_round: Round, rounds: int, first_round: int = 1) -> DataFrame:
     """Run the rounds from `first_round` to `rounds` and return the stored final state."""
     stored = None
-    for chained, round_no in enumerate(range(first_round, rounds + 1)):
-        if chained and chained % ROUNDS_PER_SAVE == 0:
-            state = stored = materialize(state, replacing=stored)
-        state = one_round(state, edges, round_no)
-    return materialize(state, replacing=stored)
+    with sharing_compiled_code(state.sparkSession):
+        for chained, round_no in enumerate(range(first_round, rounds + 1)):
+            if chained and chained % ROUNDS_PER_SAVE == 0:
+                state = stored = materialize(state, replacing=stored)
+            state = one_round(state, edges, round_no)
+        return materialize(state, replacing=stored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.graph.labels import BREADTH_FIRST, root_labels
-from catchment.operators.graph.messages import run_rounds, with_messages
+from catchment.operators.graph.messages import reached_before, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated
 
@@ -23,7 +23,7 @@ def _route_round(state: DataFrame, edges: Colocated, round_no: int) -> DataFrame
     rows = with_messages(
         state,
         edges,
-        f"depth = {round_no - 1}",
+        reached_before(round_no),
         depth=("depth", "depth + 1"),
         label=("label", "label"),
         parent=("parent", "holder.src"),

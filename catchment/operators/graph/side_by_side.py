@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchment.operators.graph.cuts import with_end_labels
 from catchment.operators.graph.labels import BREADTH_FIRST
-from catchment.operators.graph.messages import run_rounds, with_messages
+from catchment.operators.graph.messages import reached_before, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated
 from catchment.plans.local import collect_at_most, literal_array, local_frame
@@ -70,14 +70,14 @@ def _traverse(graph: Graph, root_lists: Sequence[set[int]], rounds: int) -> list
             )
             schema = ", ".join(["vertex_id bigint", *(f"lane{lane} bigint" for lane in lanes)])
             start = local_frame(graph.edges.sparkSession, scores, schema)
-            state = run_rounds(start, edges, partial(_lane_round, hop=len(root_ids)), rounds)
+            state = run_rounds(start, edges, partial(_lane_round, hop=max(len(root_ids), 1)), rounds)
             traversals.append(_Traversal(lanes, root_ids, state))
     return traversals
 
 
 def _lane_round(state: DataFrame, edges: Colocated, round_no: int, hop: int) -> DataFrame:
     lanes = state.columns[1:]
-    newly_reached = f"greatest(-1, {', '.join(lanes)}) >= {(round_no - 1) * hop}"
+    newly_reached = reached_before(round_no, depth=f"greatest(0, {', '.join(lanes)}) DIV {hop}")
     rows = with_messages(state, edges, newly_reached, step=("0", str(hop)), **{lane: (lane, lane) for lane in lanes})
     return rows.groupBy("vertex_id").agg(*(F.expr(f"min({lane} + step) AS {lane}") for lane in lanes))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.messages import run_rounds, with_messages
+from catchment.operators.graph.messages import reached_before, run_rounds, with_messages
 from catchment.operators.graph.model import Graph
 from catchment.plans.joins import Colocated, colocated
 from catchment.plans.scratch import materialize
@@ -55,7 +55,7 @@ def _category_round(state: DataFrame, edges: Colocated, round_no: int) -> DataFr
     rows = with_messages(
         state,
         edges,
-        f"depth = {round_no - 1}",
+        reached_before(round_no),
         category=("category", "category"),
         depth=("depth", "depth + 1"),
         confidence=("confidence", "NULL"),

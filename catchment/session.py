@@ -1,11 +1,16 @@
 """A session tuned for iterative jobs. The library works with any session; these settings only save time."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_STAGE_IN_CLASS_NAME = "spark.sql.codegen.useIdInClassName"
+
 _SETTINGS = {
     # Loops run the same generated code again and again. These let Spark find it compiled already.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
+    _STAGE_IN_CLASS_NAME: "false",
     # Loops also build and re-plan many queries, which these two make cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -16,3 +21,16 @@ _SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with those settings, to which a caller can add its own."""
     return SparkSession.builder.appName("catchment").config(map=_SETTINGS)
+
+
+@contextmanager
+def sharing_compiled_code(spark: SparkSession) -> Iterator[None]:
+    """Within the block, equal stages of one query share a compiled class, unless the session says otherwise."""
+    if spark.conf.get(_STAGE_IN_CLASS_NAME, None) is not None:
+        yield
+        return
+    spark.conf.set(_STAGE_IN_CLASS_NAME, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STAGE_IN_CLASS_NAME)
