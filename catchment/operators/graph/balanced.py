@@ -31,12 +31,12 @@ _LOTS = 8
 
 
 def balanced_partition(
-    graph: Graph, parts: int, slack: float = 1.1, most_rounds: int = 20, least_progress: float = 0.02, seed: int = 0
+    graph: Graph, parts: int, slack: float = 1.1, most_rounds: int = 20, least_progress: float = 0.03, seed: int = 0
 ) -> DataFrame:
     """A `label` from 0 to `parts` - 1 for every declared vertex.
 
     No label ever holds more than `slack` times an equal share, rounded up. The rounds end once one of them
-    has joined less than the share `least_progress` of the links.
+    has raised the number of links kept within partitions by less than the share `least_progress`.
     """
     if slack < 1 or not 1 <= parts <= _MOST_PARTS:
         raise ValueError(f"slack must be at least 1 and parts between 1 and {_MOST_PARTS}")
@@ -48,19 +48,19 @@ def balanced_partition(
         "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", *(f"0L AS {tally}" for tally in tallies)
     )
 
-    requests, kept_before = None, -math.inf
+    requests, kept_before = None, 0
     with colocated(graph.edges, "src", distinct=True) as edges:
         for round_no in range(most_rounds):
             informed = _tell_neighbours(state, edges, tallies)
             requests = materialize(_with_requests(informed, tallies, seed + 2 * round_no + 1), replacing=requests)
-            groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"), F.sum("links"))
-            *moves, kept, links = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
+            groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"))
+            *moves, kept = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
 
             needed = literal_array(_needed_priorities(*moves, parts, limit).ravel().tolist(), "int")
             granted = F.col("priority") >= needed[F.expr(f"label * {parts} + target")]
             label = F.when(granted, F.col("target")).otherwise(F.col("label"))
             state = requests.select("vertex_id", label.alias("label"), F.col("label").alias("former"), *tallies)
-            if kept.sum() - kept_before <= least_progress * links.sum():
+            if round_no and kept.sum() <= (1 + least_progress) * kept_before:
                 break
             kept_before = kept.sum()
     return state.select("vertex_id", "label")
@@ -79,7 +79,7 @@ def _tell_neighbours(state: DataFrame, edges: Colocated, tallies: Sequence[str])
 
 
 def _with_requests(state: DataFrame, tallies: Sequence[str], seed: int) -> DataFrame:
-    """Add the wished-for `target` and its `priority`, the vertex's `links`, and how many are `kept` now."""
+    """Add the wished-for `target` and its `priority`, and how many of the vertex's links are `kept` now."""
     parts = len(tallies)
     drawn = state.withColumns(
         {
@@ -95,7 +95,6 @@ def _with_requests(state: DataFrame, tallies: Sequence[str], seed: int) -> DataF
         f"int(if(draw < 1, {favourite}, label)) AS target",
         f"int((least(array_max(counts) - counts[label], {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
         "counts[label] AS kept",
-        f"{' + '.join(tallies)} AS links",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment import settings
-from catchment.plans.joins import lookup
+from catchment.plans.joins import fits_broadcast, lookup
 from catchment.plans.scratch import materialize
 
 
@@ -28,9 +28,13 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
-    """`src` and `dst` of the edges after the edits. Edges that no edit names stay as they are."""
+    """`src` and `dst` of the edges after the edits. Edges that no edit names stay, though perhaps without repeats."""
     decided = materialize(deciding_changes(changes))
-    untouched = edges.distinct().join(decided, ["src", "dst"], "left_anti")
+    if fits_broadcast(decided):
+        untouched = edges.join(F.broadcast(decided), ["src", "dst"], "left_anti")
+    else:
+        # Dropping repeats first keeps the copies of one edge from piling up in one task of the join.
+        untouched = materialize(edges.distinct().join(decided, ["src", "dst"], "left_anti"))
     return untouched.unionByName(decided.where("present").select("src", "dst"))
 
 

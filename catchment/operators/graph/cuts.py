@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from catchment.operators.graph.labels import UNREACHED, partition_sizes
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import fits_broadcast, lookup
+from catchment.plans.joins import fits_broadcast, lookup_each
 
 
 def with_end_labels(edges: DataFrame, state: DataFrame, labels: Sequence[str] = ("label",)) -> DataFrame:
     """Add `src_label` and `dst_label` from a stored state, or such a pair for each of several label columns."""
-    small = fits_broadcast(state)
-    for end in ("src", "dst"):
-        names = [f"{end}_{label}" for label in labels]
-        table = state.select("vertex_id", *labels).toDF(end, *names)
-        edges = lookup(edges, table, end, "left", small).fillna(UNREACHED, names)
-    return edges
+    names = {end: [f"{end}_{label}" for label in labels] for end in ("src", "dst")}
+    tables = {end: state.select("vertex_id", *labels).toDF(end, *names[end]) for end in names}
+    return lookup_each(edges, tables, "left", fits_broadcast(state)).fillna(UNREACHED, names["src"] + names["dst"])
 
 
 def quotient_graph(edges: DataFrame, state: DataFrame) -> DataFrame:

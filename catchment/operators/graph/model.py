@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.plans.joins import fits_broadcast, lookup
+from catchment.plans.joins import fits_broadcast, lookup_each
 from catchment.plans.ordering import with_rank_in_group
 from catchment.plans.scratch import materialize
 
@@ -51,11 +51,12 @@ class Graph:
 
     def among_declared(self) -> "Graph":
         """Without the edges that have an undeclared end."""
-        vertices, edges = materialize(self.vertices), self.edges
+        vertices = materialize(self.vertices)
         small = fits_broadcast(vertices)
-        for end in ("src", "dst"):
-            edges = lookup(edges, vertices.toDF(end), end, "left_semi", small)
-        return Graph(vertices, edges.select("src", "dst"))
+        tables = {end: vertices.toDF(end) for end in ("src", "dst")}
+        edges = lookup_each(self.edges, tables, "left_semi", small).select("src", "dst")
+        # Broadcast filters are cheap to repeat whenever the edges are used; shuffles are not.
+        return Graph(vertices, edges if small else materialize(edges))
 
     def adjacency(self, longest: int | None = None) -> DataFrame:
         """`vertex_id` and its sorted out-neighbours `adjacent`, for every declared id and every edge source.

@@ -1,7 +1,7 @@
 """Joins between a large table, where one key may hold much of the data, and a table with few rows per key."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -100,6 +100,18 @@ def lookup(
     return left.join(right, keys, how).drop(SHARD)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str, small: bool) -> DataFrame:
+    """One `lookup` per key and table. Hot keys are sought in the given rows, so no join is run just to find them."""
+    joined = rows
+    for key, table in tables.items():
+        if small:
+            joined = joined.join(F.broadcast(table), key, how)
+        else:
+            salting = Salting.detect(rows, key)
+            joined = salting.split(joined).join(salting.repeat(table), salting.keys, how).drop(SHARD)
+    return joined
+
+
 @dataclass(frozen=True)
 class Colocated:
     """A large table that is partitioned, sorted and cached by its join key."""
