@@ -22,10 +22,15 @@ from catchment.plans.scratch import materialize
 _HOPS_PER_PHASE = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`vertex_id` and `component`, the smallest id connected to it, for every id on an edge."""
+def connected_components(edges: DataFrame, local_edges: int | None = None) -> DataFrame:
+    """`vertex_id` and `component`, the smallest id connected to it, for every id on an edge.
+
+    `local_edges` replaces the session's limit on the remainder; with 0, no edge reaches the client.
+    """
+    if local_edges is None:
+        local_edges = settings.LOCAL_ROWS.of(edges.sparkSession)
     phases, remaining = [], None
-    while remaining is None or remaining > settings.LOCAL_ROWS.of(edges.sparkSession):
+    while remaining is None or remaining > local_edges:
         phases.append(_follow_leaders(edges, seed=len(phases)))
         edges = materialize(
             with_end_labels(edges, phases[-1])

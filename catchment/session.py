@@ -1,7 +1,7 @@
 """A session tuned for iterative jobs. The library works with any session; these settings only save time."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,14 +23,26 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("catchment").config(map=_SETTINGS)
 
 
-@contextmanager
-def sharing_compiled_code(spark: SparkSession) -> Iterator[None]:
+def sharing_compiled_code(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, equal stages of one query share a compiled class, unless the session says otherwise."""
-    if spark.conf.get(_STAGE_IN_CLASS_NAME, None) is not None:
+    return _by_default(spark, _STAGE_IN_CLASS_NAME, "false")
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends, unless the session says otherwise.
+
+    By default they stay until the client collects its garbage, so a chain of large queries piles them up.
+    """
+    return _by_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def _by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(_STAGE_IN_CLASS_NAME, "false")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STAGE_IN_CLASS_NAME)
+        spark.conf.unset(key)
