@@ -5,7 +5,7 @@ rows, of which only a histogram reaches the client. Texts are read once and neve
 """
 
 from dataclasses import dataclass
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,8 @@ _NON_ASCII = bytes(range(0xC0, 0x100))
 _CHARACTERS = {
     "word_chars": bytes(range(0x80)).translate(None, WHITESPACE) + _NON_ASCII,
     "n_symbols": b"#*$%&|<>",
-    "n_letters": ascii_letters.encode() + _NON_ASCII,
+    "n_marks": punctuation.encode(),
     "n_capitals": ascii_uppercase.encode(),
-    "n_digits": digits.encode(),
 }
 STATISTICS = ["n_words", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes", "n_short_words"]
 
@@ -46,9 +45,8 @@ _FEATURES = [
     ("n_echoes", "n_words"),
     ("n_repeat_words", "n_words"),
     ("n_symbols", "word_chars"),
-    ("n_letters", "word_chars"),
+    ("n_marks", "word_chars"),
     ("n_capitals", "word_chars"),
-    ("n_digits", "word_chars"),
     ("n_dup_lines", "n_lines"),
 ]
 
@@ -58,7 +56,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     - `n_words`, of which `n_short_words` have at most three bytes and `n_echoes` equal the word before.
     - `n_repeat_words`: words inside windows of eight words that the text has twice or more.
-    - `word_chars`: code points in words, among them `n_symbols` (`#*$%&|<>`), `n_letters`, `n_capitals`, `n_digits`.
+    - `word_chars`: code points in words, among them `n_capitals` from A to Z, `n_marks` of ASCII punctuation, and
+      of those `n_symbols` from `#*$%&|<>`.
     - `n_lines` that have a word, of which `n_dup_lines` equal an earlier line.
     """
     return with_fields(docs, over_texts(_statistics, ", ".join(f"{name} bigint" for name in STATISTICS)))

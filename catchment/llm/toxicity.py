@@ -30,7 +30,7 @@ from catchment.plans.scratch import materialize, temporary_tables
 from catchment.session import releasing_shuffles
 
 # Prefixes of so many bytes stand in for stems, in any language.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _FAMILY_SHINGLE = 3
 
 # The weight of the Dirichlet prior, in documents per term. Its mean is the share of toxic text.
@@ -111,7 +111,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, most_examples: int = 100_000, most_terms: int = 100_000, seed: int = 0
+    docs: DataFrame, labels: DataFrame, most_examples: int = 50_000, most_terms: int = 100_000, seed: int = 0
 ) -> ToxicityModel:
     """Learn from `labels` of `doc_id` and `toxic` (1 or 0), of which at most `most_examples` are drawn.
 
