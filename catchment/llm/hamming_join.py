@@ -36,7 +36,7 @@ def hamming_links(prints: DataFrame, budget: int, task_rows: int = TASK_ROWS) ->
     if not 0 <= budget < 64:
         raise ValueError("the distance must be between 0 and 63 bits")
     count = prints.count()
-    masks = _root_masks(count, budget)
+    masks = root_masks(count, budget)
     members = prints.select("fingerprint", F.explode(literal_array(masks, "bigint")).alias("mask")).selectExpr(
         "xxhash64(mask, fingerprint & mask) AS trie", "fingerprint"
     )
@@ -54,7 +54,7 @@ def hamming_links(prints: DataFrame, budget: int, task_rows: int = TASK_ROWS) ->
     return work.groupBy("task").applyInArrow(search, "src bigint, dst bigint").distinct()
 
 
-def _root_masks(count: int, budget: int) -> list[int]:
+def root_masks(count: int, budget: int) -> list[int]:
     """For each trie, the bits that it matches exactly, as a signed number."""
     exact = 1
     while exact < _MOST_EXACT_BLOCKS and count > _USUAL_SUBTRIE * 2 ** (64 * exact / (budget + exact)):
