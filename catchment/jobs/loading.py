@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.text import OK
-from catchment.operators.graph.model import merge_adjacency
+from catchment.operators.graph.model import join_slices, merge_adjacency
 from catchment.plans.joins import lookup
 from catchment.plans.ordering import with_previous, with_rank_in_group
 from catchment.sources.batch_tables import BatchTable, UpsertTable
@@ -69,8 +69,12 @@ def load_centroid_sets(parsed: DataFrame, table_path: str, quarantine_path: str
 
 
 def load_adjacency(parsed: DataFrame, table_path: str, quarantine_path: str | None) -> DataFrame:
-    """Replace the table with one merged neighbour list per vertex. Without a quarantine, bad lines raise."""
-    return save_table(merge_adjacency(screen(parsed, quarantine_path)), table_path)
+    """Replace the table with the merged neighbours of each vertex, and return them as one list per vertex.
+
+    The table itself holds a hub's list in several slices. Without a quarantine, bad lines raise.
+    """
+    slices = save_table(merge_adjacency(screen(parsed, quarantine_path)), table_path)
+    return join_slices(slices, "vertex_id", F.max("line_count").alias("line_count"))
 
 
 def validate(inputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,113 +8,119 @@ send messages.
 """
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment import settings
 from catchment.functions.draws import random_order, uniform
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import Colocated, colocated
-from catchment.plans.local import literal_array
+from catchment.plans.joins import Colocated, colocated, lookup
+from catchment.plans.local import local_frame
 from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import materialize
 
-_MOST_PARTS = 128
 # Some vertices sit out each round, or neighbours would keep swapping places.
 _ACTIVE_SHARE = 0.85
 # A priority is the gain in kept links, up to a cap, refined by a random lot so that quotas can be met closely.
 _TOP_GAIN = 7
 _LOTS = 8
+# A vertex counts its links only for the partitions that it has any to.
+_TALLIES = "array<struct<part: int, links: bigint>>"
 
 
 def balanced_partition(
-    graph: Graph, parts: int, slack: float = 1.1, most_rounds: int = 20, least_progress: float = 0.03, seed: int = 0
+    graph: Graph, parts: int, slack: float = 1.1, least_progress: float = 0.03, seed: int = 0
 ) -> DataFrame:
     """A `label` from 0 to `parts` - 1 for every declared vertex.
 
     No label ever holds more than `slack` times an equal share, rounded up. The rounds end once one of them
-    has raised the number of links kept within partitions by less than the share `least_progress`.
+    has raised the number of links kept within partitions by no more than the share `least_progress`.
     """
-    if slack < 1 or not 1 <= parts <= _MOST_PARTS:
-        raise ValueError(f"slack must be at least 1 and parts between 1 and {_MOST_PARTS}")
+    if slack < 1 or parts < 1 or least_progress < 0:
+        raise ValueError("slack and parts must be at least 1, and least_progress must not be negative")
     graph = graph.among_declared().without_loops().undirected()
     limit = math.ceil(Fraction(str(slack)) * graph.vertices.count() / parts)
     shuffled = with_rank(graph.vertices, [random_order(seed, "vertex_id"), "vertex_id"], "rank")
-    tallies = [f"in_{part}" for part in range(parts)]
     state = shuffled.selectExpr(
-        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", *(f"0L AS {tally}" for tally in tallies)
+        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", f"array()::{_TALLIES} AS tallies"
     )
 
     requests, kept_before = None, 0
     with colocated(graph.edges, "src", distinct=True) as edges:
-        for round_no in range(most_rounds):
-            informed = _tell_neighbours(state, edges, tallies)
-            requests = materialize(_with_requests(informed, tallies, seed + 2 * round_no + 1), replacing=requests)
+        for round_no in count():
+            wishes = _requests(_tell_neighbours(state, edges), seed + 2 * round_no + 1)
+            requests = materialize(wishes, replacing=requests)
             groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"))
             *moves, kept = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
-
-            needed = literal_array(_needed_priorities(*moves, parts, limit).ravel().tolist(), "int")
-            granted = F.col("priority") >= needed[F.expr(f"label * {parts} + target")]
-            label = F.when(granted, F.col("target")).otherwise(F.col("label"))
-            state = requests.select("vertex_id", label.alias("label"), F.col("label").alias("former"), *tallies)
+            state = _grant(requests, _needed_priorities(*moves, parts, limit), parts)
             if round_no and kept.sum() <= (1 + least_progress) * kept_before:
-                break
+                return state.select("vertex_id", "label")
             kept_before = kept.sum()
-    return state.select("vertex_id", "label")
 
 
-def _tell_neighbours(state: DataFrame, edges: Colocated, tallies: Sequence[str]) -> DataFrame:
-    """Bring every vertex's tallies up to date with the moves from `former` to `label`."""
+def _tell_neighbours(state: DataFrame, edges: Colocated) -> DataFrame:
+    """`label` and `tallies` of every vertex, brought up to date with the moves from `former` to `label`."""
     movers = state.where("label <> former").selectExpr("vertex_id AS src", "label", "former")
-    changes = (f"bigint(label = {part}) - bigint(former = {part}) AS {tally}" for part, tally in enumerate(tallies))
+    news = edges.join(movers).selectExpr("dst AS vertex_id", "stack(2, label, 1L, former, -1L) AS (part, links)")
+    known = state.selectExpr("vertex_id", "label", "inline(array_append(tallies, struct(label AS part, 0L AS links)))")
     return (
-        state.drop("former")
-        .unionByName(edges.join(movers).selectExpr("dst AS vertex_id", "NULL AS label", *changes))
+        known.unionByName(news.where("part >= 0"), allowMissingColumns=True)
+        .groupBy("vertex_id", "part")
+        .agg(F.max("label").alias("label"), F.sum("links").alias("links"))
         .groupBy("vertex_id")
-        .agg(F.max("label").alias("label"), *(F.expr(f"sum({tally}) AS {tally}") for tally in tallies))
+        .agg(F.max("label").alias("label"), F.expr("collect_list(if(links > 0, struct(part, links), NULL)) AS tallies"))
     )
 
 
-def _with_requests(state: DataFrame, tallies: Sequence[str], seed: int) -> DataFrame:
+def _requests(state: DataFrame, seed: int) -> DataFrame:
     """Add the wished-for `target` and its `priority`, and how many of the vertex's links are `kept` now."""
-    parts = len(tallies)
+    # Equal tallies are ordered at random, so that ties favour no partition.
+    ranked = f"struct(t.links AS links, xxhash64('{seed}', vertex_id, t.part) AS lot, t.part AS part)"
     drawn = state.withColumns(
         {
-            "counts": F.array(*tallies),
-            "turn": F.pmod(random_order(seed, "vertex_id"), parts).cast("int"),
+            "favourite": F.expr(f"array_max(transform(tallies, t -> {ranked}))"),
+            "kept": F.expr("coalesce(try_element_at(map_from_entries(tallies), label), 0)"),
             "draw": uniform(seed + 1, "vertex_id") / _ACTIVE_SHARE,
         }
     )
-    # The search for the largest tally starts at a random partition, so that ties favour none.
-    favourite = f"(turn + array_position(slice(counts || counts, turn + 1, {parts}), array_max(counts)) - 1) % {parts}"
     return drawn.selectExpr(
         *state.columns,
-        f"int(if(draw < 1, {favourite}, label)) AS target",
-        f"int((least(array_max(counts) - counts[label], {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
-        "counts[label] AS kept",
+        "coalesce(if(draw < 1, favourite.part, NULL), label) AS target",
+        f"int((least(coalesce(favourite.links, 0) - kept, {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
+        "kept",
     )
 
 
+def _grant(requests: DataFrame, needed: dict[int, int], parts: int) -> DataFrame:
+    """The next state, in which the vertices with the priority that their route needs have moved."""
+    spark = requests.sparkSession
+    hurdles = local_frame(spark, needed.items(), "route bigint, needed int")
+    routed = requests.withColumn("route", F.expr(f"label * {parts}L + target"))
+    judged = lookup(routed, hurdles, "route", "left", small=len(needed) <= settings.BROADCAST_ROWS.of(spark))
+    return judged.selectExpr("vertex_id", "if(priority < needed, label, target) AS label", "label AS former", "tallies")
+
+
 def _needed_priorities(
     origins: np.ndarray, targets: np.ndarray, priorities: np.ndarray, counts: np.ndarray, parts: int, limit: int
-) -> np.ndarray:
-    """The least priority per origin and target at which moves are granted.
+) -> dict[int, int]:
+    """The least priority at which moves are granted, for each route `origin * parts + target` that has one.
 
     All requests are granted at first. While a partition is over the limit, its weakest newcomers are sent
     back. That always ends within the limit, since refusing everyone restores the sizes before the round.
     """
     sizes = np.bincount(targets, counts, parts)
-    strongest_first = np.lexsort((origins, -priorities))
-    movers = strongest_first[origins[strongest_first] != targets[strongest_first]]
-    newcomers = [movers[targets[movers] == part].tolist() for part in range(parts)]
-    needed = np.zeros((parts, parts), dtype=int)
+    by_target = np.lexsort((origins, -priorities, targets))
+    movers = by_target[origins[by_target] != targets[by_target]]
+    newcomers = [group.tolist() for group in np.split(movers, np.searchsorted(targets[movers], range(1, parts)))]
+    needed = {}
     while sizes.max() > limit:
         full = sizes.argmax()
         refused = newcomers[full].pop()
-        needed[origins[refused], full] = priorities[refused] + 1
+        needed[int(origins[refused] * parts + full)] = int(priorities[refused]) + 1
         sizes[full] -= counts[refused]
         sizes[origins[refused]] += counts[refused]
     return needed

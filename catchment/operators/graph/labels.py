@@ -5,6 +5,7 @@ label takes the best one offered and never changes it. Older vertices have nothi
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -64,11 +65,16 @@ def initial_labels(graph: Graph, roots: DataFrame) -> DataFrame:
 def advance(graph: Graph, state: DataFrame, round_no: int, rule: Rule = BREADTH_FIRST) -> DataFrame:
     """The stored state after one more round, for stepping through a partitioning by hand."""
     with colocated(rule.usable_edges(graph), "src") as edges:
-        return materialize(label_round(state, edges, round_no, rule.tie_break))
+        return materialize(frontier_round(state, edges, round_no, rule.tie_break))
 
 
-def label_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min") -> DataFrame:
-    """The state after round `round_no`, with a new row for any id that gets its first offer."""
+def label_round(
+    state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min", apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """The state after round `round_no`, with a new row for any id that gets its first offer.
+
+    It reads the state once, so rounds can be chained. Rows that differ in `apart_by` belong to separate searches.
+    """
     rows = with_messages(
         state,
         edges,
@@ -76,8 +82,20 @@ def label_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: st
         held=("label", "NULL"),
         offered=("NULL", "label"),
         depth=("depth", "depth + 1"),
+        **{name: (name, name) for name in apart_by},
     )
-    return rows.groupBy("vertex_id").agg(
+    return _settle(rows, tie_break, apart_by)
+
+
+def frontier_round(state: DataFrame, edges: Colocated, round_no: int, tie_break: str = "min") -> DataFrame:
+    """`label_round` for a stored state, which is cheap to read twice: only the senders meet the edges."""
+    senders = state.where(reached_before(round_no)).withColumnRenamed("vertex_id", "src")
+    offers = edges.join(senders).selectExpr("dst AS vertex_id", "label AS offered", "depth + 1 AS depth")
+    return _settle(state.withColumnRenamed("label", "held").unionByName(offers, allowMissingColumns=True), tie_break)
+
+
+def _settle(rows: DataFrame, tie_break: str, apart_by: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy("vertex_id", *apart_by).agg(
         F.expr(f"coalesce(min(held), {tie_break}(offered)) AS label"), F.expr("min(depth) AS depth")
     )
 

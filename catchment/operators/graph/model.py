@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.plans.joins import fits_broadcast, lookup_each
+from catchment import settings
+from catchment.plans.joins import fits_broadcast, lookup, lookup_each
 from catchment.plans.ordering import with_rank_in_group
 from catchment.plans.scratch import materialize
 
@@ -61,16 +62,12 @@ class Graph:
     def adjacency(self, longest: int | None = None) -> DataFrame:
         """`vertex_id` and its sorted out-neighbours `adjacent`, for every declared id and every edge source.
 
-        A list is a single value and must fit in one task. With `longest`, a hub gets as many rows as it
-        needs to keep each list within that length, and no task ever sees all its edges.
+        A hub's list is sorted in slices, but in the end it is a single value and must fit in one task. With
+        `longest`, a hub instead gets as many rows as it needs to keep each list within that length.
         """
-        edges = self.edges.withColumn("part", F.lit(0))
-        if longest is not None:
-            numbered = with_rank_in_group(self.edges, "src", ["dst"], "number")
-            edges = numbered.selectExpr("src", "dst", f"number DIV {longest} AS part")
-        lone = self.vertices.selectExpr("vertex_id AS src", "NULL AS dst", "0 AS part")
-        lists = edges.unionByName(lone).groupBy("src", "part").agg(F.collect_list("dst").alias("adjacent"))
-        return lists.selectExpr("src AS vertex_id", "sort_array(adjacent) AS adjacent")
+        ends = self.edges.unionByName(self.vertices.selectExpr("vertex_id AS src", "NULL AS dst"))
+        slices = sorted_slices(ends.withColumnRenamed("src", "vertex_id"), "vertex_id", longest)
+        return join_slices(slices, "vertex_id") if longest is None else slices.drop("slice")
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -83,11 +80,33 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def sorted_slices(ends: DataFrame, key: str, longest: int | None = None) -> DataFrame:
+    """Each key's values of `dst` in ascending order, as lists `adjacent` that are numbered by `slice` from 0.
+
+    No list is longer than `longest`, by default the `hotKeyRows` limit, and no task sees more of one key. A null
+    `dst` adds nothing, but makes sure that its key has a slice.
+    """
+    longest = longest or settings.HOT_KEY_ROWS.of(ends.sparkSession)
+    hubs = materialize(ends.groupBy(key).agg(F.count("dst").alias("size")).where(F.col("size") > longest).select(key))
+    placed = ends.selectExpr(key, "dst", "0L AS slice")
+    if not hubs.isEmpty():
+        ranked = with_rank_in_group(lookup(placed.dropna(subset="dst"), hubs, key, "left_semi"), key, ["dst"], "rank")
+        sliced = ranked.selectExpr(key, "dst", f"rank DIV {longest} AS slice")
+        placed = lookup(placed, hubs, key, "left_anti").unionByName(sliced)
+    return placed.groupBy(key, "slice").agg(F.sort_array(F.collect_list("dst")).alias("adjacent"))
+
+
+def join_slices(slices: DataFrame, key: str, *measures: Column, order: str = "slice") -> DataFrame:
+    """One row per key with its slices end to end as `adjacent`, for a reader that wants a vertex in one row."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, "adjacent")))
+    return slices.groupBy(key).agg(F.flatten(in_order["adjacent"]).alias("adjacent"), *measures)
+
+
 def merge_adjacency(lists: DataFrame) -> DataFrame:
-    """One row per vertex: its sorted neighbours from all its rows, repeats kept, and their `line_count`."""
-    return lists.groupBy("vertex_id").agg(
-        F.sort_array(F.flatten(F.collect_list("adjacent"))).alias("adjacent"), F.count("*").alias("line_count")
-    )
+    """The `sorted_slices` of each vertex's neighbours from all its rows, repeats kept; slice 0 has the `line_count`."""
+    slices = sorted_slices(lists.selectExpr("vertex_id", "explode_outer(adjacent) AS dst"), "vertex_id")
+    counts = lists.groupBy("vertex_id").agg(F.expr("min(0L) AS slice"), F.count("*").alias("line_count"))
+    return slices.join(counts, ["vertex_id", "slice"], "left")
 
 
 def degree_profile(graph: Graph) -> DataFrame:

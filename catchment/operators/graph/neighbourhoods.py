@@ -17,7 +17,10 @@ from catchment.plans.scratch import materialize
 
 
 def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[DataFrame]:
-    """Yield `vertex_id`, `declared` and `reach` for hops 1 to `hops`; each table replaces the one before."""
+    """Yield `vertex_id`, `declared` and `reach` for hops 1 to `hops`, or until no sketch grows any more.
+
+    Each table replaces the one before.
+    """
     with colocated(graph.without_loops().edges, "dst", distinct=True) as edges:
         selves = graph.all_ids().selectExpr("vertex_id", "declared", "vertex_id AS member")
         neighbours = edges.rows.selectExpr("src AS vertex_id", "false AS declared", "dst AS member")
@@ -34,6 +37,8 @@ def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[Data
         for _ in range(hops):
             state = materialize(merged.withColumn("reach", F.hll_sketch_estimate("sketch")), replacing=state)
             yield state.select("vertex_id", "declared", "reach")
+            if state.where("grew").isEmpty():
+                return
             # A sketch that did not grow has nothing to tell its listeners.
             news = edges.join(state.where("grew").selectExpr("vertex_id AS dst", "sketch"))
             merged = (
@@ -63,4 +68,5 @@ def hop_plot(graph: Graph, hops: int, sketch_bits: int = 10) -> DataFrame:
     totals = [graph.vertices.count()]
     for state in _sketches_by_hop(graph, hops, sketch_bits):
         totals.append(int(state.where("declared").agg(F.expr("sum(double(reach))")).first()[0] or 0))
+    totals += totals[-1:] * (hops + 1 - len(totals))
     return local_frame(graph.edges.sparkSession, enumerate(accumulate(totals, max)), "hops int, pairs bigint")

@@ -1,112 +1,42 @@
-"""Several breadth-first partitionings of one graph in the same traversal, each in its own lane of the state.
+"""Several breadth-first searches of one graph in a single traversal, with one row of state per lane and vertex.
 
-A lane is one number per vertex: its depth times the number of roots, plus the rank of its root among them. The
-least such score is thus the nearest root, and the smallest of equally near ones.
+Roots and lanes stay in tables, so there may be any number of them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.operators.graph.cuts import with_end_labels
-from catchment.operators.graph.labels import BREADTH_FIRST
-from catchment.operators.graph.messages import reached_before, run_rounds, with_messages
+from catchment.operators.graph.labels import BREADTH_FIRST, label_round, root_labels, spread_labels
+from catchment.operators.graph.messages import run_rounds
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import Colocated, colocated
-from catchment.plans.local import collect_at_most, literal_array, local_frame
+from catchment.plans.joins import Colocated, colocated, fits_broadcast, lookup, lookup_each
 from catchment.plans.scratch import materialize
 
-# Wider states would no longer fit Spark's generated code, so further lanes take another traversal.
-_LANES_PER_TRAVERSAL = 12
-_MOST_ROOTS = 10_000
-
-
-@dataclass(frozen=True)
-class _Traversal:
-    lanes: Sequence[int]
-    root_ids: Sequence[int]
-    state: DataFrame
-
-    def rows(self) -> DataFrame:
-        """One row of `vertex_id`, `lane`, `label`, `depth` for each lane that reached a vertex."""
-        scores = F.posexplode(F.array(*(f"lane{lane}" for lane in self.lanes))).alias("position", "score")
-        return (
-            self.state.select("vertex_id", scores)
-            .where("score IS NOT NULL")
-            .select(
-                "vertex_id",
-                F.expr(f"position + {self.lanes[0]} AS lane"),
-                literal_array(self.root_ids, "bigint")[F.expr(f"int(score % {self._hop})")].alias("label"),
-                F.expr(f"int(score DIV {self._hop}) AS depth"),
-            )
-        )
-
-    def cut_edges(self, edges: DataFrame) -> DataFrame:
-        """`cut_edges` per `lane`, from one pass over the edges."""
-        ranks = self.state.selectExpr("vertex_id", *(f"lane{lane} % {self._hop} AS root{lane}" for lane in self.lanes))
-        counts = ", ".join(f"count_if(src_root{lane} <> dst_root{lane})" for lane in self.lanes)
-        totals = with_end_labels(edges, ranks, ranks.columns[1:]).agg(F.expr(f"array({counts}) AS counts"))
-        return totals.select(F.posexplode("counts")).selectExpr(f"pos + {self.lanes[0]} AS lane", "col AS cut_edges")
-
-    @property
-    def _hop(self) -> int:
-        return max(len(self.root_ids), 1)
-
-
-def _traverse(graph: Graph, root_lists: Sequence[set[int]], rounds: int) -> list[_Traversal]:
-    """Partition once per list of roots, the list's index being its lane. Returns at least one traversal."""
-    root_lists = root_lists or [set()]
-    traversals = []
-    with colocated(graph.edges, "src") as edges:
-        for first in range(0, len(root_lists), _LANES_PER_TRAVERSAL):
-            lanes = range(len(root_lists))[first : first + _LANES_PER_TRAVERSAL]
-            root_ids = sorted(set().union(*(root_lists[lane] for lane in lanes)))
-            scores = (
-                [root, *(rank if root in root_lists[lane] else None for lane in lanes)]
-                for rank, root in enumerate(root_ids)
-            )
-            schema = ", ".join(["vertex_id bigint", *(f"lane{lane} bigint" for lane in lanes)])
-            start = local_frame(graph.edges.sparkSession, scores, schema)
-            state = run_rounds(start, edges, partial(_lane_round, hop=max(len(root_ids), 1)), rounds)
-            traversals.append(_Traversal(lanes, root_ids, state))
-    return traversals
-
-
-def _lane_round(state: DataFrame, edges: Colocated, round_no: int, hop: int) -> DataFrame:
-    lanes = state.columns[1:]
-    newly_reached = reached_before(round_no, depth=f"greatest(0, {', '.join(lanes)}) DIV {hop}")
-    rows = with_messages(state, edges, newly_reached, step=("0", str(hop)), **{lane: (lane, lane) for lane in lanes})
-    return rows.groupBy("vertex_id").agg(*(F.expr(f"min({lane} + step) AS {lane}") for lane in lanes))
-
 
 def root_distances(graph: Graph, roots: DataFrame, rounds: int = BREADTH_FIRST.rounds) -> DataFrame:
     """`root_id`, `vertex_id` and the fewest `hops` between them, for every pair within `rounds` hops."""
-    lone_roots = [{root} for (root,) in collect_at_most(graph.declared(roots), _MOST_ROOTS, "roots")]
-    rows = reduce(DataFrame.unionByName, (part.rows() for part in _traverse(graph, lone_roots, rounds)))
-    return rows.selectExpr("label AS root_id", "vertex_id", "depth AS hops")
+    reached = _traverse(root_labels(graph.declared(roots)).withColumn("lane", F.col("label")), graph.edges, rounds)
+    return reached.selectExpr("label AS root_id", "vertex_id", "depth AS hops")
 
 
-def tie_bounds(distances: DataFrame) -> DataFrame:
-    """From `root_distances`, the size of each partition under every way of breaking ties.
+def tie_bounds(graph: Graph, roots: DataFrame, rounds: int = BREADTH_FIRST.rounds) -> DataFrame:
+    """The size of each partition under every way of breaking ties.
 
     Per `label`: `at_least` if it loses all ties, `at_most` if it wins all, and its size `if_smallest` and
-    `if_largest` root wins.
+    `if_largest` root wins. Roots travel only along edges that lead one hop deeper, so a vertex hears of none
+    but its nearest.
     """
-    per_vertex = Window.partitionBy("vertex_id")
-    nearest = distances.withColumn("place", F.rank().over(per_vertex.orderBy("hops"))).where("place = 1")
-    contested = nearest.select(
-        F.col("root_id").alias("label"),
-        F.min("root_id").over(per_vertex).alias("smallest"),
-        F.max("root_id").over(per_vertex).alias("largest"),
-    )
-    return contested.groupBy("label").agg(
+    depths = spread_labels(root_labels(graph.declared(roots)), graph.edges, rounds).drop("label")
+    ends = {end: depths.toDF(end, f"{end}_depth") for end in ("src", "dst")}
+    deeper = lookup_each(graph.edges, ends, "inner", fits_broadcast(depths)).where("dst_depth = src_depth + 1")
+    nearest = root_distances(Graph(graph.vertices, materialize(deeper.select("src", "dst"))), roots, rounds)
+
+    rivals = nearest.groupBy("vertex_id").agg(F.min("root_id").alias("smallest"), F.max("root_id").alias("largest"))
+    return lookup(nearest, rivals, "vertex_id", small=False).groupBy(F.col("root_id").alias("label")).agg(
         F.expr("count_if(smallest = largest) AS at_least"),
         F.expr("count(*) AS at_most"),
-        F.expr("count_if(label = smallest) AS if_smallest"),
-        F.expr("count_if(label = largest) AS if_largest"),
+        F.expr("count_if(root_id = smallest) AS if_smallest"),
+        F.expr("count_if(root_id = largest) AS if_largest"),
     )
 
 
@@ -116,16 +46,12 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
     Vertex counts cover declared vertices. A set without usable roots still gets its row.
     """
     vertices = materialize(graph.vertices)
-    listed = root_sets.join(vertices.selectExpr("vertex_id", "vertex_id AS root"), "vertex_id", "left")
-    root_lists: dict[str, set[int]] = {}
-    for name, root in collect_at_most(listed.select("set_name", "root").distinct(), _MOST_ROOTS, "roots"):
-        root_lists.setdefault(name, set()).update([] if root is None else [root])
-    lanes = local_frame(root_sets.sparkSession, enumerate(root_lists), "lane int, set_name string")
-    traversals = _traverse(graph, list(root_lists.values()), rounds)
-
-    declared = (replace(part, state=part.state.join(vertices, "vertex_id")).rows() for part in traversals)
+    lanes = materialize(root_sets.select("set_name").distinct().withColumn("lane", F.monotonically_increasing_id()))
+    listed = root_sets.join(vertices, "vertex_id", "left_semi").join(lanes, "set_name")
+    seeds = listed.selectExpr("vertex_id", "vertex_id AS label", "0 AS depth", "lane").distinct()
+    reached = _traverse(seeds, graph.edges, rounds)
     coverage = (
-        reduce(DataFrame.unionByName, declared)
+        reached.join(vertices, "vertex_id", "left_semi")
         .groupBy("lane", "label")
         .agg(F.count("*").alias("size"), F.sum("depth").alias("hops"))
         .groupBy("lane")
@@ -136,7 +62,27 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
             F.expr("sum(hops) / sum(size) AS mean_depth"),
         )
     )
-    cuts = reduce(DataFrame.unionByName, (part.cut_edges(graph.edges) for part in traversals))
-    report = lanes.join(cuts, "lane").join(coverage, "lane", "left").fillna(0, ["roots", "reached", "largest"])
-    unreached = f"{vertices.count()} - reached AS unreached"
-    return report.selectExpr("set_name", "roots", "reached", unreached, "largest", "mean_depth", "cut_edges")
+    report = lanes.join(coverage, "lane", "left").join(_cut_edges(reached, graph.edges), "lane", "left")
+    return report.fillna(0, ["roots", "reached", "largest", "cut_edges"]).selectExpr(
+        "set_name", "roots", "reached", f"{vertices.count()} - reached AS unreached", "largest", "mean_depth", "cut_edges"
+    )
+
+
+def _traverse(seeds: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
+    """The stored `label` and `depth` of every `vertex_id` that the seeds of a `lane` reach."""
+
+    def one_round(state: DataFrame, links: Colocated, round_no: int) -> DataFrame:
+        return label_round(state, links, round_no, apart_by=["lane"])
+
+    with colocated(edges, "src") as links:
+        return run_rounds(seeds, links, one_round, rounds)
+
+
+def _cut_edges(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """`cut_edges` per `lane`, counted from their reached ends, so that a lane pays only for what it reaches."""
+    ends = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (vertex_id, other, is_source)")
+    small = fits_broadcast(reached)
+    seen = lookup(ends, reached, "vertex_id", small=small).withColumn("far_end", F.struct("lane", "other"))
+    far_labels = reached.selectExpr("struct(lane, vertex_id AS other) AS far_end", "label AS far_label")
+    cut = F.expr("count_if(far_label IS NULL OR (is_source AND far_label <> label)) AS cut_edges")
+    return lookup(seen, far_labels, "far_end", "left", small).groupBy("lane").agg(cut)

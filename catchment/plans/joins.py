@@ -58,10 +58,12 @@ class Salting:
     def split(self, rows: DataFrame) -> DataFrame:
         """Give each row of the large table one shard.
 
-        The input partition serves as salt: it separates even identical rows, and unlike a random number
-        it comes out the same when a lost task is run again.
+        The salt is a hash of the row, which spreads a key that lies in one input partition, and of that partition,
+        which spreads identical rows. Unlike a random number it comes out the same when a lost task is run again.
         """
-        return self._with_shard(rows, f"pmod(spark_partition_id(), coalesce({_SHARD_COUNT}, 1))")
+        content = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        salt = f"xxhash64(spark_partition_id(), {', '.join(content)})"
+        return self._with_shard(rows, f"if({_SHARD_COUNT} IS NULL, 0, int(pmod({salt}, {_SHARD_COUNT})))")
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Give each row of the other table every shard of its key."""

@@ -37,17 +37,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them, and return them without their lineage.
 
     The table lasts until the enclosing `temporary_tables` block or the application ends. A loop passes
-    its previous state as `replacing`; if that came from this function, its files are removed.
+    its previous state as `replacing`; if that came from this function, its files are removed. `compression`
+    overrides the session's Parquet codec.
     """
     spark = rows.sparkSession
     folder = OwnedFolder(spark, shared_root(spark))
     if (block := _block_folders.get()) is not None:
         block.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     folder.remove_at_exit()
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[stored] = folder
