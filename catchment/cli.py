@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment import queries
 from catchment.errors import BadLineError, CatchmentError
-from catchment.jobs import kmeans, loading, partitioning
+from catchment.jobs import comparison, kmeans, loading, partitioning
 from catchment.jobs.options import BadLines
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL
 from catchment.plans.scratch import materialize, temporary_tables
@@ -64,6 +64,11 @@ def _command_line() -> argparse.ArgumentParser:
     steps.add_argument("--steps", type=int, help="default: 5")
     chain = add_file_job("kmeans-chain", kmeans.run_chain, "resumable one-step runs, chained through files", *inputs)
     chain.add_argument("--runs", type=int, help="default: 3")
+    chain.add_argument("--resume", action="store_true", help="continue after the last complete run")
+    compare = add_file_job(
+        "compare-centroids", comparison.compare_centroid_files, "pair up two centroid files", "result", "expected"
+    )
+    compare.add_argument("--tolerance", type=float, help="the distance that still counts as similar (default: 0.01)")
 
     nearest = add_file_job(
         "bfs-partition", partitioning.run_breadth_first, "partition a graph by nearest root", "graph", "intermediate"
@@ -73,7 +78,9 @@ def _command_line() -> argparse.ArgumentParser:
     for job, rule in ((nearest, BREADTH_FIRST), (largest, MAX_LABEL)):
         job.add_argument("--rounds", type=int, help=f"default: {rule.rounds}")
         job.add_argument("--roots-per-file", type=int, help=f"default: {rule.roots_per_file}")
-        job.add_argument("--split-bytes", type=int, help="take roots from every split of this size, not every file")
+        cutting = job.add_mutually_exclusive_group()
+        cutting.add_argument("--splits", type=int, help="take roots from each of so many equal splits of a file")
+        cutting.add_argument("--split-bytes", type=int, help="take roots from every split of this size")
 
     add_job("load-points", _load_points, "add point files to a typed table and a quarantine", "points", "store")
     validate = add_job("validate", _validate, "check whether a strict job would accept some files", "input")

@@ -25,11 +25,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which is the same however the path was written."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether the path is the folder itself or lies beneath it."""
-    resolved = (_resolve(spark, each) for each in (folder, path))
-    outer, inner = (system.makeQualified(location).toString().rstrip("/") + "/" for system, location in resolved)
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:

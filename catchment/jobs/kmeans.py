@@ -9,6 +9,7 @@ from catchment.operators.clustering import lloyd
 from catchment.operators.clustering.centroids import CentroidSet, centroid_set
 from catchment.sources.lines import scan_lines, screen, tally_lines, write_lines
 from catchment.sources.points import parse_points, read_centroids, read_points, write_centroids
+from catchment.sources.snapshots import SavedSteps
 from catchment.sources.tables import save_table
 
 
@@ -58,31 +59,32 @@ def run_chain(
     output_path: str,
     bad_lines: BadLines = BadLines(),
     runs: int = 3,
+    resume: bool = False,
 ) -> DataFrame:
     """Repeat the one-step job, each run reading the centroid file that the run before it wrote.
 
-    Run i writes `<output>/run-<i>`. Runs that are already complete are not redone, so calling this again
-    after a stop continues the chain; a new chain needs a new folder. Returns the last run's rows.
+    Run i replaces `<output>/run-<i>`, and the chain goes on to replace any further runs that a longer one has left.
+    With `resume`, the complete runs of the latest chain are not redone. Returns the rows of run number `runs`.
     """
     if runs < 1:
         raise ValueError("runs must be at least 1")
-    files = [centroids_path, *(f"{output_path}/run-{run}" for run in range(1, runs + 1))]
-    done = 0
-    while done < runs and filesystem.is_complete(spark, files[done + 1]):
-        done += 1
+    require_outside(spark, output_path, points_path, centroids_path)
+    saved = SavedSteps(spark, output_path, prefix="run-", first=1)
+    done = (saved.last_complete() if resume else None) or 0
 
     points = None
-    for source, target in zip(files[done:], files[done + 1 :]):
-        if source == centroids_path:
-            centroids = centroid_set(read_centroids(spark, source, bad_lines.table_path(output_path, "centroids")))
+    for run in range(done + 1, saved.last_to_write(runs) + 1):
+        if run == 1:
+            centroids = _read_start(spark, points_path, centroids_path, output_path, bad_lines)
         else:
-            centroids = centroid_set(read_centroids(spark, source), allow_empty=True)
+            centroids = centroid_set(read_centroids(spark, saved.path(run - 1)), allow_empty=True)
         if points is None:
             points = read_points(spark, points_path, bad_lines.table_path(output_path, "points"))
-        # The text file is written last, as it marks the run complete; it has no room for the counts.
+        # The text file has no room for the counts, so they are kept in a table beside it.
         moved = lloyd.order_by_old_position(lloyd.kmeans_step(points, centroids), centroids)
-        write_centroids(save_table(moved, beside(target, "clusters")), target, order=["out_pos"])
-    return spark.read.parquet(beside(files[-1], "clusters"))
+        write_centroids(save_table(moved, beside(saved.path(run), "clusters")), saved.path(run), order=["out_pos"])
+        saved.mark_complete(run)
+    return spark.read.parquet(beside(saved.path(runs), "clusters"))
 
 
 def sum_lines(located: DataFrame, centroids: CentroidSet) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from catchment.functions.text import delimited_line, tuple_line
 from catchment.jobs.options import BadLines, require_outside
 from catchment.operators.graph import labels
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL, UNREACHED, Rule
+from catchment.operators.graph.messages import reached_before
 from catchment.operators.graph.model import Graph
 from catchment.operators.graph.roots import first_line_roots
 from catchment.plans.joins import colocated
@@ -28,17 +29,19 @@ def run_breadth_first(
     bad_lines: BadLines = BadLines(),
     rounds: int = BREADTH_FIRST.rounds,
     roots_per_file: int = BREADTH_FIRST.roots_per_file,
+    splits: int = 1,
     split_bytes: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Give each vertex to its nearest root and write `label<tab>size` lines by ascending label.
 
-    The roots are the vertices on the first lines of each file. Every round is saved under the intermediate
-    path. Returns `label`, `size`, `out_pos`, `out_line`.
+    The roots are the vertices on the first lines of each file, or of each of its splits. Every round is saved
+    under the intermediate path. Returns `label`, `size`, `out_pos`, `out_line`.
     """
     require_outside(spark, output_path, graph_path, intermediate_path)
+    require_outside(spark, intermediate_path, graph_path)
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
-    roots = first_line_roots(lines, roots_per_file, split_bytes)
+    roots = first_line_roots(lines, roots_per_file, splits, split_bytes)
     state = run_saved_rounds(Graph.from_lists(lines), roots, intermediate_path, rounds, resume)
     sizes = with_rank(labels.partition_sizes(state), ["label"], "out_pos").withColumn(
         "out_line", delimited_line("label", "size", separator="\t")
@@ -48,20 +51,22 @@ def run_breadth_first(
 
 
 def run_saved_rounds(graph: Graph, roots: DataFrame, folder: str, rounds: int, resume: bool = False) -> DataFrame:
-    """Run breadth-first rounds, saving each in the subfolders `i0`, `i1`, ...; return the last as read back.
+    """Run breadth-first rounds, saving each in the subfolders `i0`, `i1`, ...; return the state after `rounds`.
 
-    A fresh run replaces these subfolders. With `resume`, it continues from the last complete round instead.
+    A fresh run replaces these subfolders, and goes on to replace any further ones that a longer run has left, so
+    that no old state remains. With `resume`, it continues from the last complete round instead.
     """
     snapshots = RoundSnapshots(roots.sparkSession, folder)
-    done = snapshots.last_complete() if resume else None
+    done, last = snapshots.last_complete() if resume else None, snapshots.last_to_write(rounds)
     if done is None:
         snapshots.write(labels.initial_labels(graph, roots), 0)
         done = 0
-    if done < rounds:
+    if done < last:
         with colocated(graph.edges, "src") as edges:
-            state = snapshots.read(done)
-            for round_no in range(done + 1, rounds + 1):
-                state = snapshots.write(labels.label_round(state, edges, round_no), round_no)
+            state, settled = snapshots.read(done), False
+            for round_no in range(done + 1, last + 1):
+                settled = settled or state.where(reached_before(round_no)).isEmpty()
+                state = snapshots.write(state if settled else labels.frontier_round(state, edges, round_no), round_no)
     return snapshots.read(rounds)
 
 
@@ -72,22 +77,24 @@ def run_max_label(
     bad_lines: BadLines = BadLines(),
     rounds: int = MAX_LABEL.rounds,
     roots_per_file: int = MAX_LABEL.roots_per_file,
+    splits: int = 1,
     split_bytes: int | None = None,
 ) -> DataFrame:
     """Spread the largest label and write `(label,size)` lines. Returns `label`, `size`, `out_line`."""
     require_outside(spark, output_path, graph_path)
     lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
     rule = replace(MAX_LABEL, rounds=rounds, roots_per_file=roots_per_file)
+    reached = reach_from_first_lines(lines, rule, splits, split_bytes)
     # An id without a line has no out-edges, so ignoring it just means leaving it out at the end.
-    state = Graph.from_lists(lines).vertices.join(reach_from_first_lines(lines, rule, split_bytes), "vertex_id", "left")
+    state = Graph.from_lists(lines).vertices.join(reached, "vertex_id", "left")
     sizes = materialize(labels.partition_sizes(state).withColumn("out_line", tuple_line("label", "size")))
     write_lines(sizes, "out_line", output_path)
     return sizes
 
 
-def reach_from_first_lines(lines: DataFrame, rule: Rule, split_bytes: int | None = None) -> DataFrame:
+def reach_from_first_lines(lines: DataFrame, rule: Rule, splits: int = 1, split_bytes: int | None = None) -> DataFrame:
     """The stored state of all ids that the roots on the first lines of each file reach, with a line or not."""
-    seeds = labels.root_labels(first_line_roots(lines, rule.roots_per_file, split_bytes))
+    seeds = labels.root_labels(first_line_roots(lines, rule.roots_per_file, splits, split_bytes))
     return labels.spread_labels(seeds, Graph.from_lists(lines).edges, rule.rounds, rule.tie_break)
 
 
@@ -105,8 +112,8 @@ def export_by_partition(graph: Graph, state: DataFrame, path: str) -> DataFrame:
 class StoredAssignment(UpsertTable):
     """A vertex state that is kept current by writing only the vertices that change."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STATE_SCHEMA, keys=["vertex_id"])
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+        super().__init__(spark, path, STATE_SCHEMA, ["vertex_id"], partition)
 
     def update_to(self, state: DataFrame, batch: int) -> DataFrame:
         """Upsert the differences from a newly computed state, and return them with old and new values."""

@@ -8,14 +8,19 @@ from catchment.operators.graph.model import Graph
 from catchment.plans.ordering import first_per_group
 
 
-def first_line_roots(lines: DataFrame, count: int, split_bytes: int | None = None) -> DataFrame:
-    """The vertices on the first `count` lines of each file, by `file_name` and `line_no`.
+def first_line_roots(lines: DataFrame, count: int, splits: int = 1, split_bytes: int | None = None) -> DataFrame:
+    """The vertices on the first `count` lines of each split of each file, by `file_name` and `line_no`.
 
-    With `split_bytes`, a file is taken as splits of that size by `byte_offset`, and each split gives `count`
-    roots; a line that starts exactly on a boundary belongs to the earlier split. Roots thus depend on the data
-    alone, never on how Spark happens to divide a file.
+    A file is cut by `byte_offset` into a number of equal `splits` or into splits of `split_bytes`; a line that
+    starts exactly on a boundary belongs to the earlier split. Roots thus depend on the data alone, never on how
+    Spark happens to divide a file.
     """
-    split = "0" if split_bytes is None else f"greatest(byte_offset - 1, 0) DIV {split_bytes}"
+    if splits < 1 or split_bytes is not None and (split_bytes < 1 or splits > 1):
+        raise ValueError("give either a positive number of splits or a positive split size")
+    if split_bytes is not None:
+        split = f"greatest(byte_offset - 1, 0) DIV {split_bytes}"
+    else:
+        split = "0" if splits == 1 else f"greatest(byte_offset::decimal(19) * {splits} - 1, 0) DIV file_bytes"
     placed = lines.selectExpr("file_name", f"{split} AS split", "line_no", "vertex_id")
     return first_per_group(placed, ["file_name", "split"], ["line_no"], count, "place").select("vertex_id").distinct()
 

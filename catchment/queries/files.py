@@ -6,7 +6,9 @@ The whole jobs restore the archived lines as real files and then run exactly as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.jobs import kmeans, loading, partitioning
+from catchment.functions.text import tuple_line
+from catchment.jobs import comparison, kmeans, loading, partitioning
+from catchment.operators.clustering.lloyd import kmeans_step
 from catchment.operators.graph import cuts, labels
 from catchment.operators.graph.labels import BREADTH_FIRST, MAX_LABEL, UNREACHED
 from catchment.operators.graph.model import Graph
@@ -14,8 +16,8 @@ from catchment.operators.graph.roots import first_line_roots
 from catchment.plans.scratch import new_folder
 from catchment.sources.adjacency import parse_adjacency
 from catchment.sources.archives import restore_file, restore_files
-from catchment.sources.lines import good_lines, parse_once
-from catchment.sources.points import parse_points
+from catchment.sources.lines import good_lines, parse_once, write_lines
+from catchment.sources.points import parse_points, write_centroids
 from catchment.sources.tables import Tables
 
 
@@ -38,7 +40,7 @@ def kmeans_chained_steps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three one-step runs from `rough.txt`, chained through files; the chain stops after two and continues."""
     paths = _kmeans_paths(Tables(spark, sf_dir), "rough.txt")
     kmeans.run_chain(spark, *paths, runs=2)
-    return kmeans.run_chain(spark, *paths, runs=3).select("out_pos", "x", "y", "n")
+    return kmeans.run_chain(spark, *paths, runs=3, resume=True).select("out_pos", "x", "y", "n")
 
 
 def bfs_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,10 +58,32 @@ def max_label_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_roots_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The largest-label job with five roots for every 16 KiB of a file, so that more data gets more partitions."""
+    """The largest-label job with five roots from each eighth of a file, for partitions that are spread wider."""
     folder = new_folder(spark, "split-roots")
     graph_path = restore_files(Tables(spark, sf_dir).read("graph_lines"), f"{folder}/graph")
-    return partitioning.run_max_label(spark, graph_path, f"{folder}/output", split_bytes=16 * 1024)
+    return partitioning.run_max_label(spark, graph_path, f"{folder}/output", splits=8)
+
+
+def split_count_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The partition sizes of both graph jobs, by `method`, when each half of a file supplies its own roots."""
+    folder = new_folder(spark, "two-splits")
+    graph_path = restore_files(Tables(spark, sf_dir).read("graph_lines"), f"{folder}/graph")
+    nearest = partitioning.run_breadth_first(spark, graph_path, f"{folder}/intermediate", f"{folder}/bfs", splits=2)
+    largest = partitioning.run_max_label(spark, graph_path, f"{folder}/max-label", splits=2)
+    return nearest.selectExpr("'bfs' AS method", "label", "size").unionByName(
+        largest.selectExpr("'max_label' AS method", "label", "size")
+    )
+
+
+def compare_centroid_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write `fine_centroids` before and after one step as two files, and report which stayed, moved or vanished."""
+    tables, folder = Tables(spark, sf_dir), new_folder(spark, "comparison")
+    start = tables.read("fine_centroids")
+    write_centroids(kmeans_step(tables.points(), start), f"{folder}/result", order=())
+    write_lines(start, tuple_line("x", "y"), f"{folder}/expected")
+    return comparison.compare_centroid_files(
+        spark, f"{folder}/result", f"{folder}/expected", f"{folder}/report", tolerance=0.01
+    )
 
 
 def bfs_resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,19 @@ from catchment.queries import sql_parts as sql
 
 _OLD_ORDER = "row_number() OVER (ORDER BY old.x, old.y) - 1"
 
+_OFFSETS = """offsets AS (
+    SELECT file_name, line_no, sum(bytes) OVER (PARTITION BY file_name ORDER BY line_no) - bytes AS byte_offset,
+           sum(bytes) OVER (PARTITION BY file_name) AS file_bytes
+    FROM (SELECT *, coalesce(strlen(raw_line), 0) + 1 AS bytes FROM graph_lines))"""
+
+
+def _split_roots(name: str, splits: int, count: int) -> str:
+    return f"""{name} AS (
+    SELECT DISTINCT vertex_id FROM lists JOIN offsets USING (file_name, line_no)
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name, greatest(ceil(byte_offset * {splits} / file_bytes), 1) ORDER BY line_no) <= {count})"""
+
+
 KMEANS_STEP_JOB = sql.statement(
     sql.file_inputs("grid.txt"),
     sql.kmeans_steps(1),
@@ -48,18 +61,43 @@ MAX_LABEL_PARTITION_JOB = sql.statement(
 
 SPLIT_ROOTS_PARTITION_JOB = sql.statement(
     sql.FILE_GRAPH,
-    """splits AS (
-        SELECT file_name, line_no, greatest(
-            sum(bytes) OVER (PARTITION BY file_name ORDER BY line_no) - bytes - 1, 0) // 16384 AS split
-        FROM (SELECT *, coalesce(strlen(raw_line), 0) + 1 AS bytes FROM graph_lines))""",
-    """split_roots AS (
-        SELECT DISTINCT vertex_id FROM lists JOIN splits USING (file_name, line_no)
-        QUALIFY row_number() OVER (PARTITION BY file_name, split ORDER BY line_no) <= 5)""",
+    _OFFSETS,
+    _split_roots("split_roots", splits=8, count=5),
     sql.reached(roots="split_roots", hops=6, tie="DESC"),
     sql.sizes(sql.DECLARED_STATE),
     "SELECT *, '(' || label || ',' || size || ')' AS out_line FROM sizes",
 )
 
+SPLIT_COUNT_PARTITION_JOB = sql.statement(
+    sql.FILE_GRAPH,
+    _OFFSETS,
+    _split_roots("ten_roots", splits=2, count=10),
+    _split_roots("five_roots", splits=2, count=5),
+    sql.reached("smallest", roots="ten_roots"),
+    sql.reached("largest", roots="five_roots", hops=6, tie="DESC"),
+    """SELECT method, coalesce(label, -1) AS label, count(*) AS size
+       FROM (SELECT 'bfs' AS method, label FROM vertices FULL JOIN smallest USING (vertex_id)
+             UNION ALL SELECT 'max_label', label FROM vertices LEFT JOIN largest USING (vertex_id)) GROUP BY ALL""",
+)
+
+COMPARE_CENTROID_FILES_JOB = sql.statement(
+    sql.FEED_POINTS,
+    "centroids0 AS (FROM fine_centroids)",
+    sql.kmeans_steps(1),
+    *(
+        f"{name} AS MATERIALIZED (SELECT row_number() OVER (ORDER BY x, y) - 1 AS row_id, x, y FROM {table})"
+        for name, table in (("result", "centroids1"), ("expected", "centroids0"))
+    ),
+    sql.nearest("onward", "(SELECT row_id AS cid, x, y FROM expected)", points="result"),
+    sql.nearest("back", "(SELECT row_id AS cid, x, y FROM result)", points="expected"),
+    "pairs AS (SELECT a.* FROM onward a JOIN back b ON a.cid = b.row_id AND b.cid = a.row_id)",
+    """SELECT r.row_id AS result_pos, r.x AS result_x, r.y AS result_y,
+              e.row_id AS expected_pos, e.x AS expected_x, e.y AS expected_y, distance,
+              CASE WHEN e.row_id IS NULL THEN 'extra' WHEN r.row_id IS NULL THEN 'missing'
+                   WHEN distance <= 0.01 THEN 'similar' ELSE 'moved' END AS status
+       FROM result r LEFT JOIN pairs ON pairs.row_id = r.row_id FULL JOIN expected e ON e.row_id = pairs.cid""",
+)
+
 BFS_RESUME_JOB = sql.statement(sql.FILE_GRAPH, sql.reached(), sql.FULL_STATE)
 
 LOAD_POINT_FILES = sql.statement(

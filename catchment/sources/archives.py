@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from catchment.sources.lines import write_lines
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_STAND_IN = "\N{REPLACEMENT CHARACTER}"
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
@@ -13,9 +14,9 @@ def restore_files(archive: DataFrame, folder: str) -> str:
 
     Lines keep their order. One that could not be decoded (null) becomes a blank line.
     """
-    # Readers skip one byte order mark at the start of a part, which must not make a bad line good.
+    # Readers skip a byte order mark at the start of a part, which would make a bad line good and shorter.
     text = F.col("raw_line")
-    line = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    line = F.when(text.startswith(_BYTE_ORDER_MARK), F.overlay(text, F.lit(_STAND_IN), 1)).otherwise(text)
     ordered = archive.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     ordered.select("file_name", line.alias("value")).write.partitionBy("file_name").text(folder)
     return folder

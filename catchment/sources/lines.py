@@ -1,16 +1,16 @@
 """Headerless text files as rows that know their file and line number.
 
-A file is identified by its name. A large file may also be stored in parts, as a folder
-`file_name=<name>`; its lines are then numbered through all the parts in order.
+`file_name` is a file's full path, since names like `part-00000` recur in every folder. A large file may also be stored
+in parts, as a folder `file_name=<name>`; its lines are then numbered through all the parts in order.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from catchment.errors import BadLineError
-from catchment.filesystem import MARK_SUCCESS
+from catchment.filesystem import MARK_SUCCESS, qualified
 from catchment.functions.text import OK
 from catchment.plans.scratch import materialize
 
@@ -23,13 +23,26 @@ _SPLIT = ["file_name", "_part", "_split"]
 
 
 def read_lines(spark: SparkSession, path: str, parse: Parser, as_one_file: bool = False) -> DataFrame:
-    """Return `file_name`, `line_no` and `byte_offset` from 0, the parsed fields, `status`, and bad `raw_line`s.
+    """Return `file_name`, `line_no` from 0, the parsed fields, `status`, and the `raw_line` of bad lines.
 
     The text is parsed once and stored, so the result is cheap to use many times. With `as_one_file`, all files
     under the path are parts of one, as in the output folder of a job.
     """
     stored = parse_once(_with_index(scan_lines(spark, path, as_one_file)), parse)
-    return _with_positions(stored.withColumn("_lines", F.lit(1)))
+    return _with_line_numbers(stored.withColumn("_lines", F.lit(1)))
+
+
+def read_measured_lines(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
+    """Like `read_lines`, with each line's `byte_offset` and its file's size `file_bytes`, both before compression."""
+    # Spark hides which line end it met, so it is told to cut at line feeds only and the rest is done here.
+    scan, file_name = _scan(spark, path, lineSep="\n")
+    located = locate_lines(scan, file_name, F.expr("_metadata.file_size AS _part_bytes"))
+    ended = F.concat("raw_line", F.lit("\n"))
+    pieces = F.when(F.col("raw_line").contains("\r"), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    lines = located.withColumn("raw_line", F.explode(pieces)).withColumns(
+        {"_bytes": F.octet_length("raw_line"), "raw_line": F.rtrim("raw_line", F.lit("\r\n"))}
+    )
+    return _with_line_numbers(_with_offsets(parse_once(_with_index(lines), parse)).withColumn("_lines", F.lit(1)))
 
 
 def tally_lines(located: DataFrame, parse: Parser, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
@@ -38,61 +51,79 @@ def tally_lines(located: DataFrame, parse: Parser, keys: Sequence[str], measures
     Good lines come aggregated into `measures`, in one row per split and `keys`. Bad lines keep a row each.
     """
     if_bad = (f"if(status = '{OK}', NULL, _index) AS _bad", f"if(status = '{OK}', NULL, raw_line) AS raw_line")
-    extent = ("min(_index) AS _index", "count(*) AS _lines", "sum(_bytes) AS _bytes")
+    extent = ("min(_index) AS _index", "count(*) AS _lines")
     groups = parse(_with_index(located)).groupBy(*_SPLIT, "status", *keys, *map(F.expr, if_bad))
-    return _with_positions(materialize(groups.agg(*measures, *map(F.expr, extent)))).drop("byte_offset")
+    return _with_line_numbers(materialize(groups.agg(*measures, *map(F.expr, extent))))
 
 
 def scan_lines(spark: SparkSession, path: str, as_one_file: bool = False) -> DataFrame:
     """The unparsed lines under a path, as `locate_lines` gives them."""
-    scan = spark.read.text(path)
-    if as_one_file:
-        name = F.lit(path.rstrip("/").rpartition("/")[2])
-    elif "file_name" in scan.columns:
-        if dict(scan.dtypes)["file_name"] != "string":
-            scan = spark.read.schema("value string, file_name string").text(path)
-        name = F.coalesce("file_name", F.lit(""))
-    else:
-        name = F.col("_metadata.file_name")
-    return locate_lines(scan, name)
+    scan, file_name = _scan(spark, path)
+    return locate_lines(scan, F.lit(qualified(spark, path)) if as_one_file else file_name)
 
 
-def locate_lines(scan: DataFrame, file_name: Column) -> DataFrame:
+def locate_lines(scan: DataFrame, file_name: Column, *more: Column) -> DataFrame:
     """Tag each line of a batch or streaming text scan with the split it was read from."""
     return scan.select(
         file_name.alias("file_name"),
         F.expr("_metadata.file_path AS _part"),
         F.expr("_metadata.file_block_start AS _split"),
         F.expr("value AS raw_line"),
+        *more,
     )
 
 
+def _scan(spark: SparkSession, path: str, **options: str) -> tuple[DataFrame, Column]:
+    """The text under a path, and the file that each line belongs to."""
+    scan = spark.read.text(path, **options)
+    if "file_name" not in scan.columns:
+        return scan, F.col("_metadata.file_path")
+    if dict(scan.dtypes)["file_name"] != "string":
+        scan = spark.read.schema("value string, file_name string").text(path, **options)
+    return scan, F.concat_ws("/", F.lit(qualified(spark, path)), "file_name")
+
+
 def _with_index(located: DataFrame) -> DataFrame:
-    """Add an `_index` that is consecutive within a split, and the line's `_bytes` with one for its end."""
-    return located.selectExpr("*", "monotonically_increasing_id() AS _index", "octet_length(raw_line) + 1 AS _bytes")
+    """Add an `_index` that is consecutive within a split."""
+    return located.withColumn("_index", F.monotonically_increasing_id())
+
+
+def _splits_so_far() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
 
 
-def _with_positions(stored: DataFrame) -> DataFrame:
-    """Replace the working columns by `line_no` and `byte_offset`.
+def _with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Replace the working columns by `line_no`.
 
-    Positions follow from the sizes of the splits, so no file has to pass through one task, and the optimizer
+    Numbers follow from the sizes of the splits, so no file has to pass through one task, and the optimizer
     drops this work wherever they go unused.
     """
-    splits_so_far = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split")
-    starts = (
-        stored.groupBy(*_SPLIT)
-        .agg(F.expr("sum(_lines) AS lines"), F.expr("sum(_bytes) AS bytes"), F.expr("min(_index) AS first_index"))
-        .select(
-            *_SPLIT,
-            (F.sum("lines").over(splits_so_far) - F.expr("lines + first_index")).alias("_line_shift"),
-            (F.sum("bytes").over(splits_so_far) - F.col("bytes")).alias("_byte_shift"),
-        )
+    splits = stored.groupBy(*_SPLIT).agg(F.expr("sum(_lines) AS lines"), F.expr("min(_index) AS first_index"))
+    shift = F.sum("lines").over(_splits_so_far()) - F.expr("lines + first_index")
+    numbered = stored.join(splits.select(*_SPLIT, shift.alias("_shift")), _SPLIT, "left")
+    kept = (name for name in stored.columns if not name.startswith("_"))
+    return numbered.selectExpr(*kept, "_index + _shift AS line_no")
+
+
+def _with_offsets(stored: DataFrame) -> DataFrame:
+    """Add `byte_offset` and `file_bytes`, in the same way.
+
+    A part's true size betrays what the reader hid: a byte order mark adds three, and an unended last line is one short.
+    """
+    part = Window.partitionBy("file_name", "_part")
+    unseen = F.col("_part_bytes") - F.sum("bytes").over(part)
+    mark = F.when(unseen.isin(2, 3) & (F.col("_split") == 0), 3).otherwise(0)
+    missing_end = (unseen.isin(-1, 2) & (F.col("_split") == F.max("_split").over(part))).cast("int")
+    splits = stored.groupBy(*_SPLIT, "_part_bytes").agg(F.sum("_bytes").alias("bytes"))
+    sized = splits.withColumns({"mark": mark, "size": F.col("bytes") + mark - missing_end}).select(
+        *_SPLIT,
+        (F.sum("size").over(_splits_so_far()) - F.expr("size - mark")).alias("_start"),
+        F.sum("size").over(Window.partitionBy("file_name")).alias("file_bytes"),
     )
+    # Grouping again tells the optimizer that there is one row per split, so it can drop an unused join.
+    starts = sized.groupBy(*_SPLIT).agg(*(F.max(name).alias(name) for name in ("_start", "file_bytes")))
     bytes_so_far = F.sum("_bytes").over(Window.partitionBy(*_SPLIT).orderBy("_index"))
-    numbered = stored.join(starts, _SPLIT, "left").withColumns(
-        {"line_no": F.expr("_index + _line_shift"), "byte_offset": bytes_so_far + F.expr("_byte_shift - _bytes")}
-    )
-    return numbered.select(*(name for name in numbered.columns if not name.startswith("_")))
+    return stored.join(starts, _SPLIT, "left").withColumn("byte_offset", bytes_so_far + F.expr("_start - _bytes"))
 
 
 def parse_once(lines: DataFrame, parse: Parser) -> DataFrame:

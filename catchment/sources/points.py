@@ -20,6 +20,13 @@ def parse_points(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_points_or_tuples(lines: DataFrame) -> DataFrame:
+    """Like `parse_points`, but a line may also be written as `(x,y)`."""
+    bare = F.regexp_replace("raw_line", r"\A\((.*)\)\z", "$1")
+    parsed = parse_points(lines.withColumns({"_written": F.col("raw_line"), "raw_line": bare}))
+    return parsed.withColumn("raw_line", F.col("_written")).drop("_written")
+
+
 def read_points(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read point files as `file_name`, `line_no`, `x`, `y`. Bad lines raise unless they can be quarantined."""
     lines = read_lines(spark, path, parse_points)

@@ -1,4 +1,4 @@
-"""The vertex state of a partitioning run, saved after every round so that the run can be resumed."""
+"""The results of a run, saved after every step so that the run can be resumed."""
 
 import logging
 from dataclasses import dataclass
@@ -14,43 +14,59 @@ _RUN_MARKER = "_RUN"
 
 
 @dataclass(frozen=True)
-class RoundSnapshots:
-    """Round `r` is a Parquet table in the subfolder `i<r>`.
+class SavedSteps:
+    """Numbered subfolders, from `<prefix><first>` on.
 
-    A round counts only once it carries the same run marker as round 0. That rules out half-written
-    rounds as well as those that an earlier, longer run left in the folder.
+    A step counts only once it carries the same run marker as the first. That rules out half-written steps as well
+    as those of an earlier run that the current one has not replaced yet.
     """
 
     spark: SparkSession
     folder: str
+    prefix: str = "i"
+    first: int = 0
 
-    def path(self, round_no: int) -> str:
-        return f"{self.folder}/i{round_no}"
+    def path(self, number: int) -> str:
+        return f"{self.folder}/{self.prefix}{number}"
 
-    def write(self, state: DataFrame, round_no: int) -> DataFrame:
-        """Replace a round and return it as read back. Writing round 0 starts a new run."""
-        marker = filesystem.unique_name(_RUN_MARKER) if round_no == 0 else self._marker(0)
+    def mark_complete(self, number: int) -> None:
+        """Accept a step that has just been written. Accepting the first one starts a new run."""
+        marker = filesystem.unique_name(_RUN_MARKER) if number == self.first else self._marker(self.first)
         if marker is None:
-            raise ValueError("round 0 must be saved first")
-        state.write.options(**filesystem.MARK_SUCCESS).parquet(self.path(round_no), mode="overwrite")
-        filesystem.touch(self.spark, f"{self.path(round_no)}/{marker}")
-        _log.info("saved the vertex state in %s", self.path(round_no))
-        return self.read(round_no)
-
-    def read(self, round_no: int) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path(round_no))
+            raise ValueError(f"step {self.first} must be saved first")
+        filesystem.touch(self.spark, f"{self.path(number)}/{marker}")
+        _log.info("saved %s", self.path(number))
 
     def last_complete(self) -> int | None:
-        """The last round of the current run that was saved in full, if any."""
-        marker = self._marker(0)
+        """The last step of the current run that was saved in full, if any."""
+        marker = self._marker(self.first)
         if marker is None:
             return None
-        round_no = 0
-        while self._marker(round_no + 1) == marker:
-            round_no += 1
-        return round_no
+        number = self.first
+        while self._marker(number + 1) == marker:
+            number += 1
+        return number
 
-    def _marker(self, round_no: int) -> str | None:
-        if not filesystem.is_complete(self.spark, self.path(round_no)):
+    def last_to_write(self, wanted: int) -> int:
+        """How far a run must go to reach step `wanted` and to replace every step that a longer run has left."""
+        while filesystem.exists(self.spark, self.path(wanted + 1)):
+            wanted += 1
+        return wanted
+
+    def _marker(self, number: int) -> str | None:
+        if not filesystem.is_complete(self.spark, self.path(number)):
             return None
-        return next(iter(filesystem.list_names(self.spark, self.path(round_no), _RUN_MARKER)), None)
+        return next(iter(filesystem.list_names(self.spark, self.path(number), _RUN_MARKER)), None)
+
+
+class RoundSnapshots(SavedSteps):
+    """The vertex state after round `r` of a partitioning, as a Parquet table in the subfolder `i<r>`."""
+
+    def write(self, state: DataFrame, round_no: int) -> DataFrame:
+        """Replace a round and return it as read back. Writing round 0 starts a new run."""
+        state.write.options(**filesystem.MARK_SUCCESS).parquet(self.path(round_no), mode="overwrite")
+        self.mark_complete(round_no)
+        return self.read(round_no)
+
+    def read(self, round_no: int) -> DataFrame:
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path(round_no))
