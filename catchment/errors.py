@@ -10,11 +10,7 @@ class BadLineError(CatchmentError):
 
 
 class CentroidError(CatchmentError):
-    """A centroid set is empty, malformed, or too large for the chosen method."""
-
-
-class TooManyRowsError(CatchmentError):
-    """An input that is meant to be small, such as a list of roots, is not."""
+    """A centroid set is empty or malformed."""
 
 
 class BatchOrderError(CatchmentError):

@@ -1,11 +1,13 @@
 """Assigning points to fixed centroids when no centroid may get more than its share.
 
 Spark condenses the points into a fixed number of cells. How many points of each cell go to each centroid
-is then a small transportation problem that is solved exactly, and Spark hands out the resulting quotas.
+is then a small transportation problem that is solved exactly, and Spark hands out the resulting quotas. Very many
+centroids are first divided into regions, each with no more points than its centroids can take.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, distance
-from catchment.operators.clustering.centroids import Centroids
+from catchment.operators.clustering.centroids import Centroids, centroid_set
 from catchment.operators.clustering.nearest import CENTRE
 from catchment.plans.local import local_frame
 from catchment.plans.ordering import with_rank
@@ -21,22 +23,50 @@ from catchment.plans.scratch import materialize
 
 
 def balanced_assignment(
-    points: DataFrame, centroids: DataFrame, identity: str, slack: float = 1.25, bands: int = 40
+    points: DataFrame, centroids: DataFrame, identity: str, slack: float = 1.25, bands: int = 40, region: int = 512
 ) -> DataFrame:
     """`identity`, `cid` and `distance` per point, with a sum of squared distances close to the least possible.
 
-    No centroid gets more than `slack` times an equal share, rounded up. `identity` must be unique.
-    The cells are the crossings of `bands` quantile bands per axis; more bands come closer to the optimum.
+    No centroid gets more than `slack` times an equal share, rounded up. `identity` must be unique. The cells are
+    the crossings of `bands` quantile bands per axis, and up to `region` centroids are solved together. More of
+    either comes closer to the optimum, and takes more of the client's time.
     """
-    if slack < 1:
-        raise ValueError("slack must be at least 1")
-    model = Centroids.collect(centroids)
-    located = _with_cell(materialize(points.select(identity, *XY)), model, bands)
+    if slack < 1 or region < 1:
+        raise ValueError("slack and region must be at least 1")
+    model, points = centroid_set(centroids), materialize(points.select(identity, *XY))
+    limit = math.ceil(Fraction(str(slack)) * points.count() / len(model))
+    pending, solved = [(points, model.table, len(model))], []
+    while pending:
+        points, centroids, count = pending.pop()
+        if count > region:
+            pending += _halves(points, centroids, count, identity, limit)
+        else:
+            local = Centroids(points.sparkSession, centroids.collect(), centroids.schema)
+            solved.append(_solve(points, local, identity, limit, bands))
+    return reduce(DataFrame.unionByName, solved)
+
+
+def _halves(
+    points: DataFrame, centroids: DataFrame, count: int, identity: str, limit: int
+) -> list[tuple[DataFrame, DataFrame, int]]:
+    """Cut a region across its longer side. The cut through the points shifts only as far as the limit demands."""
+    axis = "x" if centroids.agg(F.var_pop("x") >= F.var_pop("y")).first()[0] else "y"
+    half, sites = count // 2, with_rank(centroids, [axis, "cid"], "_place")
+    border = sites.where(F.col("_place").isin(half - 1, half)).agg(F.avg(axis)).first()[0]
+    total, before = points.agg(F.count("*"), F.count_if(F.col(axis) <= border)).first()
+    cut = min(max(before, total - (count - half) * limit), half * limit)
+    queue, place = with_rank(points, [axis, identity], "_place"), F.col("_place")
+    return [
+        (queue.where(place < cut).drop("_place"), sites.where(place < half).drop("_place"), half),
+        (queue.where(place >= cut).drop("_place"), sites.where(place >= half).drop("_place"), count - half),
+    ]
+
+
+def _solve(points: DataFrame, model: Centroids, identity: str, limit: int, bands: int) -> DataFrame:
+    located = _with_cell(points, model, bands)
     cells = sorted(located.groupBy("cell").agg(F.count("*"), F.avg("x"), F.avg("y")).collect())
     numbers, sizes = (np.array([cell[column] for cell in cells], dtype=np.int64) for column in (0, 1))
     means = np.array([cell[2:] for cell in cells]).reshape(-1, 2)
-
-    limit = math.ceil(Fraction(str(slack)) * int(sizes.sum()) / len(model))
     quotas = cheapest_quotas(np.square(means[:, None] - model.positions).sum(axis=2), sizes, limit)
     placed = _hand_out(located, numbers, quotas, model.cids, identity)
     return model.attach(placed, model.centres()).select(identity, "cid", distance(XY, CENTRE).alias("distance"))

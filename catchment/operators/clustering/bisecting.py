@@ -1,18 +1,22 @@
 """A binary tree of clusters, grown a level at a time without starting centroids.
 
-Node 1 holds all points and the children of node k are 2k and 2k + 1. A point's node is an expression over
-its position, so nothing is stored per point and every pass serves all the nodes of a level.
+Node 1 holds all points and the children of node k are 2k and 2k + 1. A level's nodes are a table that the points are
+joined with, so every pass serves all of them and the tree may be of any depth.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment import settings
 from catchment.functions.geometry import XY, distance
-from catchment.plans.local import literal_array, local_frame
-from catchment.plans.scratch import cached
+from catchment.plans.joins import lookup
+from catchment.plans.scratch import cached, materialize
 
-Nodes = dict[int, Row]
+# A point's node is found again by one broadcast join per level, until so many make it cheaper to store it.
+_LEVELS_PER_SAVE = 5
+_LEVELS_IN_AN_INT = 30
 
 
 def bisect(points: DataFrame, levels: int = 4, refinements: int = 2) -> DataFrame:
@@ -21,59 +25,42 @@ def bisect(points: DataFrame, levels: int = 4, refinements: int = 2) -> DataFram
     A node with at least two distinct positions is first cut at its mean, across the axis of larger variance
     (tie: x). Then, `refinements` times, its points go to the child with the nearer mean (tie: 2k).
     """
-    spark = points.sparkSession
-    if 2**levels > settings.LOCAL_CENTROIDS.of(spark):
-        raise ValueError(f"{levels} levels give more leaves than {settings.LOCAL_CENTROIDS.key} allows")
     with cached(points.select(*XY)) as positions:
-        members = positions.withColumn("node", F.lit(1))
-        level = _summarise(members)
-        tree = dict(level)
-        for _ in range(levels):
-            parents = {node: row for node, row in level.items() if row.divisible}
-            if not parents:
+        members = positions.withColumn("node", F.lit(1).cast("int" if levels <= _LEVELS_IN_AN_INT else "bigint"))
+        tree, stored = [materialize(_summarise(members))], None
+        for level in range(1, levels + 1):
+            parents = tree[-1].where("divisible")
+            if not (count := parents.count()):
                 break
-            child = _cut_at_mean(parents)
-            for _ in range(refinements):
-                child = _nearer_child(parents, _summarise(members.withColumn("node", child)))
-            members = members.withColumn("node", child)
-            level = _summarise(members)
-            tree |= level
-    rows = ((node, row.n, row.x, row.y, row.n * (row.var_x + row.var_y)) for node, row in tree.items())
-    return local_frame(spark, rows, "node int, n bigint, x double, y double, sse double")
+            small = count <= settings.BROADCAST_ROWS.of(points.sparkSession)
+            members = _halve(members, parents, refinements, small)
+            if not small or level % _LEVELS_PER_SAVE == 0:
+                members = stored = materialize(members, replacing=stored)
+            tree.append(materialize(_summarise(members)))
+    return reduce(DataFrame.unionByName, tree).selectExpr("node", "n", *XY, "n * (var_x + var_y) AS sse")
 
 
-def _summarise(members: DataFrame) -> Nodes:
-    nodes = members.groupBy("node").agg(
+def _summarise(members: DataFrame) -> DataFrame:
+    return members.groupBy("node").agg(
         F.count("*").alias("n"),
         F.expr("min(x) < max(x) OR min(y) < max(y) AS divisible"),
         *(F.var_pop(axis).alias(f"var_{axis}") for axis in XY),
         *(F.avg(axis).alias(axis) for axis in XY),
     )
-    return {row.node: row for row in nodes.collect() if row.node is not None}
-
-
-def _by_node(values: dict[int, float]) -> Column:
-    """The value for each point's node. It is null for a node that is not split, whose points thus drop out."""
-    return F.get(literal_array(values.get(node) for node in range(max(values) + 1)), "node")
 
 
-def _child(goes_right: Column) -> Column:
-    return F.expr("2 * node") + goes_right.cast("int")
+def _halve(members: DataFrame, parents: DataFrame, refinements: int, small: bool) -> DataFrame:
+    """The members of the parents, each with its child as `node`."""
 
+    def descend(splits: DataFrame, goes_right: Column) -> DataFrame:
+        child = F.expr("2 * node") + F.coalesce(goes_right.cast("int"), F.lit(0))
+        return lookup(members, splits, "node", small=small).select(*XY, child.alias("node"))
 
-def _cut_at_mean(parents: Nodes) -> Column:
-    never = float("inf")
-    cut_x = _by_node({node: row.x if row.var_x >= row.var_y else never for node, row in parents.items()})
-    cut_y = _by_node({node: never if row.var_x >= row.var_y else row.y for node, row in parents.items()})
-    return _child((F.col("x") > cut_x) | (F.col("y") > cut_y))
-
-
-def _nearer_child(parents: Nodes, children: Nodes) -> Column:
-    left, right = (
-        tuple(
-            _by_node({node: children.get(2 * node + side, row)[axis] for node, row in parents.items()})
-            for axis in XY
-        )
-        for side in (0, 1)
-    )
-    return _child(distance(XY, right) < distance(XY, left))
+    cuts = parents.selectExpr("node", "var_x >= var_y AS across_x", "if(var_x >= var_y, x, y) AS cut")
+    children = descend(cuts, F.expr("if(across_x, x, y) > cut"))
+    means = [F.expr(f"avg({axis}) FILTER (WHERE node % 2 = {side}) AS {axis}{side}") for side in (0, 1) for axis in XY]
+    for _ in range(refinements):
+        pairs = materialize(children.groupBy(F.shiftright("node", 1).alias("parent")).agg(*means))
+        nearer_right = distance(XY, ("x1", "y1")) < distance(XY, ("x0", "y0"))
+        children = descend(pairs.withColumnRenamed("parent", "node"), nearer_right)
+    return children

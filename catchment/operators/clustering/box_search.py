@@ -1,9 +1,10 @@
 """What a task does with a bounded block of points and a bounded, but large, list of candidate centroids.
 
-Spark sends this module to its workers by value, so it imports nothing else from the library.
+The points are halved again and again, and each half keeps the candidates that can win in its bounding box. The
+lowest cid wins a tie. Spark sends this module to its workers by value, so it imports nothing else from the library.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +27,110 @@ def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 
 
 def with_nearest(points: pa.Table, candidates: pa.Table, method: str, slack: float) -> pa.Table:
-    """Append `cid` and `distance` of each point's nearest candidate; the lowest cid wins a tie.
+    """Append `cid` and `distance` of each point's nearest candidate."""
+    candidates = candidates.sort_by("cid")
+    positions, centres = _coordinates(points, ""), _coordinates(candidates, "centre_")
+
+    def lengths(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        dx, dy = positions[:, None, rows] - centres[:, slots, None]
+        return np.hypot(dx, dy) if method == "hypot" else np.sqrt(dx * dx + dy * dy)
+
+    def can_win(_: np.ndarray, slots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return _not_beaten(centres.take(slots, axis=1), 0.0, low, high, slack, anchors=1)
+
+    nearest, distances = _cheapest(positions, len(candidates), lengths, can_win)
+    return points.append_column("cid", candidates["cid"].take(nearest)).append_column("distance", [distances])
+
 
-    The points are halved again and again, and each half keeps the candidates that can win in its bounding box.
+def nearest_other(points: pa.Table, candidates: pa.Table, than: str, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, the nearest cid but the one in column `than`, and its distance with the `handicap` under the root.
+
+    The distance is NaN if there is no other.
     """
     candidates = candidates.sort_by("cid")
-    positions = np.array([points[name].to_numpy() for name in ("x", "y")], dtype=float)
-    centres = np.array([candidates[name].to_numpy() for name in ("centre_x", "centre_y")], dtype=float)
-    nearest = np.zeros(len(points), dtype=np.int64)
+    positions, centres = _coordinates(points, ""), _coordinates(candidates, "centre_")
+    cids, handicaps, barred = candidates["cid"].to_numpy(), candidates["handicap"].to_numpy(), points[than].to_numpy()
 
-    def lengths(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
-        return np.hypot(dx, dy) if method == "hypot" else np.sqrt(dx * dx + dy * dy)
+    def lengths(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        dx, dy = positions[:, None, rows] - centres[:, slots, None]
+        reach = np.sqrt(dx * dx + dy * dy + handicaps[slots, None])
+        return np.where(cids[slots, None] == barred[rows], np.nan, reach)
+
+    def can_win(_: np.ndarray, slots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return _not_beaten(centres.take(slots, axis=1), handicaps[slots], low, high, slack, anchors=2)
 
-    pending = [(np.arange(len(points)), positions, np.arange(len(candidates)))] if len(points) else []
+    nearest, distances = _cheapest(positions, len(candidates), lengths, can_win)
+    return cids[nearest], distances
+
+
+def worst_overlap(clusters: pa.Table, candidates: pa.Table, than: str, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Like `nearest_other`, where the cost is minus the sum of both values of `scatter` over the distance."""
+    candidates = candidates.sort_by("cid")
+    positions, centres = _coordinates(clusters, ""), _coordinates(candidates, "centre_")
+    own, theirs = clusters["scatter"].to_numpy(), candidates["scatter"].to_numpy()
+    cids, barred = candidates["cid"].to_numpy(), clusters[than].to_numpy()
+
+    def costs(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        overlaps = (own[rows] + theirs[slots, None]) / np.hypot(*(positions[:, None, rows] - centres[:, slots, None]))
+        return np.where(cids[slots, None] == barred[rows], np.nan, -overlaps)
+
+    def can_win(rows: np.ndarray, slots: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        rivals = centres.take(slots, axis=1)
+        at_most = (own[rows].max() + theirs[slots]) / np.hypot(*(rivals - rivals.clip(low, high)))
+        at_least = (own[rows].min() + theirs[slots]) / np.hypot(*np.maximum(rivals - low, high - rivals))
+        # One of the two surest candidates may be the cluster itself.
+        return ~(at_most * (1 + slack) < np.sort(np.nan_to_num(at_least))[-2:][0])
+
+    worst, least_costs = _cheapest(positions, len(candidates), costs, can_win)
+    return cids[worst], least_costs
+
+
+def keep_cheaper(block: pa.Table, cids: np.ndarray, costs: np.ndarray) -> pa.Table:
+    """Replace the block's `cid` and `cost`, which are null at first, where the given ones are better."""
+    held_cids, held_costs = block["cid"].fill_null(0).to_numpy(), block["cost"].fill_null(np.nan).to_numpy()
+    better = np.isnan(held_costs) | (costs < held_costs) | (costs == held_costs) & (cids < held_cids)
+    cids, costs = np.where(better, cids, held_cids), np.where(better, costs, held_costs)
+    for name, values in (("cid", cids), ("cost", costs)):
+        block = block.set_column(block.schema.get_field_index(name), name, pa.array(values, mask=np.isnan(costs)))
+    return block
+
+
+def _coordinates(table: pa.Table, prefix: str) -> np.ndarray:
+    return np.array([table[prefix + axis].to_numpy() for axis in "xy"], dtype=float)
+
+
+def _cheapest(positions: np.ndarray, count: int, costs: Callable, can_win: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Per position, the first of `count` candidates with the least of `costs(rows, slots)`, and that cost.
+
+    A cost of NaN rules a pair out. `can_win(rows, slots, low, high)` marks the candidates worth keeping in a box.
+    """
+    chosen, least = np.zeros(positions.shape[1], dtype=np.int64), np.zeros(positions.shape[1])
+    pending = [(np.arange(len(chosen)), positions, np.arange(count))] if len(chosen) else []
     with np.errstate(all="ignore"):
         while pending:
             rows, inside, slots = pending.pop()
             low, high = inside.min(axis=1, keepdims=True), inside.max(axis=1, keepdims=True)
-            slots = slots[_can_win(centres.take(slots, axis=1), low, high, slack)]
-            if (low == high).all():
-                nearest[rows] = slots[lengths(*(low - centres[:, slots])).argmin()]
-            elif len(rows) * (len(slots) - 1) <= _DIRECT_PAIRS:
-                nearest[rows] = slots[lengths(*(inside[:, None] - centres[:, slots, None])).argmin(axis=0)]
-            else:
-                axis = (high - low).argmax()
-                lower = inside[axis] < max(low[axis] / 2 + high[axis] / 2, np.nextafter(low[axis], np.inf))
-                pending += [(rows[half], inside.compress(half, axis=1), slots) for half in (lower, ~lower)]
-        distances = lengths(*(positions - centres[:, nearest]))
-    return points.append_column("cid", candidates["cid"].take(nearest)).append_column("distance", [distances])
+            slots = slots[can_win(rows, slots, low, high)]
+            if len(rows) == 1 or len(rows) * (len(slots) - 1) <= _DIRECT_PAIRS:
+                table = costs(rows, slots)
+                least[rows] = np.fmin.reduce(table)
+                chosen[rows] = slots[(table == least[rows]).argmax(axis=0)]
+                continue
+            axis = (high - low).argmax()
+            lower = inside[axis] < max(low[axis] / 2 + high[axis] / 2, np.nextafter(low[axis], np.inf))
+            if lower.all():
+                lower[len(rows) // 2 :] = False
+            pending += [(rows[half], inside.compress(half, axis=1), slots) for half in (lower, ~lower)]
+    return chosen, least
 
 
-def _can_win(centres: np.ndarray, low: np.ndarray, high: np.ndarray, slack: float) -> np.ndarray:
-    """Which centres are not beaten throughout the box by the one nearest to its middle."""
-    to_low, to_high = np.square(low - centres), np.square(high - centres)
-    anchor = [(to_low + to_high).sum(axis=0).argmin()]
-    lag = np.minimum(to_low - to_low[:, anchor], to_high - to_high[:, anchor]).sum(axis=0)
-    return ~(lag > slack * (to_low[:, anchor] + to_high[:, anchor]).sum())
+def _not_beaten(
+    centres: np.ndarray, handicaps: np.ndarray | float, low: np.ndarray, high: np.ndarray, slack: float, anchors: int
+) -> np.ndarray:
+    """Which centres are not beaten throughout the box by each of the few nearest to its middle."""
+    to_low, to_high = np.square(low - centres) + handicaps / 2, np.square(high - centres) + handicaps / 2
+    remoteness, beaten = (to_low + to_high).sum(axis=0), np.full(centres.shape[1], True)
+    for anchor in np.argpartition(remoteness, min(anchors, len(beaten)) - 1)[:anchors, None]:
+        lag = np.minimum(to_low - to_low[:, anchor], to_high - to_high[:, anchor]).sum(axis=0)
+        beaten &= lag > slack * (to_low[:, anchor] + to_high[:, anchor]).sum()
+    return ~beaten

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,9 +13,12 @@ from pyspark.sql.types import StructType
 from catchment import settings
 from catchment.errors import CentroidError
 from catchment.functions.geometry import XY, distance, has_position
+from catchment.operators.clustering import box_search
 from catchment.operators.clustering.grid import CandidateGrid
 from catchment.operators.clustering.nearest import CENTRE
+from catchment.operators.clustering.rivals import with_best_rival
 from catchment.operators.clustering.tiles import assign_by_broadcast, assign_by_tiles
+from catchment.plans import ordering
 from catchment.plans.joins import fits_broadcast, lookup
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
@@ -27,10 +31,26 @@ class CentroidSet(ABC):
 
     table: DataFrame
 
+    @abstractmethod
+    def __len__(self) -> int:
+        """The number of centroids."""
+
     @abstractmethod
     def assign(self, points: DataFrame, method: str = "sqrt") -> DataFrame:
         """Add `cid` and `distance` of the nearest centroid; one row comes out for each that goes in."""
 
+    @abstractmethod
+    def assign_other(self, points: DataFrame, than: str, handicap: str | None = None) -> DataFrame:
+        """Add `cid` and `distance` of the nearest centroid except the one named in column `than`.
+
+        The column `handicap` of `table` is added to the squared distances. Points with no other centroid
+        to go to are left out.
+        """
+
+    @abstractmethod
+    def with_rank(self, per_cluster: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Compute a table with at most one row for each cid of this set, and add each row's place from 0."""
+
     @abstractmethod
     def successor(self, table: DataFrame) -> "CentroidSet":
         """Compute a table with at most this set's cids and hold it the same way."""
@@ -63,14 +83,6 @@ class Centroids(CentroidSet):
         if not np.isfinite(self.positions).all():
             raise CentroidError(_MALFORMED)
 
-    @classmethod
-    def collect(cls, centroids: "DataFrame | CentroidSet") -> "Centroids":
-        """For methods whose model lives in the client: like `centroid_set`, but a large set is an error."""
-        held = centroid_set(centroids)
-        if not isinstance(held, cls):
-            raise CentroidError(f"this method takes at most {settings.LOCAL_CENTROIDS.key} centroids")
-        return held
-
     @classmethod
     def at(cls, spark: SparkSession, positions: np.ndarray, cids: np.ndarray | None = None) -> "Centroids":
         """Centroids at the given positions, numbered from 0 unless cids are given."""
@@ -92,14 +104,14 @@ class Centroids(CentroidSet):
     def assign(self, points: DataFrame, method: str = "sqrt") -> DataFrame:
         return self._grid.search(points, method)
 
-    def assign_other(self, points: DataFrame, than: str, handicaps: np.ndarray | None = None) -> DataFrame:
-        """Add `cid` and `distance` of the nearest centroid except the one named in column `than`.
+    def assign_other(self, points: DataFrame, than: str, handicap: str | None = None) -> DataFrame:
+        handicaps = None if handicap is None else np.array([row[handicap] for row in self.rows], dtype=float)
+        return CandidateGrid(self.cids, self.positions, places=2, handicaps=handicaps).search(points, other_than=than)
 
-        `handicaps`, one per centroid, are added to the squared distances. Points with no other centroid
-        to go to are left out.
-        """
-        grid = CandidateGrid(self.cids, self.positions, places=2, handicaps=handicaps)
-        return grid.search(points, other_than=than)
+    def with_rank(self, per_cluster: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        rows = sorted(per_cluster.collect(), key=itemgetter(*order))
+        schema = StructType([*per_cluster.schema]).add(name, "long")
+        return local_frame(self.spark, ((*row, place) for place, row in enumerate(rows)), schema).coalesce(1)
 
     def successor(self, table: DataFrame) -> "Centroids":
         return Centroids(self.spark, table.collect(), table.schema)
@@ -122,10 +134,21 @@ class StoredCentroids(CentroidSet):
     def __init__(self, table: DataFrame):
         self.table = table
 
+    def __len__(self) -> int:
+        return self.table.count()
+
     def assign(self, points: DataFrame, method: str = "sqrt") -> DataFrame:
         search = assign_by_broadcast if fits_broadcast(self.table) else assign_by_tiles
         return search(points, self.table, method)
 
+    def assign_other(self, points: DataFrame, than: str, handicap: str | None = None) -> DataFrame:
+        candidates = self.table.selectExpr("cid", "x AS centre_x", "y AS centre_y", f"{handicap or '0D'} AS handicap")
+        rivalled = with_best_rival(points.drop("distance"), candidates, box_search.nearest_other, than)
+        return rivalled.dropna(subset="cid").withColumnRenamed("cost", "distance")
+
+    def with_rank(self, per_cluster: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        return ordering.with_rank(per_cluster, order, name)
+
     def successor(self, table: DataFrame) -> "StoredCentroids":
         return StoredCentroids(materialize(table))
 

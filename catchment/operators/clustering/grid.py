@@ -1,7 +1,8 @@
 """A grid over the plane that lists, for each cell, the few centroids that can be nearest there.
 
 It turns the search over k centroids into an equi-join with two or three candidates per point. The cells are
-finest around the middle of the centroids and widen outwards, so that outliers still land in one.
+finest around the middle of the centroids and widen outwards, so that outliers still land in one. A cell that
+a clump of centroids crowds gets such a grid of its own.
 """
 
 import math
@@ -13,11 +14,16 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geometry import REQUIRE_POSITION
 from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
+from catchment.plans.local import local_frame
 
 # The grid ends this many interquartile ranges from its middle; beyond, all centroids are candidates.
 _REACH = 1024.0
 # The grid is not refined past this many candidate rows, which bounds the broadcast.
 _MOST_CANDIDATES = 500_000
+# A cell with more centroids than this is refined, down to so many levels of grids within grids.
+_CROWDED = 16
+_MOST_LEVELS = 4
+_PATCH = "_cell bigint, _middle_x double, _middle_y double, _zoom double, _side bigint, _first bigint"
 _QUADRANTS = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
 
 
@@ -38,17 +44,13 @@ class CandidateGrid:
     ):
         self._by_model = models is not None
         models = np.zeros(len(cids), dtype=np.int64) if models is None else models
+        added = np.zeros(len(cids)) if handicaps is None else handicaps
         with np.errstate(all="ignore"):
-            self._middle, self._zoom = _frame(positions)
-            offsets = (positions - self._middle) * self._zoom
-            scaled = np.zeros(len(cids)) if handicaps is None else handicaps * self._zoom * self._zoom
-            self._side, cells, slots = _refine(offsets, scaled, models, places)
-
-        self._beyond = self._side**2
-        cells = np.concatenate([cells, np.full(len(cids), self._beyond)])
-        slots = np.concatenate([slots, np.arange(len(cids))])
+            self._top = _Patch(positions, positions, added, models, places)
+            self._levels, cells, slots = _refine_crowded(self._top, positions, added, places)
+
         columns = {
-            "_cell": models[slots] * (self._beyond + 1) + cells,
+            "_cell": cells,
             "cid": cids[slots],
             "centre_x": positions[slots, 0],
             "centre_y": positions[slots, 1],
@@ -61,16 +63,68 @@ class CandidateGrid:
     def search(self, points: DataFrame, method: str = "sqrt", other_than: str | None = None) -> DataFrame:
         """`nearest_among` the candidates of each point's cell. With several sets, points name their `model`."""
         candidates = F.broadcast(points.sparkSession.createDataFrame(self.candidates))
-        return nearest_among(self._with_cell(points), candidates, ["_cell"], method, other_than).drop("_cell")
-
-    def _with_cell(self, points: DataFrame) -> DataFrame:
-        zoomed = (f"({axis} - {at!r}D) * {self._zoom!r}D AS _{axis}" for axis, at in zip("xy", self._middle.tolist()))
-        row, column = (f"floor(({t} / (1 + abs({t})) + 1) * {self._side / 2}D)" for t in ("_x", "_y"))
-        inside = f"abs(_x) < {_REACH}D AND abs(_y) < {_REACH}D"
-        cell = f"coalesce(if({inside}, {row} * {self._side} + {column}, {REQUIRE_POSITION}), {self._beyond})"
-        if self._by_model:
-            cell += f" + model * {self._beyond + 1}L"
-        return points.selectExpr("*", *zoomed).selectExpr("* EXCEPT (_x, _y)", f"{cell} AS _cell")
+        return nearest_among(self.with_cell(points), candidates, ["_cell"], method, other_than).drop("_cell")
+
+    def with_cell(self, points: DataFrame) -> DataFrame:
+        """Add the `_cell` under which a point finds its `candidates`."""
+        top = self._top
+        first = f"model * {top.cell_count}L" if self._by_model else "0"
+        cell = _cell_number(f"{top.middle[0]}D", f"{top.middle[1]}D", f"{top.zoom}D", str(top.side), first)
+        located = points.selectExpr("*", f"{cell} AS _cell")
+        for patches in self._levels:
+            table = local_frame(points.sparkSession, patches, _PATCH)
+            frame = table.columns[1:]
+            finer = F.expr(f"if(_first IS NULL, _cell, {_cell_number(*frame)})")
+            located = located.join(F.broadcast(table), "_cell", "left").withColumn("_cell", finer).drop(*frame)
+        return located
+
+
+class _Patch:
+    """One grid, framed around `focus`: its (`cells`, `slots`) pairs, a set's last cell being all that lies beyond."""
+
+    def __init__(self, focus: np.ndarray, positions: np.ndarray, handicaps: np.ndarray, models: np.ndarray, places: int):
+        self.middle, self.zoom = _frame(focus)
+        offsets = (positions - self.middle) * self.zoom
+        self.side, cells, slots = _refine(offsets, handicaps * self.zoom * self.zoom, models, places)
+        self.cell_count = self.side**2 + 1
+        self.slots = np.concatenate([slots, np.arange(len(positions))])
+        self.cells = np.concatenate([cells, np.full(len(positions), self.side**2)]) + models[self.slots] * self.cell_count
+        rows_and_columns = np.floor((offsets / (1 + np.abs(offsets)) + 1) * (self.side / 2))
+        homes = np.where((np.abs(offsets) < _REACH).all(axis=1), rows_and_columns @ [self.side, 1], self.side**2)
+        self.is_home = (homes + models * self.cell_count)[self.slots] == self.cells
+
+
+def _refine_crowded(
+    top: _Patch, positions: np.ndarray, handicaps: np.ndarray, places: int
+) -> tuple[list[list[tuple]], np.ndarray, np.ndarray]:
+    """Per level, the cells that get a grid of their own, as rows of `_PATCH`; and the final (cell, centroid) pairs."""
+    cells, slots, is_home = top.cells, top.slots, top.is_home
+    levels, first, room = [], int(cells.max(initial=0)) + 1, _MOST_CANDIDATES
+    while len(levels) < _MOST_LEVELS:
+        homes, residents = np.unique(cells[is_home], return_counts=True)
+        patches = []
+        for cell in homes[np.argsort(-residents)[: np.count_nonzero(residents > _CROWDED)]].tolist():
+            inside = cells == cell
+            members, focus = slots[inside], np.unique(positions[slots[inside & is_home]], axis=0)
+            if room <= 0 or len(focus) <= _CROWDED:
+                continue
+            patch = _Patch(focus, positions[members], handicaps[members], np.zeros_like(members), places)
+            patches.append((cell, *patch.middle.tolist(), patch.zoom, patch.side, first))
+            finer = (first + patch.cells, members[patch.slots], patch.is_home & is_home[inside][patch.slots])
+            cells, slots, is_home = (np.append(old[~inside], new) for old, new in zip((cells, slots, is_home), finer))
+            first, room = first + patch.cell_count, room - len(patch.cells)
+        if not patches:
+            break
+        levels.append(patches)
+    return levels, cells, slots
+
+
+def _cell_number(middle_x: str, middle_y: str, zoom: str, side: str, first: str) -> str:
+    """SQL for a point's cell in the grid that the given expressions describe."""
+    x, y = f"((x - {middle_x}) * {zoom})", f"((y - {middle_y}) * {zoom})"
+    row, column = (f"floor(({t} / (1 + abs({t})) + 1) * ({side} / 2))" for t in (x, y))
+    inside = f"abs({x}) < {_REACH}D AND abs({y}) < {_REACH}D"
+    return f"{first} + coalesce(if({inside}, {row} * {side} + {column}, {REQUIRE_POSITION}), {side} * {side})"
 
 
 def _frame(positions: np.ndarray) -> tuple[np.ndarray, float]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from catchment.functions.geometry import XY, distance
 from catchment.operators.clustering.centroids import CentroidSet, assign_nearest, centroid_set
 from catchment.operators.clustering.nearest import CENTRE
-from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import cached
 
 _log = logging.getLogger(__name__)
@@ -60,7 +59,7 @@ def kmeans_step(points: DataFrame, centroids: DataFrame | CentroidSet, method: s
 
 def order_by_old_position(moved: DataFrame, old: CentroidSet) -> DataFrame:
     """Add `out_pos`: each centroid's line in an output file that is sorted by old x, then old y."""
-    return with_rank(moved.join(old.centres(), "cid"), [*CENTRE, "cid"], "out_pos").drop(*CENTRE)
+    return old.with_rank(moved.join(old.centres(), "cid"), [*CENTRE, "cid"], "out_pos").drop(*CENTRE)
 
 
 @dataclass(frozen=True)

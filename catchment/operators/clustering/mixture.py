@@ -1,17 +1,25 @@
-"""Gaussian mixtures: soft, elliptical clusters, refined from hard ones by expectation-maximisation."""
+"""Gaussian mixtures: soft, elliptical clusters, refined from hard ones by expectation-maximisation.
 
+Every point belongs a little to every component, so the components are broadcast and only their moments are
+shuffled. If they take several shares, a first set of passes adds up each point's total density.
+"""
+
+import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY
-from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.shapes import Shapes
-from catchment.plans.local import local_frame
-from catchment.plans.scratch import cached
+from catchment.operators.clustering.centroids import centroid_set
+from catchment.plans.scratch import cached, materialize
+from catchment.plans.shares import broadcast_each, fold_shares, shares
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MOMENTS = ("mass", "dx", "dy", "dxx", "dyy", "dxy")
 # Point-component pairs evaluated at once, so that the working arrays stay in the processor's cache.
@@ -25,41 +33,60 @@ def gaussian_mixture(points: DataFrame, centroids: DataFrame, steps: int = 5, ri
     `ridge` is added to both variances in every fit, so that repeated positions cannot collapse a component.
     """
     with cached(points.select(*XY)) as positions:
-        cids, shapes = Shapes.measure(positions, Centroids.collect(centroids))
-        for _ in range(steps if len(cids) else 0):
-            rows = sorted(_refit(positions, cids, shapes, ridge).collect())
-            cids, shapes = np.array([row.cid for row in rows]), Shapes.of_rows(rows)
-    components = shapes.faded(1 / max(shapes.weights.sum(), 1)).values + [0, 0, 0, ridge, ridge, 0]
-    schema = ", ".join(["cid bigint", *(f"{name} double" for name in Shapes.COLUMNS)])
-    return local_frame(points.sparkSession, zip(cids.tolist(), *components.T.tolist()), schema)
-
-
-def _refit(positions: DataFrame, cids: np.ndarray, shapes: Shapes, ridge: float) -> DataFrame:
-    """One step. Tasks sum membership-weighted moments about the old means, which avoids cancellation."""
-    covariances = shapes.covariances + ridge * np.eye(2)
-    log_scale = (np.log(shapes.weights) - np.linalg.slogdet(covariances)[1] / 2)[:, None]
-    inverse_xx, inverse_xy, _, inverse_yy = np.linalg.inv(covariances).reshape(-1, 4).T[:, :, None]
-    mean_x, mean_y = shapes.means.T
-    block = max(1, _PAIRS_PER_BLOCK // len(cids))
+        clusters = centroid_set(centroids).assign(positions).groupBy("cid")
+        components = materialize(
+            clusters.agg(
+                F.count("*").cast("double").alias("weight"),
+                *((F.var_pop(axis) + ridge).alias(f"var_{axis}") for axis in XY),
+                F.covar_pop("x", "y").alias("cov_xy"),
+                *(F.avg(axis).alias(axis) for axis in XY),
+            )
+        )
+        total = positions.count()
+        for _ in range(steps if total else 0):
+            components = _refit(positions, shares(components, "cid"), ridge)
+    return components.selectExpr("cid", f"weight / {total} AS weight", *XY, "var_x", "var_y", "cov_xy")
+
+
+def _refit(positions: DataFrame, parts: list[DataFrame], ridge: float) -> DataFrame:
+    if len(parts) > 1:
+        positions = fold_shares(positions.withColumn("log_total", F.lit(-np.inf)), parts, _add_density)
+    refitted = (materialize(_from_moments(positions, share, ridge)) for share in broadcast_each(parts))
+    return reduce(DataFrame.unionByName, refitted)
+
+
+def _add_density(positions: DataFrame, share: Broadcast) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = batch["log_total"].to_numpy().copy()
+            for rows, log_density, _ in _log_densities(batch, share.value):
+                totals[rows] = np.logaddexp(totals[rows], np.logaddexp.reduce(log_density))
+            yield batch.drop_columns("log_total").append_column("log_total", pa.array(totals))
+
+    return positions.mapInArrow(add, "x double, y double, log_total double")
+
+
+def _from_moments(positions: DataFrame, share: Broadcast, ridge: float) -> DataFrame:
+    """Tasks sum membership-weighted moments about the old means, which avoids cancellation."""
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(_MOMENTS), len(cids)))
+        totals = np.zeros((len(_MOMENTS), len(share.value)))
         for batch in batches:
-            x, y = batch.column("x").to_numpy(), batch.column("y").to_numpy()
-            for first in range(0, len(batch), block):
-                dx, dy = x[first : first + block] - mean_x[:, None], y[first : first + block] - mean_y[:, None]
-                dxx, dyy, dxy = dx * dx, dy * dy, dx * dy
-                log_density = log_scale - (inverse_xx * dxx + inverse_yy * dyy) / 2 - inverse_xy * dxy
-                membership = np.exp(log_density - log_density.max(axis=0))
-                membership /= membership.sum(axis=0)
+            for rows, log_density, terms in _log_densities(batch, share.value):
+                if "log_total" in batch.column_names:
+                    membership = np.exp(log_density - batch["log_total"].to_numpy()[rows])
+                else:
+                    membership = np.exp(log_density - log_density.max(axis=0))
+                    membership /= membership.sum(axis=0)
                 totals[0] += membership.sum(axis=1)
-                totals[1:] += [np.einsum("kn,kn->k", membership, term) for term in (dx, dy, dxx, dyy, dxy)]
-        yield pa.record_batch({"cid": cids, "mean_x": mean_x, "mean_y": mean_y, **dict(zip(_MOMENTS, totals))})
+                totals[1:] += [np.einsum("kn,kn->k", membership, term) for term in terms]
+        old = {name: share.value[name].to_numpy() for name in ("cid", *XY)}
+        yield pa.record_batch(old | dict(zip(_MOMENTS, totals)))
 
-    schema = ", ".join(["cid bigint", *(f"{name} double" for name in ("mean_x", "mean_y", *_MOMENTS))])
+    schema = ", ".join(["cid bigint", *(f"{name} double" for name in (*XY, *_MOMENTS))])
     return (
         positions.mapInArrow(partial_moments, schema)
-        .groupBy("cid", "mean_x", "mean_y")
+        .groupBy("cid", *XY)
         .agg(
             F.sum("mass").alias("weight"),
             *(F.try_divide(F.sum(name), F.sum("mass")).alias(name) for name in _MOMENTS[1:]),
@@ -68,10 +95,25 @@ def _refit(positions: DataFrame, cids: np.ndarray, shapes: Shapes, ridge: float)
         .selectExpr(
             "cid",
             "weight",
-            "mean_x + dx AS x",
-            "mean_y + dy AS y",
-            "dxx - dx * dx AS var_x",
-            "dyy - dy * dy AS var_y",
+            "x + dx AS x",
+            "y + dy AS y",
+            f"dxx - dx * dx + {ridge}D AS var_x",
+            f"dyy - dy * dy + {ridge}D AS var_y",
             "dxy - dx * dy AS cov_xy",
         )
     )
+
+
+def _log_densities(points: pa.RecordBatch, components: pa.Table) -> Iterator[tuple[slice, np.ndarray, tuple]]:
+    """For one block of rows after another: weighted log densities by component and point, and the moments' terms."""
+    names = ("weight", "x", "y", "var_x", "var_y", "cov_xy")
+    weight, mean_x, mean_y, var_x, var_y, cov_xy = (components[name].to_numpy()[:, None] for name in names)
+    determinant = var_x * var_y - cov_xy * cov_xy
+    log_scale = np.log(weight) - np.log(determinant) / 2
+    inverse_xx, inverse_yy, inverse_xy = var_y / determinant, var_x / determinant, -cov_xy / determinant
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    block = 1 + _PAIRS_PER_BLOCK // (1 + len(components))
+    for rows in (slice(first, first + block) for first in range(0, len(points), block)):
+        dx, dy = x[rows] - mean_x, y[rows] - mean_y
+        dxx, dyy, dxy = dx * dx, dy * dy, dx * dy
+        yield rows, log_scale - (inverse_xx * dxx + inverse_yy * dyy) / 2 - inverse_xy * dxy, (dx, dy, dxx, dyy, dxy)

@@ -1,6 +1,7 @@
 """K-means from several starting sets at once, all sharing the same passes over the points."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from catchment import settings
 from catchment.errors import CentroidError
 from catchment.functions.geometry import XY
-from catchment.operators.clustering.centroids import Centroids
+from catchment.operators.clustering.centroids import Centroids, CentroidSet, centroid_set
 from catchment.operators.clustering.grid import CandidateGrid
-from catchment.operators.clustering.lloyd import DEFAULT_STEPS, Step, cluster_means
-from catchment.plans.local import collect_at_most, local_frame
+from catchment.operators.clustering.lloyd import DEFAULT_STEPS, Step, cluster_means, fit
+from catchment.plans.local import local_frame
 from catchment.plans.scratch import cached
 
 # Starts whose error is within this factor of the lowest count as equally good.
@@ -29,8 +30,10 @@ def assign_to_each(points: DataFrame, models: Sequence[Centroids]) -> DataFrame:
     return grid.search(points.withColumn("model", F.expr(f"explode(sequence(0, {len(models) - 1}))")))
 
 
-def fit_each(points: DataFrame, starts: Sequence[Centroids], steps: int = DEFAULT_STEPS) -> list[Step]:
-    """The last step of k-means from every start, at the price of one pass over the points per step."""
+def fit_each(points: DataFrame, starts: Sequence[CentroidSet], steps: int = DEFAULT_STEPS) -> list[Step]:
+    """The last step of k-means from every start. Starts held by the client share one pass per step."""
+    if not all(isinstance(start, Centroids) for start in starts):
+        return [fit(points, start, steps) for start in starts]
     before = after = list(starts)
     with cached(points.select(*XY)) as positions:
         for _ in range(steps):
@@ -45,21 +48,27 @@ def fit_each(points: DataFrame, starts: Sequence[Centroids], steps: int = DEFAUL
 
 def compare_starts(points: DataFrame, start_sets: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
     """Per `set_name` of `start_sets`: `k_start`, `k_final`, final `sse`, and whether it is `best` for its k."""
-    spark = points.sparkSession
-    rows = collect_at_most(start_sets, settings.LOCAL_CENTROIDS.of(spark), "starting centroids in all sets")
-    if not rows:
+    limit = settings.LOCAL_CENTROIDS.of(points.sparkSession)
+    reports, together, held = [], [], 0
+    for name, size in start_sets.groupBy("set_name").count().orderBy("set_name").toLocalIterator():
+        if together and held + size > limit:
+            reports.append(_rate(points, start_sets, together, steps))
+            together, held = [], 0
+        together, held = [*together, name], held + size
+    if not together:
         raise CentroidError("there is no starting set")
-    names = sorted({row.set_name for row in rows})
-    starts = [Centroids(spark, [row for row in rows if row.set_name == name], start_sets.schema) for name in names]
-    finals = [step.after for step in fit_each(points, starts, steps)]
+    report = reduce(DataFrame.unionByName, reports, _rate(points, start_sets, together, steps))
+    return report.withColumn("best", F.col("sse") <= _SAME_ERROR * F.min("sse").over(Window.partitionBy("k_start")))
 
-    sizes = local_frame(
-        spark,
-        zip(range(len(names)), names, map(len, starts), map(len, finals)),
-        "model int, set_name string, k_start bigint, k_final bigint",
-    )
-    errors = assign_to_each(points.select(*XY), finals).groupBy("model").agg(F.expr("sum(distance * distance) AS sse"))
-    lowest = F.min("sse").over(Window.partitionBy("k_start"))
-    return errors.join(F.broadcast(sizes), "model").select(
-        "set_name", "k_start", "k_final", "sse", (F.col("sse") <= _SAME_ERROR * lowest).alias("best")
-    )
+
+def _rate(points: DataFrame, start_sets: DataFrame, names: Sequence[str], steps: int) -> DataFrame:
+    """`set_name`, `k_start`, `k_final` and `sse` of one large set, or of several that together are small."""
+    starts = [centroid_set(start_sets.where(F.col("set_name") == name)) for name in names]
+    finals = [step.after for step in fit_each(points, starts, steps)]
+    if len(finals) == 1:
+        assigned = finals[0].assign(points.select(*XY)).withColumn("model", F.lit(0))
+    else:
+        assigned = assign_to_each(points.select(*XY), finals)
+    errors = dict(assigned.groupBy("model").agg(F.expr("sum(distance * distance)")).collect())
+    rows = ((names[model], len(starts[model]), len(finals[model]), sse) for model, sse in errors.items())
+    return local_frame(points.sparkSession, rows, "set_name string, k_start bigint, k_final bigint, sse double")

@@ -2,6 +2,7 @@
 
 Small groups are shuffled once, in bundles, and a task runs all their steps in memory. Hot groups never meet in
 one task: their points stay spread out, and each step is a Spark job in which only models and partial sums move.
+From a start too large for the client, all groups go step by step, and a task searches one group's model.
 """
 
 import numpy as np
@@ -12,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from catchment import settings
 from catchment.functions.geometry import REQUIRE_POSITION, XY
-from catchment.operators.clustering.centroids import Centroids
+from catchment.operators.clustering import box_search
+from catchment.operators.clustering.centroids import Centroids, CentroidSet, centroid_set
 from catchment.operators.clustering.lloyd import DEFAULT_STEPS, cluster_means
-from catchment.operators.clustering.nearest import nearest_among
-from catchment.plans.joins import join_sides, lookup
+from catchment.operators.clustering.nearest import PRUNING_SLACK, nearest_among
+from catchment.plans.joins import Salting, join_sides, lookup
 from catchment.plans.scratch import cached, materialize
 
 # A bundle holds about this many points times centroids, which also bounds the size of its models.
@@ -26,8 +28,10 @@ def kmeans_per_group(points: DataFrame, centroids: DataFrame, group: str, steps:
     """`cid`, `x`, `y` and `n` for every non-null value of `group`, each fitted from the same start."""
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    start = Centroids.collect(centroids)
+    start = centroid_set(centroids)
     members = points.select(group, *XY).where(F.isnotnull(group))
+    if not isinstance(start, Centroids):
+        return _fit_stepwise(members, start, group, steps)
     sizes = materialize(members.groupBy(group).agg(F.count("*").alias("size")))
     is_hot = F.col("size") > settings.HOT_KEY_ROWS.of(points.sparkSession)
     hot_count, small_points = sizes.agg(F.count_if(is_hot), F.sum(F.when(~is_hot, F.col("size")))).first()
@@ -36,19 +40,33 @@ def kmeans_per_group(points: DataFrame, centroids: DataFrame, group: str, steps:
     if not hot_count:
         return _fit_small_groups(members, start, group, steps, bundles)
     small, hot = (lookup(members, sizes.where(is_hot), group, how) for how in ("left_anti", "left_semi"))
-    return _fit_small_groups(small, start, group, steps, bundles).unionByName(_fit_hot_groups(hot, start, group, steps))
+    return _fit_small_groups(small, start, group, steps, bundles).unionByName(_fit_stepwise(hot, start, group, steps))
 
 
-def _fit_hot_groups(members: DataFrame, start: Centroids, group: str, steps: int) -> DataFrame:
+def _fit_stepwise(members: DataFrame, start: CentroidSet, group: str, steps: int) -> DataFrame:
     with cached(members):
         models = materialize(cluster_means(start.assign(members), by=[group]))
         for _ in range(steps - 1):
             candidates = models.selectExpr(group, "cid", "x AS centre_x", "y AS centre_y")
-            assigned = nearest_among(*join_sides(members, candidates, group))
+            if isinstance(start, Centroids):
+                assigned = nearest_among(*join_sides(members, candidates, group))
+            else:
+                assigned = _search_own_model(members, candidates, group)
             models = materialize(cluster_means(assigned, by=[group]), replacing=models)
     return models
 
 
+def _search_own_model(members: DataFrame, candidates: DataFrame, group: str) -> DataFrame:
+    salting, columns = Salting.detect(members, group), members.columns
+
+    def search(block: pa.Table, model: pa.Table) -> pa.Table:
+        return box_search.with_nearest(block.select(columns), model, "sqrt", PRUNING_SLACK)
+
+    blocks, models = (side.groupBy(*salting.keys) for side in (salting.split(members), salting.repeat(candidates)))
+    schema = StructType([*members.schema, *StructType.fromDDL("cid bigint, distance double")])
+    return blocks.cogroup(models).applyInArrow(search, schema)
+
+
 def _fit_small_groups(members: DataFrame, start: Centroids, group: str, steps: int, bundles: int) -> DataFrame:
     cids, positions = start.cids, start.positions
 

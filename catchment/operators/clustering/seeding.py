@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY
 from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.variants import Intake
+from catchment.operators.clustering.lloyd import cluster_sums
 from catchment.plans.local import collect_first, local_frame
 from catchment.plans.scratch import cached
 
@@ -63,13 +63,25 @@ def self_started(points: DataFrame, count: int, steps: int = 2, seed: int = 0) -
     with cached(points.select(*XY)) as positions:
         centres = _oversample(positions, count, seed)
         if len(centres) > count:
-            intake = Intake.measure(positions, Centroids.at(spark, centres))
-            centres = _cluster_summary(intake.means(centres), intake.counts, count, np.random.default_rng(seed))
+            centres = _cluster_summary(*_step(positions, centres), count, np.random.default_rng(seed))
         for _ in range(steps):
-            centres = Intake.measure(positions, Centroids.at(spark, centres)).means(centres)
+            centres, _ = _step(positions, centres)
     return Centroids.at(spark, np.unique(centres, axis=0))
 
 
+def _step(positions: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres after one step, and the number of points that each received."""
+    counts, sums = np.zeros(len(centres)), np.zeros_like(centres)
+    for slot, n, *total in cluster_sums(Centroids.at(positions.sparkSession, centres).assign(positions)).collect():
+        counts[slot], sums[slot] = n, total
+    return _means(counts, sums, centres), counts
+
+
+def _means(counts: np.ndarray, sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean of each centre's points, or its old position if it received none."""
+    return np.divide(sums, counts[:, None], out=centres.copy(), where=counts[:, None] > 0)
+
+
 def _oversample(positions: DataFrame, count: int, seed: int) -> np.ndarray:
     """Distinct positions, each pass drawing in proportion to the squared distance from the earlier ones."""
     found = np.array(collect_first(positions, XY, 1)).reshape(-1, 2)
@@ -106,5 +118,5 @@ def _cluster_summary(means: np.ndarray, weights: np.ndarray, count: int, random:
     for _ in range(_SUMMARY_STEPS):
         nearest = squared_gaps(centres).argmin(axis=0)
         sums = np.stack([np.bincount(nearest, weights * axis, count) for axis in means.T], axis=1)
-        centres = Intake(np.bincount(nearest, weights, count), sums).means(centres)
+        centres = _means(np.bincount(nearest, weights, count), sums, centres)
     return centres

@@ -1,123 +1,150 @@
-"""Finding the number of clusters by splitting the points into many pieces and merging those that belong together.
+"""Finding clouds of unknown number, by splitting the plane into hills of density and merging the doubtful ones.
 
-Splitting only where a single split pays would stall at once, since a field of many clouds looks uniform
-from afar. So Spark passes first carve the points into far more pieces than there are clouds. The pieces are
-then merged by classification likelihood (Fraley and Raftery, 1998), which needs only their shapes.
+Points are summed into square cells, and the cells are dealt into overlapping tiles. Within a tile, every cell climbs
+to its nearest peak, and neighbouring hills merge unless a real valley parts them. A cloud that is wider than the
+overlap is put together afterwards. No step is limited by the number of clouds, and none reaches the client.
 """
 
-from dataclasses import dataclass
+import math
+from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from catchment.functions.geometry import XY
-from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.shapes import Shapes
-from catchment.plans.scratch import cached
+from catchment.functions.geometry import REQUIRE_POSITION, XY
+from catchment.operators.clustering import peaks
+from catchment.operators.clustering.centroids import CentroidSet, centroid_set
+from catchment.plans.joins import lookup
+from catchment.plans.ordering import with_rank
+from catchment.plans.scratch import materialize
 
-_SMALLEST_DIVISIBLE = 16
-# Either half of a normal distribution has its mean 0.8 standard deviations from the middle.
-_QUARTERS = 0.8 * np.array([[-1, -1], [-1, 1], [1, -1], [1, 1]])
-
-# A cluster's prominence is its density times its weight, each as a share of a typical cluster's. Noise is thin, and
-# the fringe of a cloud is thin and light. A cluster is background if it lacks prominence or has only a handful of
-# points, unless it holds a fair share of all points.
-_LEAST_PROMINENCE = 0.01
-_HANDFUL = 5
-_FAIR_SHARE = 0.05
+cloudpickle.register_pickle_by_value(peaks)
 
+CELL_TYPE = "struct<x: bigint, y: bigint>"
 
-def choose_centroids(points: DataFrame, most_pieces: int = 1024) -> Centroids:
-    """One centroid per cloud of points, numbered by x, then y. Thin noise and outliers get none.
+_TILE_CELLS = 256
+_OVERLAP = 48
+# Cell numbers stop here, so that arithmetic on them cannot overflow however far out a point lies.
+_LAST_CELL = 2.0**60
 
-    `most_pieces` is the resolution and should be several times the largest plausible number of clouds.
-    """
-    with cached(points.select(*XY)) as positions:
-        grouping = merge(carve(positions, np.zeros((1, 2)), most_pieces))
-    return Centroids.at(points.sparkSession, np.unique(grouping.clusters.means[~grouping.background], axis=0))
+# A cloud is background if it has less than a handful of points, or this share of a typical cloud's peak density.
+_HANDFUL = 5
+_FAINTEST_PEAK = 0.03
 
+# Cells blur the clouds if halving them gains this many nats per point. For a normal cloud that is so down to about
+# 2.3 standard deviations, and a few cells across that width resolve it well.
+_BLURRING_GAIN = 0.25
+_CELLS_ACROSS = 4.5
+_SIZES_PER_PASS = 6
 
-def carve(positions: DataFrame, start: np.ndarray, most_pieces: int, settling_steps: int = 2) -> Shapes:
-    """Quarter the pieces with the largest squared error along their own axes, pass after pass."""
 
-    def measure(centres: np.ndarray) -> Shapes:
-        return Shapes.measure(positions, Centroids.at(positions.sparkSession, centres))[1]
+def choose_centroids(points: DataFrame, side: float | None = None) -> CentroidSet:
+    """One centroid per cloud of points, numbered by x, then y. Thin noise and outliers get none.
 
-    pieces = measure(start)
+    `side` is that of the cells, about a tenth of a cloud's width; by default it is measured from the points.
+    Repeated positions weigh in a centroid but not in the density, so a stuck sender does not split a cloud.
+    """
+    positions = materialize(points.where(f"{REQUIRE_POSITION} IS NULL").groupBy(*XY).agg(F.count("*").alias("n")))
+    cells = positions.groupBy(grid_cell(side or natural_side(positions)).alias("cell")).agg(
+        F.count("*").cast("double").alias("height"),
+        F.sum("n").alias("weight"),
+        *(F.sum(F.col(axis) * F.col("n")).alias(f"sum_{axis}") for axis in XY),
+    )
+    found = prominent_clouds(with_peaks(cells)).select(*XY)
+    return centroid_set(with_rank(found, XY, "cid"), allow_empty=True)
+
+
+def grid_cell(side: float) -> Column:
+    """The square of the given side that holds (`x`, `y`)."""
+    return F.struct(
+        *(F.expr(f"floor(greatest(-{_LAST_CELL}D, least({_LAST_CELL}D, {axis} / {side}D))) AS {axis}") for axis in XY)
+    )
+
+
+def with_peaks(cells: DataFrame) -> DataFrame:
+    """Store distinct rows of `cell` and `height`, a count, adding its smoothed `density` and its cloud's `peak` cell."""
+    span = _TILE_CELLS + 2 * _OVERLAP
+
+    def corners(axis: str) -> Column:
+        edges = (F.col(f"cell.{axis}") + reach for reach in (-_OVERLAP, _OVERLAP))
+        return F.explode(F.array_distinct(F.array(*(edge - F.pmod(edge, _TILE_CELLS) - _OVERLAP for edge in edges))))
+
+    def label(tile: pa.Table) -> pa.Table:
+        cell = tile["cell"].combine_chunks()
+        places = np.array([cell.field(axis).to_numpy() - tile[f"_corner_{axis}"].to_numpy() for axis in XY])
+        peak, density = peaks.find_peaks(places, tile["height"].to_numpy(), span)
+        labelled = tile.append_column("density", [density]).append_column("peak", cell.take(peak))
+        is_own = ((places >= _OVERLAP) & (places < span - _OVERLAP)).all(axis=0)
+        return labelled.filter(is_own).drop_columns(["_corner_x", "_corner_y"])
+
+    schema = cells.selectExpr("*", "double(NULL) AS density", "cell AS peak").schema.toNullable()
+    tiled = cells.withColumn("cell", F.col("cell").cast(CELL_TYPE))
+    tiled = tiled.withColumn("_corner_x", corners("x")).withColumn("_corner_y", corners("y"))
+    labelled = materialize(tiled.groupBy("_corner_x", "_corner_y").applyInArrow(label, schema))
+    # What one tile took for a peak may be only a slope to the tile that owns it.
     while True:
-        errors = np.where(pieces.weights >= _SMALLEST_DIVISIBLE, pieces.weights * pieces.spreads, 0)
-        room = max(0, most_pieces - len(pieces)) // 3
-        chosen = np.argsort(-errors, kind="stable")[: min(room, np.count_nonzero(errors))]
-        if 10 * len(chosen) <= len(pieces):
-            break
-        variances, axes = np.linalg.eigh(pieces.covariances[chosen])
-        offsets = np.einsum("pij,pj,qj->pqi", axes, np.sqrt(np.maximum(variances, 0)), _QUARTERS)
-        quarters = (pieces.means[chosen, None] + offsets).reshape(-1, 2)
-        count, pieces = len(pieces), measure(np.vstack([np.delete(pieces.means, chosen, axis=0), quarters]))
-        if len(pieces) <= count:
+        slopes = labelled.where("cell <> peak").selectExpr("cell AS peak", "peak AS higher")
+        corrections = slopes.join(labelled.select("peak").distinct(), "peak")
+        if corrections.isEmpty():
+            return labelled
+        corrected = lookup(labelled, materialize(corrections), "peak", "left")
+        labelled = materialize(corrected.withColumn("peak", F.coalesce("higher", "peak")).drop("higher"), labelled)
+
+
+def prominent_clouds(labelled: DataFrame, *measures: Column) -> DataFrame:
+    """Per `peak` that is not background: the `weight`, mean `x` and `y`, and further measures of its cells."""
+    clouds = labelled.groupBy("peak").agg(
+        F.max("density").alias("density"),
+        *((F.sum(f"sum_{axis}") / F.sum("weight")).alias(axis) for axis in XY),
+        *measures,
+        F.sum("weight").alias("weight"),
+    )
+    # Rounded logarithms take few values, which keeps this weighted quantile small.
+    typical = F.exp(F.percentile(F.round(F.ln("density"), 1), 0.25, F.ceil("weight")))
+    usual_density, heaviest = clouds.agg(typical, F.max("weight")).first()
+    dense = F.col("density") >= _FAINTEST_PEAK * (usual_density or 0)
+    return clouds.where(dense & (F.col("weight") >= min(_HANDFUL, (heaviest or 0) / 2))).drop("density")
+
+
+def natural_side(positions: DataFrame) -> float:
+    """A cell side that resolves the smallest clouds among stored, distinct positions.
+
+    A field of many clouds looks even from afar, so the search goes down to cells that are mostly single points,
+    and then looks upwards for the first size that blurs something.
+    """
+    extent = positions.agg(F.greatest(*(F.max(axis) / 2 - F.min(axis) / 2 for axis in XY))).first()[0]
+    if not extent:
+        return 1.0
+    sides, crowding = [], []
+    for step in count(1):
+        finest = extent * 2.0 ** (2 - step * _SIZES_PER_PASS)
+        sides = [finest * 2**level for level in range(_SIZES_PER_PASS)] + sides
+        crowding = _crowding(positions, finest) + crowding
+        if crowding[1] < 0 or finest < 1e-290:
             break
-    for _ in range(settling_steps):
-        pieces = measure(pieces.means)
-    return pieces
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """Merged `clusters`, which of them are `background`, and for each piece the index of its cluster."""
-
-    clusters: Shapes
-    background: np.ndarray
-    cluster_of: np.ndarray
-
-
-def merge(pieces: Shapes) -> Grouping:
-    """Join the best-fitting pair again and again, and keep the stage with the best penalised likelihood."""
-    if not len(pieces):
-        return Grouping(pieces, np.zeros(0, dtype=bool), np.zeros(0, dtype=int))
-    grain = _grain(pieces)
-
-    def likelihood(shapes: Shapes) -> np.ndarray:
-        # Detail finer than a piece cannot be seen, least of all in a piece with few points.
-        blur = grain * (0.5 + 4 / (shapes.weights + 4))
-        return shapes.weights * np.log(shapes.weights / shapes.areas(blur))
-
-    def gains_with(index: int) -> np.ndarray:
-        gains = likelihood(clusters[index].pooled_with(clusters)) - alone - alone[index]
-        return np.where((owner == everyone) & (everyone != index), gains, -np.inf)
-
-    clusters, alone = Shapes(pieces.values.copy()), likelihood(pieces)
-    everyone = np.arange(len(pieces))
-    owner = everyone.copy()
-    gains = np.array([gains_with(index) for index in everyone])
-    penalty = np.log(max(pieces.weights.sum(), 1))
-    score, best = 0.0, (0.0, owner.copy(), clusters.values.copy())
-    for _ in range(len(pieces) - 1):
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        score += gains[kept, absorbed] + penalty
-        clusters.values[kept] = clusters[kept].pooled_with(clusters[absorbed]).values[0]
-        alone[kept] = likelihood(clusters[kept])[0]
-        owner[owner == absorbed] = kept
-        gains[absorbed] = gains[:, absorbed] = -np.inf
-        gains[kept] = gains[:, kept] = gains_with(kept)
-        if score >= best[0]:
-            best = (score, owner.copy(), clusters.values.copy())
-
-    survivors, cluster_of = np.unique(best[1], return_inverse=True)
-    merged = Shapes(best[2][survivors])
-    return Grouping(merged, _is_background(merged, grain), cluster_of)
-
-
-def _grain(pieces: Shapes) -> float:
-    """Variance per axis of a typical piece, or a tiny share of the whole extent if pieces have none."""
-    spreads = pieces.spreads[pieces.spreads > 0]
-    return np.median(spreads) / 2 if len(spreads) else (np.ptp(pieces.means, axis=0).max() or 1.0) ** 2 * 1e-12
-
-
-def _is_background(clusters: Shapes, grain: float) -> np.ndarray:
-    def share_of_typical(measure: np.ndarray) -> np.ndarray:
-        return np.minimum(1, measure / np.quantile(measure, 0.25, weights=weights, method="inverted_cdf"))
-
-    weights = clusters.weights
-    prominence = share_of_typical(weights / clusters.areas(grain / 2)) * share_of_typical(weights)
-    faint = (prominence < _LEAST_PROMINENCE) | (weights < min(_HANDFUL, weights.max()))
-    return faint & (weights < _FAIR_SHARE * weights.sum())
+    if crowding[-1] < math.log(2 * _HANDFUL):
+        # So few positions have no shape, and each is a cloud of its own.
+        return sides[0] / _CELLS_ACROSS
+
+    # Halving the cells of an even spread quarters their counts, and any less is information gained. Where cells
+    # are nearly empty there is a false gain, which unlike a real one shrinks as they widen.
+    gains = [math.log(4) - (coarse - fine) for fine, coarse in pairwise(crowding)]
+    for level, (finer_gain, gain) in enumerate(pairwise(gains), 1):
+        if gain > max(_BLURRING_GAIN, finer_gain) and crowding[level] > 0:
+            return sides[level] * 2 ** (max(_BLURRING_GAIN - finer_gain, 0) / (gain - finer_gain)) / _CELLS_ACROSS
+    return extent / _CELLS_ACROSS
+
+
+def _crowding(positions: DataFrame, finest: float) -> list[float]:
+    """For cells of `finest` and of each double side: the mean logarithm of the count expected in a point's cell."""
+    cells = positions.groupBy(*(F.rint(F.col(axis) / finest).alias(axis) for axis in XY)).agg(F.count("*").alias("n"))
+    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_SIZES_PER_PASS - 1))))
+    parents = (F.rint((F.col(axis) + 0.5) / F.pow(2, "level") - 0.5) for axis in XY)
+    counted = levels.groupBy("level", *parents).agg(F.sum("n").alias("n")).withColumn("even", F.expr("n - n % 2"))
+    # Grassberger's estimate, which unlike ln(n) is nearly unbiased for small counts.
+    logarithm = "if(even = 0, -1.27D, ln(even) + 1 / (6D * even * even))"
+    means = counted.groupBy("level").agg(F.expr(f"sum(n * {logarithm}) / sum(n)"))
+    return [mean for _, mean in sorted(means.collect())]

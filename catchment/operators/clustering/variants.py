@@ -1,18 +1,18 @@
 """K-means with other rules for stopping, for moving centroids, or for what counts as a point."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment import settings
 from catchment.functions.geometry import XY, cell_of
-from catchment.operators.clustering.centroids import Centroids, centroid_set
-from catchment.operators.clustering.lloyd import DEFAULT_STEPS, cluster_sums, fit, merge_sums, sum_columns, with_means
-from catchment.plans.local import local_frame
+from catchment.operators.clustering.centroids import CentroidSet, centroid_set
+from catchment.operators.clustering.lloyd import DEFAULT_STEPS, fit, merge_sums, sum_columns, with_means
 from catchment.plans.medians import exact_medians
-from catchment.plans.scratch import cached, materialize, temporary_tables
+from catchment.plans.ordering import with_rank
+from catchment.plans.scratch import cached, materialize
 
 
 def until_stable(points: DataFrame, centroids: DataFrame, tolerance: float, most_steps: int) -> DataFrame:
@@ -56,44 +56,52 @@ def step_history(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT_S
     )
 
 
-def refill_empty(points: DataFrame, centroids: DataFrame | Centroids, steps: int = DEFAULT_STEPS) -> DataFrame:
+def refill_empty(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
     """K-means that keeps every centroid: `cid`, `x`, `y`, `n` of the last step, and `refills`.
 
     After each step the centroids without points move, in cid order, to the distinct positions that were
     farthest from their own centroid (ties: lower x, then lower y).
     """
-    current = Centroids.collect(centroids)
-    counts, refills = np.zeros((2, len(current)), dtype=np.int64)
+    current = centroid_set(centroids)
+    current = current.successor(current.table.withColumn("refills", F.lit(0)))
     with cached(points.select(*XY)) as positions:
         for _ in range(steps):
             assigned = current.assign(positions)
-            clusters = assigned.groupBy("cid").agg(F.avg("x"), F.avg("y"), F.count("*"), F.max("distance"))
-            moved, counts, radii = current.positions.copy(), np.zeros_like(counts), []
-            for cid, x, y, n, radius in clusters.collect():
-                slot = current.slots(cid)
-                moved[slot], counts[slot] = (x, y), n
-                radii.append(radius)
-            empty = np.flatnonzero(counts == 0)
-            for slot, position in zip(empty, _worst_served(assigned, len(empty), radii)):
-                moved[slot] = position
-                refills[slot] += 1
-            current = Centroids.at(current.spark, moved, current.cids)
-    rows = ((*row, n, times) for row, n, times in zip(current.rows, counts.tolist(), refills.tolist()))
-    return local_frame(current.spark, rows, "cid bigint, x double, y double, n bigint, refills int")
-
-
-def _worst_served(assigned: DataFrame, count: int, radii: list[float]) -> list[tuple[float, float]]:
-    if count == 0:
-        return []
+            current = current.successor(_moved_or_idle(current, assigned))
+            if idle_count := current.table.where("n = 0").count():
+                current = current.successor(_refilled(current, _worst_served(current, assigned, idle_count)))
+    return current.table.select("cid", *XY, "n", "refills")
+
+
+def _moved_or_idle(centroids: CentroidSet, assigned: DataFrame) -> DataFrame:
+    """The set's table after a step in which idle centroids stay put, with each one's `n` and its `radius`."""
+    clusters = assigned.groupBy("cid").agg(*sum_columns(), F.max("distance").alias("radius"))
+    joined = centroids.table.drop("n", "radius").join(clusters, "cid", "left")
+    moved = joined.withColumns({axis: F.expr(f"coalesce(sum_{axis} / n, {axis})") for axis in XY})
+    return moved.drop("sum_x", "sum_y").fillna(0, ["n", "radius"])
+
+
+def _worst_served(moved: CentroidSet, assigned: DataFrame, count: int) -> DataFrame:
+    """At least the `count` farthest distinct positions, as `new_x` and `new_y` by their `place`."""
     # Each cluster's farthest point is a distinct position, so nothing nearer than `count` of them can rank.
-    least = sorted(radii)[-count] if count <= len(radii) else 0.0
-    far = assigned.where(F.col("distance") >= least).select(*XY, "distance").distinct()
-    return [(row.x, row.y) for row in far.orderBy(F.desc("distance"), *XY).limit(count).collect()]
+    radii = moved.with_rank(moved.table.selectExpr("-radius AS rank_by", "radius"), ["rank_by"], "place")
+    far = assigned.where(F.col("distance") >= radii.where(F.col("place") == count - 1).first().radius)
+    far, order = far.select(*XY, "distance").distinct(), [F.desc("distance"), *XY]
+    if count <= settings.LOCAL_ROWS.of(far.sparkSession):
+        far = far.orderBy(*order).limit(count)
+    return with_rank(far, order, "place").selectExpr("place", "x AS new_x", "y AS new_y")
+
+
+def _refilled(moved: CentroidSet, targets: DataFrame) -> DataFrame:
+    moves = moved.with_rank(moved.table.where("n = 0").select("cid"), ["cid"], "place").join(targets, "place")
+    return moved.table.join(moves, "cid", "left").selectExpr(
+        "cid", *(f"coalesce(new_{axis}, {axis}) AS {axis}" for axis in XY), "n", "refills + nvl2(place, 1, 0) AS refills"
+    )
 
 
 def median_centres(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
     """K-means whose centroids move to the exact median x and median y, which outliers cannot drag."""
-    current = Centroids.collect(centroids)
+    current = centroid_set(centroids)
     with cached(points.select(*XY)) as positions:
         for _ in range(steps):
             members = current.attach(current.assign(positions), current.centres())
@@ -102,7 +110,6 @@ def median_centres(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT
                 ["cid", "is_x"],
                 value="if(is_x, x, y)",
                 guess="if(is_x, centre_x, centre_y)",
-                most_groups=2 * len(current),
             )
             measures = ("max_by(median, is_x) AS x", "min_by(median, is_x) AS y", "max(n) AS n")
             current = current.successor(by_axis.groupBy("cid").agg(*map(F.expr, measures)))
@@ -124,39 +131,6 @@ def weighted_cells(cells: DataFrame, centroids: DataFrame, steps: int = DEFAULT_
     return last.after.table
 
 
-@dataclass(frozen=True)
-class Intake:
-    """The points that each centroid of a small set received: `counts` and coordinate `sums`."""
-
-    counts: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def nothing(cls, centroid_count: int) -> "Intake":
-        return cls(np.zeros(centroid_count, dtype=np.int64), np.zeros((centroid_count, 2)))
-
-    @classmethod
-    def measure(cls, points: DataFrame, centroids: Centroids) -> "Intake":
-        intake = cls.nothing(len(centroids))
-        for cid, n, sum_x, sum_y in cluster_sums(centroids.assign(points)).collect():
-            slot = centroids.slots(cid)
-            intake.counts[slot], intake.sums[slot] = n, (sum_x, sum_y)
-        return intake
-
-    def __add__(self, other: "Intake") -> "Intake":
-        return Intake(self.counts + other.counts, self.sums + other.sums)
-
-    def means(self, positions: np.ndarray) -> np.ndarray:
-        """The mean of each centroid's points, or its old position if it received none."""
-        return self.blend(positions, np.zeros(len(positions)))[0]
-
-    def blend(self, positions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """New positions and weights, where each old position counts as much as `weights` points."""
-        moved, total, fed = positions.copy(), weights + self.counts, self.counts > 0
-        moved[fed] = (weights[fed, None] * positions[fed] + self.sums[fed]) / total[fed, None]
-        return moved, total
-
-
 def minibatch(
     points: DataFrame, centroids: DataFrame, batches: int = 6, points_per_centroid: int = 200, seed: int = 0
 ) -> DataFrame:
@@ -166,14 +140,13 @@ def minibatch(
     hold back a centroid that still has far to go. All batches come from one sampling pass, and `n` counts all
     points, not only the sampled ones.
     """
-    current = Centroids.collect(centroids)
+    current = centroid_set(centroids)
     positions = points.select(*XY)
     share = min(1.0, points_per_centroid * len(current) / max(positions.count(), 1))
     pool_share = min(1.0, share * batches)
-    with temporary_tables(), cached(materialize(positions.sample(pool_share, seed))) as pool:
+    with cached(materialize(positions.sample(pool_share, seed))) as pool:
         for batch_seed in np.random.default_rng(seed).integers(2**31, size=batches).tolist():
-            intake = Intake.measure(pool.sample(share / pool_share, batch_seed), current)
-            current = Centroids.at(current.spark, intake.means(current.positions), current.cids)
-    sizes = Intake.measure(positions, current).counts.tolist()
-    rows = ((*row, n) for row, n in zip(current.rows, sizes))
-    return local_frame(current.spark, rows, "cid bigint, x double, y double, n bigint")
+            batch = pool.sample(share / pool_share, batch_seed)
+            current = current.successor(_moved_or_idle(current, current.assign(batch)))
+    sizes = current.assign(positions).groupBy("cid").agg(F.count("*").alias("n"))
+    return current.table.select("cid", *XY).join(sizes, "cid", "left").fillna(0, "n")

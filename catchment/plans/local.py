@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from catchment.errors import TooManyRowsError
-
 _MOST_FETCHED_ROWS = 4_000_000
 
 
@@ -21,14 +19,6 @@ def collect_first(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     return rows.coalesce(1 + _MOST_FETCHED_ROWS // max(count, 100)).orderBy(*order).limit(count).collect()
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All the rows, sorted; raises instead of fetching more than `limit`."""
-    found = rows.orderBy(*rows.columns).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise TooManyRowsError(f"more than {limit} {what}")
-    return found
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of the given rows whose exact size is known to the optimizer."""
     if isinstance(schema, str):

@@ -5,43 +5,42 @@ bin that holds the middle. Only histograms are shuffled.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catchment import settings
-from catchment.plans.local import collect_at_most, local_frame
+from catchment.plans.joins import lookup
+from catchment.plans.scratch import materialize
 
 _BINS = 2048
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str, guess: str, most_groups: int) -> DataFrame:
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, guess: str) -> DataFrame:
     """One row per group: the `median` of its finite values and `n`, their number.
 
     For an even `n` the median is the mean of the two middle values. `guess` is constant within a group and
-    affects speed only: the nearer it is to the median, the fewer passes are needed. One interval per group
-    is kept in the client, so the caller states how many groups there can be.
+    affects speed only: the nearer it is to the median, the fewer passes are needed.
     """
-    spark = rows.sparkSession
-    values = rows.selectExpr(*group, f"{value} AS value", f"greatest(-1e290, least(1e290, {value} - {guess})) AS gap")
+    gap = f"greatest(-1e290, least(1e290, {value} - {guess})) AS gap"
+    values = rows.selectExpr(f"struct({', '.join(group)}) AS _group", f"{value} AS value", gap)
     # Veltkamp's splitting rounds the gap to six significant bits, which gives bins that need no bounds and
     # are finest around the guess.
     spread_out = f"gap * {2.0**47 + 1}D"
-    first_bins = values.selectExpr(
-        *group, "value", "bigint(NULL) AS n", "0L AS below", f"{spread_out} - ({spread_out} - gap) AS bin"
-    )
-    intervals = _middle_bin(first_bins, group)
+    binned = values.selectExpr("*", "bigint(NULL) AS n", "0L AS below", f"{spread_out} - ({spread_out} - gap) AS bin")
 
-    settled, pending = [], collect_at_most(intervals, most_groups, "groups")
+    settled, is_settled = [], F.expr("inside <= 2 OR low = high")
     while True:
-        settled += [row for row in pending if row.inside <= 2 or row.low == row.high]
-        pending = [row for row in pending if row.inside > 2 and row.low < row.high]
-        if not pending:
+        intervals = materialize(_middle_bin(binned.selectExpr("_group.*", "* EXCEPT (_group)"), group))
+        settled.append(intervals.where(is_settled))
+        pending = intervals.where(~is_settled).withColumn("_group", F.struct(*group)).drop(*group)
+        if not (count := pending.count()):
             break
-        inside = values.join(F.broadcast(local_frame(spark, pending, intervals.schema)), list(group))
-        pending = _middle_bin(_with_even_bins(inside.where("value BETWEEN low AND high")), group).collect()
+        inside = lookup(values, pending, "_group", small=count <= settings.BROADCAST_ROWS.of(rows.sparkSession))
+        binned = _with_even_bins(inside.where("value BETWEEN low AND high"))
     median = "CASE WHEN n % 2 = 0 AND low < high THEN low / 2 + high / 2 WHEN below = n DIV 2 THEN low ELSE high END"
-    return local_frame(spark, settled, intervals.schema).selectExpr(*group, f"{median} AS median", "n")
+    return reduce(DataFrame.unionByName, settled).selectExpr(*group, f"{median} AS median", "n")
 
 
 def _with_even_bins(inside: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.functions.geometry import has_position
 from catchment.jobs import assignment, totals
 from catchment.operators.clustering import (
     bisecting,
@@ -26,6 +27,8 @@ from catchment.sources.points import write_centroids
 from catchment.sources.tables import Tables, save_table
 
 CELL_SIDE = 0.25
+# A tenth of the greatest width of the clouds in `field_points` and `shifting_feed`.
+CLOUD_CELL_SIDE = 0.3
 
 
 def kmeans_step(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,7 +171,15 @@ def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One row per centroid, with the `n` points nearest to it and their `sse`; `clusters` is the number found.
     """
-    points = Tables(spark, sf_dir).points()
-    found = split_merge.choose_centroids(points)
-    write_centroids(found.table, new_folder(spark, "chosen-centroids"))
+    return _chosen_clusters(Tables(spark, sf_dir).points())
+
+
+def field_cloud_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for `field_points`, where the clouds multiply with the data."""
+    return _chosen_clusters(Tables(spark, sf_dir).read("field_points").where(has_position()), CLOUD_CELL_SIDE)
+
+
+def _chosen_clusters(points: DataFrame, side: float | None = None) -> DataFrame:
+    found = split_merge.choose_centroids(points, side)
+    write_centroids(found.table, new_folder(points.sparkSession, "chosen-centroids"))
     return quality.squared_errors(points, found).withColumn("clusters", F.lit(len(found)))

@@ -28,8 +28,11 @@ HOT_KEY_ROWS = Limit("spark.catchment.hotKeyRows", 500_000)
 # Most centroids held in the client process; larger sets stay in a table.
 LOCAL_CENTROIDS = Limit("spark.catchment.localCentroids", 4096)
 
-# Most candidate centroids that one task searches when a set is too large to broadcast.
+# Most candidate centroids in a tile of the plane, or in one share of a set that is broadcast piece by piece.
 TILE_CANDIDATES = Limit("spark.catchment.tileCandidates", 250_000)
 
 # Most rows that one task or the client finishes alone, once Spark has narrowed a problem down.
 LOCAL_ROWS = Limit("spark.catchment.localRows", 50_000)
+
+# Rows per bucket of a stored graph. A stream's batch reads only the buckets that it touches.
+BUCKET_ROWS = Limit("spark.catchment.bucketRows", 4_000_000)

@@ -21,6 +21,8 @@ SCHEMAS = {
     ),
     "start_centroids": "set_name string, cid bigint, x double, y double",
     "fine_centroids": "cid bigint, x double, y double",
+    "field_points": "point_id bigint, x double, y double",
+    "shifting_feed": "point_id bigint, x double, y double, delivered_at timestamp",
     "graph_vertices": "vertex_id bigint, category string",
     "graph_edges": "src bigint, dst bigint",
     "graph_roots": "set_name string, vertex_id bigint",
