@@ -12,9 +12,14 @@ def _period_start(instant: str, period: int) -> Column:
     return micros - F.pmod(micros, F.lit(period))
 
 
+def day_number(instant: str) -> Column:
+    """The UTC day of a timestamp column, counted from 1 January 1970."""
+    return (_period_start(instant, DAY_MICROS) / DAY_MICROS).cast("bigint")
+
+
 def utc_day(instant: str) -> Column:
     """The UTC date of a timestamp column."""
-    return F.date_from_unix_date((_period_start(instant, DAY_MICROS) / DAY_MICROS).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def utc_hour(instant: str) -> Column:

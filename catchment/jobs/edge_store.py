@@ -1,12 +1,12 @@
 """A stored edge table that feeds of edits are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from catchment.functions.time import day_number
 from catchment.operators.graph.changes import deciding_changes, is_valid_change
 from catchment.operators.graph.model import complete_edges
-from catchment.plans.scratch import materialize, temporary_tables
-from catchment.sources.batch_tables import BatchTable, UpsertTable
+from catchment.plans.scratch import materialize
+from catchment.sources.batch_tables import Buckets, MergingTable, UpsertTable
 from catchment.sources.tables import SCHEMAS
 
 _EDGE = ["src", "dst"]
@@ -20,30 +20,33 @@ class EdgeStore:
     that arrives late or twice therefore never undoes a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, f"{folder}/edges", _SCHEMA, keys=_EDGE)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["edge_changes"])
-
-    def initialise(self, edges: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         """Store the distinct complete edges as batch 0, unless the store already exists."""
-        if self.table.last_batch() is None:
+        self.buckets = Buckets(f"{folder}/buckets", edges)
+        self.table = UpsertTable(spark, f"{folder}/edges", _SCHEMA, _EDGE, self.buckets.by(*_EDGE))
+        self.quarantine = MergingTable(spark, f"{folder}/quarantine", SCHEMAS["edge_changes"], day_number("arrived_at"))
+        if not self.table.has(0):
             rows = complete_edges(edges).distinct().selectExpr(*_EDGE, "true AS present", "false AS is_new")
             self.table.upsert(rows.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"), 0)
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Apply edits as the given batch, numbered from 1. Invalid edits are quarantined, each only once."""
-        with temporary_tables():
-            invalid = changes.where(~is_valid_change()).distinct()
-            self.quarantine.write(invalid.join(self.quarantine.rows(before=batch), "change_id", "left_anti"), batch)
-
-            decided = materialize(deciding_changes(changes))
-            # Narrowing first lets a small batch be broadcast, so that the store is scanned but not shuffled.
-            stored = self.table.current(before=batch).join(decided, _EDGE, "left_semi")
-            known = stored.selectExpr(*_EDGE, "is_new", "struct(changed_at, change_id) AS last_edit")
-            newer = decided.join(known, _EDGE, "left").where(
-                "last_edit.change_id IS NULL OR struct(changed_at, change_id) > last_edit"
-            )
-            self.table.upsert(newer.withColumn("is_new", F.expr("coalesce(is_new, true)")), batch)
+    def merge(self, changes: DataFrame, batch: int) -> DataFrame:
+        """Apply edits as the given batch, numbered from 1, and return those that took effect, stored.
+
+        Only the buckets of the edited edges are read. Invalid edits are quarantined, each only once.
+        """
+        invalid = changes.where(~is_valid_change())
+        known = self.quarantine.rows(before=batch, near=invalid)
+        self.quarantine.append(invalid.distinct().join(known, "change_id", "left_anti"), batch)
+
+        decided = materialize(deciding_changes(changes))
+        stored = self.table.find(decided, before=batch)
+        latest = stored.selectExpr(*_EDGE, "is_new", "struct(changed_at, change_id) AS last_edit")
+        newer = decided.join(latest, _EDGE, "left").where(
+            "last_edit.change_id IS NULL OR struct(changed_at, change_id) > last_edit"
+        )
+        applied = materialize(newer.fillna(True, "is_new").select(*self.table.columns), replacing=decided)
+        self.table.upsert(applied, batch)
+        return applied
 
     def edges(self) -> DataFrame:
         """The existing edges, each with its deciding `change_id`, if any, and whether it `is_new`."""

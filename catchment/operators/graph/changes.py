@@ -1,5 +1,6 @@
 """What edits do to a graph and to its partitioning. An edit has `change_id`, `src`, `dst`, `op` and `changed_at`."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from catchment import settings
 from catchment.plans.joins import fits_broadcast, lookup
 from catchment.plans.scratch import materialize
 
+# Takes rows with ids, and returns the rows of a large table that go with them.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def is_valid_change() -> Column:
     """Whether an edit names both ends, a time, and exactly `add` or `remove`; never null."""
@@ -38,27 +42,26 @@ def apply_changes(edges: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(decided.where("present").select("src", "dst"))
 
 
-def relabel_after_additions(reached: DataFrame, added: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
-    """The rows of a breadth-first state that change, or are new, because of the `added` edges.
+def relabel_after_additions(added: DataFrame, states_of: Fetch, edges_from: Fetch, rounds: int) -> DataFrame:
+    """The rows of a breadth-first state that change, or are new, because of the stored `added` edges.
 
-    `reached` is stored, and `edges` include the added ones. New edges can only bring a vertex a nearer or a
-    smaller root, so only vertices that have just improved send offers. While these are few they are broadcast,
-    and the edges are scanned but not shuffled.
+    New edges can only bring a vertex a nearer or a smaller root, so only vertices that have just improved send
+    offers, and only what they touch is fetched. `states_of` gives the old state of some values of `vertex_id`.
+    `edges_from` gives at least the edges, added ones included, that leave some values of `src`.
     """
-    newest, along, improvements = reached, added, []
+    newest = materialize(states_of(added.selectExpr("src AS vertex_id").distinct()))
+    improvements = [newest.limit(0)]
     while True:
         senders = newest.where(f"depth < {rounds}").withColumnRenamed("vertex_id", "src")
-        sender_count = senders.count()
-        if not sender_count:
-            break
-        small = sender_count <= settings.BROADCAST_ROWS.of(reached.sparkSession)
-        sent = lookup(along, senders, "src", small=small)
-        offers = _best_states(sent.selectExpr("dst AS vertex_id", "label", "depth + 1 AS depth")).alias("offer")
-        held = reduce(DataFrame.unionByName, improvements, reached).alias("held")
-        no_gain = "held.vertex_id = offer.vertex_id AND (held.depth, held.label) <= (offer.depth, offer.label)"
-        newest, along = materialize(offers.join(held, F.expr(no_gain), "left_anti")), edges
+        if not (sender_count := senders.count()):
+            return _best_states(reduce(DataFrame.unionByName, improvements))
+        along = edges_from(senders) if len(improvements) > 1 else added
+        sent = lookup(along, senders, "src", small=sender_count <= settings.BROADCAST_ROWS.of(added.sparkSession))
+        offers = materialize(_best_states(sent.selectExpr("dst AS vertex_id", "label", "depth + 1 AS depth")))
+        held = reduce(DataFrame.unionByName, improvements, states_of(offers)).toDF("holder", "held_label", "held_depth")
+        no_gain = "holder = vertex_id AND (held_depth < depth OR held_depth = depth AND held_label <= label)"
+        newest = materialize(offers.join(held, F.expr(no_gain), "left_anti"), replacing=offers)
         improvements.append(newest)
-    return _best_states(reduce(DataFrame.unionByName, improvements, reached.limit(0)))
 
 
 def _best_states(states: DataFrame) -> DataFrame:

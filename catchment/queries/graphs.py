@@ -81,7 +81,7 @@ def root_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bfs_tie_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least and greatest size of each partition over all tie orders, for checking other systems' results."""
-    return side_by_side.tie_bounds(root_distances(spark, sf_dir))
+    return side_by_side.tie_bounds(*_rooted(spark, sf_dir))
 
 
 def random_roots_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,8 +174,7 @@ def export_graph_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_edge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the graph's edges, merge the feed of additions and removals into them, and return what exists."""
     tables = Tables(spark, sf_dir)
-    store = EdgeStore(spark, new_folder(spark, "edge-store"))
-    store.initialise(tables.read("graph_edges"))
+    store = EdgeStore(spark, new_folder(spark, "edge-store"), tables.read("graph_edges"))
     store.merge(tables.read("edge_changes"), batch=1)
     return store.edges()
 

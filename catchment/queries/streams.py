@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catchment.operators.graph import labels
 from catchment.plans.scratch import new_folder
+from catchment.queries.training import CLOUD_CELL_SIDE
 from catchment.sources.archives import restore_file
 from catchment.sources.points import read_centroids
 from catchment.sources.tables import Tables, save_table
@@ -57,7 +58,14 @@ def stream_cluster_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_evolving_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cluster that the stream has opened: where it is, and whether it is active, merged or retired."""
     job = EvolvingClusters(spark, new_folder(spark, "evolving"))
-    return replay_table(job, Tables(spark, sf_dir).read("point_feed"), deliveries=4)
+    return replay_table(job, Tables(spark, sf_dir).read("point_feed"))
+
+
+def stream_shifting_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for `shifting_feed`, whose many clouds drift, pause, meet and part. Every delivery counts."""
+    folder = new_folder(spark, "shifting")
+    job = EvolvingClusters(spark, folder, CLOUD_CELL_SIDE, half_life_days=1.0, arrival="delivered_at")
+    return replay_table(job, Tables(spark, sf_dir).read("shifting_feed"), arrival="delivered_at")
 
 
 def stream_adjacency_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

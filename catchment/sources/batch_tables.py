@@ -5,12 +5,13 @@ again replaces it, so a job that is stopped and repeats its last batch neither l
 """
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catchment import filesystem
+from catchment import filesystem, settings
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
 
@@ -18,18 +19,27 @@ _PREFIX = "batch="
 
 
 class BatchTable:
-    """A table to which batches are appended. Readers can ask for the state `before` a given batch."""
+    """A table to which batches are appended. Readers can ask for the state `before` a given batch.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With a `partition`, a whole number computed from a row, each batch is filed in subfolders by that number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._schema = f"{schema}, batch bigint"
+        self._partition = partition
+        self._schema = f"{schema}, batch bigint" + ("" if partition is None else ", part bigint")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows as the given batch and return them as read back."""
-        writer = rows.select(*self.columns).write.options(**filesystem.MARK_SUCCESS)
-        writer.parquet(self._folder(batch), mode="overwrite")
+        rows = rows.select(*self.columns)
+        if self._partition is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part")
+        options = filesystem.MARK_SUCCESS | {"partitionOverwriteMode": "static"}
+        writer.options(**options).parquet(self._folder(batch), mode="overwrite")
         return self._read([batch]).drop("batch")
 
     def has(self, batch: int) -> bool:
@@ -38,6 +48,8 @@ class BatchTable:
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the newest complete batch, if any."""
+        if before is not None and self.has(before - 1):
+            return before - 1
         return next(self._newest_first(before), None)
 
     def last(self, before: int | None = None) -> DataFrame:
@@ -58,62 +70,103 @@ class BatchTable:
         numbers = sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
         return (batch for batch in numbers if (before is None or batch < before) and self.has(batch))
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return local_frame(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+    def _read(self, batches: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        folders = list(map(self._folder, batches))
+        if parts is not None:
+            subfolders = (f"{folder}/part={part}" for folder in folders for part in parts)
+            folders = [folder for folder in subfolders if filesystem.exists(self.spark, folder)]
+        if not folders:
+            return local_frame(self.spark, [], self._schema).drop("part")
+        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders).drop("part")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
 
 
-class UpsertTable(BatchTable):
-    """A table with one current row per key, in which a batch stores only the rows that it changes.
+class MergingTable(BatchTable):
+    """A growing table that a stream consults in every batch, and that therefore merges its batches as they come.
 
-    Every `snapshot_every`-th batch, starting with batch 0, stores the whole table instead, which bounds
-    the number of batches that a reader has to merge. Keys must not be null.
+    Every second batch takes in the one before, every fourth the three before, and so on; batch 0 stays as it is.
+    After n batches a reader thus opens at most log2(n) + 2 folders, and a row has been rewritten as few times.
+    A reader that names the rows it is `near` opens only the partitions that those rows would go to.
     """
 
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add rows as the given batch, numbered from 0."""
+        absorbed = [number for number in self._live_batches(batch) if number > batch & (batch - 1)]
+        newest = rows.select(*self.columns, F.lit(batch).alias("batch"))
+        self.write(self._merge(self._read(absorbed).unionByName(newest)) if absorbed else newest, batch)
+
+    def rows(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        return self._read(self._live_batches(before), self._parts_of(near)).drop("batch")
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        """Newest first, the batches that no later one has taken in."""
+        batches = []
+        while (before is None or before > 1) and (batch := self.last_batch(before)):
+            batches.append(batch)
+            before = (batch & (batch - 1)) + 1
+        return [*batches, 0] if before != 0 and self.has(0) else batches
+
+    def _parts_of(self, rows: DataFrame | None) -> list[int] | None:
+        if rows is None or self._partition is None:
+            return None
+        return [part for (part,) in rows.select(self._partition).distinct().collect()]
+
+
+class UpsertTable(MergingTable):
+    """A table with one current row per key. Keys must not be null, and a `partition` depends on them alone."""
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column | None = None
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition)
         self.keys = list(keys)
         self._values = [name for name in self.columns if name not in self.keys]
-        self._snapshot_every = snapshot_every
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert or replace the given rows, which have distinct keys."""
-        changed = changed.select(*self.columns)
-        if self._is_snapshot(batch) and self.last_batch(before=batch) is not None:
-            changed = self._overlay(self.current(before=batch), materialize(changed))
-        self.write(changed, batch)
+        self.append(changed, batch)
 
     def add(self, increments: DataFrame, batch: int) -> None:
         """Upsert running totals: add the increments' values to those stored under the same keys."""
         increments = materialize(increments.select(*self.columns))
-        earlier = self.current(before=batch).join(increments, self.keys, "left_semi")
         sums = (F.sum(name).alias(name) for name in self._values)
-        self.upsert(earlier.unionByName(increments).groupBy(*self.keys).agg(*sums), batch)
+        self.upsert(self.find(increments, batch).unionByName(increments).groupBy(*self.keys).agg(*sums), batch)
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows with the keys of some stored rows. A few keys are broadcast, so the table stays put."""
+        versions = self._read(self._live_batches(before), self._parts_of(wanted))
+        return self._merge(versions.join(wanted, self.keys, "left_semi")).select(*self.columns)
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def current(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The newest row of every key."""
-        batches = []
-        for batch in self._newest_first(before):
-            batches.append(batch)
-            if self._is_snapshot(batch):
-                break
-        base, later = self._read(batches[-1:]).drop("batch"), batches[:-1]
+        batches, parts = self._live_batches(before), self._parts_of(near)
+        base, later = self._read(batches[-1:], parts).drop("batch"), batches[:-1]
         if not later:
             return base
-        changed = self._read(later)
-        if len(later) > 1:
-            changed = changed.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in self._values))
-        return self._overlay(base, changed.select(*self.columns))
-
-    def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
+        changed = self._read(later, parts)
+        changed = (self._merge(changed) if len(later) > 1 else changed).select(*self.columns)
         return base.join(changed, self.keys, "left_anti").select(*self.columns).unionByName(changed)
 
-    def _is_snapshot(self, batch: int) -> bool:
-        return batch % self._snapshot_every == 0
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in self._values))
+
+
+class Buckets:
+    """A number of hash partitions that suits a job's starting table. It is stored, so it never changes."""
+
+    def __init__(self, path: str, start: DataFrame):
+        table = BatchTable(start.sparkSession, path, "buckets bigint")
+        if not table.has(0):
+            wanted = ceil(start.count() / settings.BUCKET_ROWS.of(table.spark))
+            table.write(local_frame(table.spark, [(wanted,)], "buckets bigint"), 0)
+        self._count = table.last().first().buckets
+
+    def by(self, *columns: str) -> Column | None:
+        """The `partition` for a table, or None if one bucket is enough."""
+        ids = (F.col(name).cast("bigint") for name in columns)
+        return F.pmod(F.xxhash64(*ids), self._count) if self._count > 1 else None

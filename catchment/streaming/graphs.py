@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.time import utc_day
@@ -11,43 +11,68 @@ from catchment.jobs.partitioning import StoredAssignment
 from catchment.operators.graph import labels
 from catchment.operators.graph.changes import is_valid_change, relabel_after_additions
 from catchment.operators.graph.cuts import with_end_labels
-from catchment.operators.graph.model import Graph
-from catchment.plans.joins import lookup
+from catchment.operators.graph.model import Graph, join_slices, sorted_slices
 from catchment.plans.scratch import cached, materialize, temporary_tables
-from catchment.sources.batch_tables import BatchTable, UpsertTable
-from catchment.sources.tables import SCHEMAS
+from catchment.sources.batch_tables import Buckets, MergingTable, UpsertTable
 from catchment.streaming.job import StreamJob
 from catchment.streaming.repeats import FirstDeliveries
 
+_LARGEST_ID = 2**63 - 1
+
 
 class AdjacencyUpserts(StreamJob):
-    """Keeps a table of neighbour lists current. A batch rewrites only the vertices whose edges it edits."""
+    """Keeps a table of neighbour lists current.
+
+    A list is stored in slices of bounded length, each for the neighbours from `low` to `high`. A batch reads only
+    the buckets of the vertices that it edits and rewrites only the slices that it edits, cutting any that overflow.
+    """
+
+    _SLICES = "src bigint, low bigint, high bigint, adjacent array<bigint>, changed_at timestamp"
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         super().__init__(spark, folder)
-        self.store = EdgeStore(spark, folder)
-        schema = "src bigint, adjacent array<bigint>, last_changed_at timestamp"
-        self.adjacency = UpsertTable(spark, f"{folder}/adjacency", schema, keys=["src"])
-        if self.adjacency.last_batch() is None:
-            self.store.initialise(edges)
-            self.adjacency.upsert(self._lists(self.store.table.current()), 0)
+        self.store = EdgeStore(spark, folder, edges)
+        self.slices = UpsertTable(spark, f"{folder}/slices", self._SLICES, ["src", "low"], self.store.buckets.by("src"))
+        if not self.slices.has(0):
+            with temporary_tables():
+                ends = self.store.table.current().select(_span(F.lit(None), F.lit(None)), "dst")
+                self.slices.upsert(_cut_to_slices(ends).withColumn("changed_at", F.expr("timestamp(NULL)")), 0)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            self.store.merge(rows, batch)
-            edited = materialize(rows.where(is_valid_change()).select("src").distinct())
-        edges = lookup(self.store.table.current(before=batch + 1), edited, "src", "left_semi")
-        self.adjacency.upsert(self._lists(edges), batch)
+            applied = self.store.merge(rows, batch)
+        stored = self.slices.current(before=batch, near=applied).selectExpr("src AS owner", "low", "high")
+        placed = applied.join(stored, F.expr("src = owner AND dst BETWEEN low AND high"), "left")
+        edits = materialize(placed.select(_span(F.col("low"), F.col("high")), "dst", "present", "changed_at"))
+
+        old = materialize(self.slices.find(edits.select("span.*").distinct(), before=batch))
+        old = old.withColumn("span", _span(F.col("low"), F.col("high")))
+        untouched = old.select("span", F.explode("adjacent").alias("dst")).join(edits, ["span", "dst"], "left_anti")
+        ends = materialize(untouched.unionByName(edits.selectExpr("span", "if(present, dst, NULL) AS dst")))
+        times = edits.unionByName(old, allowMissingColumns=True).groupBy("span").agg(F.expr("max(changed_at) changed_at"))
+        self.slices.upsert(_cut_to_slices(ends).join(times, "span"), batch)
 
     def result(self) -> DataFrame:
-        return self.adjacency.current()
+        return join_slices(self.slices.current(), "src", F.max("changed_at").alias("last_changed_at"), order="low")
 
-    @staticmethod
-    def _lists(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("src").agg(
-            F.expr("sort_array(collect_list(if(present, dst, NULL))) AS adjacent"),
-            F.max("changed_at").alias("last_changed_at"),
-        )
+
+def _span(low: Column, high: Column) -> Column:
+    """What a slice is responsible for. A vertex's first slice, which has no bounds yet, takes all ids."""
+    low, high = F.coalesce(low, F.lit(-_LARGEST_ID - 1)), F.coalesce(high, F.lit(_LARGEST_ID))
+    return F.struct("src", low.alias("low"), high.alias("high")).alias("span")
+
+
+def _cut_to_slices(ends: DataFrame) -> DataFrame:
+    """The sorted neighbours of each `span`, in slices whose bounds divide the span among them."""
+    slices = materialize(sorted_slices(ends, "span"))
+    following = slices.where("slice > 0").selectExpr("span", "slice - 1 AS slice", "adjacent[0] AS next_low")
+    return slices.join(following, ["span", "slice"], "left").selectExpr(
+        "span",
+        "span.src",
+        "if(slice = 0, span.low, adjacent[0]) AS low",
+        "coalesce(next_low - 1, span.high) AS high",
+        "adjacent",
+    )
 
 
 class PartitionTraffic(StreamJob):
@@ -56,9 +81,10 @@ class PartitionTraffic(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, state: DataFrame):
         super().__init__(spark, folder)
         self._state = state
-        self._changes = FirstDeliveries(spark, f"{folder}/changes", SCHEMAS["edge_changes"], "change_id")
+        self._changes = FirstDeliveries(spark, f"{folder}/changes", "change_id")
         schema = "utc_day date, src_label bigint, dst_label bigint, adds bigint, removes bigint"
-        self.traffic = UpsertTable(spark, f"{folder}/traffic", schema, keys=["utc_day", "src_label", "dst_label"])
+        keys = ["utc_day", "src_label", "dst_label"]
+        self.traffic = UpsertTable(spark, f"{folder}/traffic", schema, keys, F.unix_date("utc_day"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(is_valid_change())
@@ -77,7 +103,10 @@ class PartitionTraffic(StreamJob):
 
 
 class NearestRoots(StreamJob):
-    """Keeps every vertex's nearest root current while edges are added. Removals are ignored."""
+    """Keeps every vertex's nearest root current while edges are added. Removals are ignored.
+
+    Edges and labels are filed in buckets by vertex, and a batch reads only the buckets that its changes spread to.
+    """
 
     def __init__(
         self,
@@ -88,11 +117,12 @@ class NearestRoots(StreamJob):
         rounds: int = labels.BREADTH_FIRST.rounds,
     ):
         super().__init__(spark, folder)
-        self._starting_edges = graph.edges
         self._rounds = rounds
-        self.added = BatchTable(spark, f"{folder}/added_edges", "src bigint, dst bigint")
-        self.assignment = StoredAssignment(spark, f"{folder}/assignment")
-        if self.assignment.last_batch() is None:
+        buckets = Buckets(f"{folder}/buckets", graph.edges)
+        self.edges = MergingTable(spark, f"{folder}/edges", "src bigint, dst bigint", buckets.by("src"))
+        self.assignment = StoredAssignment(spark, f"{folder}/assignment", buckets.by("vertex_id"))
+        if not self.assignment.has(0):
+            self.edges.append(graph.edges, 0)
             with temporary_tables():
                 self.assignment.upsert(labels.partition(graph, roots, replace(labels.BREADTH_FIRST, rounds=rounds)), 0)
 
@@ -100,10 +130,15 @@ class NearestRoots(StreamJob):
         return feed.where(is_valid_change()).where("op = 'add'").select("src", "dst")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = self.added.write(rows, batch)
-        reached = materialize(self.assignment.current(before=batch).where("label IS NOT NULL"))
-        with cached(self._starting_edges.unionByName(self.added.rows(before=batch + 1))) as edges:
-            self.assignment.upsert(relabel_after_additions(reached, added, edges, self._rounds), batch)
+        added = materialize(rows)
+        self.edges.append(added, batch)
+        changed = relabel_after_additions(
+            added,
+            states_of=lambda ids: self.assignment.find(ids, before=batch),
+            edges_from=lambda senders: self.edges.rows(before=batch + 1, near=senders),
+            rounds=self._rounds,
+        )
+        self.assignment.upsert(changed, batch)
 
     def result(self) -> DataFrame:
         return self.assignment.current()

@@ -1,196 +1,201 @@
-"""Streams of points that move the centroids themselves."""
+"""Streams of points that move the centroids themselves.
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from datetime import date
-from itertools import count
-from operator import itemgetter
+Both models update once per UTC day of arrival, so how the stream is cut into batches does not matter. The newest
+day stays open: its points are kept as sums, and `result` shows what the model would be if the day ended now.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, has_position
-from catchment.functions.time import DAY_MICROS, utc_day
-from catchment.operators.clustering.centroids import Centroids
-from catchment.operators.clustering.shapes import Shapes
-from catchment.operators.clustering.split_merge import Grouping, carve, merge
-from catchment.operators.clustering.variants import Intake
-from catchment.plans.local import local_frame
-from catchment.plans.scratch import cached
-from catchment.sources.batch_tables import BatchTable
+from catchment.functions.time import DAY_MICROS, day_number, utc_day
+from catchment.operators.clustering.centroids import centroid_set
+from catchment.operators.clustering.lloyd import cluster_sums
+from catchment.operators.clustering.split_merge import CELL_TYPE, grid_cell, prominent_clouds, with_peaks
+from catchment.plans.ordering import with_rank
+from catchment.plans.scratch import cached, materialize
+from catchment.sources.batch_tables import BatchTable, UpsertTable
 from catchment.streaming.job import StreamJob
 
-# Clusters opened in batch b are numbered from b times this, so a cid is never reused.
-_CIDS_PER_BATCH = 10_000
-# Weights never fade to exactly zero, however long a stream has paused.
-_FAINTEST = 1e-12
-
-
-@dataclass(frozen=True)
-class _Day:
-    """One day's update: the centroids and faded weights that it started from, and its points so far."""
-
-    utc_day: date | None
-    centroids: Centroids
-    weights: np.ndarray
-    intake: Intake
-
-    def outcome(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.intake.blend(self.centroids.positions, self.weights)
-
-    def rows(self) -> list[tuple]:
-        positions, weights = self.outcome()
-        columns = (
-            self.centroids.cids,
-            *positions.T,
-            weights,
-            *self.centroids.positions.T,
-            self.weights,
-            self.intake.counts,
-            *self.intake.sums.T,
-        )
-        return [(self.utc_day, *row) for row in zip(*(column.tolist() for column in columns))]
-
 
 class DecayingKMeans(StreamJob):
-    """K-means that updates its centroids once per UTC day of arrival, while older days fade.
+    """K-means in which older days fade.
 
-    The table `models` has the centroids after each day. It also keeps what the newest day started from and
-    has received, so a day may be spread over any number of batches. Readings must come in arrival order; one
-    from a day that is already closed counts towards the open day.
+    The table `models` has the centroids after each day, with what the day started from and what it received.
+    Readings must come in arrival order. One from a day that is already closed changes nothing and goes to the
+    table `quarantine`.
     """
 
     _SCHEMA = (
         "utc_day date, cid bigint, x double, y double, weight double, "
         "start_x double, start_y double, start_weight double, n bigint, sum_x double, sum_y double"
     )
+    _SUMS = ("n", "sum_x", "sum_y")
 
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame, decay: float = 0.5):
         super().__init__(spark, folder)
         self._decay = decay
+        self._start = centroid_set(centroids)
         self.models = BatchTable(spark, f"{folder}/models", self._SCHEMA)
-        if self.models.last_batch() is None:
-            start = Centroids.collect(centroids)
-            self._save([_Day(None, start, np.zeros(len(start)), Intake.nothing(len(start)))], 0)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", "utc_day date, x double, y double")
+        if not self.models.has(0):
+            self.models.write(self._next_day(self._start.table.withColumn("weight", F.lit(0.0)), F.lit(None)), 0)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(has_position()).select(utc_day("arrived_at").alias("utc_day"), *XY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        days = [self._open_day(before=batch)]
+        newest = self._newest(before=batch)
+        open_day = newest.first().utc_day
+        models = {open_day: newest}
         with cached(rows):
+            self.quarantine.write(rows.where(F.col("utc_day") < F.lit(open_day)), batch)
             for (day,) in sorted(rows.select("utc_day").distinct().collect()):
-                if days[-1].utc_day is None or day > days[-1].utc_day:
-                    days.append(self._next_day(days[-1], day))
-                intake = Intake.measure(rows.where(F.col("utc_day") == day), days[-1].centroids)
-                days[-1] = replace(days[-1], intake=days[-1].intake + intake)
-        self._save(days, batch)
+                if open_day is None or day >= open_day:
+                    begun = newest if day == open_day else self._next_day(newest, F.lit(day))
+                    newest = models[day] = self._fed(begun, rows.where(F.col("utc_day") == day))
+        self.models.write(reduce(DataFrame.unionByName, models.values()).hint("rebalance"), batch)
 
     def result(self) -> DataFrame:
-        return local_frame(self.spark, self._open_day().rows(), self._SCHEMA).select("cid", *XY, "weight")
-
-    def _next_day(self, previous: _Day, day: date) -> _Day:
-        positions, weights = previous.outcome()
-        centroids = Centroids.at(self.spark, positions, previous.centroids.cids)
-        return _Day(day, centroids, weights * self._decay, Intake.nothing(len(centroids)))
-
-    def _open_day(self, before: int | None = None) -> _Day:
-        saved = self.models.last(before).collect()
-        newest = max(row.utc_day or date.min for row in saved)
-        rows = sorted(row for row in saved if (row.utc_day or date.min) == newest)
-
-        def column(*names: str) -> np.ndarray:
-            return np.array([itemgetter(*names)(row) for row in rows])
-
-        centroids = Centroids.at(self.spark, column("start_x", "start_y"), column("cid"))
-        return _Day(rows[0].utc_day, centroids, column("start_weight"), Intake(column("n"), column("sum_x", "sum_y")))
-
-    def _save(self, days: list[_Day], batch: int) -> None:
-        rows = [row for day in days for row in day.rows()]
-        self.models.write(local_frame(self.spark, rows, self._SCHEMA).coalesce(1), batch)
+        return self._newest().select("cid", *XY, "weight")
+
+    def _newest(self, before: int | None = None) -> DataFrame:
+        saved = self.models.last(before)
+        return saved.where(F.col("utc_day").eqNullSafe(saved.agg(F.max("utc_day")).first()[0]))
+
+    def _next_day(self, model: DataFrame, day: Column) -> DataFrame:
+        starts = ("x AS start_x", "y AS start_y", f"weight * {self._decay}D AS start_weight")
+        begun = model.selectExpr("cid", *XY, "weight", *starts, "0L AS n", "0D AS sum_x", "0D AS sum_y")
+        return begun.withColumn("utc_day", day.cast("date"))
+
+    def _fed(self, model: DataFrame, points: DataFrame) -> DataFrame:
+        """The day's model after more of its points."""
+        morning = self._start.successor(model.selectExpr("cid", "start_x AS x", "start_y AS y"))
+        totals = model.unionByName(cluster_sums(morning.assign(points)), allowMissingColumns=True).groupBy("cid").agg(
+            *(F.max(name).alias(name) for name in ("utc_day", "start_x", "start_y", "start_weight")),
+            *(F.sum(name).alias(name) for name in self._SUMS),
+        )
+        moved = (
+            f"if(n > 0, (start_weight * start_{axis} + sum_{axis}) / (start_weight + n), start_{axis}) AS {axis}"
+            for axis in XY
+        )
+        return self._start.successor(totals.selectExpr("*", *moved, "start_weight + n AS weight")).table
 
 
 class EvolvingClusters(StreamJob):
-    """Clusters an endless stream without being told their number, size or place.
+    """Clusters an endless stream without being told their number, shape or place.
 
-    Each batch is carved into small pieces, which are merged with the faded shapes of the clusters so far.
-    Pieces that join a cluster pull it along. A dense group of new pieces *opens* a cluster. Clusters that
-    end up in one group are *merged* into the heaviest, and a cluster is *retired* after `idle_days` without
-    new points or once it has faded into the background. The table `clusters` keeps every batch's outcome.
+    The state is a table of small grid cells whose sums fade, and the clusters are found anew in it every day, so
+    they can part as well as meet. A cloud inherits the cluster that most of its weight belonged to, and other
+    clusters that mostly went into it are *merged*. A cloud that inherits none *opens* a cluster. A cluster is
+    *retired* once it has faded into the background or has had no point for `idle_days`.
+
+    `side` is that of the cells, about a tenth of a cloud's width, and `arrival` names the feed's time column. A
+    row from a closed day still counts, faded by its age.
     """
 
-    _SCHEMA = (
-        "cid bigint, status string, merged_into bigint, "
-        + ", ".join(f"{name} double" for name in Shapes.COLUMNS)
-        + ", opened_at bigint, fed_at bigint, as_of bigint"
+    _SUMS = ("weight", "sum_x", "sum_y", "sum_squares")
+    _CELLS = f"cell {CELL_TYPE}, day bigint, {' double, '.join(_SUMS)} double, fed_at bigint, cluster bigint"
+    _CLUSTERS = (
+        "cluster bigint, status string, merged_into bigint, split_from bigint, "
+        "x double, y double, weight double, radius double, opened_on bigint, fed_at bigint"
     )
-    _ALIVE = ("opened", "active")
+    # A cell is forgotten once it weighs less than this share of a point.
+    _FORGOTTEN = 0.02
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        side: float = 0.125,
         half_life_days: float = 2.0,
         idle_days: float = 6.0,
-        pieces_per_batch: int = 600,
+        arrival: str = "arrived_at",
     ):
         super().__init__(spark, folder)
-        self._half_life = half_life_days * DAY_MICROS
-        self._idle_limit = idle_days * DAY_MICROS
-        self._pieces_per_batch = pieces_per_batch
-        self.clusters = BatchTable(spark, f"{folder}/clusters", self._SCHEMA)
+        self._side, self._half_life, self._idle_days, self._arrival = side, half_life_days, idle_days, arrival
+        self.cells = BatchTable(spark, f"{folder}/cells", self._CELLS)
+        self.clusters = UpsertTable(spark, f"{folder}/clusters", self._CLUSTERS, keys=["cluster"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where(has_position()).select(F.unix_micros("arrived_at").alias("arrival"), *XY)
+        times = (day_number(self._arrival).alias("day"), F.unix_micros(self._arrival).alias("fed_at"))
+        sums = ("1D AS weight", "x AS sum_x", "y AS sum_y", "x * x + y * y AS sum_squares", "bigint(NULL) AS cluster")
+        return feed.where(has_position()).select(grid_cell(self._side).alias("cell"), *times, *map(F.expr, sums))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        previous = self.clusters.last(before=batch).collect()
-        alive = sorted((row for row in previous if row.status in self._ALIVE), key=lambda row: (-row.weight, row.cid))
-        known = Shapes.of_rows(alive)
-        with cached(rows):
-            newest = rows.agg(F.max("arrival")).first()[0]
-            if newest is None:
-                return
-            start = known.means if alive else np.zeros((1, 2))
-            pieces = carve(rows.select(*XY), start, self._pieces_per_batch, settling_steps=1)
-
-        then = previous[0].as_of if previous else newest
-        now = max(newest, then)
-        faded = known.faded(max(0.5 ** ((now - then) / self._half_life), _FAINTEST))
-        grouping = merge(Shapes(np.vstack([faded.values, pieces.values])))
-        outcome = self._outcome(alive, grouping, count(batch * _CIDS_PER_BATCH), now)
-        self.clusters.write(local_frame(self.spark, outcome, self._SCHEMA).coalesce(1), batch)
+        stored = self.cells.last(before=batch)
+        if (sample := stored.first()) is not None:
+            rows = self._faded(rows, F.greatest("day", F.lit(sample.day)))
+        sums = materialize(self._added_up(stored.unionByName(rows)))
+        days = sorted(day for (day,) in sums.select("day").distinct().collect())
+        cells, clusters = sums.limit(0), self.clusters.current(before=batch)
+        changed = [clusters.limit(0)]
+        for day in days:
+            cells = self._added_up(self._faded(cells, F.lit(day)).unionByName(sums.where(F.col("day") == day)))
+            if day < days[-1]:
+                cells, clusters = self._close_day(cells, clusters)
+                changed[-1:] = [changed[-1].where("status <> 'active'"), clusters]
+        self.clusters.upsert(reduce(DataFrame.unionByName, changed), batch)
+        self.cells.write(cells, batch)
 
     def result(self) -> DataFrame:
-        """Every cluster there has been, in its latest state, with its root-mean-square `radius`."""
-        history = self.clusters.history()
-        latest = history.groupBy("cid").agg(F.max_by(F.struct(*history.columns[1:]), "batch").alias("state"))
-        return latest.select("cid", "state.*").selectExpr(
-            "cid",
-            "if(status = 'opened', 'active', status) AS status",
-            "merged_into",
+        """Every cluster there has been, numbered in order of opening, with its root-mean-square `radius`."""
+        finished = self.cells.last_batch() or 0
+        known = self.clusters.current(before=finished + 1)
+        _, latest = self._close_day(self.cells.last(), known)
+        clusters = with_rank(known.where("status <> 'active'").unionByName(latest), ["opened_on", "cluster"], "cid")
+        named = clusters
+        for link in ("merged_into", "split_from"):
+            numbers = clusters.selectExpr(f"cluster AS {link}", "cid AS number")
+            linked = named.dropna(subset=link).join(numbers, link).withColumn(link, F.col("number")).drop("number")
+            named = named.where(F.isnull(link)).unionByName(linked)
+        times = ("date_from_unix_date(int(opened_on)) AS opened_on", "timestamp_micros(fed_at) AS last_fed_at")
+        return named.selectExpr("cid", "status", "merged_into", "split_from", *XY, "weight", "radius", *times)
+
+    def _added_up(self, cells: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("fed_at", "cluster"))
+        return cells.groupBy("cell", "day").agg(*(F.sum(name).alias(name) for name in self._SUMS), *latest)
+
+    def _faded(self, cells: DataFrame, day: Column) -> DataFrame:
+        factor = F.pow(0.5, (day - F.col("day")) / self._half_life)
+        faded = cells.withColumns({name: F.col(name) * factor for name in self._SUMS})
+        return faded.withColumn("day", day.cast("bigint")).where(F.col("weight") >= self._FORGOTTEN)
+
+    def _close_day(self, cells: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The cells with their new `cluster`, and the new state of every cluster that was or now is active."""
+        # A sum of faded points varies less than a count of its size. Scaled like this, it varies as counts do.
+        labelled = with_peaks(cells.withColumn("height", F.col("weight") * (1 + 0.5 ** (1 / self._half_life))))
+        measures = ("sum(sum_squares) / sum(weight) AS mean_square", "max(fed_at) AS fed_at", "max(day) AS day")
+        clouds = prominent_clouds(labelled, *map(F.expr, measures))
+        clouds = clouds.where(f"day - fed_at / {DAY_MICROS} < {self._idle_days}")
+
+        shares = labelled.dropna(subset="cluster").groupBy("peak", "cluster").agg(F.sum("weight").alias("share"))
+        largest = F.max(F.struct("share", "peak")).over(Window.partitionBy("cluster"))["peak"]
+        claims = shares.join(clouds, "peak", "left_semi").withColumn("follows", largest == F.col("peak"))
+        claimants = claims.groupBy("peak").agg(F.expr("max(struct(follows, share, cluster)) AS first"))
+        found = materialize(
+            clouds.join(claimants, "peak", "left").selectExpr(
+                "* EXCEPT (first)",
+                "if(first.follows, first.cluster, xxhash64(day, peak)) AS cluster",
+                "if(first.follows, NULL, first.cluster) AS parent",
+            )
+        )
+        successors = found.selectExpr("peak", "cluster AS merged_into")
+        active = clusters.where("status = 'active'").drop("status", "merged_into")
+        living = found.join(active.select("cluster", "split_from", "opened_on"), "cluster", "left").selectExpr(
+            "cluster",
+            "'active' AS status",
+            "coalesce(split_from, parent) AS split_from",
             *XY,
             "weight",
-            "sqrt(var_x + var_y) AS radius",
-            "timestamp_micros(opened_at) AS opened_at",
-            "timestamp_micros(fed_at) AS last_fed_at",
+            "sqrt(greatest(mean_square - x * x - y * y, 0)) AS radius",
+            "coalesce(opened_on, day) AS opened_on",
+            "fed_at",
         )
-
-    def _outcome(self, alive: list[Row], grouping: Grouping, new_cids: Iterator[int], now: int) -> Iterator[tuple]:
-        """One row per old and per new cluster. The first pieces of the grouping are `alive`, heaviest first."""
-        for index, shape in enumerate(grouping.clusters.values.tolist()):
-            members = np.flatnonzero(grouping.cluster_of == index)
-            old = [alive[member] for member in members if member < len(alive)]
-            background = grouping.background[index]
-            if not old:
-                if not background:
-                    yield next(new_cids), "opened", None, *shape, now, now, now
-                continue
-            heir, *absorbed = old
-            fed_at = now if len(members) > len(old) else max(row.fed_at for row in old)
-            status = "retired" if background or now - fed_at > self._idle_limit else "active"
-            yield heir.cid, status, None, *shape, heir.opened_at, fed_at, now
-            for row in absorbed:
-                last_shape = (row[name] for name in Shapes.COLUMNS)
-                yield row.cid, "merged", heir.cid, *last_shape, row.opened_at, row.fed_at, now
+        fates = claims.where("follows").join(successors, "peak").select("cluster", "merged_into")
+        ended = active.join(found, "cluster", "left_anti").join(fates, "cluster", "left")
+        ended = ended.withColumn("status", F.expr("if(merged_into IS NULL, 'retired', 'merged')"))
+        relabelled = labelled.drop("cluster").join(found.select("peak", "cluster"), "peak", "left")
+        return relabelled.select(*self.cells.columns), materialize(living.unionByName(ended, allowMissingColumns=True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.geometry import XY, has_position
-from catchment.functions.time import HOUR_MICROS, utc_hour
+from catchment.functions.time import HOUR_MICROS, day_number, utc_hour
 from catchment.jobs.kmeans import sum_lines
 from catchment.jobs.totals import ClusterTotals
 from catchment.operators.clustering.centroids import centroid_set
@@ -40,7 +40,7 @@ class PointAssignments(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
         super().__init__(spark, folder)
         self._centroids = centroid_set(centroids)
-        self._readings = FirstDeliveries(spark, f"{folder}/readings", SCHEMAS["point_feed"], "point_id")
+        self._readings = FirstDeliveries(spark, f"{folder}/readings", "point_id")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["point_feed"])
         schema = "point_id bigint, source_id bigint, cid bigint, distance double"
         self.assignments = BatchTable(spark, f"{folder}/assignments", schema)
@@ -60,14 +60,13 @@ class HourlyClusters(StreamJob):
     A point is late if it arrives more than an hour after it was observed.
     """
 
-    _POINTS = "point_id bigint, x double, y double, observed_at timestamp, arrived_at timestamp"
     _HOURS = "cid bigint, hour_start timestamp, n bigint, sum_x double, sum_y double, late_n bigint"
 
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
         super().__init__(spark, folder)
         self._centroids = centroid_set(centroids)
-        self._points = FirstDeliveries(spark, f"{folder}/points", self._POINTS, "point_id")
-        self.hours = UpsertTable(spark, f"{folder}/hours", self._HOURS, keys=["cid", "hour_start"])
+        self._points = FirstDeliveries(spark, f"{folder}/points", "point_id")
+        self.hours = UpsertTable(spark, f"{folder}/hours", self._HOURS, ["cid", "hour_start"], day_number("hour_start"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         points = feed.where(has_position() & F.isnotnull("observed_at"))

@@ -1,36 +1,29 @@
 """Recognising rows that a feed delivers more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from catchment.functions.time import day_number
 from catchment.plans.joins import lookup
 from catchment.plans.scratch import materialize
-from catchment.sources.batch_tables import BatchTable
+from catchment.sources.batch_tables import MergingTable
 
 
 class FirstDeliveries:
     """A ledger of the rows seen so far, which lets each `identity` through once, however late its repeats.
 
-    A repeat equals its original in every column, including `arrived_at`, the time of first receipt. Only
-    rows no newer than the ledger can therefore be repeats, and only the ledger's files from their time on
-    have to be read.
+    A repeat equals its original in every column, including `arrived_at`, the time of first receipt. The ledger
+    is filed by the day of that time, and a batch reads only the days that it has rows from.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, identity: str):
-        self._ledger = BatchTable(spark, path, f"{schema}, arrival bigint")
+    def __init__(self, spark: SparkSession, path: str, identity: str):
+        self.ledger = MergingTable(spark, path, f"{identity} bigint, arrived_at timestamp", day_number("arrived_at"))
         self._identity = identity
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Record the rows that no earlier batch delivered, each once, and return them as read back."""
-        # Parquet keeps no statistics for Spark's default timestamps, so files are skipped by microseconds.
-        rows = rows.withColumn("arrival", F.unix_micros("arrived_at")).select(*self._ledger.columns)
-        earliest = rows.agg(F.min("arrival")).first()[0]
-        overlap = self._ledger.rows(before=batch).where(F.col("arrival") >= F.lit(earliest))
-        newest_seen = overlap.agg(F.max("arrival")).first()[0]
-
-        fresh = rows.distinct()
-        if newest_seen is not None:
-            suspects = materialize(rows.where(F.col("arrival") <= newest_seen).select(self._identity).distinct())
-            repeats = lookup(overlap.select(self._identity), suspects, self._identity, "left_semi")
-            fresh = fresh.join(materialize(repeats), self._identity, "left_anti")
-        return self._ledger.write(fresh, batch).drop("arrival")
+        """Record the rows that no earlier batch delivered, and return them stored, each once."""
+        offered = materialize(rows.distinct())
+        seen = self.ledger.rows(before=batch, near=offered).select(self._identity)
+        repeats = materialize(lookup(seen, offered.select(self._identity), self._identity, "left_semi"))
+        fresh = offered.join(repeats, self._identity, "left_anti")
+        self.ledger.append(fresh, batch)
+        return fresh

@@ -15,7 +15,7 @@ from catchment.functions.time import utc_day
 from catchment.operators.clustering.centroids import centroid_set
 from catchment.plans.joins import lookup
 from catchment.plans.scratch import materialize
-from catchment.sources.batch_tables import BatchTable, UpsertTable
+from catchment.sources.batch_tables import MergingTable, UpsertTable
 from catchment.streaming.job import StreamJob
 
 _DAY = ["source_id", "utc_day"]
@@ -29,14 +29,14 @@ _STRETCHES = (
 class ClusterTransitions(StreamJob):
     """Counts moves between clusters in order of observation, so a late point takes its proper place.
 
-    It stores one stretch per source and UTC day, and a batch recomputes only the stretches that it touches.
-    A repeated reading sorts right beside its original and thus makes no move.
+    It stores one stretch per source and UTC day. A batch reads only the days that it has points from, and
+    recomputes only the stretches that it touches. A repeated reading sorts beside its original and makes no move.
     """
 
     def __init__(self, spark: SparkSession, folder: str, centroids: DataFrame):
         super().__init__(spark, folder)
         self._centroids = centroid_set(centroids)
-        self.visits = BatchTable(spark, f"{folder}/visits", _VISITS)
+        self.visits = MergingTable(spark, f"{folder}/visits", _VISITS, F.unix_date("utc_day"))
         self.days = UpsertTable(spark, f"{folder}/days", _STRETCHES, keys=_DAY)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ class ClusterTransitions(StreamJob):
         return points.select("source_id", *times, "point_id", *XY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.visits.write(self._centroids.assign(rows), batch)
-        first_day = arrived.agg(F.min("utc_day")).first()[0]
+        arrived = materialize(self._centroids.assign(rows).select(*self.visits.columns))
+        self.visits.append(arrived, batch)
         # Should two days share a hash, one of them is merely recomputed without need.
         day_hash = F.xxhash64(*_DAY).alias("day_hash")
-        recent = self.visits.rows(before=batch + 1).where(F.col("utc_day") >= F.lit(first_day)).select("*", day_hash)
+        recent = self.visits.rows(before=batch + 1, near=arrived).select("*", day_hash)
         touched = lookup(recent, materialize(arrived.select(day_hash).distinct()), "day_hash", "left_semi")
         self.days.upsert(_daily_stretches(touched), batch)
 
