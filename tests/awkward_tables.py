@@ -37,6 +37,8 @@ def write_tables(folder: Path, empty: bool = False) -> Path:
         "embeddings": _embeddings(draw),
     }
     growing["edge_changes"] = _changes(draw, growing["graph_edges"])
+    growing["field_points"] = [(row[0], *row[2:4]) for row in growing["point_feed"]]
+    growing["shifting_feed"] = [(row[0], *row[2:4], row[5]) for row in growing["point_feed"]]
     tables = {name: [] if empty else rows for name, rows in growing.items()} | {
         "centroid_lines": _centroid_lines(draw),
         "start_centroids": _start_centroids(draw),

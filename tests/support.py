@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catchment import Graph, settings
 from catchment.plans.local import local_frame
@@ -20,6 +21,7 @@ LARGE_DATA_PLANS = {
     settings.BROADCAST_ROWS.key: 0,
     settings.HOT_KEY_ROWS.key: 20,
     settings.LOCAL_ROWS.key: 0,
+    settings.BUCKET_ROWS.key: 200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -58,6 +60,10 @@ def write_text(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def by_base_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 def output_lines(folder: Path | str) -> list[str]:
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
 

@@ -6,14 +6,26 @@ from catchment import cli
 from catchment.errors import BadLineError, BatchOrderError, CentroidError, OverlappingPathsError
 from catchment.jobs import assignment, kmeans, partitioning
 from catchment.jobs.edge_store import EdgeStore
-from catchment.jobs.loading import PointStore
+from catchment.jobs.loading import PointStore, load_adjacency, load_centroid_sets
 from catchment.jobs.options import BadLines
 from catchment.jobs.totals import ClusterTotals
 from catchment.plans.local import local_frame
 from catchment.settings import BROADCAST_ROWS, LOCAL_CENTROIDS
+from catchment.sources.adjacency import parse_adjacency
+from catchment.sources.lines import read_lines
+from catchment.sources.points import parse_points
 from catchment.sources.snapshots import STATE_SCHEMA
 from catchment.sources.tables import SCHEMAS
-from tests.support import at_hour, centroids_frame, graph_of, output_lines, rows_of, session_with, write_text
+from tests.support import (
+    at_hour,
+    by_base_name,
+    centroids_frame,
+    graph_of,
+    output_lines,
+    rows_of,
+    session_with,
+    write_text,
+)
 
 # The bad lines in this module are made up for the tests.
 POINT_LINES = ["0,0", "0,2", "2,1", "x,y", "4,0", "4,2", "4,2"]
@@ -28,6 +40,10 @@ def paths(tmp_path) -> tuple[str, str, str]:
     return str(tmp_path / "points"), write_text(tmp_path / "centroids.txt", CENTROID_LINES), str(tmp_path / "out")
 
 
+def stored_lines(spark, path: Path | str) -> list[tuple]:
+    return rows_of(by_base_name(spark.read.parquet(str(path))))
+
+
 def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
@@ -37,10 +53,10 @@ def test_a_step_replaces_its_output_with_lines_in_old_order(spark, paths, job):
     write_text(Path(paths[2]) / "part-left-over", ["9,9"])
     job(spark, *paths)
     assert output_lines(paths[2]) == ["0.0,1.0", "3.5,1.25"]
-    assert rows_of(spark.read.parquet(f"{paths[2]}.quarantine/points")) == [("a.txt", 3, "x,y", "bad_number")]
+    assert stored_lines(spark, f"{paths[2]}.quarantine/points") == [("a.txt", 3, "x,y", "bad_number")]
     if job is kmeans.run_partial_sums:
         sums = [("a.txt", 0, 1, 2, 1), ("a.txt", 1, 2, 0, 2), ("b.txt", 0, 3, 12, 4)]
-        assert rows_of(spark.read.parquet(f"{paths[2]}.sums")) == sums
+        assert stored_lines(spark, f"{paths[2]}.sums") == sums
 
 
 @pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "tiles"])
@@ -48,7 +64,7 @@ def test_a_step_takes_centroid_files_of_any_size_and_point_files_in_splits(spark
     limits = {LOCAL_CENTROIDS.key: 0, BROADCAST_ROWS.key: broadcast_rows, "spark.sql.files.maxPartitionBytes": 6}
     kmeans.run_step(session_with(spark, limits), *paths)
     assert output_lines(paths[2]) == ["0.0,1.0", "3.5,1.25"]
-    assert rows_of(spark.read.parquet(f"{paths[2]}.quarantine/points")) == [("a.txt", 3, "x,y", "bad_number")]
+    assert stored_lines(spark, f"{paths[2]}.quarantine/points") == [("a.txt", 3, "x,y", "bad_number")]
 
 
 def test_a_job_fails_before_writing_if_strict_or_without_centroids(spark, paths, tmp_path):
@@ -78,9 +94,19 @@ def test_a_chain_redoes_only_its_unfinished_run(spark, paths):
     kmeans.run_chain(spark, *paths, runs=1)
     first_run = files_in(output / "run-1")
     write_text(output / "run-2" / "part-00000", ["77,77"])
-    final = kmeans.run_chain(spark, *paths, runs=2)
+    final = rows_of(kmeans.run_chain(spark, *paths, runs=2, resume=True))
     assert files_in(output / "run-1") == first_run and output_lines(output / "run-2") == ["0.0,1.0", "3.5,1.25"]
-    assert rows_of(kmeans.run_chain(spark, *paths, runs=2)) == rows_of(final) == [(0, 0, 1, 2, 0), (1, 3.5, 1.25, 4, 1)]
+    assert final == [(0, 0, 1, 2, 0), (1, 3.5, 1.25, 4, 1)]
+    assert rows_of(kmeans.run_chain(spark, *paths, runs=2, resume=True)) == final
+
+
+def test_a_fresh_chain_trusts_and_leaves_nothing_of_an_earlier_one(spark, paths, tmp_path):
+    kmeans.run_chain(spark, *paths, runs=2)
+    other_points = write_text(tmp_path / "other.txt", ["50,50"])
+    assert rows_of(kmeans.run_chain(spark, other_points, *paths[1:], runs=1).select("x", "y")) == [(50, 50)]
+    assert output_lines(f"{paths[2]}/run-2") == ["50.0,50.0"]
+    with pytest.raises(OverlappingPathsError):
+        kmeans.run_chain(spark, paths[0], f"{paths[2]}/run-1", paths[2])
 
 
 def test_a_resumed_partitioning_keeps_saved_states_and_a_fresh_one_replaces_them(spark, tmp_path):
@@ -100,6 +126,84 @@ def test_a_resumed_partitioning_keeps_saved_states_and_a_fresh_one_replaces_them
     assert output_lines(output) == ["-1\t11", "1\t2"]
 
 
+def test_a_fresh_partitioning_leaves_no_state_of_a_longer_run(spark, tmp_path):
+    saved, output = tmp_path / "saved", str(tmp_path / "out")
+    partitioning.run_breadth_first(spark, write_text(tmp_path / "old.txt", GRAPH_LINES), str(saved), output, rounds=3)
+    partitioning.run_breadth_first(spark, write_text(tmp_path / "new.txt", ["70"]), str(saved), output, rounds=1)
+    assert set(rows_of(spark.read.parquet(f"{saved}/*"))) == {(70, 70, 0)}
+    with pytest.raises(OverlappingPathsError):
+        partitioning.run_breadth_first(spark, write_text(saved / "i0" / "graph.txt", ["1"]), str(saved), output)
+
+
+def test_both_graph_jobs_take_roots_from_each_half_of_a_file(spark, tmp_path):
+    # The lines start at bytes 0, 5, 10, 15 and 20 of 30. The fourth starts exactly in the middle.
+    graph = tmp_path / "graph.txt"
+    graph.write_bytes(b"1,2\r\n2,3\r\n3,4\r\n4,9\r\n5,2,2,77\r\n")
+    options = [str(tmp_path / "out"), "--splits", "2", "--roots-per-file", "1"]
+    assert cli.main(["bfs-partition", str(graph), str(tmp_path / "saved"), *options]) == 0
+    assert output_lines(tmp_path / "out") == ["1\t5", "5\t2"]
+    assert cli.main(["max-label-partition", str(graph), *options]) == 0
+    assert sorted(output_lines(tmp_path / "out")) == ["(1,1)", "(5,4)"]
+
+
+@pytest.mark.parametrize("job", [["bfs-partition", "saved"], ["max-label-partition"]])
+def test_graph_jobs_quarantine_bad_lines_unless_strict(spark, tmp_path, job):
+    graph = write_text(tmp_path / "graph.txt", ["1,x", "2,3", "", "3"])
+    arguments = [job[0], graph, *(str(tmp_path / name) for name in [*job[1:], "out"]), "--rounds", "1"]
+    assert cli.main([*arguments, "--strict"]) == 1 and not (tmp_path / "out").exists()
+    assert cli.main(arguments) == 0 and len(output_lines(tmp_path / "out")) == 2
+    bad = [("graph.txt", 0, "1,x", "bad_id"), ("graph.txt", 2, "", "blank")]
+    assert stored_lines(spark, tmp_path / "out.quarantine" / "graph") == bad
+
+
+@pytest.mark.parametrize(("load", "parse"), [(load_centroid_sets, parse_points), (load_adjacency, parse_adjacency)])
+def test_loaders_quarantine_unless_strict_and_a_rerun_replaces_both_tables(spark, tmp_path, load, parse):
+    def parsed(*lines: str):
+        return read_lines(spark, write_text(tmp_path / "in.txt", lines), parse)
+
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    with pytest.raises(BadLineError, match="in.txt, line 1"):
+        load(parsed("1,2", "", "3,4"), table, None)
+    assert not Path(table).exists()
+    assert load(parsed("1,2", "", "3,4"), table, quarantine).count() == 2
+    assert stored_lines(spark, quarantine) == [("in.txt", 1, "", "blank")]
+    load(parsed("5,6"), table, quarantine)
+    assert spark.read.parquet(table).count() == 1 and stored_lines(spark, quarantine) == []
+
+
+def test_a_hub_is_stored_in_slices(large_data_spark, tmp_path):
+    lines = [",".join(map(str, [7, *range(first, 50, 2)])) for first in (1, 0)]
+    parsed = read_lines(large_data_spark, write_text(tmp_path / "in.txt", [*lines, "7", "8"]), parse_adjacency)
+    assert rows_of(load_adjacency(parsed, str(tmp_path / "table"), None)) == [(7, list(range(50)), 3), (8, [], 1)]
+    assert sorted(len(row.adjacent) for row in large_data_spark.read.parquet(f"{tmp_path}/table").collect())[-1] == 20
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for number in (1, 2):
+        write_text(tmp_path / "in" / f"d{number}" / "part-00000", [f"{100 * number + line},0" for line in range(12)])
+        assert cli.main(["load-points", f"{tmp_path}/in/d{number}", f"{tmp_path}/store"]) == 0
+    assert PointStore(spark, f"{tmp_path}/store").points().count() == 24
+
+    both = f"{tmp_path}/in/*"
+    sizes = partitioning.run_breadth_first(spark, both, f"{tmp_path}/saved", f"{tmp_path}/sizes", rounds=0)
+    assert sizes.where("label >= 0").count() == 20
+    centroids = write_text(tmp_path / "centroids.txt", ["0,0"])
+    assert kmeans.run_partial_sums(spark, both, centroids, f"{tmp_path}/means").first().files == 2
+
+
+def test_centroid_files_are_compared_by_mutual_nearness(spark, tmp_path):
+    result = write_text(tmp_path / "result.txt", ["9,0", "0,0.5", "5,0", "(x,y)"])
+    expected = write_text(tmp_path / "expected.txt", ["(4,0)", "(0,0)", "4,0"])
+    assert cli.main(["compare-centroids", result, expected, f"{tmp_path}/report", "--tolerance", "0.5"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [
+        (None, None, None, 2, 4, 0, None, "missing"),
+        (0, 0, 0.5, 0, 0, 0, 0.5, "similar"),
+        (1, 5, 0, 1, 4, 0, 1, "moved"),
+        (2, 9, 0, None, None, None, None, "extra"),
+    ]
+    assert stored_lines(spark, f"{tmp_path}/report.quarantine/result") == [("result.txt", 3, "(x,y)", "bad_number")]
+
+
 def test_roots_can_come_from_every_split_of_a_file(spark, tmp_path):
     graph = write_text(tmp_path / "graph.txt", [f"{vertex},{vertex + 1}" for vertex in range(1, 7)])
     partitioning.run_max_label(spark, graph, str(tmp_path / "out"), roots_per_file=1, split_bytes=12)
@@ -132,13 +236,12 @@ def test_edits_that_come_again_or_too_late_change_nothing(spark, tmp_path):
         rows = ((*edit, at_hour(hour), at_hour(9)) for *edit, hour in edits)
         return local_frame(spark, rows, SCHEMAS["edge_changes"])
 
-    store = EdgeStore(spark, str(tmp_path))
-    store.initialise(graph_of(spark, [], [(1, 2), (1, 2), (2, 3), (3, 4)]).edges)
+    store = EdgeStore(spark, str(tmp_path), graph_of(spark, [], [(1, 2), (1, 2), (2, 3), (3, 4)]).edges)
     edits = [(10, 1, 2, "remove", 5), (11, 2, 3, "add", 5), (12, 5, 6, "add", 5), (13, 3, 4, "touch", 5)]
     store.merge(feed(*edits), 1)
-    store.merge(feed(*edits, (14, 1, 2, "add", 4), (9, 5, 6, "remove", 5)), 2)
+    applied = store.merge(feed(*edits, (14, 1, 2, "add", 4), (9, 5, 6, "remove", 5)), 2)
     assert rows_of(store.edges()) == [(2, 3, 11, False), (3, 4, None, False), (5, 6, 12, True)]
-    assert store.table.last().isEmpty() and rows_of(store.quarantine.rows().select("change_id")) == [(13,)]
+    assert applied.isEmpty() and rows_of(store.quarantine.rows().select("change_id")) == [(13,)]
 
 
 def test_a_stored_assignment_takes_only_the_vertices_that_move(spark, tmp_path):
@@ -153,7 +256,8 @@ def test_loading_a_file_again_replaces_its_good_and_bad_rows(spark, paths):
     assert PointStore(spark, paths[2]).quarantine().count() == 1
     assert cli.main(["load-points", write_text(Path(paths[0]) / "a.txt", ["9,9"]), paths[2]]) == 0
     store = PointStore(spark, paths[2])
-    assert rows_of(store.points()) == [("a.txt", 0, 9, 9), ("b.txt", 0, 4, 0), ("b.txt", 1, 4, 2), ("b.txt", 2, 4, 2)]
+    points = rows_of(by_base_name(store.points()))
+    assert points == [("a.txt", 0, 9, 9), ("b.txt", 0, 4, 0), ("b.txt", 1, 4, 2), ("b.txt", 2, 4, 2)]
     assert store.quarantine().isEmpty()
 
 

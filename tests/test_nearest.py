@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from catchment import assign_nearest
 from catchment.errors import CentroidError
@@ -11,7 +12,7 @@ from catchment.operators.clustering.centroids import Centroids, StoredCentroids,
 from catchment.operators.clustering.grid import CandidateGrid
 from catchment.operators.clustering.nearest import PRUNING_SLACK
 from catchment.operators.clustering.tiles import assign_by_broadcast, assign_by_tiles
-from catchment.plans.local import local_frame
+from catchment.plans.local import literal_array, local_frame
 from catchment.queries.training import kmeans_step
 from catchment.settings import LOCAL_CENTROIDS, TILE_CANDIDATES
 from tests.support import (
@@ -97,13 +98,16 @@ def test_grid_search_equals_brute_force_at_any_scale(spark, points, centres):
     assert outcome(assigned) == expected_nearest(points, centres)
 
 
-def test_nearest_other_with_handicaps_equals_brute_force(spark):
-    centres = LAYOUTS["lattice"]
+@pytest.mark.parametrize("limits", [{}, {LOCAL_CENTROIDS.key: 0}, {LOCAL_CENTROIDS.key: 0, TILE_CANDIDATES.key: 60}])
+def test_nearest_other_with_handicaps_equals_brute_force(spark, limits):
+    spark, centres = session_with(spark, limits), LAYOUTS["lattice"]
     handicaps = np.random.default_rng(0).exponential(2, len(centres))
-    points = points_frame(spark, POINTS).selectExpr("*", f"point_id % {len(centres)} AS barred")
+    points = points_frame(spark, POINTS).selectExpr("*", f"point_id % {len(centres)} AS barred").coalesce(1)
     costs = np.square(all_distances(POINTS, centres)) + handicaps
     costs[np.arange(len(POINTS)), np.arange(len(POINTS)) % len(centres)] = np.inf
-    assigned = Centroids.at(spark, centres).assign_other(points, "barred", handicaps)
+    held = centroid_set(centroids_frame(spark, centres))
+    held = held.successor(held.table.withColumn("extra", literal_array(handicaps)[F.col("cid").cast("int")]))
+    assigned = held.assign_other(points, "barred", "extra")
     assert [cid for _, cid, _ in outcome(assigned)] == costs.argmin(axis=1).tolist()
 
 
@@ -112,12 +116,29 @@ def test_the_grid_leaves_few_candidates_per_cell():
     assert len(cells) < 4 * len(cells.unique())
 
 
+@pytest.mark.parametrize("spread", [0.5, 1e-4])
+def test_clumps_of_centroids_get_grids_of_their_own(spark, spread):
+    corners = [(0, 0), (0, 1000), (1000, 0), (1000, 1000)]
+    centres, points = clouds(corners, 500, spread), clouds(corners, 500, spread, seed=1)
+    grid, rows = CandidateGrid(np.arange(2000), centres), points_frame(spark, points)
+    assert grid.with_cell(rows).join(spark.createDataFrame(grid.candidates), "_cell").count() < 10 * len(points)
+    assert outcome(grid.search(rows)) == expected_nearest(points, centres)
+
+
+def test_the_worst_overlap_equals_brute_force():
+    random = np.random.default_rng(4)
+    centres, scatters = random.normal(0, 30, (1500, 2)), random.pareto(2, 1500)
+    table = pa.table({"cid": range(1500), "x": centres[:, 0], "y": centres[:, 1], "scatter": scatters})
+    candidates = table.rename_columns({"x": "centre_x", "y": "centre_y"})
+    rivals, _ = box_search.worst_overlap(table, candidates, "cid", PRUNING_SLACK)
+    overlaps = (scatters + scatters[:, None]) / (all_distances(centres, centres) + np.diag(np.full(1500, np.inf)))
+    assert rivals.tolist() == overlaps.argmax(axis=1).tolist()
+
+
 def test_the_size_of_a_set_decides_how_it_is_held(spark):
     limited = session_with(spark, {LOCAL_CENTROIDS.key: 2})
     assert isinstance(centroid_set(centroids_frame(limited, LATTICE[:2])), Centroids)
     assert isinstance(centroid_set(centroids_frame(limited, LATTICE[:3])), StoredCentroids)
-    with pytest.raises(CentroidError):
-        Centroids.collect(centroids_frame(limited, LATTICE[:3]))
 
 
 @pytest.mark.parametrize("limit", [0, 10])

@@ -1,15 +1,16 @@
 """Clustering queries with no single right answer, held against brute force or a known truth."""
 
 import math
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
 from catchment.operators.clustering import balanced, seeding, split_merge
-from catchment.operators.clustering.shapes import Shapes
 from catchment.queries import clusters, training
-from tests.support import all_distances, centroids_frame, clouds, plain_kmeans, points_frame, rows_of
+from catchment.settings import LOCAL_CENTROIDS
+from tests.support import all_distances, centroids_frame, clouds, plain_kmeans, points_frame, rows_of, session_with
 
 FINITE = "point_feed WHERE isfinite(x) AND isfinite(y)"
 
@@ -19,7 +20,9 @@ def start_set(tables, name: str) -> tuple[np.ndarray, np.ndarray]:
     return rows[:, 0].astype(int), rows[:, 1:]
 
 
-def test_minibatch_is_nearly_as_good_as_full_steps(tables):
+@pytest.mark.parametrize("limits", [{}, {LOCAL_CENTROIDS.key: 3}], ids=["local", "stored"])
+def test_minibatch_is_nearly_as_good_as_full_steps(spark, tables, limits):
+    tables = replace(tables, spark=session_with(spark, limits)) if limits else tables
     points, (cids, start) = tables.array(f"SELECT x, y FROM {FINITE}"), start_set(tables, "grid")
     learned = np.array(tables.run(training.kmeans_minibatch))
     distances = all_distances(points, learned[:, 1:3])
@@ -100,7 +103,9 @@ def least_cost_bound(costs: np.ndarray, limit: int, achieved: float) -> float:
     return best
 
 
-def test_balanced_assignment_keeps_the_limit_at_nearly_the_least_cost(tables):
+@pytest.mark.parametrize("limits", [{}, {LOCAL_CENTROIDS.key: 3}], ids=["local", "stored"])
+def test_balanced_assignment_keeps_the_limit_at_nearly_the_least_cost(spark, tables, limits):
+    tables = replace(tables, spark=session_with(spark, limits)) if limits else tables
     cids, centres = start_set(tables, "trial_16_a")
     points = tables.array(f"SELECT DISTINCT x, y, point_id FROM {FINITE} ORDER BY point_id")
     ids, chosen, reported = np.array(tables.run(clusters.balanced_cluster_assignment)).T
@@ -111,9 +116,10 @@ def test_balanced_assignment_keeps_the_limit_at_nearly_the_least_cost(tables):
     assert reported @ reported <= 1.05 * least_cost_bound(np.square(distances), limit, reported @ reported)
 
 
-def test_equal_points_are_divided_among_centroids(spark):
+@pytest.mark.parametrize("region", [3, 1])
+def test_equal_points_are_divided_among_centroids(spark, region):
     points, centroids = points_frame(spark, [(0, 0)] * 10), centroids_frame(spark, [(3, 0), (1, 0), (2, 0)])
-    assigned = balanced.balanced_assignment(points, centroids, "point_id", slack=1.2)
+    assigned = balanced.balanced_assignment(points, centroids, "point_id", slack=1.2, region=region)
     assert rows_of(assigned.groupBy("cid").count()) == [(0, 2), (1, 4), (2, 4)]
 
 
@@ -130,7 +136,7 @@ def test_quotas_are_the_cheapest_of_all(seed):
 @pytest.mark.parametrize("centres", [[(0, 0)], list(product(range(0, 20, 4), repeat=2))], ids=["one", "field"])
 def test_the_number_of_clouds_is_found_despite_noise(spark, centres):
     noise = np.vstack([np.random.default_rng(1).uniform(-5, 21, (4 * len(centres), 2)), [(900, -900)]])
-    found = split_merge.choose_centroids(points_frame(spark, np.vstack([clouds(centres, 400), noise])), most_pieces=300)
+    found = split_merge.choose_centroids(points_frame(spark, np.vstack([clouds(centres, 400), noise])))
     assert len(found) == len(centres)
     assert all_distances(np.array(centres), found.positions).min(axis=1).max() < 0.15
 
@@ -147,10 +153,21 @@ def test_the_chosen_centroids_account_for_all_points(tables):
     assert set(counts) == {len(x)} and len(x) == pytest.approx(tables.cloud_count, rel=0.15, abs=2)
 
 
-def test_pooled_shapes_equal_the_shape_of_all_points():
-    def shape(points: np.ndarray) -> Shapes:
-        (var_x, cov_xy), (_, var_y) = np.cov(points.T, bias=True)
-        return Shapes(np.array([[len(points), *points.mean(axis=0), var_x, var_y, cov_xy]]))
+@pytest.mark.parametrize("scale", [1, 1e-5])
+def test_any_number_of_clouds_is_found_at_any_scale(spark, scale):
+    centres = np.array(list(product(range(0, 160, 4), repeat=2)))
+    found = split_merge.choose_centroids(points_frame(spark, clouds(centres, 60) * scale))
+    assert len(found) == pytest.approx(1600, rel=0.01)
+    assert all_distances(centres, found.positions / scale).min(axis=1).max() < 0.5
 
-    points = clouds([(0, 0), (3, 5)], 50)
-    assert shape(points[:30]).pooled_with(shape(points[30:])).values == pytest.approx(shape(points).values)
+
+def test_a_cloud_that_spans_many_tiles_stays_whole(either_spark):
+    ridge = either_spark.range(-700, 700).selectExpr("struct(id AS x, 0L AS y) AS cell", "900D - abs(id) AS height")
+    assert rows_of(split_merge.with_peaks(ridge).groupBy("peak").count()) == [((0, 0), 1400)]
+
+
+def test_each_cloud_of_the_field_gets_one_centroid(spark, data_dir):
+    _, x, y, sizes, errors, _ = np.array(rows_of(training.field_cloud_centroids(spark, str(data_dir / "sf0.01")))).T
+    centres = np.column_stack([x, y])
+    assert np.sort(all_distances(centres, centres))[:, 1].min() > 3
+    assert sizes.min() >= 40 and np.quantile(errors / sizes, 0.9) < 2

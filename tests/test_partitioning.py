@@ -1,17 +1,20 @@
 import math
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from catchment import BREADTH_FIRST, MAX_LABEL, advance, initial_labels, partition, partition_sizes
+from catchment.operators.graph.balanced import balanced_partition
 from catchment.operators.graph.changes import relabel_after_additions
 from catchment.operators.graph.components import connected_components
-from catchment.operators.graph.labels import label_round, root_labels
+from catchment.operators.graph.labels import frontier_round, label_round, root_labels
 from catchment.operators.graph.side_by_side import root_distances
 from catchment.plans.joins import colocated
 from catchment.plans.local import local_frame
+from catchment.plans.scratch import materialize
 from catchment.queries import graphs
 from catchment.sources.snapshots import STATE_SCHEMA
 from tests.support import graph_of, hops_from, ids_frame, nearest_roots, out_neighbours, physical_plan, rows_of
@@ -73,10 +76,27 @@ def test_each_hop_adds_one_shuffle_and_leaves_the_edges_in_place(large_data_spar
     assert shuffles == [2, 3, 4]
 
 
-def test_distances_from_more_roots_than_one_traversal_holds(spark):
-    edges, roots = random_edges(120, 60, seed=1), range(0, 60, 4)
-    distances = root_distances(graph_of(spark, range(60), edges), ids_frame(spark, roots), rounds=3)
-    expected = [(root, *found) for root in roots for found in hops_from(out_neighbours(edges), root, 3).items()]
+def test_in_a_saved_round_only_the_frontier_meets_the_edges(large_data_spark):
+    graph = graph_of(large_data_spark, VERTICES, EDGES)
+    state = materialize(initial_labels(graph, ids_frame(large_data_spark, [1, 2])))
+    with colocated(graph.edges, "src") as edges:
+        _, join, below = physical_plan(frontier_round(state, edges, 1)).partition("], Inner\n")
+        assert join and re.search(r"Filter .*array_contains\(\[0\], depth", below)
+        assert rows_of(frontier_round(state, edges, 1)) == rows_of(label_round(state, edges, 1))
+
+
+def test_a_graph_can_be_balanced_over_hundreds_of_parts(spark):
+    pairs = [(vertex, vertex + 1) for vertex in range(0, 1200, 2)]
+    labels = dict(rows_of(balanced_partition(graph_of(spark, range(1200), pairs), parts=200, slack=1.5)))
+    assert len(labels) == 1200 and max(Counter(labels.values()).values()) <= 9
+    assert sum(labels[a] == labels[b] for a, b in pairs) > 300
+
+
+def test_distances_from_very_many_roots(spark):
+    edges, roots = random_edges(24_000, 24_000, seed=1), range(0, 24_000, 2)
+    distances = root_distances(graph_of(spark, range(24_000), edges), ids_frame(spark, roots), rounds=3)
+    neighbours = out_neighbours(edges)
+    expected = [(root, *found) for root in roots for found in hops_from(neighbours, root, 3).items()]
     assert rows_of(distances) == sorted(expected)
 
 
@@ -92,9 +112,9 @@ def test_added_edges_relabel_exactly_the_vertices_that_change(spark):
     old_edges, added, roots = random_edges(260, 200, seed=3), random_edges(25, 200, seed=4), [5, 50, 150]
     before = nearest_roots(old_edges, roots)
     changed = relabel_after_additions(
-        local_frame(spark, before, STATE_SCHEMA),
         graph_of(spark, [], added).edges,
-        graph_of(spark, [], old_edges + added).edges,
+        states_of=lambda ids: local_frame(spark, before, STATE_SCHEMA).join(ids, "vertex_id", "left_semi"),
+        edges_from=lambda _: graph_of(spark, [], old_edges + added).edges,
         rounds=8,
     )
     assert rows_of(changed) == sorted(set(nearest_roots(old_edges + added, roots)) - set(before)) != []

@@ -9,9 +9,9 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from catchment import settings
-from catchment.errors import SharedFolderError, TooManyRowsError
-from catchment.plans.joins import colocated, lookup
-from catchment.plans.local import collect_at_most, literal_array, local_frame
+from catchment.errors import SharedFolderError
+from catchment.plans.joins import SHARD, Salting, colocated, lookup
+from catchment.plans.local import literal_array, local_frame
 from catchment.plans.medians import exact_medians
 from catchment.plans.ordering import first_per_group, with_previous, with_rank_in_group
 from catchment.plans.scratch import cached, materialize, shared_root, temporary_tables
@@ -58,12 +58,6 @@ def test_cached_releases_only_its_own_cache(spark):
     callers.unpersist()
 
 
-def test_collecting_is_bounded(spark):
-    assert len(collect_at_most(spark.range(5), 5, "ids")) == 5
-    with pytest.raises(TooManyRowsError):
-        collect_at_most(spark.range(6), 5, "ids")
-
-
 def test_literal_arrays_keep_every_bit(spark):
     values = [0.1 + 0.2, -5e-324, float("inf"), None]
     assert spark.range(1).select(literal_array(values)).first()[0] == values
@@ -83,6 +77,13 @@ def test_colocating_spreads_even_identical_rows(large_data_spark):
         assert max(row["count"] for row in sizes.collect()) < 1000
 
 
+def test_a_hub_from_one_input_partition_fills_all_its_shards(large_data_spark):
+    edges = large_data_spark.range(1, numPartitions=1).selectExpr("id AS src", "explode(sequence(1, 4000)) AS dst")
+    salting = Salting.detect(edges, "src")
+    sizes = [size for _, size in salting.split(edges).groupBy(SHARD).count().collect()]
+    assert len(sizes) == salting.shard_counts.first()[1] == 250 and max(sizes) < 40
+
+
 def test_colocating_can_drop_repeats(either_spark):
     with colocated(skewed(either_spark), "key", distinct=True) as table:
         assert rows_of(table.rows.select("key", "value")) == rows_of(skewed(either_spark).distinct())
@@ -113,4 +114,4 @@ def test_medians_are_exact(either_spark):
     groups.append([1 + number * 2**-52 for number in range(100)] + [1.01, 1e9])
     rows = local_frame(either_spark, ((key, v) for key, vs in enumerate(groups) for v in vs), "key int, v double")
     expected = [(key, statistics.median(values), len(values)) for key, values in enumerate(groups)]
-    assert rows_of(exact_medians(rows, ["key"], "v", guess="0", most_groups=100)) == expected
+    assert rows_of(exact_medians(rows, ["key"], "v", guess="0")) == expected

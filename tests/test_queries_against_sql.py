@@ -5,6 +5,7 @@ from importlib import import_module
 
 import pytest
 
+from catchment import settings
 from catchment.queries import catalogue
 from catchment.sources.tables import Tables
 from tests.awkward_tables import write_tables
@@ -49,6 +50,19 @@ def test_query_equals_its_statement(outcomes, name):
         assert_same_rows(rows, expected.fetchall())
 
 
+def test_results_are_the_same_with_more_centroids_than_the_client_or_one_broadcast_holds(spark, tmp_path):
+    names = [
+        *("kmeans_refill_empty", "kmeans_median_centres", "kmeans_per_source", "kmeans_compare_starts"),
+        *("cluster_silhouette", "cluster_separation", "cluster_borders", "clustering_agreement"),
+        *("gaussian_mixture", "bisecting_kmeans", "stream_kmeans_decay"),
+    ]
+    folder = write_tables(tmp_path)
+    spark = session_with(spark, {settings.LOCAL_CENTROIDS.key: 2, settings.TILE_CANDIDATES.key: 3})
+    with ThreadPoolExecutor(6) as pool, duckdb_over(folder) as connection:
+        for name, rows in zip(names, pool.map(lambda name: rows_of(QUERIES[name](spark, str(folder))), names)):
+            assert_same_rows(rows, connection.execute(STATEMENTS[name]).fetchall())
+
+
 def test_queries_without_a_statement_accept_empty_tables(spark, tmp_path):
     folder, names = str(write_tables(tmp_path, empty=True)), sorted(QUERIES.keys() - STATEMENTS.keys())
     with ThreadPoolExecutor(6) as pool:

@@ -3,37 +3,41 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catchment import read_adjacency, read_centroids, read_points, write_adjacency, write_centroids
 from catchment.errors import BadLineError
 from catchment.plans.local import local_frame
 from catchment.sources.adjacency import parse_adjacency
 from catchment.sources.archives import restore_files
-from catchment.sources.batch_tables import BatchTable, UpsertTable
+from catchment.sources.batch_tables import BatchTable, MergingTable, UpsertTable
 from catchment.sources.lines import read_lines
 from catchment.sources.snapshots import STATE_SCHEMA, RoundSnapshots
 from catchment.sources.tables import SCHEMAS, save_table
-from tests.support import centroids_frame, graph_of, physical_plan, rows_of, session_with, write_text
+from tests.support import by_base_name, centroids_frame, graph_of, physical_plan, rows_of, session_with, write_text
 
 MANY_PARTS = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-def test_lines_are_placed_correctly_across_splits(spark, tmp_path):
-    lines = [",".join([str(number)] * (1 + number % 5)) for number in range(400)]
-    write_text(tmp_path / "a.txt", lines)
-    (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"7\n8,9"))
-    parsed = read_adjacency(session_with(spark, MANY_PARTS), str(tmp_path))
-    offsets = accumulate((len(line) + 1 for line in lines[:-1]), initial=0)
+@pytest.mark.parametrize(("mark", "ends"), [("", ["\n"]), ("", ["\r\n"]), ("\ufeff", ["\r\n", "\n", "\r"])])
+def test_lines_are_placed_correctly_across_splits(spark, tmp_path, mark, ends):
+    lines = [",".join([str(number)] * (1 + number % 5)) + ends[number % len(ends)] for number in range(400)] + ["400"]
+    size = (tmp_path / "a.txt").write_bytes((mark + "".join(lines)).encode())
+    (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"7\n8,9\n"))
+    parsed = by_base_name(read_adjacency(session_with(spark, MANY_PARTS), str(tmp_path)))
+    offsets = accumulate(map(len, lines[:-1]), initial=len(mark.encode()))
     assert rows_of(parsed.drop("adjacent")) == [
-        *(("a.txt", number, offset, number) for number, offset in enumerate(offsets)),
-        ("b.txt.gz", 0, 0, 7),
-        ("b.txt.gz", 1, 2, 8),
+        *(("a.txt", number, offset, size, number) for number, offset in enumerate(offsets)),
+        ("b.txt.gz", 0, 0, 6, 7),
+        ("b.txt.gz", 1, 2, 6, 8),
     ]
 
 
 def test_unused_line_numbers_cost_nothing(spark, tmp_path):
     points = read_points(spark, write_text(tmp_path / "points.txt", ["1,2"]))
     assert "Exchange" not in physical_plan(points.select("file_name", "x", "y"))
+    lists = read_adjacency(spark, str(tmp_path / "points.txt"))
+    assert "Exchange" not in physical_plan(lists.select("vertex_id", "adjacent"))
 
 
 def test_bad_lines_raise_or_are_quarantined(spark, tmp_path):
@@ -42,7 +46,7 @@ def test_bad_lines_raise_or_are_quarantined(spark, tmp_path):
     with pytest.raises(BadLineError, match="points.txt, line 1: bad_number"):
         read_points(spark, path)
     quarantine = str(tmp_path / "quarantine")
-    assert rows_of(read_points(spark, path, quarantine)) == [("points.txt", 0, 1, 2), ("points.txt", 3, 3, 4)]
+    assert rows_of(read_points(spark, path, quarantine)) == [(f"file:{path}", 0, 1, 2), (f"file:{path}", 3, 3, 4)]
     assert rows_of(spark.read.parquet(quarantine).drop("file_name")) == [(1, "x,y", "bad_number"), (2, "", "blank")]
 
 
@@ -74,7 +78,8 @@ def test_archived_files_are_restored_in_parts(spark, tmp_path):
     archive += [("odd.txt", 0, "\N{ZERO WIDTH NO-BREAK SPACE}1"), ("odd.txt", 1, None), ("odd.txt", 2, "2")]
     folder = restore_files(local_frame(spark, reversed(archive), SCHEMAS["graph_lines"]), str(tmp_path / "files"))
     assert len(list((tmp_path / "files" / "file_name=large.txt").glob("part-*"))) > 1
-    assert rows_of(read_lines(spark, folder, parse_adjacency).select("file_name", "line_no", "vertex_id")) == [
+    restored = by_base_name(read_lines(spark, folder, parse_adjacency))
+    assert rows_of(restored.select("file_name", "line_no", "vertex_id")) == [
         (name, number, number if line == str(number) else None) for name, number, line in archive
     ]
 
@@ -108,11 +113,23 @@ def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spa
     assert rows_of(table.last(before=2)) == [(10,)]
 
 
-def test_upserts_equal_a_dictionary_across_snapshots(spark, tmp_path):
+def test_upserts_equal_a_dictionary_across_merges(spark, tmp_path):
     schema = "key int, value string"
-    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3), {}
+    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"]), {}
     for batch, changed in enumerate([{1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {4: "e"}, {}, {1: "f"}]):
         table.upsert(local_frame(spark, changed.items(), schema), batch)
         expected |= changed
         assert dict(rows_of(table.current())) == expected
     assert not any("batch=2" in path for path in table.current().inputFiles())
+    assert rows_of(table.find(local_frame(spark, [(1,), (2,), (9,)], "key int"), before=5)) == [(1, "a"), (2, None)]
+
+
+def test_a_reader_opens_few_files_however_many_batches_came_before(spark, tmp_path):
+    table, numbers = MergingTable(spark, str(tmp_path), "id bigint", F.col("id") % 3), [*range(1, 16), *range(17, 41)]
+    for batch in numbers:
+        table.append(local_frame(spark, [(batch,)], "id bigint"), batch)
+    for before in (9, 25, 32, 41):
+        near = table.rows(before, near=spark.range(1))
+        assert rows_of(near) == [(number,) for number in numbers if number < before and number % 3 == 0]
+        assert len(near.inputFiles()) <= 7
+    assert len(table.rows(near=spark.range(1)).inputFiles()) == 2

@@ -1,21 +1,34 @@
 """Each job is fed by hand with late and repeated rows, and crashes once after it has written a batch."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from catchment.plans.local import local_frame
+from catchment.settings import BUCKET_ROWS
 from catchment.sources.snapshots import STATE_SCHEMA
-from catchment.sources.tables import SCHEMAS
-from catchment.streaming.feeds import line_feed, table_feed
+from catchment.sources.tables import SCHEMAS, Tables
+from catchment.streaming.feeds import line_feed, replay_table, table_feed
 from catchment.streaming.graphs import AdjacencyUpserts, NearestRoots, PartitionTraffic
 from catchment.streaming.job import StreamJob
 from catchment.streaming.models import DecayingKMeans, EvolvingClusters
 from catchment.streaming.points import FileMeans, HourlyClusters, PointAssignments
 from catchment.streaming.transitions import ClusterTransitions
-from tests.support import assert_same_rows, at_hour, centroids_frame, clouds, graph_of, ids_frame, rows_of, write_text
+from tests.support import (
+    assert_same_rows,
+    at_hour,
+    centroids_frame,
+    clouds,
+    graph_of,
+    ids_frame,
+    rows_of,
+    session_with,
+    write_text,
+)
 
 
 def crash_after_writing(job: StreamJob, feed) -> None:
@@ -108,6 +121,12 @@ def test_decaying_kmeans_lets_a_day_span_batches(run, centroids):
     assert_same_rows(rows_of(job.result()), [(0, 2.0, 0.0, 1.5), (1, 6.0, 0.0, 0.5), (2, 20.0, 0.0, 0.0)])
 
 
+def test_decaying_kmeans_sets_aside_readings_from_a_closed_day(run, centroids):
+    job = run(DecayingKMeans, "point_feed", [[reading(1, 2, arrived=48)], [reading(2, 4)]], centroids)
+    assert rows_of(job.result())[0] == (0, 2, 0, 1)
+    assert rows_of(job.quarantine.rows()) == [(date(2025, 3, 1), 4, 0)]
+
+
 def test_evolving_clusters_open_merge_and_retire(run):
     scenes = {0: [(0, 0), (30, 0), (32, 0)], 96: [(31, 0), (30.5, 0), (31.5, 0)], 192: [(31, 0), (0, 30)]}
     deliveries = [
@@ -119,7 +138,75 @@ def test_evolving_clusters_open_merge_and_retire(run):
     statuses = {place: row.status for place, row in fates.items()}
     assert statuses == {(0, 0): "retired", (31, 0): "active", (0, 30): "active"}
     assert [row.merged_into for row in clusters if row.status == "merged"] == [fates[31, 0].cid]
-    assert fates[31, 0].opened_at < fates[0, 30].opened_at
+    assert fates[31, 0].opened_on < fates[0, 30].opened_on
+
+
+def test_an_evolving_cluster_can_split_again(spark, tmp_path):
+    gaps = {0: 0, 72: 0.5, 144: 1, 216: 1.5}
+    rows = [
+        reading(0, x, arrived=hour, y=y) for hour, gap in gaps.items() for x, y in clouds([(-gap, 0), (gap, 0)], 300)
+    ]
+    job = EvolvingClusters(spark, str(tmp_path), half_life_days=0.5)
+    first, second = replay_table(job, local_frame(spark, rows, SCHEMAS["point_feed"]), 1).orderBy("cid").collect()
+    assert (first.status, first.split_from, second.status, second.split_from) == ("active", None, "active", first.cid)
+    assert sorted([first.x, second.x]) == pytest.approx([-1.5, 1.5], abs=0.1)
+
+
+def test_evolving_clusters_do_not_depend_on_the_batches(spark, data_dir, tmp_path):
+    def replay(batches: int) -> list[tuple]:
+        job = EvolvingClusters(spark, f"{tmp_path}/{batches}")
+        return rows_of(replay_table(job, Tables(spark, str(data_dir / "sf0.01")).read("point_feed"), batches))
+
+    with ThreadPoolExecutor(3) as pool:
+        at_once, *others = pool.map(replay, [1, 14, 40])
+    assert 90 <= sum(row[1] == "active" for row in at_once) <= 110
+    for other in others:
+        assert_same_rows(other, at_once)
+
+
+def test_an_edit_to_a_hub_rewrites_one_slice_and_a_full_slice_is_cut(large_data_spark, tmp_path):
+    edges = graph_of(large_data_spark, [], [(1, 100 * number) for number in range(70)]).edges
+    job = AdjacencyUpserts(large_data_spark, str(tmp_path), edges)
+    job.apply(local_frame(large_data_spark, [edit(1, 1, 2500, "remove")], SCHEMAS["edge_changes"]), 1)
+    assert rows_of(job.slices.last().select("low", "high")) == [(2000, 3999)]
+
+    job.apply(local_frame(large_data_spark, [edit(dst, 1, dst, "add") for dst in range(2, 30)], SCHEMAS["edge_changes"]), 2)
+    assert [len(row.adjacent) for row in job.slices.current().orderBy("low").collect()] == [20, 20, 8, 19, 20, 10]
+    assert job.result().first().adjacent == sorted({*range(0, 7000, 100), *range(2, 30)} - {2500})
+
+
+def spoil_files(folder: Path, but: set[int]) -> int:
+    """Overwrite the table's files outside some partitions with made-up junk, so that reading any of them fails."""
+    files = [path for path in folder.glob("*/part=*/*.parquet") if int(path.parent.name.removeprefix("part=")) not in but]
+    for path in files:
+        path.write_text("junk")
+    return len(files)
+
+
+def test_graph_streams_read_only_the_buckets_that_a_batch_touches(spark, tmp_path):
+    def buckets(*keys: str) -> set[int]:
+        return set(spark.range(1).selectExpr(*(f"pmod(xxhash64({key}), 10)" for key in keys)).first())
+
+    spark = session_with(spark, {BUCKET_ROWS.key: 20})
+    graph = graph_of(spark, range(200), [(vertex, vertex) for vertex in range(200)])
+    change = local_frame(spark, [edit(1, 0, 7, "add")], SCHEMAS["edge_changes"])
+    lists = AdjacencyUpserts(spark, f"{tmp_path}/lists", graph.edges)
+    roots = NearestRoots(spark, f"{tmp_path}/roots", graph, ids_frame(spark, [0]))
+    needed = {"lists/edges": ["0L, 7L"], "lists/slices": ["0L"], "roots/edges": ["7L"], "roots/assignment": ["0L", "7L"]}
+    assert all(spoil_files(tmp_path / table, but=buckets(*keys)) >= 8 for table, keys in needed.items())
+    lists.apply(change, 1)
+    roots.apply(change, 1)
+    assert rows_of(lists.slices.last().select("src", "adjacent")) == [(0, [0, 7])]
+    assert rows_of(roots.assignment.last()) == [(7, 0, 1)]
+
+
+@pytest.mark.parametrize(("build", "table"), [(ClusterTransitions, "visits"), (PointAssignments, "readings")])
+def test_a_very_late_reading_rereads_only_its_own_day(spark, tmp_path, centroids, build, table):
+    job, daily = build(spark, str(tmp_path), centroids), [reading(day, 0, 24 * day, 24 * day) for day in range(9)]
+    job.apply(job.prepare(local_frame(spark, daily, SCHEMAS["point_feed"])), 2)
+    assert spoil_files(tmp_path / table, but={(date(2025, 3, 1) - date(1970, 1, 1)).days}) == 8
+    job.apply(job.prepare(local_frame(spark, daily[:1], SCHEMAS["point_feed"])), 3)
+    assert job.result().count() == (9 if build is PointAssignments else 0)
 
 
 def test_adjacency_upserts(spark, run):
