@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchment import filesystem
 from catchment.functions.text import tuple_line
 from catchment.jobs.options import BadLines, beside, require_outside
 from catchment.operators.clustering import lloyd

@@ -82,13 +82,16 @@ class CandidateGrid:
 class _Patch:
     """One grid, framed around `focus`: its (`cells`, `slots`) pairs, a set's last cell being all that lies beyond."""
 
-    def __init__(self, focus: np.ndarray, positions: np.ndarray, handicaps: np.ndarray, models: np.ndarray, places: int):
+    def __init__(
+        self, focus: np.ndarray, positions: np.ndarray, handicaps: np.ndarray, models: np.ndarray, places: int
+    ):
         self.middle, self.zoom = _frame(focus)
         offsets = (positions - self.middle) * self.zoom
         self.side, cells, slots = _refine(offsets, handicaps * self.zoom * self.zoom, models, places)
         self.cell_count = self.side**2 + 1
         self.slots = np.concatenate([slots, np.arange(len(positions))])
-        self.cells = np.concatenate([cells, np.full(len(positions), self.side**2)]) + models[self.slots] * self.cell_count
+        self.cells = np.concatenate([cells, np.full(len(positions), self.side**2)])
+        self.cells += models[self.slots] * self.cell_count
         rows_and_columns = np.floor((offsets / (1 + np.abs(offsets)) + 1) * (self.side / 2))
         homes = np.where((np.abs(offsets) < _REACH).all(axis=1), rows_and_columns @ [self.side, 1], self.side**2)
         self.is_home = (homes + models * self.cell_count)[self.slots] == self.cells

@@ -65,7 +65,7 @@ def grid_cell(side: float) -> Column:
 
 
 def with_peaks(cells: DataFrame) -> DataFrame:
-    """Store distinct rows of `cell` and `height`, a count, adding its smoothed `density` and its cloud's `peak` cell."""
+    """Store one row per `cell` with its count `height`, adding a smoothed `density` and its cloud's `peak` cell."""
     span = _TILE_CELLS + 2 * _OVERLAP
 
     def corners(axis: str) -> Column:

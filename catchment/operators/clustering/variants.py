@@ -94,9 +94,9 @@ def _worst_served(moved: CentroidSet, assigned: DataFrame, count: int) -> DataFr
 
 def _refilled(moved: CentroidSet, targets: DataFrame) -> DataFrame:
     moves = moved.with_rank(moved.table.where("n = 0").select("cid"), ["cid"], "place").join(targets, "place")
-    return moved.table.join(moves, "cid", "left").selectExpr(
-        "cid", *(f"coalesce(new_{axis}, {axis}) AS {axis}" for axis in XY), "n", "refills + nvl2(place, 1, 0) AS refills"
-    )
+    position = (f"coalesce(new_{axis}, {axis}) AS {axis}" for axis in XY)
+    refills = "refills + int(place IS NOT NULL) AS refills"
+    return moved.table.join(moves, "cid", "left").selectExpr("cid", *position, "n", refills)
 
 
 def median_centres(points: DataFrame, centroids: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:

@@ -63,9 +63,9 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
         )
     )
     report = lanes.join(coverage, "lane", "left").join(_cut_edges(reached, graph.edges), "lane", "left")
-    return report.fillna(0, ["roots", "reached", "largest", "cut_edges"]).selectExpr(
-        "set_name", "roots", "reached", f"{vertices.count()} - reached AS unreached", "largest", "mean_depth", "cut_edges"
-    )
+    report = report.fillna(0, ["roots", "reached", "largest", "cut_edges"])
+    unreached = f"{vertices.count()} - reached AS unreached"
+    return report.selectExpr("set_name", "roots", "reached", unreached, "largest", "mean_depth", "cut_edges")
 
 
 def _traverse(seeds: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:

@@ -27,7 +27,9 @@ def broadcast_each(parts: list[DataFrame]) -> Iterator[Broadcast]:
             shared.unpersist()
 
 
-def fold_shares(rows: DataFrame, parts: list[DataFrame], step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+def fold_shares(
+    rows: DataFrame, parts: list[DataFrame], step: Callable[[DataFrame, Broadcast], DataFrame]
+) -> DataFrame:
     """Pass the rows through `step` once for each part, and return them stored."""
     stored = None
     for shared in broadcast_each(parts):

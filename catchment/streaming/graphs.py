@@ -49,7 +49,8 @@ class AdjacencyUpserts(StreamJob):
         old = old.withColumn("span", _span(F.col("low"), F.col("high")))
         untouched = old.select("span", F.explode("adjacent").alias("dst")).join(edits, ["span", "dst"], "left_anti")
         ends = materialize(untouched.unionByName(edits.selectExpr("span", "if(present, dst, NULL) AS dst")))
-        times = edits.unionByName(old, allowMissingColumns=True).groupBy("span").agg(F.expr("max(changed_at) changed_at"))
+        latest = F.max("changed_at").alias("changed_at")
+        times = edits.unionByName(old, allowMissingColumns=True).groupBy("span").agg(latest)
         self.slices.upsert(_cut_to_slices(ends).join(times, "span"), batch)
 
     def result(self) -> DataFrame:

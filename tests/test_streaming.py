@@ -170,14 +170,16 @@ def test_an_edit_to_a_hub_rewrites_one_slice_and_a_full_slice_is_cut(large_data_
     job.apply(local_frame(large_data_spark, [edit(1, 1, 2500, "remove")], SCHEMAS["edge_changes"]), 1)
     assert rows_of(job.slices.last().select("low", "high")) == [(2000, 3999)]
 
-    job.apply(local_frame(large_data_spark, [edit(dst, 1, dst, "add") for dst in range(2, 30)], SCHEMAS["edge_changes"]), 2)
+    additions = [edit(dst, 1, dst, "add") for dst in range(2, 30)]
+    job.apply(local_frame(large_data_spark, additions, SCHEMAS["edge_changes"]), 2)
     assert [len(row.adjacent) for row in job.slices.current().orderBy("low").collect()] == [20, 20, 8, 19, 20, 10]
     assert job.result().first().adjacent == sorted({*range(0, 7000, 100), *range(2, 30)} - {2500})
 
 
 def spoil_files(folder: Path, but: set[int]) -> int:
     """Overwrite the table's files outside some partitions with made-up junk, so that reading any of them fails."""
-    files = [path for path in folder.glob("*/part=*/*.parquet") if int(path.parent.name.removeprefix("part=")) not in but]
+    spared = {f"part={number}" for number in but}
+    files = [path for path in folder.glob("*/part=*/*.parquet") if path.parent.name not in spared]
     for path in files:
         path.write_text("junk")
     return len(files)
@@ -192,7 +194,12 @@ def test_graph_streams_read_only_the_buckets_that_a_batch_touches(spark, tmp_pat
     change = local_frame(spark, [edit(1, 0, 7, "add")], SCHEMAS["edge_changes"])
     lists = AdjacencyUpserts(spark, f"{tmp_path}/lists", graph.edges)
     roots = NearestRoots(spark, f"{tmp_path}/roots", graph, ids_frame(spark, [0]))
-    needed = {"lists/edges": ["0L, 7L"], "lists/slices": ["0L"], "roots/edges": ["7L"], "roots/assignment": ["0L", "7L"]}
+    needed = {
+        "lists/edges": ["0L, 7L"],
+        "lists/slices": ["0L"],
+        "roots/edges": ["7L"],
+        "roots/assignment": ["0L", "7L"],
+    }
     assert all(spoil_files(tmp_path / table, but=buckets(*keys)) >= 8 for table, keys in needed.items())
     lists.apply(change, 1)
     roots.apply(change, 1)

@@ -41,7 +41,8 @@ def test_memberships_follow_the_densities(spark):
     fitted = mixture.gaussian_mixture(points, centroids_frame(spark, [(-1, 0), (1, 0)]), steps=1, ridge=1)
     # With unit variances the far point has e ** -2 times the near one's membership, which puts the mean at tanh(1).
     mean = float(np.tanh(1))
-    assert_same_rows(rows_of(fitted), [(cid, 0.5, x, 0.0, 2 - mean**2, 1.0, 0.0) for cid, x in enumerate([-mean, mean])])
+    expected = [(cid, 0.5, x, 0.0, 2 - mean**2, 1.0, 0.0) for cid, x in enumerate([-mean, mean])]
+    assert_same_rows(rows_of(fitted), expected)
 
 
 def test_a_square_is_first_cut_across_x_and_a_point_on_the_cut_goes_left(spark):
