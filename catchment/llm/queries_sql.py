@@ -17,7 +17,8 @@ WITH lines AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS gone FROM later
 )
 SELECT doc_id,
-       if(count(number) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''), NULL) AS text,
+       if(count(number) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''), NULL)
+           AS text,
        count(number) AS n_lines, count(gone) AS n_removed
 FROM (SELECT doc_id FROM documents) LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id

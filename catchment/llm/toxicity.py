@@ -25,12 +25,15 @@ from catchment.llm.batches import SLICE_BYTES, Columns, PerWorker, as_bytes, byt
 from catchment.llm.rows import with_fields
 from catchment.llm.segments import ExtremeValues, certainty, maximal_segments
 from catchment.llm.words import Words
+from catchment.plans.local import collect_first, local_frame
 from catchment.plans.ordering import first_per_group
 from catchment.plans.scratch import materialize, temporary_tables
 from catchment.session import releasing_shuffles
 
 # Prefixes of so many bytes stand in for stems, in any language.
 _STEM_BYTES = (4, 5, 6, 7)
+# A longer word is known only by its stems, which bounds the size of the lexicon.
+_LONGEST_TERM = 100
 _FAMILY_SHINGLE = 3
 
 # The weight of the Dirichlet prior, in documents per term. Its mean is the share of toxic text.
@@ -38,6 +41,8 @@ _PRIOR_DOCUMENTS = 2.0
 # A term counts if its log-likelihood ratio against chance, and its log-odds, are at least these.
 _MIN_SURPRISE = 6.0
 _MIN_LOG_ODDS = 2.0
+# Odds are counted per document, so one word said again and again is no fresh evidence. Each echo scores this share.
+_ECHO = 0.5
 
 _SCORES = "score double, toxic_spans array<struct<start: int, stop: int, log_odds: double>>"
 
@@ -63,8 +68,9 @@ class Lexicon:
         odds = by_word[-1][codes] if own_labels is None else by_word[own_labels[words.owner], codes]
 
         gains = np.flatnonzero(odds > 0)
+        amounts = odds[gains] * _ECHO ** _repeats_before(words.owner[gains] << 32 | codes[gains])
         found = []
-        for owner, entries in groupby(zip(gains.tolist(), odds[gains].tolist()), lambda gain: words.owner[gain[0]]):
+        for owner, entries in groupby(zip(gains.tolist(), amounts.tolist()), lambda gain: words.owner[gain[0]]):
             found += maximal_segments(self._running_totals(int(words.bounds[owner]), entries))
         starts, stops, scores = np.array(found).reshape(-1, 3).T
         return starts.astype(np.int64), stops.astype(np.int64), scores
@@ -127,7 +133,8 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> DataFrame:
     """`text` and `toxic` of one document per family and label. Else a much copied text would taint all its words."""
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")).dropna()
-    drawn = verdicts.orderBy(random_order(seed, "doc_id")).limit(most)
+    sample = collect_first(verdicts, [random_order(seed, "doc_id")], most)
+    drawn = local_frame(docs.sparkSession, sample, verdicts.schema)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     related = with_fields(labelled, over_texts(_families, "family bigint"))
     return first_per_group(related, ["family", "toxic"], ["doc_id", "text"], 1, "place").select("text", "toxic")
@@ -143,11 +150,12 @@ def _families(texts: list[bytes]) -> Columns:
 
 def _terms_of(words: pa.BinaryArray) -> list[pa.BinaryArray]:
     """The words and each kind of stem, written like `stem*`. A word shorter than a stem has none."""
+    sizes = pc.binary_length(words)
     stems = (
-        pc.if_else(pc.less(pc.binary_length(words), size), None, pc.binary_replace_slice(words, size, 2**31, b"*"))
+        pc.if_else(pc.less(sizes, size), None, pc.binary_replace_slice(words, size, 2**31, b"*"))
         for size in _STEM_BYTES
     )
-    return [words, *stems]
+    return [pc.if_else(pc.greater(sizes, _LONGEST_TERM), None, words), *stems]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +195,7 @@ def _learn_lexicon(examples: DataFrame, most_terms: int) -> Lexicon:
     fewer_clean = F.greatest(clean - 1, F.lit(0))
     views = F.array(log_odds(fewer_clean, toxic), log_odds(clean, toxic - 1), log_odds(clean, toxic))
     candidates = counts.where("toxic > 0").withColumn("views", views).where(F.array_max("views") > 0)
-    chosen = candidates.orderBy(surprise(clean, toxic).desc(), "term").limit(most_terms).collect()
+    chosen = collect_first(candidates, [surprise(clean, toxic).desc(), "term"], most_terms)
 
     # The drift is the log-odds of all other terms taken together.
     counted = [row for row in chosen if row.views[-1]]
@@ -214,6 +222,12 @@ def _best_as_stranger(lexicon: PerWorker, texts: list[bytes], labels: pa.Array)
     return {"best": _largest(words.owner[starts], scores, len(texts), 0), "length": words.counts}
 
 
+def _repeats_before(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand directly before it."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(np.where(np.diff(values, prepend=-1) != 0, places, 0))
+
+
 def _largest(owners: np.ndarray, values: np.ndarray, count: int, default: float) -> np.ndarray:
     largest = np.full(count, default, values.dtype)
     np.maximum.at(largest, owners, values)

@@ -56,7 +56,7 @@ def test_a_cut_text_gets_its_new_length(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     twice = (1, "said twice", "en", None, 10)
-    rows = [twice, twice, (2, "", None, "web", 0), (None, None, None, None, None), (3, prose(8000, 50_000), "", "", None)]
+    rows = [twice, twice, (2, "", None, "web", 0), (None,) * 5, (3, prose(8000, 50_000), "", "", None)]
     docs = with_clashing_columns(local_frame(spark, rows, SCHEMAS["documents"]), "original", "score", "n_removed")
     result = stage(spark, docs, folder)
     if name != "bpe":

@@ -21,10 +21,11 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def tables(data_dir) -> dict[str, list[tuple]]:
-    """The given tables, with awkward texts added."""
+    """The given tables, with awkward texts and pages added."""
     read = {name: pq.read_table(data_dir / "sf0.01" / f"{name}.parquet").to_pylist() for name in SCHEMAS}
     rows = {name: sorted(tuple(row.values()) for row in records) for name, records in read.items()}
     rows["documents"] += [(doc_id, text, None, None, None) for doc_id, text in enumerate(AWKWARD_TEXTS, 10**9)]
+    rows["pages"] += [(10**9, "https://www.example.com/en/", None), (10**9 + 1, None, None)]
     return rows
 
 
@@ -107,7 +108,8 @@ def test_toxicity_holds_on_held_out_labels(spark, data_dir):
 def test_shards_hold_every_text_once(spark, folder, texts):
     rows = rows_of(queries.shuffled_shards(spark, folder))
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert [row[:4] for row in rows] == [(key, len(text) + 16, zlib.crc32(text), "rows") for key, text in encoded.items()]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in encoded.items()]
+    assert [row[:4] for row in rows] == expected
     sizes = Counter(row[4] for row in rows)
     assert sorted(sizes) == list(range(40)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert {row[4:] for row in rows} == {(shard, slot, None) for shard in sizes for slot in range(sizes[shard])}

@@ -49,7 +49,7 @@ def test_the_longest_listed_rule_wins(either_spark):
 
 
 def test_mined_combinations_judge_what_the_list_leaves_open(spark, mined):
-    urls = ["http://pills.new.FREE.org/", "http://free.org/pills", "http://free-pills.com/", "http://maps.free-pills.org"]
+    urls = ["x://pills.new.FREE.test/", "x://free.test/pills", "x://free-pills.example.com/", "x://a.free-pills.test"]
     rows = with_clashing_columns(pages(spark, [*enumerate(urls), (0, urls[0]), (None, urls[0])]), "verdict")
     judged = judge_urls(rows, rule_list(spark, URL_RULES), mined)
     both = "host:free host:pills"
