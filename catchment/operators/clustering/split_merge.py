@@ -115,17 +115,16 @@ def natural_side(positions: DataFrame) -> float:
     A field of many clouds looks even from afar, so the search goes down to cells that are mostly single points,
     and then looks upwards for the first size that blurs something.
     """
-    extent = positions.agg(F.greatest(*(F.max(axis) / 2 - F.min(axis) / 2 for axis in XY))).first()[0]
-    if not extent:
-        return 1.0
+    ranges = filter(None, positions.approxQuantile(list(XY), [0.01, 0.99], 0.001))
+    extent = 2.0 ** math.ceil(math.log2(max((high / 2 - low / 2 for low, high in ranges), default=0) or 1))
     sides, crowding = [], []
     for step in count(1):
         finest = extent * 2.0 ** (2 - step * _SIZES_PER_PASS)
         sides = [finest * 2**level for level in range(_SIZES_PER_PASS)] + sides
         crowding = _crowding(positions, finest) + crowding
-        if crowding[1] < 0 or finest < 1e-290:
+        if not crowding or crowding[1] < 0 or finest < 1e-290:
             break
-    if crowding[-1] < math.log(2 * _HANDFUL):
+    if not crowding or crowding[-1] < math.log(2 * _HANDFUL):
         # So few positions have no shape, and each is a cloud of its own.
         return sides[0] / _CELLS_ACROSS
 

@@ -16,6 +16,8 @@ from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
 
 _PREFIX = "batch="
+# Up to so many wanted subfolders are looked up one by one. For more, Spark lists them all in parallel and prunes.
+_MOST_PROBED_PARTS = 32
 
 
 class BatchTable:
@@ -28,7 +30,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
-        self._partition = partition
+        self._partition = None if partition is None else F.coalesce(partition, F.lit(0))
         self._schema = f"{schema}, batch bigint" + ("" if partition is None else ", part bigint")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -72,12 +74,13 @@ class BatchTable:
 
     def _read(self, batches: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
         folders = list(map(self._folder, batches))
-        if parts is not None:
+        if parts is not None and len(parts) <= _MOST_PROBED_PARTS:
             subfolders = (f"{folder}/part={part}" for folder in folders for part in parts)
             folders = [folder for folder in subfolders if filesystem.exists(self.spark, folder)]
         if not folders:
             return local_frame(self.spark, [], self._schema).drop("part")
-        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders).drop("part")
+        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+        return (rows if parts is None else rows.where(f"part IN ({', '.join(map(str, parts))})")).drop("part")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"

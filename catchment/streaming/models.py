@@ -130,14 +130,15 @@ class EvolvingClusters(StreamJob):
             rows = self._faded(rows, F.greatest("day", F.lit(sample.day)))
         sums = materialize(self._added_up(stored.unionByName(rows)))
         days = sorted(day for (day,) in sums.select("day").distinct().collect())
-        cells, clusters = sums.limit(0), self.clusters.current(before=batch)
-        changed = [clusters.limit(0)]
+        cells, active, ended = sums.limit(0), self.clusters.current(before=batch), []
         for day in days:
             cells = self._added_up(self._faded(cells, F.lit(day)).unionByName(sums.where(F.col("day") == day)))
             if day < days[-1]:
-                cells, clusters = self._close_day(cells, clusters)
-                changed[-1:] = [changed[-1].where("status <> 'active'"), clusters]
-        self.clusters.upsert(reduce(DataFrame.unionByName, changed), batch)
+                cells, outcome = self._close_day(cells, active)
+                active = outcome.where("status = 'active'")
+                ended.append(outcome.where("status <> 'active'"))
+        if ended:
+            self.clusters.upsert(reduce(DataFrame.unionByName, ended, active), batch)
         self.cells.write(cells, batch)
 
     def result(self) -> DataFrame:
