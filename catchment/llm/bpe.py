@@ -30,20 +30,24 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def encode(docs: DataFrame, definition: str, round_trip: bool = False) -> DataFrame:
     """Add `token_ids`, the ids of `text` under a BPE tokenizer's JSON definition; none for a null text.
 
     Special tokens are recognised in the text but not added, and nothing is truncated or padded. Raises
     ValueError for a tokenizer with options beyond plain merges and an end-of-word suffix.
+
+    With `round_trip`, `decoded` is added as by `decode`, but without a second Python worker for every task.
     """
     _require_plain_bpe(json.loads(definition))
     encoder = PerWorker(docs.sparkSession, lambda: PieceEncoder(definition, partial(map, TextEncoder(definition).ids)))
+    decoder = PerWorker(docs.sparkSession, partial(_TextDecoder, definition)) if round_trip else None
 
-    def token_ids(texts: list[bytes]) -> Columns:
+    def coded(texts: list[bytes]) -> Columns:
         ids, counts = encoder.get().encode(texts)
-        return {"token_ids": grouped(pa.array(ids), counts)}
+        lists = grouped(pa.array(ids), counts)
+        return {"token_ids": lists} | ({"decoded": decoder.get().texts(lists)} if round_trip else {})
 
-    return with_fields(docs, over_texts(token_ids, "token_ids array<int>"))
+    return with_fields(docs, over_texts(coded, "token_ids array<int>" + (", decoded string" if round_trip else "")))
 
 
 def decode(rows: DataFrame, definition: str) -> DataFrame:

@@ -90,8 +90,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of the ids and the text."""
-    definition = read_tokenizer(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(_texts(spark, sf_dir), definition), definition).select(
+    return bpe.encode(_texts(spark, sf_dir), read_tokenizer(WORD_TOKENIZER), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " "), "ids"),

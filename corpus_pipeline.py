@@ -5,6 +5,8 @@ but the last return the columns that they were given. Rows with nulls, repeated
 the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from catchment.llm.simhash import drop_near_duplicates
 from catchment.llm.tables import is_held_out, read_table
 from catchment.llm.toxicity import fit_toxicity
 from catchment.plans.scratch import materialize
-from catchment.session import releasing_shuffles
+from catchment.session import releasing_shuffles, session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, and add a digest of the decoded text for a reader to check."""
-    definition = read_tokenizer(WORD_TOKENIZER)
-    coded = bpe.decode(bpe.encode(docs, definition), definition)
+    coded = bpe.encode(docs, read_tokenizer(WORD_TOKENIZER), round_trip=True)
     summary = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
     return coded.withColumns(summary).drop("text", "decoded")
 
@@ -73,6 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    paths = parser.parse_args()
+    run(session_builder().getOrCreate(), paths.tables).write.parquet(paths.output)
+
+
 def _with_original(docs: DataFrame) -> DataFrame:
     """The operators' input beside the whole row, whose columns an operator's output then cannot replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    main()

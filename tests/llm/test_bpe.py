@@ -15,7 +15,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
 from tests.support import rows_of
 
 FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\x1c", "\u0301", "'s", "'", ".", ",", "!", "a", "Σ", "the", "7"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=25).map("".join)
+PARTS = st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=25).map("".join)
 
 
 @cache
@@ -63,8 +64,9 @@ def test_both_directions_equal_the_library_on_spark(spark, name):
     definition, docs = read_tokenizer(name), list(enumerate([*AWKWARD_TEXTS, prose(0, 3000), "ab" * 20_000]))
     library = load_tokenizer(definition)
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in docs]
-    result = bpe.decode(bpe.encode(documents(spark, docs), definition), definition)
-    assert rows_of(result) == [(*doc, own, library.decode(own, skip_special_tokens=False)) for doc, own in zip(docs, ids)]
+    expected = [(*doc, own, library.decode(own, skip_special_tokens=False)) for doc, own in zip(docs, ids)]
+    assert rows_of(bpe.decode(bpe.encode(documents(spark, docs), definition), definition)) == expected
+    assert rows_of(bpe.encode(documents(spark, docs), definition, round_trip=True)) == expected
 
 
 def test_decoding_skips_what_is_no_token(spark):
