@@ -58,8 +58,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     id_type = np.min_scalar_type(id_count - 1)
     encoder = PerWorker(spark, partial(_library_encoder, definition))
     ids = over_texts(partial(_tokenise, encoder, end_id, id_type), "ids binary")["ids"]
+    keyed = docs.select(row_key().alias("key"), ids.alias("ids"))
     with temporary_tables(), releasing_shuffles(spark):
-        tokens = materialize(docs.select(row_key().alias("key"), ids.alias("ids")).select("key.*", "ids"))
+        # Ids repeat in no long runs, so only a codec that exploits their uneven frequencies shrinks them.
+        tokens = materialize(keyed.select("key.*", "ids"), compression="zstd")
         ranking = _ranking(tokens, id_type, id_count)
         local_frame(spark, ranking, "rank int, token_id int, count bigint").coalesce(1).write.parquet(f"{path}/ranks")
         rank_of = np.zeros(id_count, np.uint32)
