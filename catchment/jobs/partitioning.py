@@ -40,7 +40,8 @@ def run_breadth_first(
     """
     require_outside(spark, output_path, graph_path, intermediate_path)
     require_outside(spark, intermediate_path, graph_path)
-    lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
+    is_split = splits > 1 or split_bytes is not None
+    lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"), offsets=is_split)
     roots = first_line_roots(lines, roots_per_file, splits, split_bytes)
     state = run_saved_rounds(Graph.from_lists(lines), roots, intermediate_path, rounds, resume)
     sizes = with_rank(labels.partition_sizes(state), ["label"], "out_pos").withColumn(
@@ -82,7 +83,8 @@ def run_max_label(
 ) -> DataFrame:
     """Spread the largest label and write `(label,size)` lines. Returns `label`, `size`, `out_line`."""
     require_outside(spark, output_path, graph_path)
-    lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"))
+    is_split = splits > 1 or split_bytes is not None
+    lines = read_adjacency(spark, graph_path, bad_lines.table_path(output_path, "graph"), offsets=is_split)
     rule = replace(MAX_LABEL, rounds=rounds, roots_per_file=roots_per_file)
     reached = reach_from_first_lines(lines, rule, splits, split_bytes)
     # An id without a line has no out-edges, so ignoring it just means leaving it out at the end.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.text import OK, adjacency_line, adjacency_status, id_fields
-from catchment.sources.lines import read_measured_lines, screen, write_lines
+from catchment.sources.lines import read_lines, read_measured_lines, screen, write_lines
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
@@ -19,14 +19,17 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_adjacency(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+def read_adjacency(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, offsets: bool = True
+) -> DataFrame:
     """Read adjacency files as one row per good line: its place, `vertex_id` and `adjacent`.
 
-    The place is `file_name`, `line_no`, and the `byte_offset` among the `file_bytes`. Repeated neighbours and
-    self-loops are kept. Bad lines raise unless they can be quarantined.
+    The place is `file_name` and `line_no`, and with `offsets` also the `byte_offset` among the `file_bytes`.
+    Repeated neighbours and self-loops are kept. Bad lines raise unless they can be quarantined.
     """
-    lines = screen(read_measured_lines(spark, path, parse_adjacency), quarantine_path)
-    return lines.select("file_name", "line_no", "byte_offset", "file_bytes", "vertex_id", "adjacent")
+    read, measures = (read_measured_lines, ["byte_offset", "file_bytes"]) if offsets else (read_lines, [])
+    lines = screen(read(spark, path, parse_adjacency), quarantine_path)
+    return lines.select("file_name", "line_no", *measures, "vertex_id", "adjacent")
 
 
 def write_adjacency(lists: DataFrame, path: str) -> None:
