@@ -49,6 +49,17 @@ def grouped(values: pa.Array, counts: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
 
 
+def packed_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(rows: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The values of all `packed_rows`, end to end."""
+    return np.frombuffer(b"".join(as_bytes(rows)), kind)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 

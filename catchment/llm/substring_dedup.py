@@ -17,9 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.llm.batches import Columns, arrow_schema, as_bytes, as_strings, over_texts, record_batch
+from catchment.llm.batches import (
+    Columns,
+    arrow_schema,
+    as_bytes,
+    as_strings,
+    bounds_of,
+    byte_lengths,
+    over_texts,
+    packed_rows,
+    record_batch,
+    unpacked,
+)
 from catchment.llm.rows import KEY_TYPE, row_key, with_findings
 from catchment.llm.words import SPANS_TYPE, Words
+from catchment.plans.ordering import first_per_group
 from catchment.plans.scratch import materialize
 from catchment.session import releasing_shuffles
 
@@ -59,11 +71,10 @@ def repeats_by_level(
     until no passage survives or, with a shorter last step if need be, until it is `last_length`. A level's table
     is removed once the next one is stored.
     """
-    candidates = docs.select(row_key().alias("key"), F.lit(0).alias("start"), "text")
+    candidates, total_bytes = _at_most_twice(docs.select(row_key().alias("key"), F.lit(0).alias("start"), "text"))
     length, passages = first_length, None
     while True:
-        total_bytes = candidates.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        level = _Level(length, ceil(total_bytes / block_bytes), decides=last_length in (None, length))
+        level = _Level(length, ceil((total_bytes or 1) / block_bytes), decides=last_length in (None, length))
         with releasing_shuffles(docs.sparkSession):
             passages = materialize(level.passages(candidates), replacing=passages)
         yield length, passages
@@ -71,6 +82,16 @@ def repeats_by_level(
             return
         length = min(2 * length, last_length or 2 * length)
         candidates = passages.where(F.col("stop") - F.col("start") >= length).drop("stop")
+        total_bytes = candidates.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
+def _at_most_twice(texts: DataFrame) -> tuple[DataFrame, int | None]:
+    """The rows and the bytes of their texts. Of identical rows, which would crowd one block, two show all repeats."""
+    copies = texts.groupBy("key", F.octet_length("text").alias("bytes")).count()
+    total_bytes, most_copies = copies.agg(F.expr("sum(bytes * least(count, 2))"), F.max("count")).first()
+    if (most_copies or 0) > 2:
+        texts = materialize(first_per_group(texts, ["key"], ["key"], 2, "copy").drop("copy"))
+    return texts, total_bytes
 
 
 class _Level:
@@ -92,26 +113,26 @@ class _Level:
     def _ask(self, block: pa.Table) -> pa.Table:
         windows = _Windows(block, self)
         buckets, firsts = np.unique(windows.names >> np.uint64(32), return_index=True)
+        bounds = np.append(firsts, len(windows.names))
         questions = {
-            "block": [block["block"][0].as_py()] * len(buckets),
+            "block": np.full(len(buckets), block["block"][0].as_py()),
             "bucket": buckets,
-            "hashes": _packed(windows.names.astype(np.uint32), firsts),
-            "checks": _packed(windows.checks, firsts),
+            "hashes": packed_rows(windows.names.astype(np.uint32), bounds),
+            "checks": packed_rows(windows.checks, bounds if self.decides else np.zeros_like(bounds)),
         }
         return self._table(questions, _QUESTIONS)
 
     def _answer(self, questions: pa.Table) -> pa.Table:
-        hashes, checks = as_bytes(questions["hashes"]), as_bytes(questions["checks"])
-        _, group = _equal_groups(np.frombuffer(b"".join(hashes), np.uint32), np.frombuffer(b"".join(checks), np.uint64))
-        counts = np.array([len(packed) // 4 for packed in hashes])
+        _, group = _equal_groups(unpacked(questions["hashes"], np.uint32), unpacked(questions["checks"], np.uint64))
+        bounds = bounds_of(byte_lengths(questions["hashes"]) // 4)
         answers = {name: questions[name].to_numpy() for name in ("block", "bucket")}
-        answers["repeated"] = _packed((np.bincount(group) > 1)[group], np.cumsum(counts) - counts)
+        answers["repeated"] = packed_rows((np.bincount(group) > 1)[group], bounds)
         return self._table(answers, _ANSWERS)
 
     def _survivors(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows(block, self)
         words = windows.words
-        elsewhere = np.frombuffer(b"".join(as_bytes(answers.sort_by("bucket")["repeated"])), bool)
+        elsewhere = unpacked(answers.sort_by("bucket")["repeated"], np.bool_)
         repeated = np.zeros(len(words), bool)
         repeated[windows.starts] = (elsewhere | (np.bincount(windows.group) > 1))[windows.group]
 
@@ -160,10 +181,6 @@ def _equal_groups(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np
     return order[opens], group
 
 
-def _packed(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(values, firsts)[1:]]
-
-
 def _without_spans(texts: list[bytes], spans: pa.ListArray) -> Columns:
     words = Words(texts)
     removed = words.covered(*words.from_spans(spans))

@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.llm import varbyte
-from catchment.llm.batches import SLICE_BYTES, Columns, PerWorker, as_bytes, bounds_of, byte_lengths, over_texts, slices
+from catchment.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    PerWorker,
+    bounds_of,
+    byte_lengths,
+    over_texts,
+    packed_rows,
+    slices,
+    unpacked,
+)
 from catchment.llm.pieces import PieceEncoder, load_tokenizer
 from catchment.llm.rows import row_key
 from catchment.plans.local import local_frame
@@ -89,7 +99,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 "doc_id": pa.array(frame.entries["doc_id"].copy(), mask=frame.entries["no_id"].copy()),
                 "start": part_starts[frame.part] + frame.offset + bounds[:-1],
                 "n_tokens": np.diff(bounds),
-                "ids": _packed_rows(ids, bounds),
+                "ids": packed_rows(ids, bounds),
             }
             yield pa.record_batch(columns)
 
@@ -107,12 +117,7 @@ def _library_encoder(definition: str) -> PieceEncoder:
 
 def _tokenise(encoder: PerWorker, end_id: int, id_type: np.dtype, texts: list[bytes]) -> Columns:
     ids, counts = encoder.get().encode(texts)
-    return {"ids": _packed_rows(np.insert(ids.astype(id_type), np.cumsum(counts), end_id), bounds_of(counts + 1))}
-
-
-def _packed_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return {"ids": packed_rows(np.insert(ids.astype(id_type), np.cumsum(counts), end_id), bounds_of(counts + 1))}
 
 
 def _ranking(tokens: DataFrame, id_type: np.dtype, id_count: int) -> list[tuple[int, int, int]]:
@@ -132,7 +137,7 @@ def _ranking(tokens: DataFrame, id_type: np.dtype, id_count: int) -> list[tuple[
 def _in_slices(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for rows in slices(byte_lengths(batch["ids"]), SLICE_BYTES):
-            yield batch[rows], np.frombuffer(b"".join(as_bytes(batch["ids"][rows])), id_type)
+            yield batch[rows], unpacked(batch["ids"][rows], id_type)
 
 
 def _to_frames(rank_of: np.ndarray, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

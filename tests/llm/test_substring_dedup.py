@@ -25,7 +25,7 @@ def test_halves_that_repeat_in_different_places_make_no_repeat(spark):
 def test_it_equals_brute_force(spark, length, first_length, block_bytes):
     parts = [prose(seed, 1 + seed * length // 8) for seed in range(8)]
     docs = [*enumerate(AWKWARD_TEXTS), *patchwork(length, 60, parts, [" ", "\n", " \t"]), (50, "la " * 80)]
-    docs += [(51, prose(20, 50)), (51, prose(20, 50)), (51, prose(21, 50)), (None, prose(22, 50))]
+    docs += [(51, prose(20, 50))] * (length - 1) + [(51, prose(21, 50)), (None, prose(22, 50))]
     result = remove_repeated_passages(documents(spark, docs), length, first_length, block_bytes)
     expected = without_repeated_passages(docs, length)
     assert any(0 < removed < words for *_, words, removed in expected)
