@@ -15,7 +15,7 @@ from catchment.llm.quality import fit_quality, with_statistics
 from catchment.llm.sharding import record_size, write_shards
 from catchment.llm.simhash import near_duplicate_classes
 from catchment.llm.substring_dedup import remove_repeated_passages
-from catchment.llm.tables import is_held_out, read_table
+from catchment.llm.tables import is_held_out, read_documents, read_table
 from catchment.llm.token_files import read_token_files, write_token_files
 from catchment.llm.toxicity import fit_toxicity
 from catchment.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
@@ -128,7 +128,7 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, sf_dir).select("doc_id", "text")
 
 
 def _sha256(text: Column, name: str) -> Column:

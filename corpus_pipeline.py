@@ -16,7 +16,7 @@ from catchment.llm.line_dedup import remove_repeated_lines
 from catchment.llm.pieces import read_tokenizer
 from catchment.llm.queries import WORD_TOKENIZER
 from catchment.llm.simhash import drop_near_duplicates
-from catchment.llm.tables import is_held_out, read_table
+from catchment.llm.tables import is_held_out, read_documents, read_table
 from catchment.llm.toxicity import fit_toxicity
 from catchment.plans.scratch import materialize
 from catchment.session import releasing_shuffles, session_builder
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         with releasing_shuffles(spark):
