@@ -8,6 +8,8 @@ be connected, so a crowd of near copies does not cost a visit per pair.
 import numpy as np
 
 _PAIRS_PER_STEP = 1 << 16
+# A group is reported as a tree of this fan-out: shallow, yet without a hub that a later join would trip over.
+_CHILDREN = 16
 
 
 def linked_groups(tries: np.ndarray, values: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
@@ -18,8 +20,11 @@ def linked_groups(tries: np.ndarray, values: np.ndarray, budget: int) -> tuple[n
     order = np.lexsort((values, tries))
     forest = _Forest(tries[order], values[order])
     leader = forest.leaders(budget)
-    followers = np.flatnonzero(leader != np.arange(len(leader)))
-    return forest.values[followers], forest.values[leader[followers]]
+    members = np.argsort(leader, kind="stable")
+    first = np.searchsorted(leader[members], leader[members])
+    place = np.arange(len(members)) - first
+    parents = members[first + (place - 1) // _CHILDREN]
+    return forest.values[members[place > 0]], forest.values[parents[place > 0]]
 
 
 class _Forest:

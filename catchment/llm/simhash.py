@@ -41,7 +41,8 @@ def near_duplicate_classes(
     are in one class. Its id is null only if all its members' ids are.
     """
     prints, first_of = _classes(docs, shingle, distance, task_rows)
-    return lookup(prints, first_of.drop("key"), "fingerprint", small=False).selectExpr(
+    # With both sides freshly shuffled, Spark may also split groups of copies that are too small to be salted.
+    return lookup(prints, materialize(first_of.drop("key")), "fingerprint", small=False).selectExpr(
         "if(key.no_id, NULL, key.id) AS doc_id", "fingerprint", "if(first.no_id, NULL, first.id) AS component_id"
     )
 
@@ -63,7 +64,7 @@ def _classes(docs: DataFrame, shingle: int, distance: int, task_rows: int) -> tu
     links = materialize(hamming_links(distinct.select("fingerprint"), distance, task_rows))
     components = connected_components(links, local_edges=0).withColumnRenamed("vertex_id", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"))
-    firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
+    firsts = materialize(linked.groupBy("component").agg(F.min("key").alias("first")))
     named = lookup(linked, firsts, "component", small=False).select("fingerprint", "first")
     return prints, distinct.join(named, "fingerprint", "left").withColumn("first", F.coalesce("first", "key"))
 
