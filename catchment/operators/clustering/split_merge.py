@@ -19,7 +19,7 @@ from catchment.operators.clustering import peaks
 from catchment.operators.clustering.centroids import CentroidSet, centroid_set
 from catchment.plans.joins import lookup
 from catchment.plans.ordering import with_rank
-from catchment.plans.scratch import materialize
+from catchment.plans.scratch import materialize, materialize_compactly
 
 cloudpickle.register_pickle_by_value(peaks)
 
@@ -83,7 +83,7 @@ def with_peaks(cells: DataFrame) -> DataFrame:
     schema = cells.selectExpr("*", "double(NULL) AS density", "cell AS peak").schema.toNullable()
     tiled = cells.withColumn("cell", F.col("cell").cast(CELL_TYPE))
     tiled = tiled.withColumn("_corner_x", corners("x")).withColumn("_corner_y", corners("y"))
-    labelled = materialize(tiled.groupBy("_corner_x", "_corner_y").applyInArrow(label, schema))
+    labelled = materialize_compactly(tiled.groupBy("_corner_x", "_corner_y").applyInArrow(label, schema))
     # What one tile took for a peak may be only a slope to the tile that owns it.
     while True:
         slopes = labelled.where("cell <> peak").selectExpr("cell AS peak", "peak AS higher")

@@ -57,6 +57,12 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None, compression
     return stored
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Like `materialize`. If one task could write the table, it stays one partition and needs no more shuffles."""
+    stored = materialize(rows)
+    return stored.coalesce(1) if len(stored.inputFiles()) <= 1 else stored
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, as long-lived applications must."""

@@ -15,7 +15,7 @@ from catchment.operators.clustering.centroids import centroid_set
 from catchment.operators.clustering.lloyd import cluster_sums
 from catchment.operators.clustering.split_merge import CELL_TYPE, grid_cell, prominent_clouds, with_peaks
 from catchment.plans.ordering import with_rank
-from catchment.plans.scratch import cached, materialize
+from catchment.plans.scratch import cached, materialize, materialize_compactly
 from catchment.sources.batch_tables import BatchTable, UpsertTable
 from catchment.streaming.job import StreamJob
 
@@ -175,28 +175,40 @@ class EvolvingClusters(StreamJob):
         shares = labelled.dropna(subset="cluster").groupBy("peak", "cluster").agg(F.sum("weight").alias("share"))
         largest = F.max(F.struct("share", "peak")).over(Window.partitionBy("cluster"))["peak"]
         claims = shares.join(clouds, "peak", "left_semi").withColumn("follows", largest == F.col("peak"))
-        claimants = claims.groupBy("peak").agg(F.expr("max(struct(follows, share, cluster)) AS first"))
-        found = materialize(
+        claimants = claims.groupBy("peak").agg(
+            F.expr("max(struct(follows, share, cluster)) AS first"),
+            F.expr("collect_list(if(follows, cluster, NULL)) AS followers"),
+        )
+        found = materialize_compactly(
             clouds.join(claimants, "peak", "left").selectExpr(
                 "* EXCEPT (first)",
                 "if(first.follows, first.cluster, xxhash64(day, peak)) AS cluster",
-                "if(first.follows, NULL, first.cluster) AS parent",
+                "if(first.follows, NULL, first.cluster) AS split_from",
+                "sqrt(greatest(mean_square - x * x - y * y, 0)) AS radius",
             )
         )
-        successors = found.selectExpr("peak", "cluster AS merged_into")
-        active = clusters.where("status = 'active'").drop("status", "merged_into")
-        living = found.join(active.select("cluster", "split_from", "opened_on"), "cluster", "left").selectExpr(
+        relabelled = labelled.drop("cluster").join(found.select("peak", "cluster"), "peak", "left")
+        fates = self._fates(clusters, found).select(*self.clusters.columns)
+        return relabelled.select(*self.cells.columns), materialize_compactly(fates)
+
+    @staticmethod
+    def _fates(clusters: DataFrame, found: DataFrame) -> DataFrame:
+        """Each cluster that was or is active, as last seen: among the clouds just `found` or else the day before."""
+        shape = "x, y, weight, radius, fed_at"
+        before = clusters.where("status = 'active'").selectExpr(
+            "cluster", "split_from", "opened_on", f"struct(false AS is_active, {shape}) AS seen"
+        )
+        now = found.selectExpr(
+            "cluster", "split_from", "day AS opened_on", f"struct(true AS is_active, {shape}) AS seen"
+        )
+        moves = found.selectExpr("cluster AS heir", "explode(followers) AS cluster")
+        facts = before.unionByName(now).unionByName(moves, allowMissingColumns=True)
+        latest = (F.max(name).alias(name) for name in ("seen", "heir", "split_from"))
+        return facts.groupBy("cluster").agg(F.min("opened_on").alias("opened_on"), *latest).selectExpr(
             "cluster",
-            "'active' AS status",
-            "coalesce(split_from, parent) AS split_from",
-            *XY,
-            "weight",
-            "sqrt(greatest(mean_square - x * x - y * y, 0)) AS radius",
-            "coalesce(opened_on, day) AS opened_on",
-            "fed_at",
+            "CASE WHEN seen.is_active THEN 'active' WHEN heir IS NULL THEN 'retired' ELSE 'merged' END AS status",
+            "if(seen.is_active, NULL, heir) AS merged_into",
+            "split_from",
+            "opened_on",
+            "seen.*",
         )
-        fates = claims.where("follows").join(successors, "peak").select("cluster", "merged_into")
-        ended = active.join(found, "cluster", "left_anti").join(fates, "cluster", "left")
-        ended = ended.withColumn("status", F.expr("if(merged_into IS NULL, 'retired', 'merged')"))
-        relabelled = labelled.drop("cluster").join(found.select("peak", "cluster"), "peak", "left")
-        return relabelled.select(*self.cells.columns), materialize(living.unionByName(ended, allowMissingColumns=True))
