@@ -12,12 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.draws import random_order
 from catchment.llm.batches import Columns, over_texts
 from catchment.llm.isolation_forest import IsolationForest
-from catchment.llm.rows import with_fields
+from catchment.llm.rows import draw_sample, with_fields
 from catchment.llm.words import WHITESPACE, Words
-from catchment.plans.local import collect_first
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -99,7 +97,7 @@ def fit_quality(
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     features = statistics.where(~fails_base_rules()).select("doc_id", _features().alias("features"))
     labelled = features.join(verdicts, "doc_id")
-    sample = collect_first(labelled.where("good"), [random_order(seed, "doc_id", "features")], most_examples)
+    sample = draw_sample(labelled.where("good"), most_examples, seed)
     examples = np.array([row.features for row in sample]).reshape(-1, len(_FEATURES))
     forest = IsolationForest(examples, trees, tree_rows, seed)
 

@@ -1,11 +1,14 @@
-"""Adding results to rows whose ids may be null or repeated and whose other columns may have any name."""
+"""Working with rows whose ids may be null or repeated and whose other columns may have any name."""
 
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from catchment.functions.draws import uniform
+from catchment.plans.local import collect_first
+
 KEY_TYPE = "struct<no_id: boolean, id: bigint, content: bigint>"
 
 
@@ -43,3 +46,9 @@ def with_findings(rows: DataFrame, key: Column, findings: DataFrame, derive: Cal
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(name))
     joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
     return with_fields(joined, derive(F.col(name))).drop(key_name, name)
+
+
+def draw_sample(rows: DataFrame, most: int, seed: int) -> list[Row]:
+    """At most `most` random rows, the same for the same seed. Hardly more than these are sent to the client."""
+    lot = uniform(seed, *rows.columns)
+    return collect_first(rows.where(lot * rows.count() < 1.1 * most + 100), [lot], most)
