@@ -20,9 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.draws import random_order
 from catchment.llm.batches import SLICE_BYTES, Columns, PerWorker, as_bytes, byte_lengths, over_texts, slices
-from catchment.llm.rows import with_fields
+from catchment.llm.rows import draw_sample, with_fields
 from catchment.llm.segments import ExtremeValues, certainty, maximal_segments
 from catchment.llm.words import Words
 from catchment.plans.local import collect_first, local_frame
@@ -133,8 +132,7 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, most: int, seed: int) -> DataFrame:
     """`text` and `toxic` of one document per family and label. Else a much copied text would taint all its words."""
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")).dropna()
-    sample = collect_first(verdicts, [random_order(seed, "doc_id")], most)
-    drawn = local_frame(docs.sparkSession, sample, verdicts.schema)
+    drawn = local_frame(docs.sparkSession, draw_sample(verdicts, most, seed), verdicts.schema)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     related = with_fields(labelled, over_texts(_families, "family bigint"))
     return first_per_group(related, ["family", "toxic"], ["doc_id", "text"], 1, "place").select("text", "toxic")
