@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from catchment.llm.batches import Columns, over_texts
 from catchment.llm.hamming_join import TASK_ROWS, hamming_links
-from catchment.llm.rows import free_name, row_key
+from catchment.llm.rows import KEY_TYPE, free_name, row_key
 from catchment.llm.words import Words
 from catchment.operators.graph.components import connected_components
 from catchment.plans.joins import lookup
@@ -52,7 +52,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, t
     _, first_of = _classes(docs, shingle, distance, task_rows)
     key, copy = free_name(docs, "key"), free_name(docs, "copy")
     firsts = first_of.where("key = first").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
+    # With the key in its stored type the join needs no cast, and the window can reuse the join's shuffle.
+    kept = docs.withColumn(key, row_key().cast(KEY_TYPE)).join(firsts, key)
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
