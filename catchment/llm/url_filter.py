@@ -4,7 +4,8 @@ FP-growth finds the combinations of URL tokens that go with a verdict. Each rule
 so a URL meets only the rules that have a chance. Everything runs in the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -55,32 +56,31 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    most_tokens: int = 10,
+    longest_rule: int = 4,
+    tree_tokens: int = 10,
 ) -> DataFrame:
     """A stored table of rules `tokens` -> `verdict`, with their `confidence`, `support` and index token `anchor`.
 
     `labelled` has `url` and `verdict`; rows with another verdict than allow or block are ignored, and repeated rows
-    all count. A rule must hold for the share `min_support` of them and for `min_count` rows. It is dropped if it is
-    no surer than itself with one token less. A row takes part with its `most_tokens` most telling frequent tokens,
-    so there are at most 2 ** most_tokens / min_support rules, even if one very long URL is frequent.
+    all count. A rule has up to `longest_rule` tokens, and must hold for the share `min_support` of the rows and for
+    `min_count` of them. It is dropped if it is no surer than itself with one token less.
+
+    FP-growth lists every subset of a frequent URL, so it takes the URLs with up to `tree_tokens` frequent tokens.
+    The combinations in longer ones are counted level by level. The rules do not depend on `tree_tokens`.
     """
     examples = materialize(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
             F.monotonically_increasing_id().alias("example"), url_tokens().alias("tokens"), "verdict"
         )
     )
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    total = max(total, 1)
-    needed = max(min_count, ceil(min_support * total))
-    baskets = materialize(_baskets(examples, needed, blocked / total, most_tokens), replacing=examples)
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets)
-
-    def rows_with(verdict: str) -> Column:
-        return F.max(F.when(F.array_contains("items", verdict), F.col("freq")).otherwise(0)).alias(verdict)
-
-    tokens = F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens")
-    counts = model.freqItemsets.groupBy(tokens).agg(F.max("freq").alias("seen"), rows_with(ALLOW), rows_with(BLOCK))
-    combinations = materialize(counts.where("size(tokens) > 0"), replacing=baskets)
+    total = max(examples.count(), 1)
+    needed = max(min_count, ceil(min_support * total), 1)
+    baskets = materialize(_baskets(examples, needed, tree_tokens), replacing=examples)
+    counted = [_grown_combinations(baskets, needed, longest_rule), *_long_combinations(baskets, needed, longest_rule)]
+    # Where both searches list a combination, the level-wise one has seen more rows.
+    complete = (F.max(name).alias(name) for name in ("seen", ALLOW, BLOCK))
+    merged = reduce(DataFrame.unionByName, counted).groupBy("tokens").agg(*complete)
+    combinations = materialize(merged, replacing=baskets)
     right = F.greatest(ALLOW, BLOCK)
     rules = combinations.where(right >= needed).select(
         "tokens",
@@ -121,15 +121,69 @@ def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL_PARTS, group)
 
 
-def _baskets(examples: DataFrame, needed: int, blocked_share: float, most_tokens: int) -> DataFrame:
-    """Per example, the `items`: its verdict, and its frequent tokens that move the verdict most."""
-    mentions = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
-    sway = F.abs(F.avg((F.col("verdict") == BLOCK).cast("int")) - blocked_share)
-    counted = mentions.groupBy("token").agg(F.count("*").alias("seen"), sway.alias("sway"))
-    frequent = materialize(counted.where(F.col("seen") >= needed).select("token", "sway"))
-    ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("sway"), F.struct("sway", "token"))), asc=False)
-    chosen = lookup(mentions, frequent, "token", "left").groupBy("example", "verdict").agg(ranked.alias("ranked"))
-    return chosen.select(F.array_append(F.slice("ranked.token", 1, most_tokens), F.col("verdict")).alias("items"))
+def _baskets(examples: DataFrame, needed: int, tree_tokens: int) -> DataFrame:
+    """Per example, its `verdict`, the frequent tokens `present` in it, and whether it `is_long`."""
+    mentions = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    frequent = materialize(mentions.groupBy("token").count().where(F.col("count") >= needed).select("token"))
+    kept = lookup(mentions, frequent, "token", "left_semi")
+    baskets = kept.groupBy("example", "verdict").agg(F.sort_array(F.collect_list("token")).alias("present"))
+    return baskets.select("verdict", "present", (F.size("present") > tree_tokens).alias("is_long"))
+
+
+def _grown_combinations(baskets: DataFrame, needed: int, longest: int) -> DataFrame:
+    """The frequent `tokens` of the short baskets, and in how many of them they are `seen`, allowed and blocked."""
+    short = baskets.where("NOT is_long").select(F.array_append("present", F.col("verdict")).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(short.count(), 1))).fit(short)
+
+    def rows_with(verdict: str) -> Column:
+        return F.max(F.when(F.array_contains("items", verdict), F.col("freq")).otherwise(0)).alias(verdict)
+
+    itemsets = model.freqItemsets.withColumn("tokens", F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))))
+    wanted = itemsets.where(F.size("tokens").between(1, longest)).groupBy("tokens")
+    counts = materialize(wanted.agg(F.max("freq").alias("seen"), rows_with(ALLOW), rows_with(BLOCK)))
+    return _without_idle_tokens(counts, counts)
+
+
+def _long_combinations(baskets: DataFrame, needed: int, longest: int) -> Iterator[DataFrame]:
+    """For each length, the frequent combinations that a long basket has, counted in all baskets.
+
+    A combination that is always right cannot become surer, so it is not extended.
+    """
+    if baskets.where("is_long").isEmpty():
+        return
+    verdicts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
+    holders = materialize(baskets.groupBy("present", "is_long").agg(*verdicts))
+    holders, shorter = holders.withColumn("tokens", F.array().cast("array<string>")), None
+    later_tokens = F.expr("filter(present, token -> forall(tokens, taken -> taken < token))")
+    sums = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    for _ in range(longest):
+        holders = holders.withColumn("token", F.explode(later_tokens))
+        holders = holders.withColumn("tokens", F.array_append("tokens", F.col("token"))).drop("token")
+        counts = holders.groupBy("tokens").agg(*sums, F.max("is_long").alias("is_long"))
+        frequent = counts.where(F.col("is_long") & (F.greatest(ALLOW, BLOCK) >= needed))
+        level = frequent.select("tokens", (F.col(ALLOW) + F.col(BLOCK)).alias("seen"), ALLOW, BLOCK)
+        level = materialize(level if shorter is None else _without_idle_tokens(level, shorter))
+        yield level
+        shorter = level.where(F.least(ALLOW, BLOCK) > 0)
+        if shorter.isEmpty():
+            return
+        holders = lookup(holders, shorter.select("tokens"), "tokens", "left_semi")
+
+
+def _without_idle_tokens(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Single tokens, and the combinations that, less any one token, are among `shorter` and more often seen.
+
+    A token that excludes no row adds no confidence, here or in any longer combination.
+    """
+    others = shorter.selectExpr("tokens AS others", "seen AS seen_without")
+    return (
+        combinations.withColumn("others", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))"))
+        .join(others, "others", "left")
+        .groupBy(*combinations.columns)
+        .agg(F.expr("count_if(seen < seen_without) AS useful"))
+        .where("size(tokens) IN (1, useful)")
+        .drop("useful")
+    )
 
 
 def _pruned_and_anchored(rules: DataFrame, combinations: DataFrame) -> DataFrame:

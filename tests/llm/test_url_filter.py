@@ -65,7 +65,8 @@ def test_mined_combinations_judge_what_the_list_leaves_open(spark, mined):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(judged))
 
 
-def test_rules_equal_a_count_of_all_combinations(either_spark):
+@pytest.mark.parametrize("tree_tokens", [10, 3])
+def test_rules_equal_a_count_of_all_combinations(either_spark, tree_tokens):
     draw = random.Random(0)
     baskets = [tuple(sorted(draw.sample("abcdefg", draw.randrange(5)))) for _ in range(300)]
     verdicts = [BLOCK if {"a", "b"} <= set(basket) or draw.random() < 0.15 else ALLOW for basket in baskets]
@@ -81,12 +82,13 @@ def test_rules_equal_a_count_of_all_combinations(either_spark):
         if all(sure.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
     ]
     rows = labelled(either_spark, zip(("x:///" + "/".join(basket) for basket in baskets), verdicts))
-    found = mine_rules(rows, min_support=0.02, min_count=1, min_confidence=0.75)
+    found = mine_rules(rows, min_support=0.02, min_count=1, min_confidence=0.75, tree_tokens=tree_tokens)
     assert_same_rows(rows_of(found.drop("anchor")), expected)
 
 
-def test_a_frequent_url_with_many_tokens_gives_few_rules(spark):
+def test_every_token_of_a_frequent_long_url_counts_but_not_their_combinations(spark):
     long = "http://long.test/" + "/".join(map(str, range(200)))
-    rules = mine_rules(labelled(spark, [(long, BLOCK), ("http://fine.test/", ALLOW)] * 20))
-    assert rules.where(f"verdict = '{BLOCK}'").count() == 10
+    rules = mine_rules(labelled(spark, [(long, BLOCK), ("http://fine.test/", ALLOW)] * 19 + [(long, ALLOW)]))
+    blocking = [([token], BLOCK, 0.95) for token in ["host:long", *(f"path:{number}" for number in range(200))]]
+    assert_same_rows(rows_of(rules.select("tokens", "verdict", "confidence")), [*blocking, (["host:fine"], ALLOW, 1.0)])
     assert judge_urls(pages(spark, [(1, long)]), rule_list(spark, []), rules).first().verdict == BLOCK
