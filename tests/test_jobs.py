@@ -61,7 +61,11 @@ def test_a_step_replaces_its_output_with_lines_in_old_order(spark, paths, job):
 
 @pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "tiles"])
 def test_a_step_takes_centroid_files_of_any_size_and_point_files_in_splits(spark, paths, broadcast_rows):
-    limits = {LOCAL_CENTROIDS.key: 0, BROADCAST_ROWS.key: broadcast_rows, "spark.sql.files.maxPartitionBytes": 6}
+    # The split size also cuts up scratch tables, so the lines are made long rather than the splits tiny.
+    padded = [line if line == "x,y" else f"{line},{'0' * 2000}" for line in POINT_LINES]
+    write_text(Path(paths[0], "a.txt"), padded[:4])
+    write_text(Path(paths[0], "b.txt"), padded[4:])
+    limits = {LOCAL_CENTROIDS.key: 0, BROADCAST_ROWS.key: broadcast_rows, "spark.sql.files.maxPartitionBytes": 3000}
     kmeans.run_step(session_with(spark, limits), *paths)
     assert output_lines(paths[2]) == ["0.0,1.0", "3.5,1.25"]
     assert stored_lines(spark, f"{paths[2]}.quarantine/points") == [("a.txt", 3, "x,y", "bad_number")]
