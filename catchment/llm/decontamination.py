@@ -2,10 +2,13 @@
 
 The normalised test items form one generalised suffix automaton over words. Documents stream through it, which
 gives the longest match ending at each word in constant time per word. The documents are never shuffled.
+
+A large benchmark needs several automata, one after another. A Bloom filter first clears the documents that cannot
+match, so only the few others go through them all.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from math import ceil
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from catchment.llm.batches import Columns, PerWorker, as_bytes, as_strings, over_texts
 from catchment.llm.rows import free_name, with_fields
 from catchment.llm.suffix_automaton import SuffixAutomaton
+from catchment.llm.window_filter import WindowFilter
 from catchment.llm.words import SPANS_TYPE, Words
 from catchment.plans.scratch import materialize
 
@@ -25,9 +29,17 @@ _HITS = (
     f"hit_spans {SPANS_TYPE}, item_ids array<string>, clean_text string"
 )
 
+# Enough for the filter to suspect fewer than one in 100,000 innocent windows of ordinary prose.
+_FILTER_BYTES_PER_ITEM_BYTE = 4
+
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, length: int = 10, coverage: float = 1.0, automaton_bytes: int = 2 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    length: int = 10,
+    coverage: float = 1.0,
+    automaton_bytes: int = 2 << 20,
+    filter_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Find every match with a test item that has `length` words or covers the share `coverage` of the item.
 
@@ -36,27 +48,56 @@ def decontaminate(
     `item_ids` as sorted strings, `contaminated`, and `clean_text`, which is the text without the spans.
 
     A null text has no words and stays null. Items without words match nothing, repeated items count once, and
-    an item with a null id is matched but not listed. One automaton takes about `automaton_bytes` of items, which
-    bounds what is broadcast; a larger benchmark takes several passes with the same result.
+    an item with a null id is matched but not listed.
+
+    One automaton takes about `automaton_bytes` of items. With more, the documents are read twice, through a filter
+    of at most `filter_bytes`. The two sizes bound what is broadcast and do not change the result.
     """
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text").distinct()
-    passes = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_bytes)
+    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    passes, window_length = ceil(item_bytes / automaton_bytes), partial(_window_length, length, coverage)
     hits = free_name(docs, "hits")
-    docs, stored = docs.withColumn(hits, F.lit(None).cast(f"struct<{_HITS}>")), None
-    for number in range(passes):
-        if number:
-            docs = stored = materialize(docs, replacing=stored)
+
+    def matched(rows: DataFrame, number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).collect()
-        matcher = PerWorker(docs.sparkSession, partial(_Matcher, list(map(tuple, share)), length, coverage))
-        docs = docs.withColumn(hits, over_texts(partial(_add_hits, matcher), _HITS, F.col(hits)))
-    found = with_fields(docs, F.col(hits)).drop(hits)
+        matcher = PerWorker(docs.sparkSession, partial(_Matcher, list(map(tuple, share)), window_length))
+        return rows.withColumn(hits, over_texts(partial(_add_hits, matcher), _HITS, F.col(hits)))
+
+    if passes == 1:
+        found = matched(docs.withColumn(hits, F.lit(None).cast(f"struct<{_HITS}>")), 0)
+    else:
+        windows = WindowFilter.of(items, window_length, min(filter_bytes, _FILTER_BYTES_PER_ITEM_BYTE * item_bytes))
+        (suspects, cleared), stored = _screen(docs, windows, hits), None
+        for number in range(passes):
+            stored = materialize(suspects, replacing=stored)
+            suspects = matched(stored, number)
+        found = cleared.union(suspects)
+    found = with_fields(found, F.col(hits)).drop(hits)
     return found.withColumns({"clean_text": F.coalesce("clean_text", "text"), "contaminated": F.col("n_hit") > 0})
 
 
+def _window_length(length: int, coverage: float, item_words: int) -> int:
+    return max(1, min(length, ceil(coverage * item_words)))
+
+
+def _screen(docs: DataFrame, windows: WindowFilter, hits: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a window and those that cannot, both with a column of no `hits`."""
+    shared = PerWorker(docs.sparkSession, lambda: windows)
+
+    def examine(texts: list[bytes]) -> Columns:
+        words = Words.normalised(texts)
+        return {"n_words": words.counts, "suspect": shared.get().suspects(words)}
+
+    examined = docs.withColumn(hits, over_texts(examine, "n_words bigint, suspect boolean"))
+    no_hits = F.expr(f"struct({hits}.n_words, 0, 0, array(), array(), NULL)").cast(f"struct<{_HITS}>")
+    suspect = F.col(hits)["suspect"]
+    return examined.where(suspect).withColumn(hits, no_hits), examined.where(~suspect).withColumn(hits, no_hits)
+
+
 class _Matcher:
     """The automaton of some items. Each state lists the windows that end there, as (length, number)."""
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], length: int, coverage: float):
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_length: Callable[[int], int]):
         words = Words.normalised([bytes(text) for _, text in items])
         distinct, codes = words.vocabulary
         self._symbol_of = {word: symbol for symbol, word in enumerate(as_bytes(distinct))}
@@ -65,7 +106,7 @@ class _Matcher:
 
         items_with = defaultdict(set)
         for (item_id, _), sequence in zip(items, sequences):
-            needed = max(1, min(length, ceil(coverage * len(sequence))))
+            needed = window_length(len(sequence))
             for state in self._automaton.window_states(sequence, needed):
                 items_with[state, needed].add(item_id)
         marks = defaultdict(list)
