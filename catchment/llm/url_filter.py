@@ -76,13 +76,13 @@ def mine_rules(
     total = max(examples.count(), 1)
     needed = max(min_count, ceil(min_support * total), 1)
     baskets = materialize(_baskets(examples, needed, tree_tokens), replacing=examples)
-    counted = [_grown_combinations(baskets, needed, longest_rule), *_long_combinations(baskets, needed, longest_rule)]
-    # Where both searches list a combination, the level-wise one has seen more rows.
-    complete = (F.max(name).alias(name) for name in ("seen", ALLOW, BLOCK))
-    merged = reduce(DataFrame.unionByName, counted).groupBy("tokens").agg(*complete)
-    combinations = materialize(merged, replacing=baskets)
+    grown = _grown_combinations(baskets, needed, longest_rule)
+    levels = list(_long_combinations(baskets, needed, longest_rule))
+    combinations = materialize(_merged(grown, levels), replacing=baskets)
     right = F.greatest(ALLOW, BLOCK)
-    rules = combinations.where(right >= needed).select(
+    improvable = combinations.where(right < F.col("seen"))
+    candidates = _with_usefulness(combinations, improvable).where("is_useful")
+    rules = candidates.select(
         "tokens",
         F.when(F.col(BLOCK) > F.col(ALLOW), BLOCK).otherwise(ALLOW).alias("verdict"),
         (right / F.col("seen")).alias("confidence"),
@@ -140,14 +140,14 @@ def _grown_combinations(baskets: DataFrame, needed: int, longest: int) -> DataFr
 
     itemsets = model.freqItemsets.withColumn("tokens", F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))))
     wanted = itemsets.where(F.size("tokens").between(1, longest)).groupBy("tokens")
-    counts = materialize(wanted.agg(F.max("freq").alias("seen"), rows_with(ALLOW), rows_with(BLOCK)))
-    return _without_idle_tokens(counts, counts)
+    counts = wanted.agg(F.max("freq").alias("seen"), rows_with(ALLOW), rows_with(BLOCK))
+    return materialize(counts.where(F.greatest(ALLOW, BLOCK) >= needed))
 
 
 def _long_combinations(baskets: DataFrame, needed: int, longest: int) -> Iterator[DataFrame]:
     """For each length, the frequent combinations that a long basket has, counted in all baskets.
 
-    A combination that is always right cannot become surer, so it is not extended.
+    A combination `is_extended` unless it is useless or always right, in which case no rule has it and more tokens.
     """
     if baskets.where("is_long").isEmpty():
         return
@@ -162,16 +162,33 @@ def _long_combinations(baskets: DataFrame, needed: int, longest: int) -> Iterato
         counts = holders.groupBy("tokens").agg(*sums, F.max("is_long").alias("is_long"))
         frequent = counts.where(F.col("is_long") & (F.greatest(ALLOW, BLOCK) >= needed))
         level = frequent.select("tokens", (F.col(ALLOW) + F.col(BLOCK)).alias("seen"), ALLOW, BLOCK)
-        level = materialize(level if shorter is None else _without_idle_tokens(level, shorter))
+        level = level.withColumn("is_useful", F.lit(True)) if shorter is None else _with_usefulness(level, shorter)
+        is_extended = F.col("is_useful") & (F.least(ALLOW, BLOCK) > 0)
+        level = materialize(level.withColumn("is_extended", is_extended).drop("is_useful"))
         yield level
-        shorter = level.where(F.least(ALLOW, BLOCK) > 0)
+        shorter = level.where("is_extended")
         if shorter.isEmpty():
             return
         holders = lookup(holders, shorter.select("tokens"), "tokens", "left_semi")
 
 
-def _without_idle_tokens(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Single tokens, and the combinations that, less any one token, are among `shorter` and more often seen.
+def _merged(grown: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The combinations of both searches, each once and counted in all baskets.
+
+    A grown combination gives way to its level-wise count, and can be no rule if that search stopped at its first
+    tokens. No long basket has any of the others, so their counts are complete.
+    """
+    if not levels:
+        return grown
+    searched = reduce(DataFrame.unionByName, levels)
+    starts = grown.selectExpr("tokens", "explode(transform(tokens, (token, i) -> slice(tokens, 1, i + 1))) AS start")
+    reached = starts.join(searched.selectExpr("tokens AS start", "is_extended"), "start")
+    settled = reached.where("start = tokens OR NOT is_extended").select("tokens")
+    return grown.join(settled, "tokens", "left_anti").unionByName(searched.drop("is_extended"))
+
+
+def _with_usefulness(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
+    """A single token `is_useful`, and so is a combination that, less any one, is among `shorter` and more often seen.
 
     A token that excludes no row adds no confidence, here or in any longer combination.
     """
@@ -180,9 +197,7 @@ def _without_idle_tokens(combinations: DataFrame, shorter: DataFrame) -> DataFra
         combinations.withColumn("others", F.expr("explode(transform(tokens, token -> array_remove(tokens, token)))"))
         .join(others, "others", "left")
         .groupBy(*combinations.columns)
-        .agg(F.expr("count_if(seen < seen_without) AS useful"))
-        .where("size(tokens) IN (1, useful)")
-        .drop("useful")
+        .agg(F.expr("size(tokens) IN (1, count_if(seen < seen_without)) AS is_useful"))
     )
 
 

@@ -86,6 +86,29 @@ def test_rules_equal_a_count_of_all_combinations(either_spark, tree_tokens):
     assert_same_rows(rows_of(found.drop("anchor")), expected)
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 3, 10, 20])
+def test_short_and_long_urls_are_counted_together(spark, tree_tokens):
+    # Made-up addresses. Only the long ones show that `free` and `pills` are harmless apart,
+    # and that `cheap`, `loans` and `now`, which never part, go with both verdicts.
+    deep = "/".join("abcdefghi")
+    verdicts = {
+        "http://free-pills.test/": BLOCK,
+        "http://maps.test/": ALLOW,
+        f"http://free-maps.test/{deep}": ALLOW,
+        f"http://pills-guide.test/{deep}": ALLOW,
+        "http://cheap-loans-now.test/": BLOCK,
+        f"http://cheap-loans-now.test/{deep}": ALLOW,
+    }
+    rules = mine_rules(labelled(spark, [*verdicts.items()] * 20), tree_tokens=tree_tokens)
+    expected = [
+        (["host:free", "host:pills"], BLOCK, 1.0, 20 / 120),
+        (["host:guide"], ALLOW, 1.0, 20 / 120),
+        (["host:maps"], ALLOW, 1.0, 40 / 120),
+        *(([f"path:{token}"], ALLOW, 1.0, 60 / 120) for token in "abcdefghi"),
+    ]
+    assert_same_rows(rows_of(rules.drop("anchor")), expected)
+
+
 def test_every_token_of_a_frequent_long_url_counts_but_not_their_combinations(spark):
     long = "http://long.test/" + "/".join(map(str, range(200)))
     rules = mine_rules(labelled(spark, [(long, BLOCK), ("http://fine.test/", ALLOW)] * 19 + [(long, ALLOW)]))
