@@ -56,13 +56,12 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    longest_rule: int = 4,
     tree_tokens: int = 10,
 ) -> DataFrame:
     """A stored table of rules `tokens` -> `verdict`, with their `confidence`, `support` and index token `anchor`.
 
     `labelled` has `url` and `verdict`; rows with another verdict than allow or block are ignored, and repeated rows
-    all count. A rule has up to `longest_rule` tokens, and must hold for the share `min_support` of the rows and for
+    all count. A rule has any number of tokens, and must hold for the share `min_support` of the rows and for
     `min_count` of them. It is dropped if it is no surer than itself with one token less.
 
     FP-growth lists every subset of a frequent URL, so it takes the URLs with up to `tree_tokens` frequent tokens.
@@ -76,8 +75,8 @@ def mine_rules(
     total = max(examples.count(), 1)
     needed = max(min_count, ceil(min_support * total), 1)
     baskets = materialize(_baskets(examples, needed, tree_tokens), replacing=examples)
-    grown = _grown_combinations(baskets, needed, longest_rule)
-    levels = list(_long_combinations(baskets, needed, longest_rule))
+    grown = _grown_combinations(baskets, needed)
+    levels = list(_long_combinations(baskets, needed))
     combinations = materialize(_merged(grown, levels), replacing=baskets)
     right = F.greatest(ALLOW, BLOCK)
     improvable = combinations.where(right < F.col("seen"))
@@ -130,7 +129,7 @@ def _baskets(examples: DataFrame, needed: int, tree_tokens: int) -> DataFrame:
     return baskets.select("verdict", "present", (F.size("present") > tree_tokens).alias("is_long"))
 
 
-def _grown_combinations(baskets: DataFrame, needed: int, longest: int) -> DataFrame:
+def _grown_combinations(baskets: DataFrame, needed: int) -> DataFrame:
     """The frequent `tokens` of the short baskets, and in how many of them they are `seen`, allowed and blocked."""
     short = baskets.where("NOT is_long").select(F.array_append("present", F.col("verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(short.count(), 1))).fit(short)
@@ -139,12 +138,12 @@ def _grown_combinations(baskets: DataFrame, needed: int, longest: int) -> DataFr
         return F.max(F.when(F.array_contains("items", verdict), F.col("freq")).otherwise(0)).alias(verdict)
 
     itemsets = model.freqItemsets.withColumn("tokens", F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))))
-    wanted = itemsets.where(F.size("tokens").between(1, longest)).groupBy("tokens")
+    wanted = itemsets.where(F.size("tokens") > 0).groupBy("tokens")
     counts = wanted.agg(F.max("freq").alias("seen"), rows_with(ALLOW), rows_with(BLOCK))
     return materialize(counts.where(F.greatest(ALLOW, BLOCK) >= needed))
 
 
-def _long_combinations(baskets: DataFrame, needed: int, longest: int) -> Iterator[DataFrame]:
+def _long_combinations(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
     """For each length, the frequent combinations that a long basket has, counted in all baskets.
 
     A combination `is_extended` unless it is useless or always right, in which case no rule has it and more tokens.
@@ -156,7 +155,7 @@ def _long_combinations(baskets: DataFrame, needed: int, longest: int) -> Iterato
     holders, shorter = holders.withColumn("tokens", F.array().cast("array<string>")), None
     later_tokens = F.expr("filter(present, token -> forall(tokens, taken -> taken < token))")
     sums = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
-    for _ in range(longest):
+    while True:
         holders = holders.withColumn("token", F.explode(later_tokens))
         holders = holders.withColumn("tokens", F.array_append("tokens", F.col("token"))).drop("token")
         counts = holders.groupBy("tokens").agg(*sums, F.max("is_long").alias("is_long"))

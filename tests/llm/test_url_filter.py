@@ -109,6 +109,18 @@ def test_short_and_long_urls_are_counted_together(spark, tree_tokens):
     assert_same_rows(rows_of(rules.drop("anchor")), expected)
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 5, 10])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, tree_tokens):
+    # Made-up addresses, which are bad only if they have all six tokens.
+    whole = "x:///a/b/c/d/e/f"
+    verdicts = [(whole, BLOCK), *((whole.replace(token, ""), ALLOW) for token in "abcdef")]
+    rules = mine_rules(labelled(spark, verdicts * 20), tree_tokens=tree_tokens)
+    blocking = rules.where(rules.verdict == BLOCK).select("tokens", "confidence")
+    assert rows_of(blocking) == [([f"path:{token}" for token in "abcdef"], 1.0)]
+    judged = judge_urls(pages(spark, enumerate(url for url, _ in verdicts)), rule_list(spark, []), rules)
+    assert_same_rows(rows_of(judged.select("url", "verdict")), verdicts)
+
+
 def test_every_token_of_a_frequent_long_url_counts_but_not_their_combinations(spark):
     long = "http://long.test/" + "/".join(map(str, range(200)))
     rules = mine_rules(labelled(spark, [(long, BLOCK), ("http://fine.test/", ALLOW)] * 19 + [(long, ALLOW)]))
