@@ -20,6 +20,7 @@ from catchment.operators.clustering.centroids import CentroidSet, centroid_set
 from catchment.plans.joins import lookup
 from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import materialize, materialize_compactly
+from catchment.plans.sums import BUCKET, sum_by
 
 cloudpickle.register_pickle_by_value(peaks)
 
@@ -47,12 +48,15 @@ def choose_centroids(points: DataFrame, side: float | None = None) -> CentroidSe
     `side` is that of the cells, about a tenth of a cloud's width; by default it is measured from the points.
     Repeated positions weigh in a centroid but not in the density, so a stuck sender does not split a cloud.
     """
-    positions = materialize(points.where(f"{REQUIRE_POSITION} IS NULL").groupBy(*XY).agg(F.count("*").alias("n")))
-    cells = positions.groupBy(grid_cell(side or natural_side(positions)).alias("cell")).agg(
-        F.count("*").cast("double").alias("height"),
-        F.sum("n").alias("weight"),
-        *(F.sum(F.col(axis) * F.col("n")).alias(f"sum_{axis}") for axis in XY),
+    readings = points.where(f"{REQUIRE_POSITION} IS NULL").selectExpr(*XY, "1L AS n")
+    positions = materialize(sum_by(readings, XY, points.count()).drop(BUCKET))
+    placed = positions.select(
+        grid_cell(side or natural_side(positions)).alias("cell"),
+        F.lit(1.0).alias("height"),
+        F.col("n").alias("weight"),
+        *((F.col(axis) * F.col("n")).alias(f"sum_{axis}") for axis in XY),
     )
+    cells = sum_by(placed, ["cell"], positions.count()).drop(BUCKET)
     found = prominent_clouds(with_peaks(cells)).select(*XY)
     return centroid_set(with_rank(found, XY, "cid"), allow_empty=True)
 
@@ -139,10 +143,17 @@ def natural_side(positions: DataFrame) -> float:
 
 def _crowding(positions: DataFrame, finest: float) -> list[float]:
     """For cells of `finest` and of each double side: the mean logarithm of the count expected in a point's cell."""
-    cells = positions.groupBy(*(F.rint(F.col(axis) / finest).alias(axis) for axis in XY)).agg(F.count("*").alias("n"))
-    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_SIZES_PER_PASS - 1))))
-    parents = (F.rint((F.col(axis) + 0.5) / F.pow(2, "level") - 0.5) for axis in XY)
-    counted = levels.groupBy("level", *parents).agg(F.sum("n").alias("n")).withColumn("even", F.expr("n - n % 2"))
+
+    def parents(level: Column) -> list[Column]:
+        return [F.rint((F.col(axis) + 0.5) / F.pow(2, level) - 0.5) for axis in XY]
+
+    top = F.lit(_SIZES_PER_PASS - 1)
+    placed = positions.select(*(F.rint(F.col(axis) / finest).alias(axis) for axis in XY), F.expr("1L AS n"))
+    # The cells within one of the widest meet in a task, which then counts all sizes without a shuffle.
+    cells = sum_by(placed, XY, positions.count(), together=parents(top))
+    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
+    counted = levels.groupBy(BUCKET, "level", *parents(F.col("level"))).agg(F.sum("n").alias("n"))
+    counted = counted.withColumn("even", F.expr("n - n % 2"))
     # Grassberger's estimate, which unlike ln(n) is nearly unbiased for small counts.
     logarithm = "if(even = 0, -1.27D, ln(even) + 1 / (6D * even * even))"
     means = counted.groupBy("level").agg(F.expr(f"sum(n * {logarithm}) / sum(n)"))

@@ -9,6 +9,7 @@ send messages.
 
 import math
 from fractions import Fraction
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -28,8 +29,10 @@ _ACTIVE_SHARE = 0.85
 # A priority is the gain in kept links, up to a cap, refined by a random lot so that quotas can be met closely.
 _TOP_GAIN = 7
 _LOTS = 8
-# A vertex counts its links only for the partitions that it has any to.
-_TALLIES = "array<struct<part: int, links: bigint>>"
+# Up to this many partitions, a vertex counts its links to each. Beyond, only to those that it has any to.
+_FEW_PARTS = 32
+_FULL_TALLIES = "array<bigint>"
+_SPARSE_TALLIES = "array<struct<part: int, links: bigint>>"
 
 
 def balanced_partition(
@@ -45,14 +48,19 @@ def balanced_partition(
     graph = graph.among_declared().without_loops().undirected()
     limit = math.ceil(Fraction(str(slack)) * graph.vertices.count() / parts)
     shuffled = with_rank(graph.vertices, [random_order(seed, "vertex_id"), "vertex_id"], "rank")
+    if parts <= _FEW_PARTS:
+        tally, tallies = partial(_tally_in_full, parts=parts), _FULL_TALLIES
+    else:
+        tally, tallies = _tally_sparsely, _SPARSE_TALLIES
     state = shuffled.selectExpr(
-        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", f"array()::{_TALLIES} AS tallies"
+        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", f"array()::{tallies} AS tallies"
     )
 
     requests, kept_before = None, 0
     with colocated(graph.edges, "src", distinct=True) as edges:
         for round_no in count():
-            wishes = _requests(_tell_neighbours(state, edges), seed + 2 * round_no + 1)
+            round_seed = seed + 2 * round_no + 1
+            wishes = _requests(tally(state, edges, round_seed), round_seed + 1)
             requests = materialize(wishes, replacing=requests)
             groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"))
             *moves, kept = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
@@ -62,33 +70,71 @@ def balanced_partition(
             kept_before = kept.sum()
 
 
-def _tell_neighbours(state: DataFrame, edges: Colocated) -> DataFrame:
-    """`label` and `tallies` of every vertex, brought up to date with the moves from `former` to `label`."""
-    movers = state.where("label <> former").selectExpr("vertex_id AS src", "label", "former")
-    news = edges.join(movers).selectExpr("dst AS vertex_id", "stack(2, label, 1L, former, -1L) AS (part, links)")
+def _moves(state: DataFrame, edges: Colocated) -> DataFrame:
+    """A row for each neighbour `dst` of a vertex that has moved from `former` to `label`."""
+    return edges.join(state.where("label <> former").selectExpr("vertex_id AS src", "label", "former"))
+
+
+def _lot(part: int | str, seed: int) -> str:
+    """Orders a vertex's equal tallies at random, so that ties favour no partition."""
+    return f"xxhash64('{seed}', vertex_id, {part})"
+
+
+def _tally_in_full(state: DataFrame, edges: Colocated, seed: int, parts: int) -> DataFrame:
+    """Every vertex's `label`, its `tallies` after the last moves, its `favourite` tally and the links `kept` now.
+
+    It takes one shuffle of a narrow row per message. Links go both ways, so the salting that spreads the busiest
+    senders also spreads the busiest receivers.
+    """
+    salting, names = edges.salting, [f"links_{part}" for part in range(parts)]
+    news = _moves(state, edges).selectExpr("dst AS src", "label AS entered", "former")
+    known = state.selectExpr("vertex_id AS src", "-1 AS entered", "-1 AS former", "label", "tallies")
+    rows = salting.split(known.unionByName(news, allowMissingColumns=True)).repartition(*salting.keys)
+    change = "if(entered = {0}, 1L, if(former = {0}, -1L, get(tallies, {0})))"
+    sums = (F.expr(f"sum({change.format(part)}) AS {name}") for part, name in enumerate(names))
+    summed = rows.groupBy(*salting.keys).agg(F.max("label").alias("label"), *sums)
+    if salting.shard_counts is not None:
+        summed = summed.groupBy("src").agg(F.max("label").alias("label"), *(F.sum(name).alias(name) for name in names))
+    lots = ", ".join(f"if({name} = most, {_lot(part, seed)}, NULL)" for part, name in enumerate(names))
+    return (
+        summed.selectExpr("src AS vertex_id", "label", *names, f"greatest(1L, {', '.join(names)}) AS most")
+        .selectExpr("*", f"array({', '.join(names)}) AS tallies", f"array({lots}) AS lots")
+        .selectExpr("*", "int(array_position(lots, array_max(lots))) - 1 AS part")
+        .selectExpr(
+            "vertex_id",
+            "label",
+            "tallies",
+            "struct(get(tallies, part) AS links, part) AS favourite",
+            "coalesce(get(tallies, label), 0) AS kept",
+        )
+    )
+
+
+def _tally_sparsely(state: DataFrame, edges: Colocated, seed: int) -> DataFrame:
+    """Like `_tally_in_full` for any number of partitions, in two shuffles of a row per vertex and partition."""
+    news = _moves(state, edges).selectExpr("dst AS vertex_id", "stack(2, label, 1L, former, -1L) AS (part, links)")
     known = state.selectExpr("vertex_id", "label", "inline(array_append(tallies, struct(label AS part, 0L AS links)))")
+    ranked = f"struct(t.links AS links, {_lot('t.part', seed)} AS lot, t.part AS part)"
     return (
         known.unionByName(news.where("part >= 0"), allowMissingColumns=True)
         .groupBy("vertex_id", "part")
         .agg(F.max("label").alias("label"), F.sum("links").alias("links"))
         .groupBy("vertex_id")
         .agg(F.max("label").alias("label"), F.expr("collect_list(if(links > 0, struct(part, links), NULL)) AS tallies"))
+        .selectExpr(
+            "*",
+            f"array_max(transform(tallies, t -> {ranked})) AS favourite",
+            "coalesce(try_element_at(map_from_entries(tallies), label), 0) AS kept",
+        )
     )
 
 
-def _requests(state: DataFrame, seed: int) -> DataFrame:
-    """Add the wished-for `target` and its `priority`, and how many of the vertex's links are `kept` now."""
-    # Equal tallies are ordered at random, so that ties favour no partition.
-    ranked = f"struct(t.links AS links, xxhash64('{seed}', vertex_id, t.part) AS lot, t.part AS part)"
-    drawn = state.withColumns(
-        {
-            "favourite": F.expr(f"array_max(transform(tallies, t -> {ranked}))"),
-            "kept": F.expr("coalesce(try_element_at(map_from_entries(tallies), label), 0)"),
-            "draw": uniform(seed + 1, "vertex_id") / _ACTIVE_SHARE,
-        }
-    )
-    return drawn.selectExpr(
-        *state.columns,
+def _requests(tallied: DataFrame, seed: int) -> DataFrame:
+    """Replace each vertex's `favourite` by the wished-for `target` and its `priority`."""
+    return tallied.withColumn("draw", uniform(seed, "vertex_id") / _ACTIVE_SHARE).selectExpr(
+        "vertex_id",
+        "label",
+        "tallies",
         "coalesce(if(draw < 1, favourite.part, NULL), label) AS target",
         f"int((least(coalesce(favourite.links, 0) - kept, {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
         "kept",

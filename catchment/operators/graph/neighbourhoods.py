@@ -7,13 +7,23 @@ out-neighbours (HyperANF; Boldi, Rosa and Vigna, 2011). The cost per hop is line
 from collections.abc import Iterator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from catchment.operators.graph import sketches
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import colocated
+from catchment.plans.joins import Salting, colocated, lookup
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
+from catchment.session import releasing_shuffles
+
+cloudpickle.register_pickle_by_value(sketches)
+
+# A task sorts the sketches that it receives, so a hop gets as many tasks as it takes to do that in memory.
+_BYTES_PER_TASK = 2**27
+_BYTES_PER_ROW = 80
 
 
 def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[DataFrame]:
@@ -21,37 +31,58 @@ def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[Data
 
     Each table replaces the one before.
     """
+    if not 4 <= sketch_bits <= 21:
+        raise ValueError("sketch_bits must be from 4 to 21")
+    spark = graph.edges.sparkSession
+    ids = materialize(graph.all_ids())
     with colocated(graph.without_loops().edges, "dst", distinct=True) as edges:
-        selves = graph.all_ids().selectExpr("vertex_id", "declared", "vertex_id AS member")
-        neighbours = edges.rows.selectExpr("src AS vertex_id", "false AS declared", "dst AS member")
-        merged = (
-            selves.unionByName(neighbours)
-            .groupBy("vertex_id")
-            .agg(
-                F.max("declared").alias("declared"),
-                F.hll_sketch_agg("member", sketch_bits).alias("sketch"),
-                F.expr("count(*) > 1 AS grew"),
-            )
-        )
-        state = None
-        for _ in range(hops):
-            state = materialize(merged.withColumn("reach", F.hll_sketch_estimate("sketch")), replacing=state)
+        row_count, hubs = ids.count() + edges.rows.count(), Salting.detect(edges.rows, "src").shard_counts
+        held = ids.withColumn("sketch", _sketch_of("vertex_id", sketch_bits))
+        news = edges.rows.withColumn("sketch", _sketch_of("dst", sketch_bits))
+        state, longest = ids, sketches.coupon_bytes(sketch_bits)
+        for hop in range(1, hops + 1):
+            own = held.selectExpr("vertex_id", "declared", "sketch", "xxhash64(sketch) AS before")
+            rows = own.unionByName(_messages(news, hubs, sketch_bits), allowMissingColumns=True)
+            tasks = 1 + row_count * (longest + _BYTES_PER_ROW) // _BYTES_PER_TASK
+            dealt = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "vertex_id")
+            merged = _merged(dealt, sketch_bits, F.desc_nulls_last("declared"))
+            onward = ["sketch", "xxhash64(sketch) <> before AS grew", "length(sketch) AS bytes"] if hop < hops else []
+            with releasing_shuffles(spark):
+                state = materialize(merged.selectExpr("vertex_id", "declared", "reach", *onward), state, "zstd")
             yield state.select("vertex_id", "declared", "reach")
-            if state.where("grew").isEmpty():
+            if hop == hops:
+                return
+            any_grew, longest = state.agg(F.max("grew"), F.max("bytes")).first()
+            if not any_grew:
                 return
             # A sketch that did not grow has nothing to tell its listeners.
-            news = edges.join(state.where("grew").selectExpr("vertex_id AS dst", "sketch"))
-            merged = (
-                state.selectExpr("vertex_id", "declared", "sketch", "xxhash64(sketch) AS before")
-                .unionByName(news.selectExpr("src AS vertex_id", "sketch"), allowMissingColumns=True)
-                .groupBy("vertex_id")
-                .agg(
-                    F.max("declared").alias("declared"),
-                    F.hll_union_agg("sketch").alias("sketch"),
-                    F.max("before").alias("before"),
-                )
-                .selectExpr("vertex_id", "declared", "sketch", "xxhash64(sketch) <> before AS grew")
-            )
+            held, news = state, edges.join(state.where("grew").selectExpr("vertex_id AS dst", "sketch"))
+
+
+def _sketch_of(member: str, sketch_bits: int) -> Column:
+    """The sketch of a single id: its address comes from the low half of its hash, its rank from the high half."""
+    width, hashed = sketches.coupon_bytes(sketch_bits), f"xxhash64(bigint({member}))"
+    ranks = 2**sketches.RANK_BITS
+    coins = f"(shiftrightunsigned({hashed}, 32) | {2 ** (ranks - 2)})"
+    coupon = f"({hashed} & {256**width - ranks}L) + bit_count({coins} ^ ({coins} - 1))"
+    return F.expr(f"unhex(lpad(hex({coupon}), {2 * width}, '0'))")
+
+
+def _messages(news: DataFrame, hubs: DataFrame | None, sketch_bits: int) -> DataFrame:
+    """Each edge's `sketch`, addressed to its source. A hub gets one merged sketch per task, not one per edge."""
+    messages = news.selectExpr("src AS vertex_id", "sketch")
+    if hubs is None:
+        return messages
+    hubs = hubs.selectExpr("src AS vertex_id")
+    to_hubs, to_others = (lookup(messages, hubs, "vertex_id", how, small=True) for how in ("left_semi", "left_anti"))
+    return to_others.unionByName(_merged(to_hubs, sketch_bits).drop("reach"))
+
+
+def _merged(rows: DataFrame, sketch_bits: int, *order: Column) -> DataFrame:
+    """Within each partition, every vertex's first row in the given order, with its merged `sketch` and `reach`."""
+    return rows.sortWithinPartitions("vertex_id", *order).mapInArrow(
+        lambda batches: sketches.merge_runs(batches, sketch_bits), StructType([*rows.schema]).add("reach", "long")
+    )
 
 
 def approximate_reach(graph: Graph, hops: int, sketch_bits: int = 11) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from catchment.operators.graph.labels import BREADTH_FIRST, label_round, root_labels, spread_labels
 from catchment.operators.graph.messages import run_rounds
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import Colocated, colocated, fits_broadcast, lookup, lookup_each
+from catchment.plans.joins import Colocated, Salting, colocated, fits_broadcast, lookup, lookup_each
 from catchment.plans.scratch import materialize
 
+# Lanes whose labels cross an edge in one row.
+_LANES_PER_BUNDLE = 32
+
 
 def root_distances(graph: Graph, roots: DataFrame, rounds: int = BREADTH_FIRST.rounds) -> DataFrame:
     """`root_id`, `vertex_id` and the fewest `hops` between them, for every pair within `rounds` hops."""
@@ -79,10 +82,22 @@ def _traverse(seeds: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
 
 
 def _cut_edges(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """`cut_edges` per `lane`, counted from their reached ends, so that a lane pays only for what it reaches."""
-    ends = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (vertex_id, other, is_source)")
+    """`cut_edges` per `lane`. An edge is visited once for each bundle of lanes that reaches its source.
+
+    Every edge into a reached id counts as cut at first. An edge from a reached id takes that back if both ends have
+    the same label, and adds itself if its far end is not reached.
+    """
+    bundled = reached.groupBy("vertex_id", F.expr(f"lane DIV {_LANES_PER_BUNDLE}").alias("bundle"))
+    bundles = materialize(bundled.agg(F.expr("map_from_entries(sort_array(collect_list((lane, label)))) AS labels")))
+    near, far = bundles.toDF("src", "bundle", "labels"), bundles.toDF("dst", "bundle", "far_labels")
     small = fits_broadcast(reached)
-    seen = lookup(ends, reached, "vertex_id", small=small).withColumn("far_end", F.struct("lane", "other"))
-    far_labels = reached.selectExpr("struct(lane, vertex_id AS other) AS far_end", "label AS far_label")
-    cut = F.expr("count_if(far_label IS NULL OR (is_source AND far_label <> label)) AS cut_edges")
-    return lookup(seen, far_labels, "far_end", "left", small).groupBy("lane").agg(cut)
+    salting = Salting("dst", None) if small else Salting.detect(edges, "dst")
+    leaving = (
+        salting.split(lookup(edges, near, "src", small=small))
+        .join(F.broadcast(far) if small else salting.repeat(far), [*salting.keys, "bundle"], "left")
+        .selectExpr("explode(labels) AS (lane, label)", "far_labels")
+        .selectExpr("lane", "coalesce(-bigint(try_element_at(far_labels, lane) = label), 1) AS count")
+    )
+    in_edges = edges.groupBy("dst").count()
+    entering = in_edges.join(far, "dst").selectExpr("explode(map_keys(far_labels)) AS lane", "count")
+    return leaving.unionByName(entering).groupBy("lane").agg(F.sum("count").alias("cut_edges"))

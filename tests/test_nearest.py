@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -86,6 +88,29 @@ def test_box_search_equals_brute_force_after_many_halvings():
     assert list(zip(*found.drop_columns(["x", "y"]).to_pydict().values())) == expected_nearest(points, centres)
 
 
+def test_a_long_list_of_candidates_is_searched_in_little_memory():
+    random = np.random.default_rng(7)
+    centres, points = random.normal(0, 5, (400_000, 2)), random.normal(0, 5, (20, 2))
+    block = pa.table({"point_id": range(len(points)), "x": points[:, 0], "y": points[:, 1]})
+    candidates = pa.table({"cid": np.arange(len(centres)), "centre_x": centres[:, 0], "centre_y": centres[:, 1]})
+    tracemalloc.start()
+    try:
+        found = box_search.with_nearest(block, candidates, "sqrt", PRUNING_SLACK)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*found.drop_columns(["x", "y"]).to_pydict().values())) == expected_nearest(points, centres)
+    assert peak < 3 * candidates.nbytes
+
+
+def test_a_search_in_many_strips_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_POINTS_PER_STRIP", 100)
+    spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    centres = np.vstack(list(LAYOUTS.values()))
+    assigned = assign_by_broadcast(points_frame(spark, POINTS).coalesce(1), centroids_frame(spark, centres))
+    assert outcome(assigned) == expected_nearest(POINTS, centres)
+
+
 coordinates = st.one_of(st.integers(-4, 4).map(float), st.floats(-1e12, 1e12))
 positions = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=40).map(np.array)
 
