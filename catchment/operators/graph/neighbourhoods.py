@@ -7,23 +7,20 @@ out-neighbours (HyperANF; Boldi, Rosa and Vigna, 2011). The cost per hop is line
 from collections.abc import Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from catchment.operators.graph import sketches
+from catchment.operators.graph import parcels, post, sketches
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import Salting, colocated, lookup
 from catchment.plans.local import local_frame
 from catchment.plans.scratch import materialize
 from catchment.session import releasing_shuffles
 
 cloudpickle.register_pickle_by_value(sketches)
 
-# A task sorts the sketches that it receives, so a hop gets as many tasks as it takes to do that in memory.
-_BYTES_PER_TASK = 2**27
-_BYTES_PER_ROW = 80
+_MERGED = "sketch binary, declared boolean, before bigint, vertex_id bigint, reach bigint"
 
 
 def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[DataFrame]:
@@ -34,29 +31,22 @@ def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[Data
     if not 4 <= sketch_bits <= 21:
         raise ValueError("sketch_bits must be from 4 to 21")
     spark = graph.edges.sparkSession
-    ids = materialize(graph.all_ids())
-    with colocated(graph.without_loops().edges, "dst", distinct=True) as edges:
-        row_count, hubs = ids.count() + edges.rows.count(), Salting.detect(edges.rows, "src").shard_counts
-        held = ids.withColumn("sketch", _sketch_of("vertex_id", sketch_bits))
-        news = edges.rows.withColumn("sketch", _sketch_of("dst", sketch_bits))
-        state, longest = ids, sketches.coupon_bytes(sketch_bits)
+    single = {"sketch": _sketch_of("vertex_id", sketch_bits), "bytes": F.lit(sketches.coupon_bytes(sketch_bits))}
+    state = materialize(graph.vertices.selectExpr("bigint(vertex_id) AS vertex_id", "true AS declared"))
+    with post.neighbour_lists(graph.without_loops().edges, sender="dst", receiver="src") as listeners:
+        # An undeclared id need not be in its own sketch, since its listeners hear of it in the first hop.
+        held, news = state.withColumns(single), listeners.rows.withColumns(single)
         for hop in range(1, hops + 1):
-            own = held.selectExpr("vertex_id", "declared", "sketch", "xxhash64(sketch) AS before")
-            rows = own.unionByName(_messages(news, hubs, sketch_bits), allowMissingColumns=True)
-            tasks = 1 + row_count * (longest + _BYTES_PER_ROW) // _BYTES_PER_TASK
-            dealt = rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "vertex_id")
-            merged = _merged(dealt, sketch_bits, F.desc_nulls_last("declared"))
-            onward = ["sketch", "xxhash64(sketch) <> before AS grew", "length(sketch) AS bytes"] if hop < hops else []
+            columns = ["vertex_id", "declared IS TRUE AS declared", "reach"]
+            if hop < hops:
+                columns += ["sketch", "xxhash64(sketch) IS DISTINCT FROM before AS grew", "length(sketch) AS bytes"]
             with releasing_shuffles(spark):
-                state = materialize(merged.selectExpr("vertex_id", "declared", "reach", *onward), state, "zstd")
+                state = materialize(_merged(held, news, sketch_bits).selectExpr(*columns), state, "zstd")
             yield state.select("vertex_id", "declared", "reach")
-            if hop == hops:
-                return
-            any_grew, longest = state.agg(F.max("grew"), F.max("bytes")).first()
-            if not any_grew:
+            if hop == hops or state.where("grew").isEmpty():
                 return
             # A sketch that did not grow has nothing to tell its listeners.
-            held, news = state, edges.join(state.where("grew").selectExpr("vertex_id AS dst", "sketch"))
+            held, news = state, listeners.join(state.where("grew").select("vertex_id", "sketch", "bytes"))
 
 
 def _sketch_of(member: str, sketch_bits: int) -> Column:
@@ -68,20 +58,23 @@ def _sketch_of(member: str, sketch_bits: int) -> Column:
     return F.expr(f"unhex(lpad(hex({coupon}), {2 * width}, '0'))")
 
 
-def _messages(news: DataFrame, hubs: DataFrame | None, sketch_bits: int) -> DataFrame:
-    """Each edge's `sketch`, addressed to its source. A hub gets one merged sketch per task, not one per edge."""
-    messages = news.selectExpr("src AS vertex_id", "sketch")
-    if hubs is None:
-        return messages
-    hubs = hubs.selectExpr("src AS vertex_id")
-    to_hubs, to_others = (lookup(messages, hubs, "vertex_id", how, small=True) for how in ("left_semi", "left_anti"))
-    return to_others.unionByName(_merged(to_hubs, sketch_bits).drop("reach"))
+def _merged(held: DataFrame, news: DataFrame, sketch_bits: int) -> DataFrame:
+    """Every id's held `sketch` merged with the news to it, its `reach`, and the hash that it had `before`."""
+    own = held.selectExpr("array(vertex_id) AS adjacent", "sketch", "bytes", "declared", "xxhash64(sketch) AS before")
+    senders = own.unionByName(news.select("adjacent", "sketch", "bytes"), allowMissingColumns=True)
+    sizes = senders.selectExpr("sum(size(adjacent))", "sum(size(adjacent) * bigint(bytes))", "max(bytes)").first()
+    merged_at_once = 2 * post.BYTES_PER_TASK
 
+    def read(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sketches.merge_blocks(parcels.in_blocks(map(sketches.join_coupons, blocks), merged_at_once), sketch_bits)
 
-def _merged(rows: DataFrame, sketch_bits: int, *order: Column) -> DataFrame:
-    """Within each partition, every vertex's first row in the given order, with its merged `sketch` and `reach`."""
-    return rows.sortWithinPartitions("vertex_id", *order).mapInArrow(
-        lambda batches: sketches.merge_runs(batches, sketch_bits), StructType([*rows.schema]).add("reach", "long")
+    return post.deliver(
+        senders.drop("bytes"),
+        post.Volume(*(size or 0 for size in sizes)),
+        lambda messages: sketches.merge_for_hubs(messages, sketch_bits),
+        read,
+        _MERGED,
+        encode=lambda messages: sketches.split_coupons(messages, sketch_bits),
     )
 
 
@@ -91,7 +84,7 @@ def approximate_reach(graph: Graph, hops: int, sketch_bits: int = 11) -> DataFra
     The standard error is 1.04 / sqrt(2 ** sketch_bits); small counts are practically exact.
     """
     *_, last = _sketches_by_hop(graph, hops, sketch_bits)
-    return last.where("declared").select("vertex_id", "reach")
+    return last.where("declared").select(F.col("vertex_id").cast(graph.vertices.schema["vertex_id"].dataType), "reach")
 
 
 def hop_plot(graph: Graph, hops: int, sketch_bits: int = 10) -> DataFrame:

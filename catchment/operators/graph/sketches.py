@@ -7,7 +7,7 @@ that, and a coupon for each register that needs more. No rank is lost, so the or
 Spark sends this module to its workers by value, so it imports nothing else from the library.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 RANK_BITS = 5
 
 _REGISTERS_AT_ONCE = 2**22
+# More sketches than this for one vertex are merged before they are sent.
+_MOST_UNMERGED = 16
 
 
 def coupon_bytes(bits: int) -> int:
@@ -32,14 +34,67 @@ def merge_runs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Reco
             lengths = np.diff(pc.run_end_encode(rows["vertex_id"]).run_ends.to_numpy(), prepend=0)
             unions, sizes = _unions(rows["sketch"], np.repeat(np.arange(len(lengths)), lengths), bits)
             merged = rows.take(lengths.cumsum() - lengths).append_column("reach", pa.array(sizes))
-            field = rows.schema.field("sketch")
-            merged = merged.set_column(rows.schema.get_field_index("sketch"), field, unions.cast(field.type))
+            merged = _with_sketches(merged, unions)
             unfinished = [merged[-1:]]
             if len(merged) > 1:
                 yield merged[:-1]
     yield from unfinished
 
 
+def merge_blocks(blocks: Iterable[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Like `merge_runs` for rows in any order. A vertex's row is the one that says whether it is `declared`, if any."""
+    merged = iter(())
+    for block in blocks:
+        earlier = [rows.drop_columns("reach") for rows in merged]
+        merged = merge_runs(_by_vertex(pa.concat_batches([*earlier, block]) if earlier else block, bits), bits)
+    yield from merged
+
+
+def merge_for_hubs(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
+    """Replace the rows of each `vertex_id` that has many by a single one."""
+    slots = rows["vertex_id"].dictionary_encode("encode").indices.to_numpy()
+    is_busy = (np.bincount(slots) > _MOST_UNMERGED)[slots]
+    merged = (batch.drop_columns("reach") for batch in merge_blocks([rows.filter(is_busy)], bits))
+    return pa.concat_batches([rows.filter(~is_busy), *merged])
+
+
+def split_coupons(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
+    """Move each `sketch` that is a list into `coupons`, which has a field for each byte of a coupon.
+
+    That form compresses well: high ranks are rare, and the first bytes of a sorted list are stored as small gaps.
+    """
+    width, sketches = coupon_bytes(bits), rows["sketch"]
+    is_dense, nothing = pc.greater(pc.binary_length(sketches), 2**bits // 2), pa.scalar(b"", sketches.type)
+    lists = pc.if_else(is_dense, nothing, sketches)
+    counts = pc.binary_length(lists).to_numpy() // width
+    offsets = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
+    first, *rest = _bytes_of(lists).reshape(-1, width).T.copy()
+    gaps, starts = np.diff(first, prepend=np.uint8(0)), offsets[:-1][counts > 0]
+    gaps[starts] = first[starts]
+    coupons = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([gaps, *rest], list("abcd"[:width])))
+    return _with_sketches(rows, pc.if_else(is_dense, sketches, nothing)).append_column("coupons", coupons)
+
+
+def join_coupons(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Undo `split_coupons`."""
+    counts, (gaps, *rest) = rows["coupons"].value_lengths().to_numpy(), rows["coupons"].flatten().flatten()
+    sums = np.concatenate([np.zeros(1, np.uint8), gaps.to_numpy().cumsum(dtype=np.uint8)])
+    digits = np.column_stack([sums[1:] - np.repeat(sums[counts.cumsum() - counts], counts), *rest])
+    lists = _cut(digits, counts * digits.shape[1]).cast(rows["sketch"].type)
+    return _with_sketches(rows.drop_columns("coupons"), pc.if_else(counts > 0, lists, rows["sketch"]))
+
+
+def _with_sketches(rows: pa.RecordBatch, sketches: pa.Array) -> pa.RecordBatch:
+    field = rows.schema.field("sketch")
+    return rows.set_column(rows.schema.get_field_index("sketch"), field, sketches.cast(field.type))
+
+
+def _by_vertex(rows: pa.RecordBatch, bits: int) -> Iterator[pa.RecordBatch]:
+    order = pc.sort_indices(rows, [("vertex_id", "ascending"), ("declared", "descending")])
+    step = max(1, _REGISTERS_AT_ONCE >> bits)
+    return (rows.take(order.slice(start, step)) for start in range(0, len(rows), step))
+
+
 def _unions(sketches: pa.Array, runs: np.ndarray, bits: int) -> tuple[pa.Array, np.ndarray]:
     """One sketch and its estimate for each run; `runs` numbers them upwards from 0."""
     size, width, run_count = 2**bits, coupon_bytes(bits), runs[-1] + 1

@@ -77,6 +77,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted((tuple(map(plain, row)) for row in frame.collect()), key=_sort_key)
 
 
+def shuffle_written(frame: DataFrame, metric: str) -> int:
+    """Run a frame of a session without adaptive plans, and total a metric over its own exchanges."""
+
+    def total(plan) -> int:
+        written, children = plan.metrics().get(metric), plan.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: Sequence) -> list:
     return [(value is not None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
 

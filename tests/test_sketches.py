@@ -4,7 +4,7 @@ import pytest
 
 from catchment.operators.graph import neighbourhoods, sketches
 from catchment.plans.scratch import materialize
-from tests.support import graph_of, rows_of
+from tests.support import graph_of, rows_of, session_with, shuffle_written
 
 
 def merged(parts: list[bytes], bits: int, batch_rows: int) -> dict:
@@ -38,3 +38,19 @@ def test_the_hop_plot_passes_on_half_a_byte_per_register(spark, monkeypatch):
     pairs = [pairs for _, pairs in rows_of(neighbourhoods.hop_plot(star, hops=5))]
     assert pairs == pytest.approx([3000, 8998, *[9_000_000] * 4], rel=0.1)
     assert len(longest) == 3 and max(longest) < 540
+
+
+def test_a_hop_shuffles_less_than_the_full_sketch_per_edge(spark, monkeypatch):
+    spark, shuffled = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), []
+
+    def measured(rows, *options):
+        shuffled.append(shuffle_written(rows, "shuffleBytesWritten"))
+        return materialize(rows, *options)
+
+    monkeypatch.setattr(neighbourhoods, "materialize", measured)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    edges = [(top, 100 + top) for top in range(100)] + [(100 + leaf % 100, leaf) for leaf in range(200, 200_200)]
+    pairs = [pairs for _, pairs in rows_of(neighbourhoods.hop_plot(graph_of(spark, range(100), edges), hops=2))]
+    assert pairs == pytest.approx([100, 200, 200_200], rel=0.02)
+    # In the second hop, a hundred sketches of 513 bytes each go to their owner and to one listener.
+    assert shuffled[-1] < 200 * 513
