@@ -1,7 +1,9 @@
 import pytest
 
+from catchment.operators.graph import neighbourhoods
 from catchment.operators.graph.neighbourhoods import approximate_reach
-from tests.support import graph_of, rows_of
+from catchment.plans.scratch import materialize
+from tests.support import graph_of, rows_of, session_with, shuffle_written
 
 
 def test_the_last_hop_stores_only_estimates_and_hubs_do_not_change_them(spark, large_data_spark):
@@ -13,3 +15,19 @@ def test_the_last_hop_stores_only_estimates_and_hubs_do_not_change_them(spark, l
     assert [reach[0], reach[4], reach[5]] == [4, 102, 101]
     assert [reach[1], reach[2], reach[3]] == pytest.approx([2003, 2002, 2001], rel=0.1)
     assert dict(rows_of(salted)) == reach
+
+
+def test_lists_of_coupons_travel_compressed(spark, monkeypatch):
+    spark, shuffled = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), []
+
+    def measured(rows, *options):
+        shuffled.append(shuffle_written(rows, "shuffleBytesWritten"))
+        return materialize(rows, *options)
+
+    monkeypatch.setattr(neighbourhoods, "materialize", measured)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    edges = [(top, 500 + top) for top in range(500)] + [(500 + leaf % 500, leaf) for leaf in range(1000, 51_000)]
+    reach = [reach for _, reach in rows_of(approximate_reach(graph_of(spark, range(500), edges), hops=2))]
+    assert reach == pytest.approx([102] * 500, abs=1)
+    # In the second hop, 500 lists of 300 bytes each go to their owner and to one listener.
+    assert shuffled[-1] < 0.8 * 1000 * 300
