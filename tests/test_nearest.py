@@ -103,6 +103,22 @@ def test_a_long_list_of_candidates_is_searched_in_little_memory():
     assert peak < 3 * candidates.nbytes
 
 
+def test_far_outliers_do_not_each_hold_a_list_of_candidates():
+    random = np.random.default_rng(9)
+    centres = random.uniform(0, 1, (100_000, 2))
+    points = np.vstack([[(0, 0), (1, 1)], random.uniform(0, 1, (10, 2)), [(-(3.0**far), 0.5) for far in range(1, 25)]])
+    block = pa.table({"point_id": range(len(points)), "x": points[:, 0], "y": points[:, 1]})
+    candidates = pa.table({"cid": np.arange(len(centres)), "centre_x": centres[:, 0], "centre_y": centres[:, 1]})
+    tracemalloc.start()
+    try:
+        found = box_search.with_nearest(block, candidates, "sqrt", PRUNING_SLACK)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*found.drop_columns(["x", "y"]).to_pydict().values())) == expected_nearest(points, centres)
+    assert peak < 4 * candidates.nbytes
+
+
 def test_a_search_in_many_strips_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_POINTS_PER_STRIP", 100)
     spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
