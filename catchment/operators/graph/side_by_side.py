@@ -14,11 +14,14 @@ from catchment.plans.scratch import materialize
 
 # Lanes whose labels cross an edge in one row.
 _LANES_PER_BUNDLE = 32
+# Such rows compress so well that Spark, going by their shuffled size, would give a task too many to sort.
+_CROSSINGS_PER_TASK = 500_000
 
 
 def root_distances(graph: Graph, roots: DataFrame, rounds: int = BREADTH_FIRST.rounds) -> DataFrame:
     """`root_id`, `vertex_id` and the fewest `hops` between them, for every pair within `rounds` hops."""
-    reached = _traverse(root_labels(graph.declared(roots)).withColumn("lane", F.col("label")), graph.edges, rounds)
+    with colocated(graph.edges, "src") as links:
+        reached = _traverse(root_labels(graph.declared(roots)).withColumn("lane", F.col("label")), links, rounds)
     return reached.selectExpr("label AS root_id", "vertex_id", "depth AS hops")
 
 
@@ -52,7 +55,9 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
     lanes = materialize(root_sets.select("set_name").distinct().withColumn("lane", F.monotonically_increasing_id()))
     listed = root_sets.join(vertices, "vertex_id", "left_semi").join(lanes, "set_name")
     seeds = listed.selectExpr("vertex_id", "vertex_id AS label", "0 AS depth", "lane").distinct()
-    reached = _traverse(seeds, graph.edges, rounds)
+    with colocated(graph.edges, "src") as links:
+        reached = _traverse(seeds, links, rounds)
+        cuts = materialize(_cut_edges(reached, graph.edges, links))
     coverage = (
         reached.join(vertices, "vertex_id", "left_semi")
         .groupBy("lane", "label")
@@ -65,36 +70,40 @@ def compare_root_sets(graph: Graph, root_sets: DataFrame, rounds: int = BREADTH_
             F.expr("sum(hops) / sum(size) AS mean_depth"),
         )
     )
-    report = lanes.join(coverage, "lane", "left").join(_cut_edges(reached, graph.edges), "lane", "left")
+    report = lanes.join(coverage, "lane", "left").join(cuts, "lane", "left")
     report = report.fillna(0, ["roots", "reached", "largest", "cut_edges"])
     unreached = f"{vertices.count()} - reached AS unreached"
     return report.selectExpr("set_name", "roots", "reached", unreached, "largest", "mean_depth", "cut_edges")
 
 
-def _traverse(seeds: DataFrame, edges: DataFrame, rounds: int) -> DataFrame:
+def _traverse(seeds: DataFrame, edges: Colocated, rounds: int) -> DataFrame:
     """The stored `label` and `depth` of every `vertex_id` that the seeds of a `lane` reach."""
 
     def one_round(state: DataFrame, links: Colocated, round_no: int) -> DataFrame:
         return label_round(state, links, round_no, apart_by=["lane"])
 
-    with colocated(edges, "src") as links:
-        return run_rounds(seeds, links, one_round, rounds)
+    return run_rounds(seeds, edges, one_round, rounds)
 
 
-def _cut_edges(reached: DataFrame, edges: DataFrame) -> DataFrame:
+def _cut_edges(reached: DataFrame, edges: DataFrame, links: Colocated | None = None) -> DataFrame:
     """`cut_edges` per `lane`. An edge is visited once for each bundle of lanes that reaches its source.
 
     Every edge into a reached id counts as cut at first. An edge from a reached id takes that back if both ends have
-    the same label, and adds itself if its far end is not reached.
+    the same label, and adds itself if its far end is not reached. `links` are the same edges colocated by `src`,
+    which saves a shuffle.
     """
     bundled = reached.groupBy("vertex_id", F.expr(f"lane DIV {_LANES_PER_BUNDLE}").alias("bundle"))
     bundles = materialize(bundled.agg(F.expr("map_from_entries(sort_array(collect_list((lane, label)))) AS labels")))
     near, far = bundles.toDF("src", "bundle", "labels"), bundles.toDF("dst", "bundle", "far_labels")
     small = fits_broadcast(reached)
     salting = Salting("dst", None) if small else Salting.detect(edges, "dst")
+    crossings = salting.split(lookup(edges, near, "src", small=small) if small or links is None else links.join(near))
+    if not small:
+        tasks = edges.count() * bundles.select("bundle").distinct().count() // _CROSSINGS_PER_TASK + 1
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        crossings = crossings.repartition(max(tasks, cores), *salting.keys, "bundle")
     leaving = (
-        salting.split(lookup(edges, near, "src", small=small))
-        .join(F.broadcast(far) if small else salting.repeat(far), [*salting.keys, "bundle"], "left")
+        crossings.join(F.broadcast(far) if small else salting.repeat(far), [*salting.keys, "bundle"], "left")
         .selectExpr("explode(labels) AS (lane, label)", "far_labels")
         .selectExpr("lane", "coalesce(-bigint(try_element_at(far_labels, lane) = label), 1) AS count")
     )

@@ -5,7 +5,8 @@ import pytest
 from catchment import settings
 from catchment.operators.graph import side_by_side
 from catchment.plans.local import local_frame
-from tests.support import LARGE_DATA_PLANS, graph_of, rows_of, session_with
+from catchment.plans.scratch import materialize
+from tests.support import LARGE_DATA_PLANS, graph_of, rows_of, session_with, shuffle_written
 
 DRAW = random.Random(6)
 EDGES = [(DRAW.randrange(20), DRAW.randrange(20)) for _ in range(3000)]
@@ -31,3 +32,19 @@ def test_cut_edges_are_counted_without_a_shuffled_row_per_root_set(spark, plans)
     expected = [sum(labels.get(src) != labels.get(dst) for src, dst in EDGES) for labels in LANES]
     assert rows_of(cuts) == list(enumerate(expected))
     assert shuffled_rows(cuts._jdf.queryExecution().executedPlan()) < 5 * len(EDGES)
+
+
+def test_counting_cuts_shuffles_the_edges_only_once(spark, monkeypatch):
+    plans = LARGE_DATA_PLANS | {settings.HOT_KEY_ROWS.key: len(EDGES), "spark.sql.adaptive.enabled": "false"}
+    spark, shuffled = session_with(spark, plans), []
+
+    def measured(rows):
+        if "cut_edges" in rows.columns:
+            shuffled.append(shuffle_written(rows, "shuffleRecordsWritten"))
+        return materialize(rows)
+
+    monkeypatch.setattr(side_by_side, "materialize", measured)
+    roots = local_frame(spark, [("all", vertex) for vertex in range(20)], "set_name string, vertex_id bigint")
+    report = measured(side_by_side.compare_root_sets(graph_of(spark, range(20), EDGES), roots, rounds=1))
+    assert rows_of(report) == [("all", 20, 20, 0, 1, 0, sum(src != dst for src, dst in EDGES))]
+    assert sum(shuffled) < 1.5 * len(EDGES)
