@@ -3,27 +3,29 @@
 Vertices start evenly spread and in each round ask to move where most of their neighbours are. Spark counts
 the requests by origin, target and priority. That table's size depends only on the number of partitions, and
 from it the client sets the priority a move needs so that no partition overflows (after Ugander and
-Backstrom, 2013). Each vertex keeps a count of its neighbours per partition, so only those that have just moved
-send messages.
+Backstrom, 2013).
 """
 
 import math
 from fractions import Fraction
-from functools import partial
 from itertools import count
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment import settings
 from catchment.functions.draws import random_order, uniform
+from catchment.operators.graph import post, tallies
 from catchment.operators.graph.model import Graph
-from catchment.plans.joins import Colocated, colocated, lookup
+from catchment.plans.joins import Colocated, lookup
 from catchment.plans.local import local_frame
 from catchment.plans.ordering import with_rank
 from catchment.plans.scratch import materialize
 
+cloudpickle.register_pickle_by_value(tallies)
+
 # Some vertices sit out each round, or neighbours would keep swapping places.
 _ACTIVE_SHARE = 0.85
 # A priority is the gain in kept links, up to a cap, refined by a random lot so that quotas can be met closely.
@@ -31,7 +33,6 @@ _TOP_GAIN = 7
 _LOTS = 8
 # Up to this many partitions, a vertex counts its links to each. Beyond, only to those that it has any to.
 _FEW_PARTS = 32
-_FULL_TALLIES = "array<bigint>"
 _SPARSE_TALLIES = "array<struct<part: int, links: bigint>>"
 
 
@@ -45,22 +46,24 @@ def balanced_partition(
     """
     if slack < 1 or parts < 1 or least_progress < 0:
         raise ValueError("slack and parts must be at least 1, and least_progress must not be negative")
-    graph = graph.among_declared().without_loops().undirected()
-    limit = math.ceil(Fraction(str(slack)) * graph.vertices.count() / parts)
     shuffled = with_rank(graph.vertices, [random_order(seed, "vertex_id"), "vertex_id"], "rank")
-    if parts <= _FEW_PARTS:
-        tally, tallies = partial(_tally_in_full, parts=parts), _FULL_TALLIES
-    else:
-        tally, tallies = _tally_sparsely, _SPARSE_TALLIES
+    vertex_count = shuffled.count()
+    limit = math.ceil(Fraction(str(slack)) * vertex_count / parts)
     state = shuffled.selectExpr(
-        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", f"array()::{tallies} AS tallies"
+        "vertex_id", f"int(rank % {parts}) AS label", "-1 AS former", f"array()::{_SPARSE_TALLIES} AS tallies"
     )
 
     requests, kept_before = None, 0
-    with colocated(graph.edges, "src", distinct=True) as edges:
+    # An undeclared id has no label, so it sends nothing and gets no tally.
+    with post.neighbour_lists(graph.without_loops().undirected().edges, "src", "dst") as neighbours:
+        messages = vertex_count + (neighbours.rows.agg(F.sum(F.size("adjacent"))).first()[0] or 0)
         for round_no in count():
             round_seed = seed + 2 * round_no + 1
-            wishes = _requests(tally(state, edges, round_seed), round_seed + 1)
+            if parts <= _FEW_PARTS:
+                tallied = _tally_in_full(state, neighbours, round_seed, parts, messages)
+            else:
+                tallied = _tally_sparsely(state, neighbours, round_seed)
+            wishes = _requests(tallied, round_seed + 1)
             requests = materialize(wishes, replacing=requests)
             groups = requests.groupBy("label", "target", "priority").agg(F.count("*"), F.sum("kept"))
             *moves, kept = (column.to_numpy().astype(np.int64) for column in groups.toArrow().columns)
@@ -70,49 +73,41 @@ def balanced_partition(
             kept_before = kept.sum()
 
 
-def _moves(state: DataFrame, edges: Colocated) -> DataFrame:
-    """A row for each neighbour `dst` of a vertex that has moved from `former` to `label`."""
-    return edges.join(state.where("label <> former").selectExpr("vertex_id AS src", "label", "former"))
-
-
 def _lot(part: int | str, seed: int) -> str:
     """Orders a vertex's equal tallies at random, so that ties favour no partition."""
     return f"xxhash64('{seed}', vertex_id, {part})"
 
 
-def _tally_in_full(state: DataFrame, edges: Colocated, seed: int, parts: int) -> DataFrame:
-    """Every vertex's `label`, its `tallies` after the last moves, its `favourite` tally and the links `kept` now.
-
-    It takes one shuffle of a narrow row per message. Links go both ways, so the salting that spreads the busiest
-    senders also spreads the busiest receivers.
-    """
-    salting, names = edges.salting, [f"links_{part}" for part in range(parts)]
-    news = _moves(state, edges).selectExpr("dst AS src", "label AS entered", "former")
-    known = state.selectExpr("vertex_id AS src", "-1 AS entered", "-1 AS former", "label", "tallies")
-    rows = salting.split(known.unionByName(news, allowMissingColumns=True)).repartition(*salting.keys)
-    change = "if(entered = {0}, 1L, if(former = {0}, -1L, get(tallies, {0})))"
-    sums = (F.expr(f"sum({change.format(part)}) AS {name}") for part, name in enumerate(names))
-    summed = rows.groupBy(*salting.keys).agg(F.max("label").alias("label"), *sums)
-    if salting.shard_counts is not None:
-        summed = summed.groupBy("src").agg(F.max("label").alias("label"), *(F.sum(name).alias(name) for name in names))
-    lots = ", ".join(f"if({name} = most, {_lot(part, seed)}, NULL)" for part, name in enumerate(names))
+def _tally_in_full(state: DataFrame, neighbours: Colocated, seed: int, parts: int, messages: int) -> DataFrame:
+    """Every vertex's `label`, its `favourite` tally and the links `kept` now, counted anew from parcels of labels."""
+    news = neighbours.join(state.select("vertex_id", "label")).selectExpr("adjacent", "tinyint(label) AS code")
+    own = state.selectExpr("array(bigint(vertex_id)) AS adjacent", f"tinyint(label + {parts}) AS code")
+    counted = post.deliver(
+        news.unionByName(own),
+        post.Volume(messages, content=messages, longest=1),
+        tallies.counted,
+        lambda blocks: tallies.favourites(blocks, parts),
+        tallies.SCHEMA,
+    )
+    lots = ", ".join(f"if(bit_get(tied, {part}) = 1, {_lot(part, seed)}, NULL)" for part in range(parts))
+    favourite = "struct(most AS links, int(array_position(lots, array_max(lots))) - 1 AS part) AS favourite"
     return (
-        summed.selectExpr("src AS vertex_id", "label", *names, f"greatest(1L, {', '.join(names)}) AS most")
-        .selectExpr("*", f"array({', '.join(names)}) AS tallies", f"array({lots}) AS lots")
-        .selectExpr("*", "int(array_position(lots, array_max(lots))) - 1 AS part")
-        .selectExpr(
-            "vertex_id",
-            "label",
-            "tallies",
-            "struct(get(tallies, part) AS links, part) AS favourite",
-            "coalesce(get(tallies, label), 0) AS kept",
-        )
+        counted.withColumn("vertex_id", F.col("vertex_id").cast(state.schema["vertex_id"].dataType))
+        .selectExpr("*", f"array({lots}) AS lots")
+        .selectExpr("vertex_id", "label", favourite, "kept")
     )
 
 
-def _tally_sparsely(state: DataFrame, edges: Colocated, seed: int) -> DataFrame:
-    """Like `_tally_in_full` for any number of partitions, in two shuffles of a row per vertex and partition."""
-    news = _moves(state, edges).selectExpr("dst AS vertex_id", "stack(2, label, 1L, former, -1L) AS (part, links)")
+def _tally_sparsely(state: DataFrame, neighbours: Colocated, seed: int) -> DataFrame:
+    """Like `_tally_in_full` for any number of partitions, in two shuffles of a row per vertex and partition.
+
+    Each vertex keeps its `tallies`, so only those that have just moved from `former` to `label` send messages.
+    """
+    moves = neighbours.join(state.where("label <> former").select("vertex_id", "label", "former"))
+    news = moves.selectExpr("explode(adjacent) AS dst", "label", "former").select(
+        F.col("dst").try_cast(state.schema["vertex_id"].dataType).alias("vertex_id"),
+        F.expr("stack(2, label, 1L, former, -1L) AS (part, links)"),
+    )
     known = state.selectExpr("vertex_id", "label", "inline(array_append(tallies, struct(label AS part, 0L AS links)))")
     ranked = f"struct(t.links AS links, {_lot('t.part', seed)} AS lot, t.part AS part)"
     return (
@@ -121,6 +116,7 @@ def _tally_sparsely(state: DataFrame, edges: Colocated, seed: int) -> DataFrame:
         .agg(F.max("label").alias("label"), F.sum("links").alias("links"))
         .groupBy("vertex_id")
         .agg(F.max("label").alias("label"), F.expr("collect_list(if(links > 0, struct(part, links), NULL)) AS tallies"))
+        .where("label IS NOT NULL")
         .selectExpr(
             "*",
             f"array_max(transform(tallies, t -> {ranked})) AS favourite",
@@ -132,12 +128,9 @@ def _tally_sparsely(state: DataFrame, edges: Colocated, seed: int) -> DataFrame:
 def _requests(tallied: DataFrame, seed: int) -> DataFrame:
     """Replace each vertex's `favourite` by the wished-for `target` and its `priority`."""
     return tallied.withColumn("draw", uniform(seed, "vertex_id") / _ACTIVE_SHARE).selectExpr(
-        "vertex_id",
-        "label",
-        "tallies",
+        "* EXCEPT (favourite, draw)",
         "coalesce(if(draw < 1, favourite.part, NULL), label) AS target",
         f"int((least(coalesce(favourite.links, 0) - kept, {_TOP_GAIN}) + draw % 1) * {_LOTS}) AS priority",
-        "kept",
     )
 
 
@@ -147,7 +140,8 @@ def _grant(requests: DataFrame, needed: dict[int, int], parts: int) -> DataFrame
     hurdles = local_frame(spark, needed.items(), "route bigint, needed int")
     routed = requests.withColumn("route", F.expr(f"label * {parts}L + target"))
     judged = lookup(routed, hurdles, "route", "left", small=len(needed) <= settings.BROADCAST_ROWS.of(spark))
-    return judged.selectExpr("vertex_id", "if(priority < needed, label, target) AS label", "label AS former", "tallies")
+    moved = judged.withColumns({"label": F.expr("if(priority < needed, label, target)"), "former": F.col("label")})
+    return moved.drop("route", "needed", "target", "priority", "kept")
 
 
 def _needed_priorities(

@@ -2,7 +2,7 @@ import random
 
 from catchment.operators.graph import balanced
 from catchment.plans.scratch import materialize
-from tests.support import graph_of, physical_plan, rows_of
+from tests.support import graph_of, physical_plan, rows_of, session_with, shuffle_written
 
 
 def test_few_parts_are_tallied_without_lists_and_give_the_same_labels(either_spark, monkeypatch):
@@ -19,3 +19,17 @@ def test_few_parts_are_tallied_without_lists_and_give_the_same_labels(either_spa
     assert len(plans) > 1 and not any("collect_list" in plan for plan in plans)
     monkeypatch.setattr(balanced, "_FEW_PARTS", 0)
     assert rows_of(balanced.balanced_partition(graph, parts=16, least_progress=0.5)) == labels
+
+
+def test_a_round_does_not_shuffle_a_row_per_link(spark, monkeypatch):
+    spark, shuffled = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), []
+    edges = [(src, dst) for src in range(300) for dst in range(src)]
+
+    def measured(rows, replacing):
+        shuffled.append(shuffle_written(rows, "shuffleRecordsWritten"))
+        return materialize(rows, replacing)
+
+    monkeypatch.setattr(balanced, "materialize", measured)
+    labels = rows_of(balanced.balanced_partition(graph_of(spark, range(290), edges), parts=16))
+    assert [vertex for vertex, _ in labels] == list(range(290))
+    assert 0 < max(shuffled) < len(edges) / 4
