@@ -2,9 +2,12 @@
 
 Every id holds a HyperLogLog sketch of its reach, and one hop merges into it the sketches of its
 out-neighbours (HyperANF; Boldi, Rosa and Vigna, 2011). The cost per hop is linear in the edges.
+
+What a hub reaches would enter the sketches of all that link to it, and from there travel along most edges. So the
+sketches of the largest hubs are posted to every task, and the others only cite them. The estimates are the same.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,13 +17,17 @@ from pyspark.sql import functions as F
 
 from catchment.operators.graph import parcels, post, sketches
 from catchment.operators.graph.model import Graph
-from catchment.plans.local import local_frame
+from catchment.plans.joins import SHARD
+from catchment.plans.local import collect_first, local_frame
 from catchment.plans.scratch import materialize
 from catchment.session import releasing_shuffles
 
 cloudpickle.register_pickle_by_value(sketches)
 
-_MERGED = "sketch binary, declared boolean, before bigint, vertex_id bigint, reach bigint"
+_MERGED = "sketch binary, cited bigint, declared boolean, before bigint, vertex_id bigint, reach bigint, whole binary"
+
+# An id with fewer listeners is no hub.
+_HUB_LISTENERS = 256
 
 
 def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[DataFrame]:
@@ -31,22 +38,50 @@ def _sketches_by_hop(graph: Graph, hops: int, sketch_bits: int) -> Iterator[Data
     if not 4 <= sketch_bits <= 21:
         raise ValueError("sketch_bits must be from 4 to 21")
     spark = graph.edges.sparkSession
-    single = {"sketch": _sketch_of("vertex_id", sketch_bits), "bytes": F.lit(sketches.coupon_bytes(sketch_bits))}
+    single = {
+        "sketch": _sketch_of("vertex_id", sketch_bits),
+        "bytes": F.lit(sketches.coupon_bytes(sketch_bits)),
+        "cited": F.expr("0L"),
+    }
     state = materialize(graph.vertices.selectExpr("bigint(vertex_id) AS vertex_id", "true AS declared"))
     with post.neighbour_lists(graph.without_loops().edges, sender="dst", receiver="src") as listeners:
         # An undeclared id need not be in its own sketch, since its listeners hear of it in the first hop.
         held, news = state.withColumns(single), listeners.rows.withColumns(single)
+        held, posted = held.withColumn("digest", F.xxhash64("sketch")), []
+        hubs = _hubs(listeners.rows, max(1, sketches.MOST_POSTED // max(1, hops - 1)))
         for hop in range(1, hops + 1):
             columns = ["vertex_id", "declared IS TRUE AS declared", "reach"]
             if hop < hops:
-                columns += ["sketch", "xxhash64(sketch) IS DISTINCT FROM before AS grew", "length(sketch) AS bytes"]
+                columns += ["sketch", "length(sketch) AS bytes", "cited"]
+                columns += ["xxhash64(whole) AS digest", "xxhash64(whole) IS DISTINCT FROM before AS grew"]
             with releasing_shuffles(spark):
-                state = materialize(_merged(held, news, sketch_bits).selectExpr(*columns), state, "zstd")
+                state = materialize(_merged(held, news, posted, sketch_bits).selectExpr(*columns), state, "zstd")
             yield state.select("vertex_id", "declared", "reach")
             if hop == hops or state.where("grew").isEmpty():
                 return
             # A sketch that did not grow has nothing to tell its listeners.
-            held, news = state, listeners.join(state.where("grew").select("vertex_id", "sketch", "bytes"))
+            grown, posted = _posting(state.where("grew").select("vertex_id", *single), hubs, posted)
+            held, news = state, listeners.join(grown)
+
+
+def _hubs(listeners: DataFrame, most: int) -> list[int]:
+    """The ids with the most listeners."""
+    is_divided = F.col(SHARD) > 0 if SHARD in listeners.columns else F.lit(False)
+    lists = listeners.where(is_divided | (F.size("adjacent") >= _HUB_LISTENERS))
+    totals = lists.groupBy("vertex_id").agg(F.expr("sum(size(adjacent)) AS n")).where(F.col("n") >= _HUB_LISTENERS)
+    return [hub for hub, _ in collect_first(totals, [F.desc("n"), "vertex_id"], most)]
+
+
+def _posting(senders: DataFrame, hubs: list[int], posted: list[bytes]) -> tuple[DataFrame, list[bytes]]:
+    """The senders with each hub citing its own sketch, and all posted sketches. With no room left, a hub sends it."""
+    rows = senders.where(F.col("vertex_id").isin(hubs)).select("vertex_id", "sketch").collect()
+    found = dict(sorted(rows)[: sketches.MOST_POSTED - len(posted)])
+    if not found:
+        return senders, posted
+    cases = " ".join(f"WHEN {hub}L THEN {1 << number}L" for number, hub in enumerate(found, len(posted)))
+    bit = f"CASE vertex_id {cases} ELSE 0L END"
+    columns = (f"if({bit} = 0, sketch, X'') AS sketch", f"if({bit} = 0, bytes, 0) AS bytes", f"cited | {bit} AS cited")
+    return senders.selectExpr("vertex_id", *columns), [*posted, *map(bytes, found.values())]
 
 
 def _sketch_of(member: str, sketch_bits: int) -> Column:
@@ -58,15 +93,16 @@ def _sketch_of(member: str, sketch_bits: int) -> Column:
     return F.expr(f"unhex(lpad(hex({coupon}), {2 * width}, '0'))")
 
 
-def _merged(held: DataFrame, news: DataFrame, sketch_bits: int) -> DataFrame:
-    """Every id's held `sketch` merged with the news to it, its `reach`, and the hash that it had `before`."""
-    own = held.selectExpr("array(vertex_id) AS adjacent", "sketch", "bytes", "declared", "xxhash64(sketch) AS before")
-    senders = own.unionByName(news.select("adjacent", "sketch", "bytes"), allowMissingColumns=True)
+def _merged(held: DataFrame, news: DataFrame, posted: Sequence[bytes], sketch_bits: int) -> DataFrame:
+    """Every id's held `sketch` merged with the news to it, its `reach`, and the digest that it had `before`."""
+    own = held.selectExpr("array(vertex_id) AS adjacent", "sketch", "bytes", "cited", "declared", "digest AS before")
+    senders = own.unionByName(news.select("adjacent", "sketch", "bytes", "cited"), allowMissingColumns=True)
     sizes = senders.selectExpr("sum(size(adjacent))", "sum(size(adjacent) * bigint(bytes))", "max(bytes)").first()
     merged_at_once = 2 * post.BYTES_PER_TASK
 
     def read(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return sketches.merge_blocks(parcels.in_blocks(map(sketches.join_coupons, blocks), merged_at_once), sketch_bits)
+        joined = parcels.in_blocks(map(sketches.join_coupons, blocks), merged_at_once)
+        return (sketches.with_cited(rows, posted, sketch_bits) for rows in sketches.merge_blocks(joined, sketch_bits))
 
     return post.deliver(
         senders.drop("bytes"),

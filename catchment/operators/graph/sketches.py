@@ -4,16 +4,21 @@ A small set is a list of coupons, one per member: a hashed address and a rank of
 exact. Once the list would be the longer form, the sketch holds its lowest register, four bits per register above
 that, and a coupon for each register that needs more. No rank is lost, so the order of merging does not matter.
 
+A few sketches may be posted to all tasks. A row then stands for the union of its `sketch` and the posted ones whose
+bits are set in its `cited`.
+
 Spark sends this module to its workers by value, so it imports nothing else from the library.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 RANK_BITS = 5
+# One for each bit of a bigint that is not negative.
+MOST_POSTED = 63
 
 _REGISTERS_AT_ONCE = 2**22
 # More sketches than this for one vertex are merged before they are sent.
@@ -33,8 +38,10 @@ def merge_runs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Reco
             rows = pa.concat_batches([*(row.drop_columns("reach") for row in unfinished), batch.slice(start, step)])
             lengths = np.diff(pc.run_end_encode(rows["vertex_id"]).run_ends.to_numpy(), prepend=0)
             unions, sizes = _unions(rows["sketch"], np.repeat(np.arange(len(lengths)), lengths), bits)
-            merged = rows.take(lengths.cumsum() - lengths).append_column("reach", pa.array(sizes))
-            merged = _with_sketches(merged, unions)
+            firsts = lengths.cumsum() - lengths
+            merged = _with(rows.take(firsts), sketch=unions).append_column("reach", pa.array(sizes))
+            if "cited" in rows.column_names:
+                merged = _with(merged, cited=pa.array(np.bitwise_or.reduceat(rows["cited"].to_numpy(), firsts)))
             unfinished = [merged[-1:]]
             if len(merged) > 1:
                 yield merged[:-1]
@@ -58,6 +65,26 @@ def merge_for_hubs(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     return pa.concat_batches([rows.filter(~is_busy), *merged])
 
 
+def with_cited(rows: pa.RecordBatch, posted: Sequence[bytes], bits: int) -> pa.RecordBatch:
+    """Add the `whole` sketch that each merged row stands for, and make `reach` the size of that.
+
+    A `sketch` that is no longer a list takes in what it has cited, which costs it no more room.
+    """
+    cited = rows["cited"].to_numpy()
+    if not len(citing := np.flatnonzero(cited)):
+        return rows.append_column("whole", rows["sketch"])
+    pool = pa.concat_arrays([rows["sketch"], pa.array(posted, rows["sketch"].type)])
+    owners, numbers = np.nonzero(cited[:, None] >> np.arange(len(posted)) & 1)
+    owners, places = np.concatenate([citing, owners]), np.concatenate([citing, len(rows) + numbers])
+    pieces = np.array_split(owners.argsort(), 1 + (len(owners) << bits) // _REGISTERS_AT_ONCE)
+    parts = (pa.record_batch({"vertex_id": owners[piece], "sketch": pool.take(places[piece])}) for piece in pieces)
+    unions = pa.concat_batches(list(merge_runs(parts, bits)))
+    whole, reach = (pc.replace_with_mask(rows[name], cited != 0, unions[name]) for name in ("sketch", "reach"))
+    is_dense = pc.greater(pc.binary_length(rows["sketch"]), 2**bits // 2)
+    kept = {"sketch": pc.if_else(is_dense, whole, rows["sketch"]), "cited": pc.if_else(is_dense, 0, rows["cited"])}
+    return _with(rows, reach=reach, **kept).append_column("whole", whole)
+
+
 def split_coupons(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     """Move each `sketch` that is a list into `coupons`, which has a field for each byte of a coupon.
 
@@ -72,7 +99,7 @@ def split_coupons(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     gaps, starts = np.diff(first, prepend=np.uint8(0)), offsets[:-1][counts > 0]
     gaps[starts] = first[starts]
     coupons = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([gaps, *rest], list("abcd"[:width])))
-    return _with_sketches(rows, pc.if_else(is_dense, sketches, nothing)).append_column("coupons", coupons)
+    return _with(rows, sketch=pc.if_else(is_dense, sketches, nothing)).append_column("coupons", coupons)
 
 
 def join_coupons(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -81,12 +108,14 @@ def join_coupons(rows: pa.RecordBatch) -> pa.RecordBatch:
     sums = np.concatenate([np.zeros(1, np.uint8), gaps.to_numpy().cumsum(dtype=np.uint8)])
     digits = np.column_stack([sums[1:] - np.repeat(sums[counts.cumsum() - counts], counts), *rest])
     lists = _cut(digits, counts * digits.shape[1]).cast(rows["sketch"].type)
-    return _with_sketches(rows.drop_columns("coupons"), pc.if_else(counts > 0, lists, rows["sketch"]))
+    return _with(rows.drop_columns("coupons"), sketch=pc.if_else(counts > 0, lists, rows["sketch"]))
 
 
-def _with_sketches(rows: pa.RecordBatch, sketches: pa.Array) -> pa.RecordBatch:
-    field = rows.schema.field("sketch")
-    return rows.set_column(rows.schema.get_field_index("sketch"), field, sketches.cast(field.type))
+def _with(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    for name, values in columns.items():
+        field = rows.schema.field(name)
+        rows = rows.set_column(rows.schema.get_field_index(name), field, values.cast(field.type))
+    return rows
 
 
 def _by_vertex(rows: pa.RecordBatch, bits: int) -> Iterator[pa.RecordBatch]:

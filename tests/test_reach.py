@@ -1,9 +1,11 @@
+from random import Random
+
 import pytest
 
-from catchment.operators.graph import neighbourhoods
+from catchment.operators.graph import neighbourhoods, post, sketches
 from catchment.operators.graph.neighbourhoods import approximate_reach
 from catchment.plans.scratch import materialize
-from tests.support import graph_of, rows_of, session_with, shuffle_written
+from tests.support import graph_of, hops_from, out_neighbours, rows_of, session_with, shuffle_written
 
 
 def test_the_last_hop_stores_only_estimates_and_hubs_do_not_change_them(spark, large_data_spark):
@@ -31,3 +33,36 @@ def test_lists_of_coupons_travel_compressed(spark, monkeypatch):
     assert reach == pytest.approx([102] * 500, abs=1)
     # In the second hop, 500 lists of 300 bytes each go to their owner and to one listener.
     assert shuffled[-1] < 0.8 * 1000 * 300
+
+
+def behind_a_hub(leaves: int) -> list[tuple[int, int]]:
+    """A thousand ids link to 0 and to six of each other, and 0 links to the leaves."""
+    random = Random(0)
+    edges = [(fan, other) for fan in range(1, 1001) for other in (0, *random.sample(range(1, 1001), 6))]
+    return edges + [(0, 2000 + leaf) for leaf in range(leaves)]
+
+
+def test_what_a_hub_reaches_is_not_sent_along_the_other_edges(either_spark, monkeypatch):
+    deliver, sent = post.deliver, []
+
+    def measured(senders, volume, *options, **named):
+        sent[-1] += volume.content
+        return deliver(senders, volume, *options, **named)
+
+    monkeypatch.setattr(post, "deliver", measured)
+    for leaves in (20, 200):
+        sent.append(0)
+        reach = dict(rows_of(approximate_reach(graph_of(either_spark, range(1001), behind_a_hub(leaves)), hops=3)))
+        neighbours = out_neighbours(behind_a_hub(leaves))
+        assert reach == pytest.approx({start: len(hops_from(neighbours, start, 3)) for start in range(1001)}, rel=0.1)
+    assert sent[1] < 1.05 * sent[0]
+
+
+@pytest.mark.parametrize(("hops", "bits", "room"), [(3, 11, 63), (5, 8, 63), (4, 11, 1)])
+def test_posting_the_sketches_of_hubs_changes_no_estimate(spark, monkeypatch, hops, bits, room):
+    edges = behind_a_hub(30) + [(fan, 5000) for fan in range(300)] + [(5000, leaf) for leaf in range(900, 1500)]
+    graph = graph_of(spark, range(1001), edges)
+    monkeypatch.setattr(sketches, "MOST_POSTED", room)
+    citing = rows_of(approximate_reach(graph, hops, bits))
+    monkeypatch.setattr(neighbourhoods, "_HUB_LISTENERS", len(edges))
+    assert citing == rows_of(approximate_reach(graph, hops, bits))
