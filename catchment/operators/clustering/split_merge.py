@@ -6,6 +6,7 @@ overlap is put together afterwards. No step is limited by the number of clouds,
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count, pairwise
 
 import numpy as np
@@ -144,17 +145,25 @@ def natural_side(positions: DataFrame) -> float:
 def _crowding(positions: DataFrame, finest: float) -> list[float]:
     """For cells of `finest` and of each double side: the mean logarithm of the count expected in a point's cell."""
 
-    def parents(level: Column) -> list[Column]:
-        return [F.rint((F.col(axis) + 0.5) / F.pow(2, level) - 0.5) for axis in XY]
-
-    top = F.lit(_SIZES_PER_PASS - 1)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per `level`, how many `cells` hold `n` points. Only the cells of one level are in memory at a time."""
+        if not (held := list(batches)):
+            return
+        cells = pa.Table.from_batches(held)
+        places, n = np.array([cells[axis].to_numpy() for axis in XY]), cells["n"].to_numpy()
+        for level in range(_SIZES_PER_PASS):
+            parents = np.rint((places + 0.5) / 2**level - 0.5)
+            order = np.lexsort(parents)
+            is_first = np.append(True, (parents[:, order[1:]] != parents[:, order[:-1]]).any(axis=0))
+            sizes, counts = np.unique(np.add.reduceat(n[order], np.flatnonzero(is_first)), return_counts=True)
+            yield pa.record_batch({"level": np.full_like(sizes, level), "n": sizes, "cells": counts})
+
+    widest = [F.rint((F.col(axis) + 0.5) / 2 ** (_SIZES_PER_PASS - 1) - 0.5) for axis in XY]
     placed = positions.select(*(F.rint(F.col(axis) / finest).alias(axis) for axis in XY), F.expr("1L AS n"))
     # The cells within one of the widest meet in a task, which then counts all sizes without a shuffle.
-    cells = sum_by(placed, XY, positions.count(), together=parents(top))
-    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
-    counted = levels.groupBy(BUCKET, "level", *parents(F.col("level"))).agg(F.sum("n").alias("n"))
-    counted = counted.withColumn("even", F.expr("n - n % 2"))
+    summed = sum_by(placed, XY, positions.count(), together=widest).drop(BUCKET)
+    counted = summed.mapInArrow(tally, "level bigint, n bigint, cells bigint").withColumn("even", F.expr("n - n % 2"))
     # Grassberger's estimate, which unlike ln(n) is nearly unbiased for small counts.
     logarithm = "if(even = 0, -1.27D, ln(even) + 1 / (6D * even * even))"
-    means = counted.groupBy("level").agg(F.expr(f"sum(n * {logarithm}) / sum(n)"))
+    means = counted.groupBy("level").agg(F.expr(f"sum(cells * n * {logarithm}) / sum(cells * n)"))
     return [mean for _, mean in sorted(means.collect())]

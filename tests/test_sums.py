@@ -1,10 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from catchment import settings
 from catchment.operators.clustering import split_merge
 from catchment.plans.sums import sum_by
-from tests.support import clouds, points_frame, rows_of, session_with
+from tests.support import clouds, points_frame, rows_of, session_with, shuffle_written
 
 
 @pytest.mark.parametrize("groups", [4000, 16_000])
@@ -21,3 +22,27 @@ def test_the_cell_side_does_not_depend_on_the_number_of_tasks(spark):
     sessions = (spark, session_with(spark, {settings.SUMMED_ROWS.key: 70}))
     usual, spread = (split_merge.natural_side(points_frame(session, points)) for session in sessions)
     assert spread == pytest.approx(usual, rel=1e-9)
+
+
+def test_trying_several_cell_sizes_takes_no_more_task_memory_than_one(spark, monkeypatch):
+    spark = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    positions = spark.range(400_000).selectExpr("id * 64D AS x", "double(id) AS y")
+    cells = sum_by(positions.selectExpr("*", "1L AS n"), ["x", "y"], 400_000)
+    # Both sides end in six groups, since every task with a group takes a page of memory.
+    one_size = cells.groupBy(F.expr("bigint(y) % 6")).sum("n")
+    collect, collected = type(positions).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(positions), "collect", lambda rows: collected.append(rows.select("*")) or collect(rows))
+        split_merge._crowding(positions, 1.0)
+    peak = max(shuffle_written(rows, "peakMemory") for rows in collected)
+    assert peak < 1.1 * shuffle_written(one_size, "peakMemory")
+
+
+def test_crowding_equals_a_plain_count_of_each_cell_size(spark):
+    points, expected = clouds([(0, 0), (-4, 3), (5, 5)], 500), []
+    for level in range(6):
+        _, sizes = np.unique(np.rint(points / 0.03).astype(int) >> level, axis=0, return_counts=True)
+        even = np.maximum(sizes - sizes % 2, 1)
+        expected.append(np.average(np.where(sizes < 2, -1.27, np.log(even) + 1 / (6 * even**2)), weights=sizes))
+    assert split_merge._crowding(points_frame(spark, points), 0.03) == pytest.approx(expected, rel=1e-12)
