stream_adjacency_upsert: stop rereading the graph in every batch

Symptom: Each batch of edits cost about as much as the whole graph, however few edges it changed.
Evidence: Every batch scanned and shuffled all 2.0 million starting edges only to set a flag, then exploded the edited lists into 0.9 million rows, stored them and read them twice.
Fix: A batch now consults only earlier edits, and is_new is worked out when edges are read. Lists are edited whole; only slices that may overflow are exploded and cut.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 766 s, shuffle 5.18 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.89 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 382 -> 336 MB; at 6 GB of input CPU 3962 -> 2947 s, shuffle 33.41 -> 22.14 GB, spill 1.21 -> 1.21 GB, read 27.92 -> 21.22 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 997 -> 853 s, shuffle 4.64 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.27 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 347 -> 336 MB.

@@ -1,16 +1,17 @@
 """A stored edge table that feeds of edits are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catchment.functions.time import day_number
 from catchment.operators.graph.changes import deciding_changes, is_valid_change
 from catchment.operators.graph.model import complete_edges
 from catchment.plans.scratch import materialize
-from catchment.sources.batch_tables import Buckets, MergingTable, UpsertTable
+from catchment.sources.batch_tables import Buckets, LaterUpserts, MergingTable, UpsertTable
 from catchment.sources.tables import SCHEMAS
 
 _EDGE = ["src", "dst"]
-_SCHEMA = "src bigint, dst bigint, present boolean, is_new boolean, changed_at timestamp, change_id bigint"
+_SCHEMA = "src bigint, dst bigint, present boolean, changed_at timestamp, change_id bigint"
 
 
 class EdgeStore:
@@ -24,30 +25,37 @@ class EdgeStore:
         """Store the distinct complete edges as batch 0, unless the store already exists."""
         self.buckets = Buckets(f"{folder}/buckets", edges)
         self.table = UpsertTable(spark, f"{folder}/edges", _SCHEMA, _EDGE, self.buckets.by(*_EDGE))
+        self._edits = LaterUpserts(spark, self.table.path, _SCHEMA, _EDGE, self.buckets.by(*_EDGE))
         self.quarantine = MergingTable(spark, f"{folder}/quarantine", SCHEMAS["edge_changes"], day_number("arrived_at"))
         if not self.table.has(0):
-            rows = complete_edges(edges).distinct().selectExpr(*_EDGE, "true AS present", "false AS is_new")
+            rows = complete_edges(edges).distinct().selectExpr(*_EDGE, "true AS present")
             self.table.upsert(rows.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"), 0)
 
     def merge(self, changes: DataFrame, batch: int) -> DataFrame:
         """Apply edits as the given batch, numbered from 1, and return those that took effect, stored.
 
-        Only the buckets of the edited edges are read. Invalid edits are quarantined, each only once.
+        Any edit overrides a starting edge, so only earlier edits are read, from the buckets of the edited edges.
+        Invalid edits are quarantined, each only once.
         """
         invalid = changes.where(~is_valid_change())
         known = self.quarantine.rows(before=batch, near=invalid)
         self.quarantine.append(invalid.distinct().join(known, "change_id", "left_anti"), batch)
 
         decided = materialize(deciding_changes(changes))
-        stored = self.table.find(decided, before=batch)
-        latest = stored.selectExpr(*_EDGE, "is_new", "struct(changed_at, change_id) AS last_edit")
+        stored = self._edits.find(decided, before=batch)
+        latest = stored.selectExpr(*_EDGE, "struct(changed_at, change_id) AS last_edit")
         newer = decided.join(latest, _EDGE, "left").where(
             "last_edit.change_id IS NULL OR struct(changed_at, change_id) > last_edit"
         )
-        applied = materialize(newer.fillna(True, "is_new").select(*self.table.columns), replacing=decided)
+        applied = materialize(newer.select(*self.table.columns), replacing=decided)
         self.table.upsert(applied, batch)
         return applied
 
     def edges(self) -> DataFrame:
         """The existing edges, each with its deciding `change_id`, if any, and whether it `is_new`."""
-        return self.table.current().where("present").select(*_EDGE, "change_id", "is_new")
+        start = self.table.current(before=1).select(*_EDGE)
+        edits = self._edits.current().select(*_EDGE, "present", "change_id")
+        kept = start.join(edits, _EDGE, "left").where("coalesce(present, true)").withColumn("is_new", F.lit(False))
+        added = edits.where("present")
+        new = added.join(start.join(added, _EDGE, "left_semi"), _EDGE, "left_anti").withColumn("is_new", F.lit(True))
+        return kept.unionByName(new).drop("present")

@@ -159,6 +159,13 @@ class UpsertTable(MergingTable):
         return versions.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in self._values))
 
 
+class LaterUpserts(UpsertTable):
+    """Reads only what was upserted into a table after its start. The files of batch 0 are never opened."""
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        return [batch for batch in super()._live_batches(before) if batch > 0]
+
+
 class Buckets:
     """A number of hash partitions that suits a job's starting table. It is stored, so it never changes."""
 

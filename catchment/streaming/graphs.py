@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment import settings
 from catchment.functions.time import utc_day
 from catchment.jobs.edge_store import EdgeStore
 from catchment.jobs.partitioning import StoredAssignment
@@ -27,7 +28,7 @@ class AdjacencyUpserts(StreamJob):
     the buckets of the vertices that it edits and rewrites only the slices that it edits, cutting any that overflow.
     """
 
-    _SLICES = "src bigint, low bigint, high bigint, adjacent array<bigint>, changed_at timestamp"
+    _SLICES = "src bigint, low bigint, high bigint, adjacent array<bigint>, length int, changed_at timestamp"
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame):
         super().__init__(spark, folder)
@@ -36,26 +37,35 @@ class AdjacencyUpserts(StreamJob):
         if not self.slices.has(0):
             with temporary_tables():
                 ends = self.store.table.current().select(_span(F.lit(None), F.lit(None)), "dst")
-                self.slices.upsert(_cut_to_slices(ends).withColumn("changed_at", F.expr("timestamp(NULL)")), 0)
+                self._save(_cut_to_slices(ends).withColumn("changed_at", F.expr("timestamp(NULL)")), 0)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             applied = self.store.merge(rows, batch)
-        stored = self.slices.current(before=batch, near=applied).selectExpr("src AS owner", "low", "high")
-        placed = applied.join(stored, F.expr("src = owner AND dst BETWEEN low AND high"), "left")
-        edits = materialize(placed.select(_span(F.col("low"), F.col("high")), "dst", "present", "changed_at"))
-
-        old = materialize(self.slices.find(edits.select("span.*").distinct(), before=batch))
-        old = old.withColumn("span", _span(F.col("low"), F.col("high")))
-        untouched = old.select("span", F.explode("adjacent").alias("dst")).join(edits, ["span", "dst"], "left_anti")
-        ends = materialize(untouched.unionByName(edits.selectExpr("span", "if(present, dst, NULL) AS dst")))
-        latest = F.max("changed_at").alias("changed_at")
-        times = edits.unionByName(old, allowMissingColumns=True).groupBy("span").agg(latest)
-        self.slices.upsert(_cut_to_slices(ends).join(times, "span"), batch)
+        stored = self.slices.current(before=batch, near=applied)
+        bounds = stored.selectExpr("src AS owner", "low", "high", "length", "changed_at AS changed_before")
+        placed = applied.join(bounds, F.expr("src = owner AND dst BETWEEN low AND high"), "left")
+        span, changed_at = _span(F.col("low"), F.col("high")), F.greatest("changed_at", "changed_before")
+        edits = materialize(placed.select(span, "length", "dst", "present", changed_at.alias("changed_at")))
+
+        old = self.slices.find(edits.select("span.*").distinct(), before=batch).select(span, "src", "low", "adjacent")
+        crowded = materialize(_crowded_spans(edits))
+        if crowded.isEmpty():
+            changed = _edit_whole(old, edits)
+        else:
+            old = materialize(old)
+            whole = _edit_whole(old, edits.join(crowded, "span", "left_anti"))
+            cut = _edit_and_cut(old.join(crowded, "span", "left_semi"), edits.join(crowded, "span", "left_semi"))
+            changed = whole.unionByName(cut.join(crowded, "span").drop("span"))
+        self._save(changed, batch)
 
     def result(self) -> DataFrame:
         return join_slices(self.slices.current(), "src", F.max("changed_at").alias("last_changed_at"), order="low")
 
+    def _save(self, slices: DataFrame, batch: int) -> None:
+        """The stored `length` tells which slices may overflow without reading their lists."""
+        self.slices.upsert(slices.withColumn("length", F.size("adjacent")), batch)
+
 
 def _span(low: Column, high: Column) -> Column:
     """What a slice is responsible for. A vertex's first slice, which has no bounds yet, takes all ids."""
@@ -63,6 +73,32 @@ def _span(low: Column, high: Column) -> Column:
     return F.struct("src", low.alias("low"), high.alias("high")).alias("span")
 
 
+def _crowded_spans(edits: DataFrame) -> DataFrame:
+    """Each `span` whose old neighbours and edits together do not fit in one list, with its `changed_at`."""
+    spans = edits.groupBy("span").agg(
+        F.expr("coalesce(max(length), 0) + count(*) AS size"), F.max("changed_at").alias("changed_at")
+    )
+    return spans.where(F.col("size") > settings.HOT_KEY_ROWS.of(edits.sparkSession)).drop("size")
+
+
+def _edit_whole(old: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edited slices of spans that are not crowded. Their lists are never taken apart."""
+    per_slice = edits.groupBy("span.src", "span.low").agg(
+        F.max("span.high").alias("high"),
+        F.max("changed_at").alias("changed_at"),
+        F.collect_list("dst").alias("edited"),
+        F.expr("collect_list(if(present, dst, NULL)) AS added"),
+    )
+    adjacent = "sort_array(concat(array_except(coalesce(adjacent, array()), edited), added)) AS adjacent"
+    return per_slice.join(old, ["src", "low"], "left").selectExpr("src", "low", "high", adjacent, "changed_at")
+
+
+def _edit_and_cut(old: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edited slices of crowded spans. Each neighbour becomes a row, so there can be any number of them."""
+    untouched = old.select("span", F.explode("adjacent").alias("dst")).join(edits, ["span", "dst"], "left_anti")
+    return _cut_to_slices(materialize(untouched.unionByName(edits.selectExpr("span", "if(present, dst, NULL) AS dst"))))
+
+
 def _cut_to_slices(ends: DataFrame) -> DataFrame:
     """The sorted neighbours of each `span`, in slices whose bounds divide the span among them."""
     slices = materialize(sorted_slices(ends, "span"))

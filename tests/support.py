@@ -2,10 +2,11 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -89,6 +90,21 @@ def shuffle_written(frame: DataFrame, metric: str) -> int:
     return total(frame._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and total the rows that the stages of its Spark jobs read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    scala_context, tracker = context._jsc.sc(), context.statusTracker()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = scala_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(scala_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: Sequence) -> list:
     return [(value is not None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
 

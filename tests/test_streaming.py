@@ -26,6 +26,7 @@ from tests.support import (
     graph_of,
     ids_frame,
     rows_of,
+    rows_read,
     session_with,
     write_text,
 )
@@ -176,6 +177,29 @@ def test_an_edit_to_a_hub_rewrites_one_slice_and_a_full_slice_is_cut(large_data_
     assert job.result().first().adjacent == sorted({*range(0, 7000, 100), *range(2, 30)} - {2500})
 
 
+def test_an_edit_reads_neither_the_starting_edges_nor_a_row_per_neighbour(spark, tmp_path):
+    job = AdjacencyUpserts(spark, str(tmp_path), spark.range(5000).selectExpr("id % 5 AS src", "id AS dst"))
+    change = local_frame(spark, [edit(1, 0, 5, "remove")], SCHEMAS["edge_changes"])
+    assert 0 < rows_read(spark, lambda: job.apply(change, 1)) < 100
+    assert job.slices.last().first().adjacent == [0, *range(10, 5000, 5)]
+
+
+def test_odd_edits_give_the_same_lists_whether_or_not_a_slice_overflows(either_spark, tmp_path):
+    start = [(1, 2), (1, 2), (1, None), (None, 3), (2, 2), *((3, dst) for dst in range(18))]
+    job = AdjacencyUpserts(either_spark, str(tmp_path), local_frame(either_spark, start, "src bigint, dst bigint"))
+    invalid = [edit(1, None, 2, "add"), edit(2, 1, None, "add"), edit(3, 1, 9, None), edit(4, 1, 9, "ADD")]
+    first = [edit(5, 1, 2, "add", 5), *(edit(5 + src, src, dst, "remove", 5) for src, dst in [(2, 2), (3, 0), (4, 1)])]
+    growth = [edit(dst, 3, dst, "add", 1) for dst in range(15, 25)]
+    late = [edit(30, 2, 2, "add", 4), edit(31, 1, -7, "add", 1), edit(32, 3, 1, "remove", 1)]
+    for batch, rows in enumerate([invalid + first + first + growth, [], first + late], 1):
+        job.apply(local_frame(either_spark, rows, SCHEMAS["edge_changes"]), batch)
+    lists = {1: [-7, 2], 2: [], 3: [*range(2, 25)], 4: []}
+    assert rows_of(job.result()) == [(src, adjacent, datetime(2025, 3, 1, 5)) for src, adjacent in lists.items()]
+    assert rows_of(job.store.edges().drop("change_id")) == [
+        (src, dst, (src, dst) not in start) for src, adjacent in lists.items() for dst in adjacent
+    ]
+
+
 def spoil_files(folder: Path, but: set[int]) -> int:
     """Overwrite the table's files outside some partitions with made-up junk, so that reading any of them fails."""
     spared = {f"part={number}" for number in but}
