@@ -45,13 +45,8 @@ class ClusterTransitions(StreamJob):
         return points.select("source_id", *times, "point_id", *XY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(self._centroids.assign(rows).select(*self.visits.columns))
-        self.visits.append(arrived, batch)
-        # Should two days share a hash, one of them is merely recomputed without need.
-        day_hash = F.xxhash64(*_DAY).alias("day_hash")
-        recent = self.visits.rows(before=batch + 1, near=arrived).select("*", day_hash)
-        touched = lookup(recent, materialize(arrived.select(day_hash).distinct()), "day_hash", "left_semi")
-        self.days.upsert(_daily_stretches(touched), batch)
+        self.visits.append(self._centroids.assign(rows), batch)
+        self.days.upsert(_daily_stretches(self._touched_visits(rows, batch)), batch)
 
     def result(self) -> DataFrame:
         return (
@@ -61,6 +56,16 @@ class ClusterTransitions(StreamJob):
             .agg(F.sum("times").alias("moves"), F.count_distinct("source_id").alias("sources"))
         )
 
+    def _touched_visits(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The stored visits, this batch's included, of each source and day that the batch has points from."""
+        if self.visits.last_batch(before=batch) is None:
+            return self.visits.rows(before=batch + 1)
+        # Should two days share a hash, one of them is merely recomputed without need.
+        day_hash = F.xxhash64(*_DAY).alias("day_hash")
+        touched = materialize(rows.select(*_DAY).distinct())
+        recent = self.visits.rows(before=batch + 1, near=touched).select("*", day_hash)
+        return lookup(recent, touched.select(day_hash), "day_hash", "left_semi")
+
 
 def _daily_stretches(visits: DataFrame) -> DataFrame:
     """Cut the ordered visits into slices of even size, summarise each, and join the slices of each day."""

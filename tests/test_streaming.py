@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from catchment.plans.local import local_frame
 from catchment.settings import BUCKET_ROWS
 from catchment.sources.snapshots import STATE_SCHEMA
-from catchment.sources.tables import SCHEMAS, Tables
+from catchment.sources.tables import SCHEMAS, Tables, save_table
 from catchment.streaming.feeds import line_feed, replay_table, table_feed
 from catchment.streaming.graphs import AdjacencyUpserts, NearestRoots, PartitionTraffic
 from catchment.streaming.job import StreamJob
@@ -115,6 +115,29 @@ def test_cluster_transitions(run, centroids):
     assert rows_of(job.result()) == [(0, 1, 2, 2), (1, 2, 1, 1), (2, 0, 1, 1)]
 
 
+def test_transitions_skip_odd_readings_and_survive_empty_batches(either_spark, tmp_path):
+    job = ClusterTransitions(either_spark, str(tmp_path), centroids_frame(either_spark, [(0, 0), (10, 0)]))
+    start, undated = reading(1, 0, observed=1), (2, 1, 10.0, 0.0, None, at_hour(0), None)
+    odd = [undated, reading(3, 10, source=None), reading(4, None), reading(5, float("nan"))]
+    deliveries = [odd, [start, start, reading(6, 0, observed=3)], [], [start, reading(7, 10, observed=2), *odd]]
+    for batch, rows in enumerate(deliveries, 1):
+        job.apply(job.prepare(local_frame(either_spark, rows, SCHEMAS["point_feed"])), batch)
+    assert rows_of(job.result()) == [(0, 1, 1, 1), (1, 0, 1, 1)]
+
+
+def stored_readings(spark, folder: Path, ids: range, hour: int = 0):
+    rows = (reading(number, number % 21, hour, hour, source=number % 3) for number in ids)
+    return save_table(local_frame(spark, rows, SCHEMAS["point_feed"]), str(folder))
+
+
+def test_transitions_pass_over_a_batch_at_most_four_times(spark, tmp_path, centroids):
+    job = ClusterTransitions(spark, f"{tmp_path}/job", centroids)
+    first = job.prepare(stored_readings(spark, tmp_path / "first", range(1000)))
+    later = job.prepare(stored_readings(spark, tmp_path / "later", range(1000, 2000), hour=24))
+    assert 1000 <= rows_read(spark, lambda: job.apply(first, 2)) <= 3000
+    assert 1000 <= rows_read(spark, lambda: job.apply(later, 3)) < 4100
+
+
 def test_decaying_kmeans_lets_a_day_span_batches(run, centroids):
     # Had the first batch already moved centroid 0 to x = 4, it would also have won the point at x = 6.
     deliveries = [[reading(1, 4)], [reading(2, 6, arrived=1), reading(3, 1, arrived=72)], [reading(4, None)]]
