@@ -1,10 +1,13 @@
 """Recognising rows that a feed delivers more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from catchment.functions.time import day_number
+from catchment import settings
+from catchment.functions.time import DAY_MICROS, day_number
 from catchment.plans.joins import lookup
-from catchment.plans.scratch import materialize
+from catchment.plans.local import local_frame
+from catchment.plans.scratch import materialize_measured
 from catchment.sources.batch_tables import MergingTable
 
 
@@ -21,9 +24,20 @@ class FirstDeliveries:
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record the rows that no earlier batch delivered, and return them stored, each once."""
-        offered = materialize(rows.distinct())
-        seen = self.ledger.rows(before=batch, near=offered).select(self._identity)
-        repeats = materialize(lookup(seen, offered.select(self._identity), self._identity, "left_semi"))
-        fresh = offered.join(repeats, self._identity, "left_anti")
+        # The ledger files rows without a time under day 0.
+        days = F.collect_set(F.coalesce(day_number("arrived_at"), F.lit(0)))
+        offered, extent = materialize_measured(rows.distinct(), size=F.count("*"), days=days)
+        is_first = self.ledger.last_batch(before=batch) is None
+        fresh = offered if is_first else self._without_repeats(offered, extent, batch)
         self.ledger.append(fresh, batch)
         return fresh
+
+    def _without_repeats(self, offered: DataFrame, extent: Row, batch: int) -> DataFrame:
+        """The offered rows that the ledger lacks. `extent` has their number, `size`, and the `days` they are from."""
+        spark, key = self.ledger.spark, self._identity
+        starts = local_frame(spark, ([day * DAY_MICROS] for day in extent.days), "micros bigint")
+        seen = self.ledger.rows(before=batch, near=starts.selectExpr("timestamp_micros(micros) AS arrived_at"))
+        small = extent.size <= settings.BROADCAST_ROWS.of(spark)
+        matches = lookup(seen.select(key), offered.select(key), key, "left_semi", small)
+        repeats, found = materialize_measured(matches, size=F.count("*"))
+        return offered.join(repeats, key, "left_anti") if found.size else offered

@@ -75,6 +75,11 @@ def edit(change_id: int, src: int, dst: int, op: str, changed: float = 0):
     return change_id, src, dst, op, at_hour(changed), at_hour(change_id)
 
 
+def stored_readings(spark, folder: Path, ids: range, hour: int = 0):
+    rows = (reading(number, number % 21, hour, hour, source=number % 3) for number in ids)
+    return save_table(local_frame(spark, rows, SCHEMAS["point_feed"]), str(folder))
+
+
 def test_file_means(spark, tmp_path, centroids):
     job = FileMeans(spark, str(tmp_path / "job"), centroids)
     write_text(tmp_path / "inbox" / "a.txt", ["1,1", "9,0"])
@@ -98,6 +103,26 @@ def test_point_assignments(run, centroids):
     assert rows_of(job.quarantine.rows().select("point_id")) == [(2,)]
 
 
+def test_assignments_know_odd_repeats_and_survive_empty_batches(either_spark, tmp_path):
+    job = PointAssignments(either_spark, str(tmp_path), centroids_frame(either_spark, [(0, 0), (10, 0)]))
+    undated, broken = (1, None, 9.0, 0.0, None, None, None), reading(2, float("inf"))
+    ancient, ahead = reading(3, 1, arrived=-500_000.5), reading(4, 2, arrived=100)
+    deliveries = [[], [undated, undated, broken, ancient], [], [ahead], [undated, broken, ancient, reading(5, 3)]]
+    for batch, rows in enumerate(deliveries, 1):
+        job.apply(local_frame(either_spark, rows, SCHEMAS["point_feed"]), batch)
+    assert rows_of(job.result()) == [(1, None, 1, 1), (3, 1, 0, 1), (4, 1, 0, 2), (5, 1, 0, 3)]
+    assert rows_of(job.quarantine.rows().select("point_id")) == [(2,)]
+
+
+def test_assignments_do_not_scan_a_batch_just_to_measure_it(spark, tmp_path, centroids):
+    job = PointAssignments(spark, f"{tmp_path}/job", centroids)
+    first = stored_readings(spark, tmp_path / "first", range(1000))
+    overlapping = stored_readings(spark, tmp_path / "later", range(990, 1990))
+    assert 1000 <= rows_read(spark, lambda: job.apply(first, 2)) <= 4000
+    assert 1000 <= rows_read(spark, lambda: job.apply(overlapping, 3)) < 6100
+    assert job.result().count() == 1990
+
+
 def test_hourly_clusters(run, centroids):
     punctual = reading(1, 1, observed=0.5, arrived=1.5)
     deliveries = [[punctual, reading(2, 9, 500, 500)], [punctual, reading(3, 3, observed=0.25, arrived=900)]]
@@ -125,11 +150,6 @@ def test_transitions_skip_odd_readings_and_survive_empty_batches(either_spark, t
     assert rows_of(job.result()) == [(0, 1, 1, 1), (1, 0, 1, 1)]
 
 
-def stored_readings(spark, folder: Path, ids: range, hour: int = 0):
-    rows = (reading(number, number % 21, hour, hour, source=number % 3) for number in ids)
-    return save_table(local_frame(spark, rows, SCHEMAS["point_feed"]), str(folder))
-
-
 def test_transitions_pass_over_a_batch_at_most_four_times(spark, tmp_path, centroids):
     job = ClusterTransitions(spark, f"{tmp_path}/job", centroids)
     first = job.prepare(stored_readings(spark, tmp_path / "first", range(1000)))
